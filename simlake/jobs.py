@@ -15,15 +15,27 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from simlake.plans import trajectories
+from simlake.plans import monitoring, retention, reviews, trajectories
+from simlake.plans.catalog import Catalog, seed
+from simlake.policy import GUIDE
 from simlake.sources.store import Store
+from simlake.sources.warehouse import Warehouse
 
 
 def _store(spark: SparkSession, root: str) -> Store:
     return Store(spark, root)
 
 
+def _catalog(spark: SparkSession, root: str) -> Catalog:
+    return seed(_store(spark, root))
+
+
+def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> Warehouse:
+    return Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark, job)
+
+
 # Trajectory queries ---------------------------------------------------------------------
 def step_body_counts(spark: SparkSession, root: str) -> DataFrame:
     return trajectories.step_body_counts(_store(spark, root))
@@ -77,6 +89,139 @@ def final_energy_totals(spark: SparkSession, root: str) -> DataFrame:
     return trajectories.final_energy_totals(_store(spark, root))
 
 
+# Reviews --------------------------------------------------------------------------------
+def review_status(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_status(_store(spark, root))
+
+
+def review_status_guide(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_status(_store(spark, root), GUIDE)
+
+
+def catalog_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.catalog_run_stats(_catalog(spark, root))
+
+
+def catalog_run_stats_fan_out(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.catalog_run_stats_fan_out(_catalog(spark, root))
+
+
+def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.catalog_summary(_catalog(spark, root))
+
+
+def score_stats(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.score_stats(_catalog(spark, root))
+
+
+def runs_of_interest(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.runs_of_interest(_catalog(spark, root))
+
+
+def pending_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.pending_reviews(_catalog(spark, root))
+
+
+def review_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_counts(_catalog(spark, root))
+
+
+def list_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.list_catalog(_catalog(spark, root))
+
+
+def conform_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.conform_reviews(_store(spark, root))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.assign_ids(_store(spark, root))
+
+
+# Monitoring -----------------------------------------------------------------------------
+def export_status(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.export_status(_store(spark, root))
+
+
+def pending_exports(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.pending_exports(_store(spark, root))
+
+
+def failed_exports(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.failed_exports(_store(spark, root))
+
+
+def export_status_shares(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.export_status_shares(_store(spark, root))
+
+
+def export_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.export_success_rate(_store(spark, root))
+
+
+def system_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root)
+    return monitoring.system_dashboard(store, seed(store))
+
+
+def catalog_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.catalog_dashboard(_catalog(spark, root))
+
+
+def catalog_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.catalog_by_status(_catalog(spark, root))
+
+
+def top_runs_by_bodies(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.top_runs_by_bodies(_catalog(spark, root))
+
+
+def oldest_runs(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root)
+    return monitoring.oldest_runs(store, seed(store))
+
+
+# Retention ------------------------------------------------------------------------------
+def expired_runs(spark: SparkSession, root: str) -> DataFrame:
+    return retention.expired_runs(_catalog(spark, root))
+
+
+def purge_preview(spark: SparkSession, root: str) -> DataFrame:
+    return retention.purge_preview(_catalog(spark, root))
+
+
+def purge_preview_totals(spark: SparkSession, root: str) -> DataFrame:
+    return retention.purge_preview_totals(_catalog(spark, root))
+
+
+def purge_history(spark: SparkSession, root: str) -> DataFrame:
+    return retention.purge_history(_store(spark, root))
+
+
+def purge_digest(spark: SparkSession, root: str) -> DataFrame:
+    return retention.purge_digest(_store(spark, root))
+
+
+def purge_expired(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "purge_expired", warehouse)
+    paths = retention.purge(spark, _store(spark, root), wh)
+    return wh.read_path(paths["purge_summary"]).drop("retention_days")
+
+
+def purge_log_entry(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "purge_log_entry", warehouse)
+    paths = retention.purge(spark, _store(spark, root), wh)
+    return wh.read_path(paths["purge_log_entry"]).drop("steps_removed", "retention_days")
+
+
+def purge_unprotected(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "purge_unprotected", warehouse)
+    paths = retention.purge(spark, _store(spark, root), wh, protect=retention.PROTECTED)
+    return wh.read_path(paths["purge_summary"]).select(
+        "runs_removed", F.col("final_steps_removed").alias("steps_removed"), "bodies_removed",
+        "reviews_removed", "retention_days", "cutoff")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m simlake.jobs")
     parser.add_argument("job")

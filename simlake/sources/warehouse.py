@@ -108,10 +108,15 @@ class Batch:
         self.paths: dict[str, str] = {}
 
     def stage(self, table: str, df: DataFrame, files: int | None = None,
-              partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
-        """Write one table version (invisible to readers until commit) and read it back."""
+              partition_by: list[str] | None = None, sort_by: list[str] | None = None,
+              compact: bool = False) -> DataFrame:
+        """Write one table version (invisible to readers until commit) and read it back.
+
+        ``compact`` rebalances the rows into partitions of the adaptive advisory size, so
+        the version is written as few, large files.
+        """
         path = f"{self.warehouse.root}/tables/{table}/{self.batch_id}-{self.token}"
-        out = df
+        out = df.hint("rebalance") if compact else df
         if files is not None:
             out = out.repartition(files) if files > 1 else out.coalesce(1)
         if sort_by:
