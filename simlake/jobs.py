@@ -17,11 +17,12 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlake.plans import monitoring, retention, reviews, trajectories
+from simlake.plans import export, monitoring, retention, reviews, trajectories
 from simlake.plans.catalog import Catalog, seed
 from simlake.policy import GUIDE
 from simlake.sources.store import Store
-from simlake.sources.warehouse import Warehouse
+from simlake.session import DEFAULT_NOW
+from simlake.sources.warehouse import Warehouse, batch_name
 
 
 def _store(spark: SparkSession, root: str) -> Store:
@@ -222,6 +223,112 @@ def purge_unprotected(spark: SparkSession, root: str, warehouse: str | None = No
         "reviews_removed", "retention_days", "cutoff")
 
 
+# Export ---------------------------------------------------------------------------------
+def _exported(spark: SparkSession, root: str, job: str, warehouse: str | None, policy=None):
+    wh = _warehouse(spark, job, warehouse)
+    kwargs = {} if policy is None else {"policy": policy}
+    paths = export.export(spark, _store(spark, root), wh, **kwargs)
+    outcomes = wh.read_path(paths["export_outcomes"])
+    return wh, paths, outcomes
+
+
+def export_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    _, _, outcomes = _exported(spark, root, "export_runs", warehouse)
+    return outcomes.select("run_id", "outcome", "final_step", "final_body_count", "status", "attempts")
+
+
+def export_runs_guide(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    _, _, outcomes = _exported(spark, root, "export_runs_guide", warehouse, GUIDE)
+    return outcomes.select("run_id", "outcome", "final_step", "final_body_count", "status", "attempts",
+                           "first_export_at")
+
+
+def _exported_ids(outcomes: DataFrame) -> DataFrame:
+    return outcomes.filter(F.col("outcome") == export.EXPORTED).select("run_id")
+
+
+def export_headers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh, paths, outcomes = _exported(spark, root, "export_headers", warehouse)
+    runs = wh.read_path(paths["catalog_runs"])
+    return runs.join(_exported_ids(outcomes), "run_id", "left_semi").select(
+        "run_id", "started_at", "imported_at", "initial_bodies", "final_body_count", "planned_steps",
+        "duration_s", "status")
+
+
+def export_final_steps(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh, paths, outcomes = _exported(spark, root, "export_final_steps", warehouse)
+    return wh.read_path(paths["final_steps"]).join(_exported_ids(outcomes), "run_id", "left_semi")
+
+
+def export_final_bodies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh, paths, outcomes = _exported(spark, root, "export_final_bodies", warehouse)
+    return wh.read_path(paths["final_bodies"]).join(_exported_ids(outcomes), "run_id", "left_semi")
+
+
+def export_history_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh, paths, outcomes = _exported(spark, root, "export_history_rows", warehouse)
+    history = wh.read_path(paths["export_history"])
+    return (history.join(_exported_ids(outcomes), "run_id", "left_semi")
+            .filter(F.col("attempted_at") == F.lit(DEFAULT_NOW).cast("timestamp_ntz")))
+
+
+def ledger_transitions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh, paths, _ = _exported(spark, root, "ledger_transitions", warehouse)
+    return wh.read_path(paths["export_ledger"]).select(
+        "run_id", "status", "attempts", "last_attempt_at", "final_body_count", "message")
+
+
+def export_decisions(spark: SparkSession, root: str) -> DataFrame:
+    return export.decisions(_store(spark, root)).select(
+        "run_id", "outcome", "final_step", "final_body_count", "message")
+
+
+def last_steps(spark: SparkSession, root: str) -> DataFrame:
+    return export.last_steps(_store(spark, root))
+
+
+def export_failures(spark: SparkSession, root: str) -> DataFrame:
+    return export.export_failures(_store(spark, root))
+
+
+def _retry_result(wh: Warehouse, paths: dict[str, str]) -> DataFrame:
+    return wh.read_path(paths["export_outcomes"]).select(
+        "run_id", F.col("prev_last_attempt_at").alias("previous_attempt_at"), "outcome",
+        F.coalesce("status", "prev_status").alias("status"),
+        F.coalesce("attempts", "prev_attempts").alias("attempts"))
+
+
+def retry_failed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "retry_failed", warehouse)
+    return _retry_result(wh, export.retry_failed(spark, _store(spark, root), wh))
+
+
+def retry_with_backoff(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "retry_with_backoff", warehouse)
+    return _retry_result(wh, export.retry_with_backoff(spark, _store(spark, root), wh))
+
+
+def export_predecessors(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "export_predecessors", warehouse)
+    paths = export.export_predecessors(spark, _store(spark, root), wh)
+    outcomes = wh.read_path(paths["export_outcomes"])
+    closers = wh.read_path(paths["closers"])
+    return outcomes.join(closers, "run_id").select("run_id", "closed_by", "outcome", "status", "attempts")
+
+
+def register_pending(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "register_pending", warehouse)
+    store = _store(spark, root).with_warehouse(wh)
+    batch_id = batch_name("register_pending")
+    done = wh.batch(batch_id)
+    if done is None:
+        batch = wh.begin(batch_id, "register_pending")
+        batch.stage("export_ledger", export.register_pending(store), compact=True)
+        done = batch.commit()
+    return wh.read_path(done["export_ledger"]).select(
+        "run_id", "status", "attempts", "last_attempt_at", "message")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m simlake.jobs")
     parser.add_argument("job")

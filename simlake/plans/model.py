@@ -70,7 +70,9 @@ def final_bodies(steps: DataFrame, body_states: DataFrame, run_ids: RunIds = Non
     """Distinct body states at each run's last step, with the body columns as stored."""
     last = restrict(last_steps(restrict(steps, run_ids)), run_ids).select(
         "run_id", F.col("last_step").alias("step"))
-    bodies = restrict(body_states, run_ids)
+    # A literal list of runs also prunes the body scan; otherwise the join on (run_id, step)
+    # against the (small) last-step table does the selecting.
+    bodies = body_states if isinstance(run_ids, DataFrame) else restrict(body_states, run_ids)
     return bodies.join(last, ["run_id", "step"], "inner").dropDuplicates(["body_id"])
 
 

@@ -52,6 +52,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> Warehouse:
@@ -60,12 +61,19 @@ class Warehouse:
 
     # reading -----------------------------------------------------------------------------
     def _commits(self) -> list:
-        try:
-            df = self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
-            # Metadata only: one row per committed (batch, table).
-            return df.collect()
-        except AnalysisException:
-            return []
+        """The commit log (metadata only: one row per committed batch and table), read once
+        per warehouse object and refreshed by this process's commits."""
+        if self._log is None:
+            try:
+                df = self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
+                self._log = df.collect()
+            except AnalysisException:
+                self._log = []
+        return self._log
+
+    def refresh(self) -> None:
+        """Forget the cached commit log (after another process committed)."""
+        self._log = None
 
     def latest(self) -> dict[str, str]:
         """Path of the newest committed version of every table."""
@@ -109,11 +117,12 @@ class Batch:
 
     def stage(self, table: str, df: DataFrame, files: int | None = None,
               partition_by: list[str] | None = None, sort_by: list[str] | None = None,
-              compact: bool = False) -> DataFrame:
+              compact: bool = False, publish: bool = True) -> DataFrame:
         """Write one table version (invisible to readers until commit) and read it back.
 
         ``compact`` rebalances the rows into partitions of the adaptive advisory size, so
-        the version is written as few, large files.
+        the version is written as few, large files.  ``publish=False`` keeps a scratch table
+        of the job out of the commit.
         """
         path = f"{self.warehouse.root}/tables/{table}/{self.batch_id}-{self.token}"
         out = df.hint("rebalance") if compact else df
@@ -125,7 +134,8 @@ class Batch:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.paths[table] = path
+        if publish:
+            self.paths[table] = path
         return self.warehouse.spark.read.schema(df.schema).parquet(path)
 
     def commit(self, extra: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -133,9 +143,11 @@ class Batch:
         paths = dict(self.paths)
         paths.update(extra or {})
         spark = self.warehouse.spark
+        self.warehouse.refresh()
         seq = max([r.seq for r in self.warehouse._commits()], default=0) + 1
         now = dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
         rows = [(seq, self.batch_id, self.job, now, name, path) for name, path in sorted(paths.items())]
         spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.warehouse.root}/_commits")
+        self.warehouse.refresh()
         return paths

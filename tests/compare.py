@@ -68,8 +68,12 @@ def diff(spark_rows: list[tuple], ref_rows: list[tuple], ordered: bool = False)
     return None
 
 
-def compare(df, sql: str, root: str, ordered: bool = False) -> str | None:
+def compare(df, sql: str, root: str, ordered: bool = False, subset: bool = False) -> str | None:
+    """Compare ``df`` with the SQL's rows; ``subset`` compares only the SQL's columns (for
+    results that also carry free-text columns)."""
     cols, ref = duckdb_rows(sql, root)
+    if subset:
+        df = df.select(*cols)
     if list(df.columns) != cols:
         return f"columns {df.columns} != {cols}"
     rows = [tuple(r) for r in df.collect()]
