@@ -17,9 +17,11 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlake.plans import export, monitoring, retention, reviews, trajectories
+from simlake.operators import integrity
+from simlake.plans import export, ingest, maintenance, monitoring, retention, reviews, trajectories
 from simlake.plans.catalog import Catalog, seed
 from simlake.policy import GUIDE
+from simlake.sources import layout, schemas
 from simlake.sources.store import Store
 from simlake.session import DEFAULT_NOW
 from simlake.sources.warehouse import Warehouse, batch_name
@@ -329,6 +331,151 @@ def register_pending(spark: SparkSession, root: str, warehouse: str | None = Non
         "run_id", "status", "attempts", "last_attempt_at", "message")
 
 
+# Reviews that write -----------------------------------------------------------------------
+def add_reviews(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "add_reviews", warehouse)
+    paths = reviews.add_reviews(_store(spark, root), wh)
+    return (wh.read_path(paths["review_confirmations"])
+            .select("review_id", "run_id", "accepted", "reason", "status_after", "message")
+            .orderBy("review_id"))
+
+
+# Ingest and integrity -------------------------------------------------------------------
+def _ingested(spark: SparkSession, root: str, table: str, job: str, warehouse: str | None, policy=None):
+    wh = _warehouse(spark, job, warehouse)
+    kwargs = {} if policy is None else {"policy": policy}
+    paths = ingest.ingest(spark, _store(spark, root), wh, table, **kwargs)
+    return wh.read_path(paths[f"{table}_report"])
+
+
+def ingest_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _ingested(spark, root, "sim_runs", "ingest_runs", warehouse)
+
+
+def ingest_steps(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _ingested(spark, root, "sim_steps", "ingest_steps", warehouse)
+
+
+def ingest_bodies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _ingested(spark, root, "body_states", "ingest_bodies", warehouse)
+
+
+def ingest_bodies_guide(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _ingested(spark, root, "body_states", "ingest_bodies_guide", warehouse, GUIDE)
+
+
+def list_runs(spark: SparkSession, root: str) -> DataFrame:
+    return _store(spark, root).runs.orderBy("run_id")
+
+
+def check_run_rules(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_run_rules(_store(spark, root).sim_runs)
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root)
+    return integrity.duplicate_keys({
+        "sim_runs": (store.sim_runs, ["run_id"]),
+        "sim_steps": (store.sim_steps, ["run_id", "step"]),
+        "body_states": (store.body_states, ["body_id"]),
+        "review_inbox": (store.review_inbox, ["review_id"]),
+    })
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.store_orphans(_store(spark, root))
+
+
+def _publish_rewrite(spark: SparkSession, root: str, job: str, warehouse: str | None, build):
+    wh = _warehouse(spark, job, warehouse)
+    batch_id = batch_name(job)
+    done = wh.batch(batch_id)
+    if done is None:
+        tables, report = build(_store(spark, root).with_warehouse(wh))
+        batch = wh.begin(batch_id, job)
+        report_df = batch.stage(f"{job}_report", report)
+        report_df.count()
+        for name, df in tables.items():
+            batch.stage(name, df, compact=True)
+        done = batch.commit()
+    return wh.read_path(done[f"{job}_report"])
+
+
+def cascade_delete(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    def build(store):
+        bad = store.runs.filter(F.col("initial_bodies") <= 0).select("run_id")
+        return integrity.cascade_delete(store, bad)
+    return _publish_rewrite(spark, root, "cascade_delete", warehouse, build)
+
+
+def cascade_rekey(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return _publish_rewrite(spark, root, "cascade_rekey", warehouse,
+                            lambda store: integrity.cascade_rekey(store, {1000: 999}))
+
+
+# Layout ---------------------------------------------------------------------------------
+def write_clustered(spark: SparkSession, root: str, warehouse: str | None = None,
+                    run_range_width: int = 100) -> DataFrame:
+    wh = _warehouse(spark, "write_clustered", warehouse)
+    batch = wh.begin(batch_name("write_clustered", run_range_width=run_range_width), "write_clustered")
+    out = layout.write_clustered(batch, "body_states", _store(spark, root).bodies, run_range_width)
+    batch.commit()
+    return out
+
+
+def compact_table(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "compact_table", warehouse)
+    batch = wh.begin(batch_name("compact_table"), "compact_table")
+    out = layout.compact(batch, "body_states", _store(spark, root).body_states)
+    batch.commit()
+    return out
+
+
+def table_sizes(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root)
+    return layout.table_sizes({name: store.table(name) for name in schemas.DELIVERED})
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, root)
+    maintenance.register_views(store, seed(store))
+    return maintenance.view_counts(spark)
+
+
+# Row changes and publishing ---------------------------------------------------------------
+def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.reconcile_ledger(_store(spark, root))
+
+
+def update_where(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.mark_retry_cap(_store(spark, root))
+
+
+def delete_where(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.prune_inbox(_store(spark, root))
+
+
+def replace_by_key(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.reimport_entries(_store(spark, root))
+
+
+def publish_batch(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "publish_batch", warehouse)
+    store = _store(spark, root)
+    paths = maintenance.publish_together(wh, {"catalog_entries": maintenance.reimport_entries(store),
+                                              "export_ledger": maintenance.reconcile_ledger(store)},
+                                         "publish_batch", DEFAULT_NOW)
+    entries = wh.read_path(paths["catalog_entries"]).agg(F.count("*").alias("row_count"))
+    ledger = wh.read_path(paths["export_ledger"]).agg(F.count("*").alias("row_count"))
+    return (entries.select(F.lit("catalog_entries").alias("table_name"), "row_count")
+            .unionByName(ledger.select(F.lit("export_ledger").alias("table_name"), "row_count")))
+
+
+def scheduled_upkeep(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "scheduled_upkeep", warehouse)
+    return maintenance.upkeep(spark, _store(spark, root), wh)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m simlake.jobs")
     parser.add_argument("job")

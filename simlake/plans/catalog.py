@@ -43,12 +43,18 @@ class Catalog:
         return self.runs.select("run_id", "status")
 
 
-def seed(store: Store, policy: Policy = DEFAULT) -> Catalog:
-    """Catalog derived from the delivered tables."""
+def seed(store: Store, policy: Policy = DEFAULT, with_reviews: bool = True) -> Catalog:
+    """Catalog derived from the delivered tables.
+
+    ``with_reviews=False`` gives the catalog before any submission of the inbox is applied:
+    no reviews, every run PENDING.
+    """
     entries = store.entries
     ids = entries.select("run_id")
     header = store.runs.join(ids, "run_id", "left_semi")
     reviews = model.accepted_reviews(store.inbox, ids, policy).select(*schemas.columns(schemas.REVIEWS))
+    if not with_reviews:
+        reviews = reviews.limit(0)
     status = model.deciding_reviews(reviews, policy).select("run_id", "status")
     last = model.last_steps(model.restrict(store.steps, ids))
     bodies = model.with_energy(model.final_bodies(store.steps, store.body_states, ids))
@@ -75,14 +81,17 @@ def seed(store: Store, policy: Policy = DEFAULT) -> Catalog:
                    history=history, reviews=reviews)
 
 
-def open_catalog(store: Store, policy: Policy = DEFAULT) -> Catalog:
+def is_committed(store: Store) -> bool:
+    return store.warehouse is not None and "catalog_runs" in store.warehouse.latest()
+
+
+def open_catalog(store: Store, policy: Policy = DEFAULT, with_reviews: bool = True) -> Catalog:
     """The committed catalog of the store's warehouse, or the seeded one before any commit."""
     wh = store.warehouse
-    if wh is not None:
+    if is_committed(store):
         latest = wh.latest()
-        if "catalog_runs" in latest:
-            return Catalog(*(wh.read_path(latest[name], schemas.CATALOG[name]) for name in CATALOG_TABLES))
-    return seed(store, policy)
+        return Catalog(*(wh.read_path(latest[name], schemas.CATALOG[name]) for name in CATALOG_TABLES))
+    return seed(store, policy, with_reviews)
 
 
 def without_runs(catalog: Catalog, removed: DataFrame) -> Catalog:

@@ -17,7 +17,9 @@ from simlake.functions.rules import broken
 from simlake.functions.text import code_points
 from simlake.operators.ranking import consecutive_rank
 from simlake.plans import model
-from simlake.plans.catalog import Catalog
+from simlake.plans.catalog import Catalog, is_committed, open_catalog
+from simlake.sources import schemas
+from simlake.sources.warehouse import Warehouse, batch_name
 from simlake.plans.model import RunIds
 from simlake.policy import DEFAULT, OF_INTEREST, PENDING, Policy
 from simlake.session import DEFAULT_NOW
@@ -166,6 +168,43 @@ def judge_submissions(inbox: DataFrame, catalog_ids: DataFrame, policy: Policy =
     return judged.withColumns({"status_after": status_after, "message": message}).drop("_known")
 
 
+def add_reviews(store: Store, warehouse: Warehouse, now: dt.datetime = DEFAULT_NOW,
+                policy: Policy = DEFAULT) -> dict[str, str]:
+    """Judge every submission of the inbox, append the accepted ones to the catalog's reviews,
+    set each run's status from its latest review and quarantine the rejected ones.
+
+    Publishes ``review_confirmations`` (one row per submission), the catalog and
+    ``review_quarantine`` together.  Reviews already in the catalog (same review_id) are
+    not added again, so a rerun changes nothing.
+    """
+    batch_id = batch_name("add_reviews", now, policy=policy.name)
+    done = warehouse.batch(batch_id)
+    if done is not None:
+        return done
+    store = store.with_warehouse(warehouse)
+    seeded = not is_committed(store)
+    catalog = open_catalog(store, policy, with_reviews=False)
+    batch = warehouse.begin(batch_id, "add_reviews")
+    judged = batch.stage("review_confirmations", judge_submissions(store.inbox, catalog.run_ids, policy)
+                         .select("review_id", "run_id", "accepted", "reason", "status_after", "message",
+                                 "reviewed_at", "reviewer", "score", "notes"), compact=True)
+    cols = schemas.columns(schemas.REVIEWS)
+    new = (judged.filter("accepted").select(*cols)
+           .join(catalog.reviews.select("review_id"), "review_id", "left_anti"))
+    reviews = batch.stage("reviews", catalog.reviews.unionByName(new), compact=True)
+    decided = model.deciding_reviews(reviews, policy).select("run_id", F.col("status").alias("_new"))
+    runs = (catalog.runs.join(decided, "run_id", "left")
+            .withColumn("status", F.coalesce("_new", "status")).drop("_new"))
+    batch.stage("catalog_runs", runs.select(*schemas.columns(schemas.CATALOG_RUNS)), compact=True)
+    if seeded:
+        for name, df in (("final_steps", catalog.final_steps), ("final_bodies", catalog.final_bodies),
+                         ("export_history", catalog.history)):
+            batch.stage(name, df.select(*schemas.columns(schemas.CATALOG[name])), compact=True)
+    batch.stage("review_quarantine", judged.filter(~F.col("accepted")).drop("accepted", "status_after"),
+                append=True)
+    return batch.commit()
+
+
 # Reference SQL (DuckDB) over the delivered tables, for the default parameters. ------------
 _CATALOG = """
 ce AS (SELECT DISTINCT run_id, imported_at FROM catalog_entries),

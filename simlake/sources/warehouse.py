@@ -35,6 +35,7 @@ COMMITS = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()),
+    T.StructField("mode", T.StringType()),
 ])
 
 
@@ -76,12 +77,18 @@ class Warehouse:
         self._log = None
 
     def latest(self) -> dict[str, str]:
-        """Path of the newest committed version of every table."""
-        best: dict[str, tuple[int, str]] = {}
-        for row in self._commits():
-            if row.table_name not in best or row.seq > best[row.table_name][0]:
-                best[row.table_name] = (row.seq, row.path)
-        return {name: path for name, (_, path) in best.items()}
+        """Path of the newest committed full version of every table."""
+        return {name: paths[0] for name, paths in self.layers().items()}
+
+    def layers(self) -> dict[str, list[str]]:
+        """Per table: its newest full version followed by the appends committed after it."""
+        out: dict[str, list[str]] = {}
+        for row in sorted(self._commits(), key=lambda r: r.seq):
+            if row.mode == "append" and row.table_name in out:
+                out[row.table_name].append(row.path)
+            else:
+                out[row.table_name] = [row.path]
+        return out
 
     def batch(self, batch_id: str) -> dict[str, str] | None:
         """Tables of a committed batch, or None when it was never committed."""
@@ -89,10 +96,11 @@ class Warehouse:
         return {r.table_name: r.path for r in rows} or None
 
     def read(self, table: str, schema: T.StructType) -> DataFrame | None:
-        path = self.latest().get(table)
-        if path is None:
+        """The committed table (full version plus later appends), or None if never committed."""
+        paths = self.layers().get(table)
+        if paths is None:
             return None
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def read_path(self, path: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
@@ -114,15 +122,17 @@ class Batch:
         self.job = job
         self.token = uuid.uuid4().hex[:8]
         self.paths: dict[str, str] = {}
+        self.modes: dict[str, str] = {}
 
     def stage(self, table: str, df: DataFrame, files: int | None = None,
               partition_by: list[str] | None = None, sort_by: list[str] | None = None,
-              compact: bool = False, publish: bool = True) -> DataFrame:
+              compact: bool = False, publish: bool = True, append: bool = False) -> DataFrame:
         """Write one table version (invisible to readers until commit) and read it back.
 
         ``compact`` rebalances the rows into partitions of the adaptive advisory size, so
         the version is written as few, large files.  ``publish=False`` keeps a scratch table
-        of the job out of the commit.
+        of the job out of the commit.  ``append=True`` adds the rows to the table instead of
+        replacing it, so a growing table is never rewritten.
         """
         path = f"{self.warehouse.root}/tables/{table}/{self.batch_id}-{self.token}"
         out = df.hint("rebalance") if compact else df
@@ -136,6 +146,7 @@ class Batch:
         writer.parquet(path)
         if publish:
             self.paths[table] = path
+            self.modes[table] = "append" if append else "replace"
         return self.warehouse.spark.read.schema(df.schema).parquet(path)
 
     def commit(self, extra: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -146,7 +157,8 @@ class Batch:
         self.warehouse.refresh()
         seq = max([r.seq for r in self.warehouse._commits()], default=0) + 1
         now = dt.datetime.now(dt.UTC).replace(tzinfo=None, microsecond=0)
-        rows = [(seq, self.batch_id, self.job, now, name, path) for name, path in sorted(paths.items())]
+        rows = [(seq, self.batch_id, self.job, now, name, path, self.modes.get(name, "replace"))
+                for name, path in sorted(paths.items())]
         spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(
             f"{self.warehouse.root}/_commits")
         self.warehouse.refresh()
