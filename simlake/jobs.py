@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.operators import integrity
+from simlake.streaming import arrival, bodies as body_stream
 from simlake.plans import export, ingest, maintenance, monitoring, retention, reviews, trajectories
 from simlake.plans.catalog import Catalog, seed
 from simlake.policy import GUIDE
@@ -476,6 +477,19 @@ def scheduled_upkeep(spark: SparkSession, root: str, warehouse: str | None = Non
     return maintenance.upkeep(spark, _store(spark, root), wh)
 
 
+# Streaming ------------------------------------------------------------------------------
+def ingest_bodies_stream(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "ingest_bodies_stream", warehouse)
+    return body_stream.ingest_bodies_stream(spark, _store(spark, root), wh, f"{root.rstrip('/')}/body_states.parquet")
+
+
+def export_on_arrival(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    wh = _warehouse(spark, "export_on_arrival", warehouse)
+    store = _store(spark, root)
+    arrival.export_on_arrival(spark, store, wh, f"{root.rstrip('/')}/sim_runs.parquet")
+    return arrival.arrival_ledger(wh, store)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m simlake.jobs")
     parser.add_argument("job")

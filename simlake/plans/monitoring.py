@@ -17,7 +17,10 @@ from simlake.policy import OF_INTEREST, PENDING, SUCCESS
 from simlake.session import DEFAULT_NOW
 from simlake.sources.store import Store
 
-ZERO = F.lit(0).cast("long")
+
+def _zero():
+    return F.lit(0).cast("long")
+
 
 
 def export_status(store: Store) -> DataFrame:
@@ -78,7 +81,7 @@ def export_success_rate(store: Store) -> DataFrame:
 
 def _metric(name: str, df: DataFrame, value) -> DataFrame:
     return df.agg(value.alias("value")).select(F.lit(name).alias("metric"),
-                                               F.coalesce(F.col("value").cast("long"), ZERO).alias("value"))
+                                               F.coalesce(F.col("value").cast("long"), _zero()).alias("value"))
 
 
 def system_dashboard(store: Store, catalog: Catalog) -> DataFrame:
@@ -114,7 +117,7 @@ def catalog_by_status(catalog: Catalog) -> DataFrame:
     """Per status: runs, mean final body count and first and last import."""
     return catalog.runs.groupBy("status").agg(
         F.count("*").alias("run_count"),
-        model.mean_half_up(F.sum(F.coalesce("final_body_count", ZERO)), F.count("*"), 2)
+        model.mean_half_up(F.sum(F.coalesce("final_body_count", _zero())), F.count("*"), 2)
         .alias("mean_final_bodies"),
         F.min("imported_at").alias("first_import"),
         F.max("imported_at").alias("last_import"))

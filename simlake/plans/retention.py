@@ -21,7 +21,11 @@ from simlake.sources import schemas
 from simlake.sources.store import Store
 from simlake.sources.warehouse import Warehouse, batch_name
 
-ZERO = F.lit(0).cast("long")
+
+def _zero():
+    return F.lit(0).cast("long")
+
+
 PROTECTED = ("UNDER_REVIEW", "OF_INTEREST")
 
 
@@ -46,8 +50,8 @@ def purge_preview(catalog: Catalog, now: dt.datetime = DEFAULT_NOW, days: int =
     return (catalog.runs.join(expired, "run_id", "left_semi")
             .join(reviews, "run_id", "left").join(bodies, "run_id", "left")
             .select("run_id", "imported_at", model.days_between(F.col("imported_at"), now).alias("age_days"),
-                    "status", F.coalesce("review_count", ZERO).alias("review_count"),
-                    F.coalesce("body_count", ZERO).alias("body_count"))
+                    "status", F.coalesce("review_count", _zero()).alias("review_count"),
+                    F.coalesce("body_count", _zero()).alias("body_count"))
             .orderBy("imported_at", "run_id"))
 
 
@@ -67,7 +71,7 @@ def removal_counts(catalog: Catalog, removed: DataFrame) -> DataFrame:
                                                   F.lit("reviews").alias("t"))))
     counts = tagged.join(ids, "run_id", "left_semi").groupBy("t").agg(F.count_distinct("k").alias("n"))
     row = counts.groupBy().pivot("t", ["runs", "steps", "bodies", "reviews"]).agg(F.first("n"))
-    return row.select(*(F.coalesce(F.col(c), ZERO).alias(c) for c in ["runs", "steps", "bodies", "reviews"]))
+    return row.select(*(F.coalesce(F.col(c), _zero()).alias(c) for c in ["runs", "steps", "bodies", "reviews"]))
 
 
 def purge_preview_totals(catalog: Catalog, now: dt.datetime = DEFAULT_NOW, days: int = 7) -> DataFrame:

@@ -25,7 +25,10 @@ from simlake.policy import DEFAULT, OF_INTEREST, PENDING, Policy
 from simlake.session import DEFAULT_NOW
 from simlake.sources.store import Store
 
-ZERO = F.lit(0).cast("long")
+
+def _zero():
+    return F.lit(0).cast("long")
+
 
 
 def review_status(store: Store, policy: Policy = DEFAULT) -> DataFrame:
@@ -60,16 +63,16 @@ def catalog_run_stats(catalog: Catalog, run_ids: RunIds = None) -> DataFrame:
                             catalog.final_bodies, catalog.history, catalog.reviews))
     return runs.select(
         "run_id", "started_at", "imported_at", "initial_bodies", "planned_steps", "status", "last_step",
-        F.coalesce("body_count", ZERO).alias("body_count"), "mean_mass", "total_mass",
-        _mean_score().alias("mean_score"), F.coalesce("review_count", ZERO).alias("review_count"))
+        F.coalesce("body_count", _zero()).alias("body_count"), "mean_mass", "total_mass",
+        _mean_score().alias("mean_score"), F.coalesce("review_count", _zero()).alias("review_count"))
 
 
 def catalog_run_stats_fan_out(catalog: Catalog) -> DataFrame:
     """The statistics as a join of bodies with reviews before counting gives them: each body
     counted once per review and each review once per body."""
     runs = _per_run(catalog)
-    n = F.coalesce("body_count", ZERO)
-    r = F.coalesce("review_count", ZERO)
+    n = F.coalesce("body_count", _zero())
+    r = F.coalesce("review_count", _zero())
     return runs.select(
         "run_id",
         (n * F.greatest(r, F.lit(1))).alias("body_count"),
@@ -83,15 +86,15 @@ def catalog_summary(catalog: Catalog) -> DataFrame:
     review count."""
     return _per_run(catalog).select(
         "run_id", "started_at", "imported_at", "initial_bodies", "planned_steps", "duration_s", "status",
-        "last_step", F.coalesce("body_count", ZERO).alias("body_count"), _mean_score().alias("mean_score"),
-        F.coalesce("review_count", ZERO).alias("review_count"))
+        "last_step", F.coalesce("body_count", _zero()).alias("body_count"), _mean_score().alias("mean_score"),
+        F.coalesce("review_count", _zero()).alias("review_count"))
 
 
 def score_stats(catalog: Catalog, run_ids: RunIds = None) -> DataFrame:
     """Per catalog run: review count and mean, best and worst accepted score."""
     scores = model.score_summary(catalog.reviews)
     return (model.restrict(catalog.run_ids, run_ids).join(scores, "run_id", "left")
-            .select("run_id", F.coalesce("review_count", ZERO).alias("review_count"),
+            .select("run_id", F.coalesce("review_count", _zero()).alias("review_count"),
                     _mean_score().alias("mean_score"), "best_score", "worst_score"))
 
 
@@ -112,7 +115,7 @@ def pending_reviews(catalog: Catalog, now: dt.datetime = DEFAULT_NOW) -> DataFra
                .join(catalog.final_steps.select("run_id", F.col("step").alias("last_step")), "run_id"))
     counts = catalog.final_bodies.groupBy("run_id").agg(F.count("*").alias("body_count"))
     return (waiting.join(counts, "run_id", "left")
-            .select("run_id", "imported_at", "last_step", F.coalesce("body_count", ZERO).alias("body_count"),
+            .select("run_id", "imported_at", "last_step", F.coalesce("body_count", _zero()).alias("body_count"),
                     model.days_between(F.col("imported_at"), now).alias("days_waiting"))
             .orderBy("imported_at", "run_id"))
 
@@ -121,8 +124,8 @@ def review_counts(catalog: Catalog) -> DataFrame:
     """Per catalog run: final body count, status and number of distinct accepted reviews."""
     counts = catalog.reviews.groupBy("run_id").agg(F.count_distinct("review_id").alias("review_count"))
     return (catalog.runs.join(counts, "run_id", "left")
-            .select("run_id", F.coalesce("final_body_count", ZERO).alias("final_body_count"), "status",
-                    F.coalesce("review_count", ZERO).alias("review_count")))
+            .select("run_id", F.coalesce("final_body_count", _zero()).alias("final_body_count"), "status",
+                    F.coalesce("review_count", _zero()).alias("review_count")))
 
 
 def list_catalog(catalog: Catalog, status: str | None = None) -> DataFrame:

@@ -88,3 +88,17 @@ class Store:
 
     def with_warehouse(self, warehouse: Warehouse | None) -> Store:
         return Store(self.spark, self.root, warehouse)
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(directory, file-name filter) for streaming the files of a stored table.
+
+    A table stored as one file is streamed from its folder with a filter on its name; a table
+    stored as a folder of files is streamed from that folder.
+    """
+    path = path.rstrip("/")
+    name = path.rsplit("/", 1)[-1]
+    files = spark.read.parquet(path).inputFiles()
+    if files and all(f.rstrip("/").rsplit("/", 1)[-1] == name for f in files):
+        return path.rsplit("/", 1)[0], name
+    return path, None
