@@ -258,9 +258,9 @@ def export(spark: SparkSession, store: Store, warehouse: Warehouse, run_ids: Run
         batch.stage(name, df)
     order = history_order or ["run_id"]
     after = catalog_after(catalog, decided, bodies, now, batch_id, order, policy)
-    for name, df in after.tables().items():
-        batch.stage(name, df.select(*schemas.columns(schemas.CATALOG[name])), compact=True)
-    batch.stage("export_ledger", new_ledger(ledger, decided), compact=True)
+    tables = {name: df.select(*schemas.columns(schemas.CATALOG[name])) for name, df in after.tables().items()}
+    tables["export_ledger"] = new_ledger(ledger, decided)
+    batch.stage_all(tables, compact=True)
     return batch.commit()
 
 

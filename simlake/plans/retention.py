@@ -121,8 +121,8 @@ def purge(spark: SparkSession, store: Store, warehouse: Warehouse, now: dt.datet
     removed = batch.stage("purge_removed", expired)
     counts = removal_counts(catalog, removed).first()
     kept = without_runs(catalog, removed)
-    for name, df in kept.tables().items():
-        batch.stage(name, df.select(*schemas.columns(schemas.CATALOG[name])), compact=True)
+    batch.stage_all({name: df.select(*schemas.columns(schemas.CATALOG[name]))
+                     for name, df in kept.tables().items()}, compact=True)
     elapsed = int(time.monotonic() - started)
     cutoff = cutoff_of(now, days)
     last_id = store.purge_log.agg(F.max("log_id")).first()[0] or 0

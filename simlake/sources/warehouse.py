@@ -21,6 +21,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -149,6 +150,13 @@ class Batch:
             self.modes[table] = "append" if append else "replace"
         return self.warehouse.spark.read.schema(df.schema).parquet(path)
 
+    def stage_all(self, tables: Mapping[str, DataFrame], **options) -> dict[str, DataFrame]:
+        """Stage independent tables concurrently: each write is its own Spark job, and the
+        scheduler runs them side by side on the cluster's free task slots."""
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self.stage, name, df, **options) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def commit(self, extra: Mapping[str, str] | None = None) -> dict[str, str]:
         """Append this batch's commit rows in one write; returns the committed paths."""
         paths = dict(self.paths)

@@ -172,9 +172,9 @@ def _export_closed(spark: SparkSession, store: Store, warehouse: Warehouse, batc
     decided = batch.stage("_decided", decided, publish=False)
     catalog = open_catalog(store)
     after = export.catalog_after(catalog, decided, bodies, now, batch.batch_id, ["run_id"])
-    for name, df in after.tables().items():
-        batch.stage(name, df.select(*schemas.columns(schemas.CATALOG[name])), compact=True)
-    batch.stage("export_ledger", export.new_ledger(ledger, decided), compact=True)
+    tables = {name: df.select(*schemas.columns(schemas.CATALOG[name])) for name, df in after.tables().items()}
+    tables["export_ledger"] = export.new_ledger(ledger, decided)
+    batch.stage_all(tables, compact=True)
     return decided.select("run_id", "closed_by")
 
 
