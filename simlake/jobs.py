@@ -265,7 +265,8 @@ def export_final_steps(spark: SparkSession, root: str, warehouse: str | None = N
 
 def export_final_bodies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     wh, paths, outcomes = _exported(spark, root, "export_final_bodies", warehouse)
-    return wh.read_path(paths["final_bodies"]).join(_exported_ids(outcomes), "run_id", "left_semi")
+    return (wh.read_path(paths["final_bodies"]).join(_exported_ids(outcomes), "run_id", "left_semi")
+            .select(*schemas.columns(schemas.FINAL_BODIES)))
 
 
 def export_history_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -430,3 +430,72 @@ def export_predecessors(spark: SparkSession, store: Store, warehouse: Warehouse,
     return export(spark, store, warehouse, open_runs.select("run_id"), now, DEFAULT,
                   job="export_predecessors", ledger=ledger, extra={"closers": open_runs},
                   batch_id=batch_name("export_predecessors", now, new_runs=ids_param))
+
+_EXPORTED = f"""
+{_FACTS},
+ex AS (SELECT run_id, final_step, n FROM dec WHERE outcome = 'EXPORTED')"""
+
+EXPORT_FINAL_STEPS_SQL = f"""
+WITH {_EXPORTED}
+SELECT ex.run_id, ex.final_step AS step, r.duration_s FROM ex JOIN r USING (run_id)
+"""
+
+EXPORT_HEADERS_SQL = f"""
+WITH {_EXPORTED},
+acc AS (SELECT DISTINCT * FROM review_inbox WHERE score BETWEEN 1 AND 5),
+dec2 AS (SELECT run_id, arg_max(score, review_id) AS sc FROM acc GROUP BY run_id)
+SELECT ex.run_id, p.started AS started_at, TIMESTAMP '2027-01-01 00:00:00' AS imported_at, p.initial_bodies,
+       ex.n AS final_body_count, p.planned_steps, p.duration_s,
+       CASE WHEN ex.run_id NOT IN (SELECT run_id FROM catalog_entries) THEN 'PENDING'
+            WHEN dec2.sc >= 4 THEN 'OF_INTEREST' WHEN dec2.sc >= 2 THEN 'UNDER_REVIEW'
+            WHEN dec2.sc = 1 THEN 'NO_INTEREST' ELSE 'PENDING' END AS status
+FROM ex JOIN p USING (run_id) LEFT JOIN dec2 USING (run_id)
+"""
+
+EXPORT_FINAL_BODIES_SQL = f"""
+WITH {_EXPORTED}
+SELECT body_id, run_id, name, mass, pos_x, pos_y, vel_x, vel_y, density,
+       0.5 * mass * (vel_x*vel_x + vel_y*vel_y) AS kinetic_energy,
+       mass * (pos_x*vel_y - pos_y*vel_x) AS angular_momentum
+FROM fb WHERE run_id IN (SELECT run_id FROM ex)
+"""
+
+_RETRIED = """
+SELECT e.run_id, e.last_attempt_at AS previous_attempt_at,
+       CASE WHEN r.run_id IS NULL THEN 'NOT_FOUND' WHEN f.final_step IS NULL THEN 'NO_STEPS'
+            WHEN f.n < 3 THEN 'TOO_FEW_BODIES' WHEN len(f.broken) > 0 THEN 'REJECTED'
+            ELSE 'EXPORTED' END AS outcome,
+       CASE WHEN r.run_id IS NULL THEN e.status WHEN f.final_step IS NULL THEN 'PENDING'
+            WHEN f.n < 3 THEN 'SUCCESS' WHEN len(f.broken) > 0 THEN 'FAILED' ELSE 'SUCCESS' END AS status,
+       CASE WHEN r.run_id IS NOT NULL AND f.final_step IS NOT NULL AND f.n >= 3 THEN e.attempts + 1
+            ELSE e.attempts END AS attempts
+FROM export_ledger e LEFT JOIN (SELECT DISTINCT run_id FROM sim_runs) r USING (run_id)
+     LEFT JOIN facts f USING (run_id)
+WHERE e.status = 'FAILED'"""
+
+RETRY_FAILED_SQL = f"""
+WITH {_FACTS}
+{_RETRIED}
+"""
+
+RETRY_WITH_BACKOFF_SQL = f"""
+WITH {_FACTS}
+{_RETRIED}
+  AND e.attempts < 5 AND e.last_attempt_at IS NOT NULL
+  AND date_diff('minute', e.last_attempt_at, TIMESTAMP '2027-01-01 00:00:00') >= 60
+"""
+
+EXPORT_RUNS_GUIDE_SQL = f"""
+WITH {_FACTS}
+SELECT f.run_id,
+       CASE WHEN f.final_step IS NULL THEN 'NO_STEPS' WHEN f.n < 3 THEN 'TOO_FEW_BODIES'
+            WHEN len(f.broken) > 0 THEN 'REJECTED' ELSE 'EXPORTED' END AS outcome,
+       f.final_step, f.n AS final_body_count,
+       CASE WHEN f.final_step IS NOT NULL AND f.n >= 3 AND len(f.broken) = 0 THEN 'SUCCESS' ELSE 'FAILED' END
+         AS status,
+       coalesce(f.prev_attempts, 0) + 1 AS attempts,
+       CASE WHEN e.first_export_at IS NOT NULL THEN e.first_export_at
+            WHEN f.final_step IS NOT NULL AND f.n >= 3 AND len(f.broken) = 0
+            THEN TIMESTAMP '2027-01-01 00:00:00' END AS first_export_at
+FROM facts f LEFT JOIN export_ledger e USING (run_id)
+"""

@@ -188,3 +188,14 @@ SELECT log_id, purged_at, runs_removed, bodies_removed, reviews_removed, cutoff,
        CAST(date_diff('day', cutoff::DATE, DATE '2027-01-01') AS INTEGER) AS cutoff_age_days
 FROM purge_log ORDER BY purged_at DESC, log_id DESC LIMIT 10
 """
+
+PURGE_UNPROTECTED_SQL = f"""
+WITH {_ACCEPTED}, {_FINAL}, {_STATUS}, {_EXPIRED},
+gone AS (SELECT ex.run_id FROM ex LEFT JOIN st USING (run_id)
+         WHERE coalesce(st.status, 'PENDING') NOT IN ('UNDER_REVIEW', 'OF_INTEREST'))
+SELECT (SELECT count(*) FROM gone) AS runs_removed,
+       (SELECT count(DISTINCT run_id) FROM sim_steps WHERE run_id IN (SELECT run_id FROM gone)) AS steps_removed,
+       (SELECT count(DISTINCT body_id) FROM fb WHERE run_id IN (SELECT run_id FROM gone)) AS bodies_removed,
+       (SELECT count(DISTINCT review_id) FROM acc WHERE run_id IN (SELECT run_id FROM gone)) AS reviews_removed,
+       7 AS retention_days, TIMESTAMP '2026-12-25 00:00:00' AS cutoff
+"""

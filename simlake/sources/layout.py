@@ -75,3 +75,13 @@ def compact(batch: Batch, table: str, df: DataFrame, target_file_bytes: int = 12
     if max_files is not None:
         files = min(files, max_files)
     return batch.stage(table, df.coalesce(files))
+
+
+# Reference SQL (DuckDB): a clustered copy holds one row per body id, a compacted copy every row.
+WRITE_CLUSTERED_SQL = """
+SELECT DISTINCT * FROM body_states
+"""
+
+COMPACT_TABLE_SQL = """
+SELECT * FROM body_states
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlake.plans.ingest import validate_bodies
+from simlake.plans.ingest import INGEST_BODIES_SQL, validate_bodies
 from simlake.sources import schemas
 from simlake.sources.store import Store, stream_source
 from simlake.sources.warehouse import Warehouse
@@ -65,3 +65,7 @@ def ingest_bodies_stream(spark: SparkSession, store: Store, warehouse: Warehouse
     if report is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
     return report
+
+
+# The streamed result equals the batch ingest's report.
+INGEST_BODIES_STREAM_SQL = INGEST_BODIES_SQL

@@ -11,7 +11,7 @@ from simlake import jobs
 
 MODULES = ["simlake.plans.trajectories", "simlake.plans.reviews", "simlake.plans.monitoring",
            "simlake.plans.retention", "simlake.plans.export", "simlake.plans.ingest",
-           "simlake.operators.integrity"]
+           "simlake.operators.integrity", "simlake.sources.layout", "simlake.streaming.bodies"]
 # Reference SQL that covers only some columns of a query (the rest is free text).
 PARTIAL = {"export_decision_outcomes": "export_decisions"}
 
