@@ -49,11 +49,9 @@ def file_stats(df: DataFrame) -> DataFrame:
 
 
 def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows, files, bytes and bytes in small files of every table, largest first.
-
-    A file holding no rows is still counted by Spark's scan only when it has rows; empty
-    files add no bytes worth reporting.
-    """
+    """Rows, files, bytes and bytes in small files (under 8 MB) of every table, largest
+    first, from the file metadata of one scan per table.  Files without rows are not seen
+    by a scan and are not counted."""
     parts = [file_stats(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:

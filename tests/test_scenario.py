@@ -1,6 +1,6 @@
-"""The reference's own scenario, built as small delivered tables: six runs ending with 3, 5,
-2, 3, 8 and 4 bodies, exported, reviewed and purged.  Body values are made up for the test,
-except run 4's final state, which is the worked example of the reference's data."""
+"""An end-to-end scenario on small delivered tables built here: six runs ending with 3, 5, 2,
+3, 8 and 4 bodies are exported, reviewed and purged.  Body values are made up for the test;
+run 4's final state uses values whose energy and momentum were worked out by hand."""
 
 import datetime as dt
 import math
