@@ -12,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from simlake.sources.lineage import cut_lineage
+
 _SHIFT = 1 << 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
 def consecutive_rank(df: DataFrame, order: list[Column | str], name: str = "rank",
                      start: int | Column = 0) -> DataFrame:
     """Add ``name`` = start + 1-based rank of each row in ``order`` (which must be total)."""
-    spark = df.sparkSession
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id()))
-    tagged = _materialize(spark, tagged)
+    tagged = cut_lineage(tagged)
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_size"))
     # One row per partition: the prefix sum runs over a table of bounded size.
     before = F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(
@@ -34,10 +35,3 @@ def consecutive_rank(df: DataFrame, order: list[Column | str], name: str = "rank
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, (start_col + F.col("_offset") + pos + F.lit(1)).cast("long"))
             .drop("_part", "_mono", "_offset"))
-
-
-def _materialize(spark, df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint when the session names a checkpoint folder."""
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df

@@ -111,9 +111,8 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     if existing is not None:
         join_keys = ["run_id", "step", "body_id"] if table == "body_states" else keys
         accepted = accepted.join(existing.select(*join_keys), join_keys, "left_anti")
-    batch.stage(stored_name, accepted, compact=True, append=True)
     rejected = labelled.filter(~F.col("accepted")).drop("accepted")
-    batch.stage(f"{table}_{QUARANTINE}", rejected, compact=True, append=True)
+    batch.stage_all({stored_name: accepted, f"{table}_{QUARANTINE}": rejected}, compact=True, append=True)
     return batch.commit()
 
 

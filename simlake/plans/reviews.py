@@ -198,11 +198,12 @@ def add_reviews(store: Store, warehouse: Warehouse, now: dt.datetime = DEFAULT_N
     decided = model.deciding_reviews(reviews, policy).select("run_id", F.col("status").alias("_new"))
     runs = (catalog.runs.join(decided, "run_id", "left")
             .withColumn("status", F.coalesce("_new", "status")).drop("_new"))
-    batch.stage("catalog_runs", runs.select(*schemas.columns(schemas.CATALOG_RUNS)), compact=True)
+    tables = {"catalog_runs": runs.select(*schemas.columns(schemas.CATALOG_RUNS))}
     if seeded:
         for name, df in (("final_steps", catalog.final_steps), ("final_bodies", catalog.final_bodies),
                          ("export_history", catalog.history)):
-            batch.stage(name, df.select(*schemas.columns(schemas.CATALOG[name])), compact=True)
+            tables[name] = df.select(*schemas.columns(schemas.CATALOG[name]))
+    batch.stage_all(tables, compact=True)
     batch.stage("review_quarantine", judged.filter(~F.col("accepted")).drop("accepted", "status_after"),
                 append=True)
     return batch.commit()

@@ -21,12 +21,15 @@ class Store:
 
     The raw accessors (``sim_runs``, ``body_states``, ...) return every stored row.  The
     distinct accessors (``runs``, ``steps``, ``bodies``, ``inbox``) collapse re-delivered
-    copies: rows sharing a key are identical, so one copy per key is kept.
+    copies: rows sharing a key are identical, so one copy per key is kept.  For a store whose
+    keys are known to be unique (the output of ingest), ``unique=True`` skips that collapse
+    and with it a shuffle of the whole body table.
     """
 
     spark: SparkSession
     root: str
     warehouse: Warehouse | None = None
+    unique: bool = False
 
     def table(self, name: str) -> DataFrame:
         schema = schemas.DELIVERED[name]
@@ -68,26 +71,26 @@ class Store:
     # one row per key ----------------------------------------------------------------------
     @property
     def runs(self) -> DataFrame:
-        return self.sim_runs.dropDuplicates(["run_id"])
+        return self.sim_runs if self.unique else self.sim_runs.dropDuplicates(["run_id"])
 
     @property
     def steps(self) -> DataFrame:
-        return self.sim_steps.distinct()
+        return self.sim_steps if self.unique else self.sim_steps.distinct()
 
     @property
     def bodies(self) -> DataFrame:
-        return self.body_states.dropDuplicates(["body_id"])
+        return self.body_states if self.unique else self.body_states.dropDuplicates(["body_id"])
 
     @property
     def inbox(self) -> DataFrame:
-        return self.review_inbox.dropDuplicates(["review_id"])
+        return self.review_inbox if self.unique else self.review_inbox.dropDuplicates(["review_id"])
 
     @property
     def entries(self) -> DataFrame:
-        return self.catalog_entries.dropDuplicates(["run_id"])
+        return self.catalog_entries if self.unique else self.catalog_entries.dropDuplicates(["run_id"])
 
     def with_warehouse(self, warehouse: Warehouse | None) -> Store:
-        return Store(self.spark, self.root, warehouse)
+        return Store(self.spark, self.root, warehouse, self.unique)
 
 
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:

@@ -58,10 +58,11 @@ def test_previous_smaller_matches_brute_force(spark):
     seqs = list(range(1, 201))
     rng.shuffle(seqs)
     rows = list(zip(keys, seqs))
-    got = {r.run_id: r.prev_key for r in previous_smaller(
-        spark.createDataFrame(rows, "run_id long, seq long")).collect()}
+    df = spark.createDataFrame(rows, "run_id long, seq long")
     want = {k: max([k2 for k2, s2 in rows if k2 < k and s2 < s], default=None) for k, s in rows}
-    assert got == want
+    for limit in (0, 10_000):  # binary lifting, then the single bounded group
+        got = {r.run_id: r.prev_key for r in previous_smaller(df, single_group_limit=limit).collect()}
+        assert got == want
 
 
 def test_upsert_update_delete_replace(spark):
