@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from simlake.operators import integrity
 from simlake.streaming import arrival, bodies as body_stream
-from simlake.plans import export, ingest, maintenance, monitoring, retention, reviews, trajectories
+from simlake.plans import analysis, export, ingest, maintenance, monitoring, retention, reviews, trajectories
 from simlake.plans.catalog import Catalog, seed
 from simlake.policy import GUIDE
 from simlake.sources import layout, schemas
@@ -491,6 +491,19 @@ def export_on_arrival(spark: SparkSession, root: str, warehouse: str | None = No
     return arrival.arrival_ledger(wh, store)
 
 
+# Analyses along a run --------------------------------------------------------------------
+def energy_drift(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.energy_drift(_store(spark, root))
+
+
+def merger_history(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.merger_history(_store(spark, root))
+
+
+def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.reviewer_activity(_store(spark, root))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m simlake.jobs")
     parser.add_argument("job")
