@@ -8,18 +8,10 @@ from pyspark.sql import functions as F
 from simlake.functions import physics
 from simlake.functions.text import same_name, trim_space
 from simlake.plans import model
-from simlake.plans.export import previous_ids
+from simlake.operators.ordering import greatest_marked_below
 from simlake.policy import DEFAULT, Policy
 from simlake.sources.store import Store
 
-# Packs (run_id, step) into one ordered long: run ids and steps both fit in 32 bits.
-_STEP_OFFSET = 1 << 31
-
-
-def _step_key(run: str = "run_id", step: str = "step"):
-    return F.col(run).cast("long") * F.lit(1 << 32) + (F.col(step).cast("long") + F.lit(_STEP_OFFSET))
-
-
 def energy_drift(store: Store) -> DataFrame:
     """Per run with a recorded step: totals of kinetic energy and angular momentum over its
     distinct bodies at its first and at its last recorded step, and their relative change.
@@ -53,21 +45,17 @@ def energy_drift(store: Store) -> DataFrame:
                     change("first_angular_momentum", "last_angular_momentum").alias("angular_momentum_change")))
 
 
-def merger_history(store: Store, bucket_width: int = 1 << 16) -> DataFrame:
+def merger_history(store: Store, width_bits: int = 16) -> DataFrame:
     """Per recorded step: distinct bodies, the run's previous recorded step and its count, and
     how many bodies were lost since (mergers and ejections).
 
-    The previous step is found on a packed (run_id, step) key with id-range buckets, so a
-    run with very many steps is not gathered into one window group.
+    The previous step is found per run by the bucketed lookup of
+    :func:`simlake.operators.ordering.greatest_marked_below`, so a run with very many steps
+    is never gathered into one window group.
     """
     counts = store.body_states.groupBy("run_id", "step").agg(F.count_distinct("body_id").alias("body_count"))
-    steps = store.steps.withColumn("_key", _step_key())
-    prev = previous_ids(steps.select(F.col("_key").alias("run_id")), "run_id", bucket_width).select(
-        F.col("run_id").alias("_key"), F.col("previous_id").alias("_prev_key"))
-    same_run = F.floor(F.col("_prev_key") / F.lit(1 << 32)) == F.col("run_id")
-    prev_step = (F.col("_prev_key") - F.col("run_id") * F.lit(1 << 32) - F.lit(_STEP_OFFSET)).cast("int")
-    with_prev = (steps.join(prev, "_key", "left")
-                 .withColumn("previous_step", F.when(same_run, prev_step)))
+    steps = greatest_marked_below(store.steps, "step", groups=["run_id"], width_bits=width_bits)
+    with_prev = steps.withColumn("previous_step", F.col("below").cast("int")).drop("below")
     zero = F.lit(0).cast("long")
     cur = counts.select("run_id", "step", "body_count")
     before = counts.select("run_id", F.col("step").alias("previous_step"),

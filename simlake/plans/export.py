@@ -27,13 +27,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.functions import physics
 from simlake.functions.rules import broken
 from simlake.functions.text import code_points, parse_started_at
 from simlake.operators.mutate import replace_by_key, upsert
+from simlake.operators.ordering import greatest_marked_below
 from simlake.operators.ranking import consecutive_rank
 from simlake.plans import model
 from simlake.plans.catalog import Catalog, open_catalog
@@ -284,23 +285,12 @@ def register_pending(store: Store, new_runs: RunIds = None) -> DataFrame:
     return ledger.unionByName(missing)
 
 
-def previous_ids(ids: DataFrame, column: str = "run_id", bucket_width: int = 1 << 16) -> DataFrame:
-    """For each distinct id, the greatest id below it (null for the least).
-
-    Ids are cut into ranges of ``bucket_width``; the lag runs inside each range (at most
-    ``bucket_width`` distinct ids, so every window group is bounded), and the first id of a
-    range takes the greatest id of the nearest earlier non-empty range from a summary with
-    one row per range.
-    """
-    w = F.lit(bucket_width)
-    df = ids.select(F.col(column).alias("_id")).distinct().withColumn("_b", F.floor(F.col("_id") / w))
-    inner = F.lag("_id").over(Window.partitionBy("_b").orderBy("_id"))
-    ranges = df.groupBy("_b").agg(F.max("_id").alias("_max"))
-    # One row per non-empty id range.
-    prev_range = ranges.select("_b", F.lag("_max").over(Window.orderBy("_b")).alias("_prev_max"))
-    return (df.withColumn("_inner", inner).join(prev_range, "_b", "left")
-            .select(F.col("_id").alias(column),
-                    F.coalesce("_inner", "_prev_max").alias("previous_id")))
+def previous_ids(ids: DataFrame, column: str = "run_id", width_bits: int = 16) -> DataFrame:
+    """For each distinct id, the greatest id below it (null for the least), by the bucketed
+    lookup of :func:`simlake.operators.ordering.greatest_marked_below`."""
+    distinct = ids.select(F.col(column).cast("long").alias(column)).distinct()
+    return greatest_marked_below(distinct, column, width_bits=width_bits).withColumnRenamed(
+        "below", "previous_id")
 
 
 def predecessors(store: Store, new_runs: RunIds = None) -> DataFrame:

@@ -9,8 +9,8 @@ bodies) is exported once, by its first closer; a run that stays PENDING (no step
 
 Finding predecessors is an "all nearest smaller values" problem: in run-id order, the nearest
 earlier id whose arrival came first.  It is solved without gathering arrivals in one task:
-earlier micro-batches contribute the greatest stored id below each arrival (an id-range
-bucketed lookup), and arrivals of the same micro-batch are resolved by binary lifting over a
+earlier micro-batches contribute the greatest stored id below each arrival (a two-level
+bucketed lookup with bounded window groups), and arrivals of the same micro-batch are resolved by binary lifting over a
 sparse table of running minima of arrival order, about 2·log₂(n) equi-joins on positions.
 """
 
@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simlake.operators.ordering import greatest_marked_below
 from simlake.operators.ranking import consecutive_rank
 from simlake.plans import export
 from simlake.plans.catalog import open_catalog
@@ -120,28 +121,13 @@ def previous_smaller(df: DataFrame, key: str = "run_id", order: str = "seq",
 
 
 def greatest_below(queries: DataFrame, known: DataFrame, key: str = "run_id",
-                   bucket_width: int = 1 << 16) -> DataFrame:
-    """For each query key, the greatest ``known`` key strictly below it (null when none).
-
-    Keys are cut into ranges of ``bucket_width``; inside a range (at most ``bucket_width``
-    distinct keys) a running ``last`` finds the nearest known key before each query, and a
-    summary with one row per non-empty range supplies the greatest known key of all earlier
-    ranges.
-    """
-    w = F.lit(bucket_width)
-    both = (known.select(F.col(key).alias("_k"), F.lit(True).alias("_known"))
-            .unionByName(queries.select(F.col(key).alias("_k"), F.lit(False).alias("_known")))
-            .withColumn("_b", F.floor(F.col("_k") / w)))
-    within = Window.partitionBy("_b").orderBy("_k", F.col("_known").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    inner = F.last(F.when(F.col("_known"), F.col("_k")), ignorenulls=True).over(within)
-    ranges = both.filter("_known").groupBy("_b").agg(F.max("_k").alias("_max"))
-    # One row per non-empty key range: the greatest known key of all earlier ranges.
-    all_ranges = both.select("_b").distinct().join(ranges, "_b", "left")
-    prev_range = F.max("_max").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-    summary = all_ranges.select("_b", prev_range.alias("_prev"))
-    found = both.withColumn("_inner", inner).filter(~F.col("_known")).join(summary, "_b", "left")
-    return found.select(F.col("_k").alias(key), F.coalesce("_inner", "_prev").alias("prev_key"))
+                   width_bits: int = 16) -> DataFrame:
+    """For each query key, the greatest ``known`` key strictly below it (null when none), by
+    the bucketed lookup of :func:`simlake.operators.ordering.greatest_marked_below`."""
+    both = (known.select(F.col(key).cast("long").alias("_k"), F.lit(True).alias("_known"))
+            .unionByName(queries.select(F.col(key).cast("long").alias("_k"), F.lit(False).alias("_known"))))
+    found = greatest_marked_below(both, "_k", F.col("_known"), width_bits=width_bits)
+    return found.filter(~F.col("_known")).select(F.col("_k").alias(key), F.col("below").alias("prev_key"))
 
 
 def close_predecessors(spark: SparkSession, store: Store, warehouse: Warehouse, arrivals: DataFrame,

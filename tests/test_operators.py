@@ -42,13 +42,13 @@ def test_previous_ids_and_greatest_below(spark):
     rng = random.Random(3)
     ids = sorted(rng.sample(range(1, 5000), 300))
     got = {r.run_id: r.previous_id for r in previous_ids(
-        spark.createDataFrame([(i,) for i in ids], "run_id long"), bucket_width=64).collect()}
+        spark.createDataFrame([(i,) for i in ids], "run_id long"), width_bits=3).collect()}
     assert got == {k: (ids[i - 1] if i else None) for i, k in enumerate(ids)}
     known = ids[::3]
     queries = [q for q in range(1, 5000, 37) if q not in known]
     got = {r.run_id: r.prev_key for r in greatest_below(
         spark.createDataFrame([(q,) for q in queries], "run_id long"),
-        spark.createDataFrame([(k,) for k in known], "run_id long"), bucket_width=128).collect()}
+        spark.createDataFrame([(k,) for k in known], "run_id long"), width_bits=4).collect()}
     assert got == {q: max([k for k in known if k < q], default=None) for q in queries}
 
 
@@ -79,3 +79,14 @@ def test_upsert_update_delete_replace(spark):
     assert gone == {1, 3}
     rep = sorted((r.k, r.v) for r in replace_by_key(target, source, ["k"]).collect())
     assert rep == [(1, "a"), (2, "B"), (3, None), (4, "d")]
+
+
+def test_greatest_marked_below_within_groups(spark):
+    from simlake.operators.ordering import greatest_marked_below
+    rng = random.Random(5)
+    rows = [(g, k, rng.random() < 0.5) for g in range(4) for k in rng.sample(range(-3000, 3000), 150)]
+    df = spark.createDataFrame(rows, "g long, k long, m boolean")
+    got = {(r.g, r.k): r.below for r in greatest_marked_below(df, "k", F.col("m"), ["g"], width_bits=3).collect()}
+    want = {(g, k): max([k2 for g2, k2, m2 in rows if g2 == g and m2 and k2 < k], default=None)
+            for g, k, _ in rows}
+    assert got == want

@@ -58,3 +58,71 @@ def test_export_on_arrival_equals_sequential_closing(spark, data_root, scratch):
             state[0], state[1] = "SUCCESS", state[1] + 1
     want = {run: tuple(ledger[run]) for run in first}
     assert got == want
+
+
+def _split(spark, df, folder, parts, order):
+    """Write ``df`` cut into ``parts`` folders of one file each, in ``order``."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
+    paths = []
+    for i in range(1, parts + 1):
+        path = f"{folder}/part-{i:03d}"
+        ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(path)
+        paths.append(path)
+    return paths
+
+
+def test_stream_ingest_resumes_and_ignores_redelivery(spark, data_root, scratch):
+    import glob
+    import shutil
+    from simlake.plans import ingest
+    from simlake.sources.warehouse import Warehouse
+    from simlake.streaming.bodies import ingest_bodies_stream
+    root = os.path.join(data_root, "sf0.001")
+    store = Store(spark, root)
+    staged = _split(spark, store.body_states, f"{scratch}/parts", 3, ["body_id"])
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+
+    def deliver(part, name):
+        (src,) = glob.glob(f"{part}/*.parquet")
+        shutil.copy(src, f"{landing}/{name}.parquet")
+
+    wh = Warehouse(spark, f"{scratch}/w")
+    deliver(staged[0], "a")
+    deliver(staged[1], "b")
+    first = ingest_bodies_stream(spark, store, wh, landing, max_files_per_trigger=1).count()
+    deliver(staged[2], "c")
+    deliver(staged[0], "d")  # the first file delivered again
+    report = ingest_bodies_stream(spark, store, wh, landing, max_files_per_trigger=1)
+    batch = ingest.validate_bodies(store.body_states, store.sim_steps)
+    got = sorted((r.body_id, r.accepted, tuple(r.rules)) for r in report.collect())
+    want = sorted((r.body_id, r.accepted, tuple(r.rules)) for r in batch.collect())
+    assert 0 < first < len(want)
+    assert got == want
+    from simlake.sources import schemas
+    accepted = wh.read("body_states_store", schemas.BODY_STATES)
+    assert accepted.count() == accepted.select("body_id").distinct().count() == sum(1 for r in got if r[1])
+
+
+def test_export_on_arrival_does_not_depend_on_batches(spark, data_root, scratch):
+    from simlake.sources.warehouse import Warehouse
+    from simlake.streaming import arrival
+    root = os.path.join(data_root, "sf0.001")
+    store = Store(spark, root)
+    folder = f"{scratch}/runs"
+    _split(spark, store.sim_runs, folder, 4, ["received_at", "run_id"])
+    # Each part becomes one file of the landing folder, in arrival order.
+    import glob
+    import shutil
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    for i, part in enumerate(sorted(glob.glob(f"{folder}/part-*"))):
+        (src,) = glob.glob(f"{part}/*.parquet")
+        shutil.copy(src, f"{landing}/{i:03d}.parquet")
+    wh_many = Warehouse(spark, f"{scratch}/many")
+    arrival.export_on_arrival(spark, store, wh_many, landing, max_files_per_trigger=1)
+    many = {r.run_id: tuple(r[1:]) for r in arrival.arrival_ledger(wh_many, store).collect()}
+    one = {r.run_id: tuple(r[1:]) for r in jobs.export_on_arrival(spark, root, f"{scratch}/one").collect()}
+    assert many == one
