@@ -236,3 +236,55 @@ UNION ALL SELECT 'sim_steps', (SELECT count(*) FROM (SELECT DISTINCT run_id, ste
 UNION ALL SELECT 'body_states', (SELECT count(DISTINCT body_id) FROM body_states WHERE run_id = 1000)
 UNION ALL SELECT 'export_ledger', (SELECT count(*) FROM export_ledger WHERE run_id = 1000)
 """
+
+
+# Conforming rows to a stored table's schema ------------------------------------------------
+# Allowed values of the enumerated columns.
+EXPORT_STATUSES = ("PENDING", "SUCCESS", "FAILED")
+REVIEW_STATUSES = ("PENDING", "UNDER_REVIEW", "OF_INTEREST", "NO_INTEREST")
+HISTORY_STATUSES = ("SUCCESS", "FAILED", "PARTIAL")
+
+# Per table: defaults filled when a value is missing ("now" stands for the job's time),
+# columns that may not stay null, maximum text lengths and allowed values.
+CONFORM_RULES = {
+    "export_ledger": {"defaults": {"status": "PENDING", "attempts": 0},
+                      "not_null": ["run_id", "status", "attempts"], "lengths": {},
+                      "allowed": {"status": EXPORT_STATUSES}},
+    "catalog_runs": {"defaults": {"imported_at": "now", "status": "PENDING"},
+                     "not_null": ["run_id", "imported_at", "status"], "lengths": {},
+                     "allowed": {"status": REVIEW_STATUSES}},
+    "export_history": {"defaults": {"attempted_at": "now", "bodies_exported": 0},
+                       "not_null": ["export_id", "run_id", "attempted_at", "status"], "lengths": {},
+                       "allowed": {"status": HISTORY_STATUSES}},
+    "reviews": {"defaults": {"reviewed_at": "now"}, "not_null": ["review_id", "run_id", "reviewer", "score"],
+                "lengths": {"reviewer": 100}, "allowed": {}},
+    "purge_log": {"defaults": {"purged_at": "now", "runs_removed": 0, "bodies_removed": 0, "reviews_removed": 0},
+                  "not_null": ["log_id", "purged_at"], "lengths": {}, "allowed": {}},
+    "body_states": {"defaults": {}, "not_null": ["body_id", "run_id", "step", "name", "mass"],
+                    "lengths": {"name": 100}, "allowed": {}},
+}
+
+
+def conform(df: DataFrame, table: str, now) -> DataFrame:
+    """Cast ``df`` to the stored schema of ``table`` (unreadable values become null), fill the
+    table's defaults, and add ``rules`` (broken not-null, length and allowed-value rules,
+    named ``<column>_missing``, ``<column>_length`` and ``<column>_value``) and ``conformed``."""
+    from simlake.sources import schemas
+    schema = {**schemas.CATALOG, **schemas.DELIVERED}[table]
+    spec = CONFORM_RULES[table]
+    cols = []
+    for field in schema.fields:
+        value = F.col(field.name).try_cast(field.dataType) if field.name in df.columns \
+            else F.lit(None).cast(field.dataType)
+        default = spec["defaults"].get(field.name)
+        if default is not None:
+            fill = F.lit(now) if default == "now" else F.lit(default)
+            value = F.coalesce(value, fill.cast(field.dataType))
+        cols.append(value.alias(field.name))
+    out = df.select(*cols)
+    rules = [(f"{c}_missing", F.col(c).isNotNull()) for c in spec["not_null"]]
+    rules += [(f"{c}_length", passes_when_null(F.char_length(c).between(1, n)))
+              for c, n in spec["lengths"].items()]
+    rules += [(f"{c}_value", passes_when_null(F.col(c).isin(list(values))))
+              for c, values in spec["allowed"].items()]
+    return out.withColumn("rules", broken(rules)).withColumn("conformed", F.size("rules") == 0)

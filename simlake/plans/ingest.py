@@ -116,6 +116,30 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     return batch.commit()
 
 
+def create_runs(spark: SparkSession, store: Store, warehouse: Warehouse, new: DataFrame,
+                batch_id: str) -> DataFrame:
+    """Give new run headers (without run ids) increasing ids after the greatest stored one,
+    in arrival order (``received_at``, then input order), validate them and append the
+    accepted ones to the run store.  Returns the new rows with their ids and verdicts.
+    """
+    from simlake.operators.ranking import consecutive_rank
+    done = warehouse.batch(batch_id)
+    if done is not None:
+        return warehouse.read_path(done["created_runs"])
+    stored = warehouse.read("sim_runs_store", schemas.RUN_STORE)
+    delivered = store.sim_runs.agg(F.max("run_id")).first()[0] or 0
+    start = max(delivered, (stored.agg(F.max("run_id")).first()[0] or 0) if stored is not None else 0)
+    ordered = new.withColumn("_input", F.monotonically_increasing_id())
+    ranked = consecutive_rank(ordered, [F.col("received_at").asc_nulls_last(), F.col("_input")], "run_id", start)
+    report = validate_runs(ranked.select(*schemas.columns(schemas.SIM_RUNS)))
+    batch = warehouse.begin(batch_id, "create_runs")
+    created = batch.stage("created_runs", report, compact=True)
+    batch.stage("sim_runs_store", created.filter("accepted").select(*schemas.columns(schemas.RUN_STORE)),
+                append=True)
+    batch.commit()
+    return created
+
+
 INGEST_RUNS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM sim_runs),
 p AS (SELECT *, CASE WHEN regexp_matches(trim(started_at, ' \t\n\r'),

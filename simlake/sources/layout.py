@@ -48,14 +48,21 @@ def file_stats(df: DataFrame) -> DataFrame:
          .cast("long").alias("small_file_bytes"))
 
 
-def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
+def table_sizes(tables: dict[str, DataFrame], groups: dict[str, str] | None = None) -> DataFrame:
     """Rows, files, bytes and bytes in small files (under 8 MB) of every table, largest
     first, from the file metadata of one scan per table.  Files without rows are not seen
-    by a scan and are not counted."""
+    by a scan and are not counted.  ``groups`` maps table names to a group (such as a schema)
+    to report per group instead."""
     parts = [file_stats(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if groups is not None:
+        # Roll tables up to their group (for example raw store versus catalog).
+        mapping = F.create_map(*[F.lit(x) for kv in groups.items() for x in kv])
+        out = (out.withColumn("table_name", F.coalesce(mapping[F.col("table_name")], F.col("table_name")))
+               .groupBy("table_name").agg(*[F.sum(c).cast("long").alias(c) for c in
+                                            ("row_count", "file_count", "size_bytes", "small_file_bytes")]))
     return out.orderBy(F.col("size_bytes").desc(), F.col("table_name"))
 
 

@@ -113,3 +113,28 @@ def test_rekey_refuses_used_ids(spark, scratch):
     assert sorted(r.run_id for r in tables["sim_steps"].collect()) == [2, 7]
     assert {r.table_name: r.rows_changed for r in report.collect()} == {
         "sim_runs": 1, "sim_steps": 1, "body_states": 0, "export_ledger": 0}
+
+
+def test_conform_fills_defaults_and_names_broken_rules(spark):
+    # Made-up ledger rows: a missing status, an unknown status, attempts as text.
+    rows = [(1, None, None), (2, "DONE", "3"), (None, "FAILED", "x")]
+    df = spark.createDataFrame(rows, "run_id long, status string, attempts string")
+    got = {r.run_id: (r.status, r.attempts, list(r.rules)) for r in integrity.conform(df, "export_ledger", NOW).collect()}
+    assert got[1] == ("PENDING", 0, [])
+    assert got[2] == ("DONE", 3, ["status_value"])
+    assert got[None] == ("FAILED", 0, ["run_id_missing"])
+
+
+def test_create_runs_continues_ids_in_arrival_order(spark, scratch):
+    from simlake.plans import ingest
+    from simlake.sources.warehouse import Warehouse
+    store = write(spark, f"{scratch}/s", sim_runs=[(41, "2026-12-01", 300, 200000, 10, NOW)])
+    new = spark.createDataFrame([("2026-12-03", 250, 150000, 20, NOW + dt.timedelta(hours=2)),
+                                 ("2026-12-02", 250, 150000, 20, NOW + dt.timedelta(hours=1)),
+                                 ("bad", 0, 150000, 20, NOW + dt.timedelta(hours=3))],
+                                "started_at string, initial_bodies long, planned_steps long, duration_s long, "
+                                "received_at timestamp_ntz")
+    wh = Warehouse(spark, f"{scratch}/w")
+    got = {r.run_id: (r.initial_bodies, r.accepted) for r in ingest.create_runs(spark, store, wh, new, "b1").collect()}
+    assert got == {42: (250, True), 43: (250, True), 44: (0, False)}
+    assert sorted(r.run_id for r in wh.read("sim_runs_store", schemas.RUN_STORE).collect()) == [42, 43]
