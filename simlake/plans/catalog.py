@@ -43,11 +43,14 @@ class Catalog:
         return self.runs.select("run_id", "status")
 
 
-def seed(store: Store, policy: Policy = DEFAULT, with_reviews: bool = True) -> Catalog:
+def seed(store: Store, policy: Policy = DEFAULT, with_reviews: bool = True,
+         bodies: DataFrame | None = None) -> Catalog:
     """Catalog derived from the delivered tables.
 
     ``with_reviews=False`` gives the catalog before any submission of the inbox is applied:
-    no reviews, every run PENDING.
+    no reviews, every run PENDING.  ``bodies`` may pass final bodies (with energy and
+    momentum) already computed for at least the catalog's runs, so the body table is not
+    read again.
     """
     entries = store.entries
     ids = entries.select("run_id")
@@ -57,7 +60,10 @@ def seed(store: Store, policy: Policy = DEFAULT, with_reviews: bool = True) -> C
         reviews = reviews.limit(0)
     status = model.deciding_reviews(reviews, policy).select("run_id", "status")
     last = model.last_steps(model.restrict(store.steps, ids))
-    bodies = model.with_energy(model.final_bodies(store.steps, store.body_states, ids))
+    if bodies is None:
+        bodies = model.with_energy(model.final_bodies(store.steps, store.body_states, ids))
+    else:
+        bodies = bodies.join(ids, "run_id", "left_semi")
     counts = bodies.groupBy("run_id").agg(F.count("*").alias("final_body_count"))
     runs = (entries.join(header, "run_id", "left")
             .join(status, "run_id", "left")
@@ -85,13 +91,15 @@ def is_committed(store: Store) -> bool:
     return store.warehouse is not None and "catalog_runs" in store.warehouse.latest()
 
 
-def open_catalog(store: Store, policy: Policy = DEFAULT, with_reviews: bool = True) -> Catalog:
-    """The committed catalog of the store's warehouse, or the seeded one before any commit."""
+def open_catalog(store: Store, policy: Policy = DEFAULT, with_reviews: bool = True,
+                 bodies: DataFrame | None = None) -> Catalog:
+    """The committed catalog of the store's warehouse, or the seeded one before any commit
+    (built from ``bodies`` when given, see :func:`seed`)."""
     wh = store.warehouse
     if is_committed(store):
         latest = wh.latest()
         return Catalog(*(wh.read_path(latest[name], schemas.CATALOG[name]) for name in CATALOG_TABLES))
-    return seed(store, policy, with_reviews)
+    return seed(store, policy, with_reviews, bodies)
 
 
 def without_runs(catalog: Catalog, removed: DataFrame) -> Catalog:

@@ -243,7 +243,6 @@ def export(spark: SparkSession, store: Store, warehouse: Warehouse, run_ids: Run
     if done is not None:
         return done
     store = store.with_warehouse(warehouse)
-    catalog = open_catalog(store, policy)
     batch = warehouse.begin(batch_id, job)
     if ledger is not None:
         ledger = batch.stage("_start_ledger", ledger, publish=False)
@@ -252,6 +251,8 @@ def export(spark: SparkSession, store: Store, warehouse: Warehouse, run_ids: Run
     if isinstance(run_ids, DataFrame):
         run_ids = batch.stage("_requested", run_ids, publish=False)
     bodies = batch.stage("_candidate_bodies", candidate_bodies(store, run_ids), publish=False)
+    # Exporting every run stages every final body, so a seeded catalog reuses that copy.
+    catalog = open_catalog(store, policy, bodies=bodies if run_ids is None else None)
     decided = batch.stage("export_outcomes",
                           decisions(store, run_ids, now, policy, bodies, ledger).select(*OUTCOME_COLS),
                           compact=True)

@@ -52,9 +52,11 @@ def validate_steps(steps: DataFrame, runs: DataFrame) -> DataFrame:
     return _report(rows, rules).select("run_id", "step", "accepted", "rules")
 
 
-def validate_bodies(bodies: DataFrame, steps: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+def validate_bodies(bodies: DataFrame, steps: DataFrame, policy: Policy = DEFAULT,
+                    keep_columns: bool = False) -> DataFrame:
     """One row per distinct body id with the body rules (and, under unique names, the name
-    rule: among equal names of one run and step the lowest body id keeps the name)."""
+    rule: among equal names of one run and step the lowest body id keeps the name).
+    ``keep_columns`` keeps every body column beside the verdict."""
     known = steps.select("run_id", "step").distinct().withColumn("_known", F.lit(True))
     rows = bodies.dropDuplicates(["body_id"]).join(known, ["run_id", "step"], "left")
     finite = (physics.finite("pos_x") & physics.finite("pos_y")
@@ -72,7 +74,8 @@ def validate_bodies(bodies: DataFrame, steps: DataFrame, policy: Policy = DEFAUL
                   .agg(F.min("body_id").alias("_keeper")))
         rows = rows.withColumn("_same", same_name("name")).join(keeper, ["run_id", "step", "_same"], "left")
         rules.append(("name_unique", F.col("_keeper") == F.col("body_id")))
-    return _report(rows, broken(rules)).select("body_id", "run_id", "step", "name", "accepted", "rules")
+    cols = schemas.columns(schemas.BODY_STATES) if keep_columns else ["body_id", "run_id", "step", "name"]
+    return _report(rows, broken(rules)).select(*cols, "accepted", "rules")
 
 
 def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
@@ -90,28 +93,29 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     batch = warehouse.begin(batch_id, f"ingest_{table}")
     stored_name = f"{table}_store"
     if table == "sim_runs":
-        report = validate_runs(store.sim_runs)
-        rows = report.drop("accepted", "rules")
+        labelled = validate_runs(store.sim_runs)
+        report_cols = labelled.columns
         keys, store_schema = ["run_id"], schemas.RUN_STORE
     elif table == "sim_steps":
-        report = validate_steps(store.sim_steps, store.sim_runs)
-        rows = store.sim_steps.distinct()
+        labelled = validate_steps(store.sim_steps, store.sim_runs)
+        report_cols = labelled.columns
         keys, store_schema = ["run_id", "step"], schemas.SIM_STEPS
     elif table == "body_states":
-        report = validate_bodies(store.body_states, store.sim_steps, policy)
-        rows = store.body_states.dropDuplicates(["body_id"])
+        # Validated once with every column kept; report, store and quarantine read the copy.
+        labelled = validate_bodies(store.body_states, store.sim_steps, policy, keep_columns=True)
+        report_cols = ["body_id", "run_id", "step", "name", "accepted", "rules"]
         keys, store_schema = ["body_id"], schemas.BODY_STATES
     else:
         raise ValueError(f"cannot ingest {table}")
-    report = batch.stage(f"{table}_report", report, compact=True)
-    verdict = report.select(*keys, "accepted", "rules")
-    labelled = rows.join(verdict, keys, "inner")
+    labelled = batch.stage(f"_{table}_validated", labelled, publish=False)
+    batch.stage(f"{table}_report", labelled.select(*report_cols), compact=True)
     accepted = labelled.filter("accepted").select(*schemas.columns(store_schema))
     existing = warehouse.read(stored_name, store_schema)
     if existing is not None:
         join_keys = ["run_id", "step", "body_id"] if table == "body_states" else keys
         accepted = accepted.join(existing.select(*join_keys), join_keys, "left_anti")
-    rejected = labelled.filter(~F.col("accepted")).drop("accepted")
+    rejected = labelled.filter(~F.col("accepted")).select(
+        *[c for c in labelled.columns if c not in ("accepted", "rules")], "rules")
     batch.stage_all({stored_name: accepted, f"{table}_{QUARANTINE}": rejected}, compact=True, append=True)
     return batch.commit()
 

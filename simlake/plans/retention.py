@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.plans import model
-from simlake.plans.catalog import Catalog, open_catalog, without_runs
+from simlake.plans.catalog import Catalog, is_committed, open_catalog, without_runs
 from simlake.policy import DEFAULT, Policy
 from simlake.session import DEFAULT_NOW
 from simlake.sources import schemas
@@ -112,8 +112,12 @@ def purge(spark: SparkSession, store: Store, warehouse: Warehouse, now: dt.datet
         return done
     started = time.monotonic()
     store = store.with_warehouse(warehouse)
-    catalog = open_catalog(store, policy)
     batch = warehouse.begin(batch_id, job)
+    catalog = open_catalog(store, policy)
+    if not is_committed(store):
+        # Read the body table once for a seeded catalog: stage its final bodies first.
+        bodies = batch.stage("_catalog_bodies", catalog.final_bodies, publish=False)
+        catalog = open_catalog(store, policy, bodies=bodies)
     expired = expired_runs(catalog, now, days).select("run_id")
     if protect:
         expired = expired.join(catalog.runs.filter(F.col("status").isin(list(protect))).select("run_id"),

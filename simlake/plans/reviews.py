@@ -186,8 +186,12 @@ def add_reviews(store: Store, warehouse: Warehouse, now: dt.datetime = DEFAULT_N
         return done
     store = store.with_warehouse(warehouse)
     seeded = not is_committed(store)
-    catalog = open_catalog(store, policy, with_reviews=False)
     batch = warehouse.begin(batch_id, "add_reviews")
+    catalog = open_catalog(store, policy, with_reviews=False)
+    if seeded:
+        # Read the body table once for a seeded catalog: stage its final bodies first.
+        bodies = batch.stage("_catalog_bodies", catalog.final_bodies, publish=False)
+        catalog = open_catalog(store, policy, with_reviews=False, bodies=bodies)
     judged = batch.stage("review_confirmations", judge_submissions(store.inbox, catalog.run_ids, policy)
                          .select("review_id", "run_id", "accepted", "reason", "status_after", "message",
                                  "reviewed_at", "reviewer", "score", "notes"), compact=True)
