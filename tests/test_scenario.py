@@ -165,3 +165,20 @@ def test_guide_rules_replace_and_fail(spark, exported):
     assert got[2].outcome == "EXPORTED" and got[2].attempts == 2
     assert got[2].first_export_at == T + dt.timedelta(hours=2)
     assert open_catalog(store.with_warehouse(wh)).final_bodies.count() == 20
+
+
+def test_stopped_job_leaves_nothing_visible(spark, scratch):
+    store = write_store(spark, f"{scratch}/store")
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    from simlake.sources.warehouse import batch_name
+    # A job that stops after writing some tables but before its commit.
+    stopped = wh.begin(batch_name("export_runs", T, run_ids=None, policy="default"), "export_runs")
+    stopped.stage("catalog_runs", spark.createDataFrame([], schemas.CATALOG_RUNS))
+    stopped.stage("export_ledger", spark.createDataFrame([], schemas.EXPORT_LEDGER))
+    assert wh.read("catalog_runs", schemas.CATALOG_RUNS) is None
+    assert store.with_warehouse(wh).ledger.count() == 0
+    # Its restart writes fresh versions beside the abandoned ones and publishes them together.
+    paths = export.export(spark, store, wh, now=T)
+    assert all(stopped.token not in p for p in paths.values())
+    assert open_catalog(store.with_warehouse(wh)).runs.count() == 4
+    assert store.with_warehouse(wh).ledger.count() == 6
