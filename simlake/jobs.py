@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.operators import integrity
-from simlake.streaming import arrival, bodies as body_stream
 from simlake.plans import analysis, export, ingest, maintenance, monitoring, retention, reviews, trajectories
 from simlake.plans.catalog import Catalog, seed
 from simlake.policy import GUIDE
+from simlake.session import DEFAULT_NOW
 from simlake.sources import layout, schemas
 from simlake.sources.store import Store
-from simlake.session import DEFAULT_NOW
 from simlake.sources.warehouse import Warehouse, batch_name
+from simlake.streaming import arrival
+from simlake.streaming import bodies as body_stream
 
 
 def _store(spark: SparkSession, root: str) -> Store:

@@ -490,3 +490,43 @@ SELECT f.run_id,
             THEN TIMESTAMP '2027-01-01 00:00:00' END AS first_export_at
 FROM facts f LEFT JOIN export_ledger e USING (run_id)
 """
+
+EXPORT_PREDECESSORS_SQL = f"""
+WITH {_FACTS},
+ids AS (SELECT DISTINCT run_id FROM sim_runs),
+pred AS (SELECT run_id AS closed_by, lag(run_id) OVER (ORDER BY run_id) AS run_id FROM ids),
+led AS (SELECT run_id, status FROM export_ledger
+        UNION ALL SELECT run_id, 'PENDING' FROM ids WHERE run_id NOT IN (SELECT run_id FROM export_ledger)),
+open AS (SELECT pred.run_id, pred.closed_by FROM pred JOIN led USING (run_id) WHERE led.status <> 'SUCCESS')
+SELECT o.run_id, o.closed_by, d.outcome,
+       CASE d.outcome WHEN 'NO_STEPS' THEN 'PENDING' WHEN 'REJECTED' THEN 'FAILED' ELSE 'SUCCESS' END AS status,
+       CASE WHEN d.outcome IN ('REJECTED', 'EXPORTED') THEN coalesce(d.prev_attempts, 0) + 1
+            ELSE coalesce(d.prev_attempts, 0) END AS attempts
+FROM open o JOIN dec d USING (run_id)
+"""
+
+# The fixed columns of results that also carry free text, generated ids or timings.
+LEDGER_TRANSITION_STATES_SQL = f"""
+WITH {_FACTS}
+SELECT d.run_id,
+       CASE d.outcome WHEN 'NO_STEPS' THEN 'PENDING' WHEN 'TOO_FEW_BODIES' THEN 'SUCCESS'
+                      WHEN 'ALREADY_EXPORTED' THEN d.prev_status WHEN 'REJECTED' THEN 'FAILED'
+                      ELSE 'SUCCESS' END AS status,
+       CASE WHEN d.outcome IN ('REJECTED', 'EXPORTED') THEN coalesce(d.prev_attempts, 0) + 1
+            ELSE coalesce(d.prev_attempts, 0) END AS attempts,
+       CASE WHEN d.outcome = 'ALREADY_EXPORTED' THEN e.last_attempt_at
+            WHEN d.outcome = 'NO_STEPS' AND e.run_id IS NULL THEN NULL
+            ELSE TIMESTAMP '2027-01-01 00:00:00' END AS last_attempt_at,
+       CASE WHEN d.outcome IN ('TOO_FEW_BODIES', 'EXPORTED') THEN d.n END AS final_body_count
+FROM dec d LEFT JOIN export_ledger e USING (run_id)
+UNION ALL
+SELECT run_id, status, attempts, last_attempt_at, NULL FROM export_ledger
+WHERE run_id NOT IN (SELECT run_id FROM sim_runs)
+"""
+
+EXPORT_HISTORY_ENTRIES_SQL = f"""
+WITH {_EXPORTED}
+SELECT run_id, TIMESTAMP '2027-01-01 00:00:00' AS attempted_at, 'SUCCESS' AS status, NULL::VARCHAR AS message,
+       n AS bodies_exported
+FROM ex
+"""

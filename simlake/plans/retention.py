@@ -203,3 +203,22 @@ SELECT (SELECT count(*) FROM gone) AS runs_removed,
        (SELECT count(DISTINCT review_id) FROM acc WHERE run_id IN (SELECT run_id FROM gone)) AS reviews_removed,
        7 AS retention_days, TIMESTAMP '2026-12-25 00:00:00' AS cutoff
 """
+
+# The fixed columns of results that also carry generated ids, timings or messages.
+PURGE_EXPIRED_COUNTS_SQL = f"""
+WITH {_ACCEPTED}, {_FINAL}, {_EXPIRED}
+SELECT (SELECT count(*) FROM ex) AS runs_removed,
+       (SELECT count(DISTINCT run_id) FROM sim_steps WHERE run_id IN (SELECT run_id FROM ex)) AS final_steps_removed,
+       (SELECT count(DISTINCT body_id) FROM fb WHERE run_id IN (SELECT run_id FROM ex)) AS bodies_removed,
+       (SELECT count(DISTINCT review_id) FROM acc WHERE run_id IN (SELECT run_id FROM ex)) AS reviews_removed,
+       TIMESTAMP '2026-12-25 00:00:00' AS cutoff
+"""
+
+PURGE_LOG_ENTRY_COUNTS_SQL = f"""
+WITH {_ACCEPTED}, {_FINAL}, {_EXPIRED}
+SELECT TIMESTAMP '2027-01-01 00:00:00' AS purged_at,
+       (SELECT count(*) FROM ex) AS runs_removed,
+       (SELECT count(DISTINCT body_id) FROM fb WHERE run_id IN (SELECT run_id FROM ex)) AS bodies_removed,
+       (SELECT count(DISTINCT review_id) FROM acc WHERE run_id IN (SELECT run_id FROM ex)) AS reviews_removed,
+       TIMESTAMP '2026-12-25 00:00:00' AS cutoff
+"""

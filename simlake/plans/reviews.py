@@ -337,3 +337,15 @@ WITH acc AS (SELECT DISTINCT review_id FROM review_inbox
              WHERE score BETWEEN 1 AND 5 AND run_id IN (SELECT run_id FROM catalog_entries))
 SELECT review_id, row_number() OVER (ORDER BY review_id) AS catalog_review_id FROM acc
 """
+
+# The fixed columns of the confirmations (the message wording is free).
+ADD_REVIEW_VERDICTS_SQL = """
+WITH i AS (SELECT DISTINCT * FROM review_inbox),
+k AS (SELECT *, coalesce(score BETWEEN 1 AND 5, false) AS score_ok,
+             run_id IN (SELECT run_id FROM catalog_entries) AS known FROM i)
+SELECT review_id, run_id, score_ok AND known AS accepted,
+       CASE WHEN NOT score_ok THEN 'bad_score' WHEN NOT known THEN 'unknown_run' END AS reason,
+       CASE WHEN score_ok AND known THEN CASE WHEN score >= 4 THEN 'OF_INTEREST' WHEN score >= 2 THEN 'UNDER_REVIEW'
+                                              ELSE 'NO_INTEREST' END END AS status_after
+FROM k ORDER BY review_id
+"""

@@ -90,3 +90,14 @@ SELECT DISTINCT * FROM body_states
 COMPACT_TABLE_SQL = """
 SELECT * FROM body_states
 """
+
+# Row counts are fixed; file counts and bytes depend on the layout.
+TABLE_SIZES_ROWS_SQL = """
+SELECT 'sim_runs' AS table_name, (SELECT count(*) FROM sim_runs) AS row_count
+UNION ALL SELECT 'sim_steps', (SELECT count(*) FROM sim_steps)
+UNION ALL SELECT 'body_states', (SELECT count(*) FROM body_states)
+UNION ALL SELECT 'export_ledger', (SELECT count(*) FROM export_ledger)
+UNION ALL SELECT 'catalog_entries', (SELECT count(*) FROM catalog_entries)
+UNION ALL SELECT 'review_inbox', (SELECT count(*) FROM review_inbox)
+UNION ALL SELECT 'purge_log', (SELECT count(*) FROM purge_log)
+"""

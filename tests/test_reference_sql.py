@@ -13,7 +13,10 @@ MODULES = ["simlake.plans.analysis", "simlake.plans.trajectories", "simlake.plan
            "simlake.plans.retention", "simlake.plans.export", "simlake.plans.ingest",
            "simlake.operators.integrity", "simlake.sources.layout", "simlake.streaming.bodies"]
 # Reference SQL that covers only some columns of a query (the rest is free text).
-PARTIAL = {"export_decision_outcomes": "export_decisions"}
+PARTIAL = {"export_decision_outcomes": "export_decisions", "ledger_transition_states": "ledger_transitions",
+           "export_history_entries": "export_history_rows", "purge_expired_counts": "purge_expired",
+           "purge_log_entry_counts": "purge_log_entry", "add_review_verdicts": "add_reviews",
+           "table_sizes_rows": "table_sizes"}
 
 
 def _cases():
