@@ -43,183 +43,226 @@ def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> Warehous
 
 # Trajectory queries ---------------------------------------------------------------------
 def step_body_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Each recorded step of runs with a header: the run's start text and its number of distinct bodies."""
     return trajectories.step_body_counts(_store(spark, root))
 
 
 def bodies_at_step(spark: SparkSession, root: str) -> DataFrame:
+    """Every body of every run at step 0, with distance from the origin and speed."""
     return trajectories.bodies_at_step(_store(spark, root))
 
 
 def run_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every body state recorded at a known step, by run, step and name."""
     return trajectories.run_history(_store(spark, root))
 
 
 def step_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct recorded steps of every run (0 without steps)."""
     return trajectories.step_counts(_store(spark, root))
 
 
 def final_body_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Last recorded step of every run that has one, and its number of distinct bodies."""
     return trajectories.final_body_counts(_store(spark, root))
 
 
 def final_state(spark: SparkSession, root: str) -> DataFrame:
+    """Bodies of every run at its last recorded step, with distance and speed."""
     return trajectories.final_state(_store(spark, root))
 
 
 def run_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Run headers with step count and first and last recorded step."""
     return trajectories.run_overview(_store(spark, root))
 
 
 def body_trajectory(spark: SparkSession, root: str) -> DataFrame:
+    """Position and distance of the body named 'Star-a' (ignoring case, accents, trailing spaces) at every step."""
     return trajectories.body_trajectory(_store(spark, root))
 
 
 def bodies_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Every body state at a known step of a run with a header, with the run's start text, distance and speed."""
     return trajectories.bodies_enriched(_store(spark, root))
 
 
 def run_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Run headers with distinct step count and last step."""
     return trajectories.run_statistics(_store(spark, root))
 
 
 def run_census(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: step count and final body count, both 0 without steps."""
     return trajectories.run_census(_store(spark, root))
 
 
 def final_state_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Final state of every run with at least three survivors, with kinetic energy and angular momentum."""
     return trajectories.final_state_energy(_store(spark, root))
 
 
 def final_energy_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per run with at least three survivors: count, mass, kinetic energy and angular momentum totals."""
     return trajectories.final_energy_totals(_store(spark, root))
 
 
 # Reviews --------------------------------------------------------------------------------
 def review_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every catalog run, set by its latest accepted review."""
     return reviews.review_status(_store(spark, root))
 
 
 def review_status_guide(spark: SparkSession, root: str) -> DataFrame:
+    """Status of every catalog run under the two-band rules that also accept reviews without score."""
     return reviews.review_status(_store(spark, root), GUIDE)
 
 
 def catalog_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog run: header, last step, final bodies, mean and total mass, mean score, reviews."""
     return reviews.catalog_run_stats(_catalog(spark, root))
 
 
 def catalog_run_stats_fan_out(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog run: the counts and mass a join of bodies with reviews before counting gives."""
     return reviews.catalog_run_stats_fan_out(_catalog(spark, root))
 
 
 def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
+    """All catalog runs: header, status, last step, duration, body count, mean score, reviews."""
     return reviews.catalog_summary(_catalog(spark, root))
 
 
 def score_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog run: number of accepted reviews and mean, best and worst score."""
     return reviews.score_stats(_catalog(spark, root))
 
 
 def runs_of_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of interest with a mean score of at least 3, best mean first."""
     return reviews.runs_of_interest(_catalog(spark, root))
 
 
 def pending_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog runs with a final step and no accepted review, with days waiting, oldest first."""
     return reviews.pending_reviews(_catalog(spark, root))
 
 
 def review_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog run: final body count, status and distinct accepted reviews."""
     return reviews.review_counts(_catalog(spark, root))
 
 
 def list_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog runs by id with import time, batch and status."""
     return reviews.list_catalog(_catalog(spark, root))
 
 
 def conform_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions in the review schema with defaults filled and not-null and length rules checked."""
     return reviews.conform_reviews(_store(spark, root))
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive catalog ids for accepted reviews, in submission order."""
     return reviews.assign_ids(_store(spark, root))
 
 
 # Monitoring -----------------------------------------------------------------------------
 def export_status(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows of runs with a header, with the run's start text."""
     return monitoring.export_status(_store(spark, root))
 
 
 def pending_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose ledger status is PENDING or that have no ledger row."""
     return monitoring.pending_exports(_store(spark, root))
 
 
 def failed_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Failed exports, most attempted and then most recent first."""
     return monitoring.failed_exports(_store(spark, root))
 
 
 def export_status_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Per ledger status: rows, share in percent and mean attempts."""
     return monitoring.export_status_shares(_store(spark, root))
 
 
 def export_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of successful ledger rows as text, such as '83.33%'."""
     return monitoring.export_success_rate(_store(spark, root))
 
 
 def system_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, successful exports, catalog runs and runs of interest as metric rows."""
     store = _store(spark, root)
     return monitoring.system_dashboard(store, seed(store))
 
 
 def catalog_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog runs, pending, of interest, older than 7 days, bodies and reviews as metric rows."""
     return monitoring.catalog_dashboard(_catalog(spark, root))
 
 
 def catalog_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per review status: runs, mean final bodies, first and last import."""
     return monitoring.catalog_by_status(_catalog(spark, root))
 
 
 def top_runs_by_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """The ten catalog runs with the most final bodies."""
     return monitoring.top_runs_by_bodies(_catalog(spark, root))
 
 
 def oldest_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The ten oldest catalog imports with their age in days."""
     store = _store(spark, root)
     return monitoring.oldest_runs(store, seed(store))
 
 
 # Retention ------------------------------------------------------------------------------
 def expired_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog runs imported before the 7-day retention cutoff."""
     return retention.expired_runs(_catalog(spark, root))
 
 
 def purge_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What a purge would remove, per expired run, oldest first."""
     return retention.purge_preview(_catalog(spark, root))
 
 
 def purge_preview_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of a purge preview in one row."""
     return retention.purge_preview_totals(_catalog(spark, root))
 
 
 def purge_history(spark: SparkSession, root: str) -> DataFrame:
+    """The 30 most recent purges."""
     return retention.purge_history(_store(spark, root))
 
 
 def purge_digest(spark: SparkSession, root: str) -> DataFrame:
+    """The last ten purges with the age of each cutoff in days."""
     return retention.purge_digest(_store(spark, root))
 
 
 def purge_expired(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Purge expired runs from the catalog, log it and report what was removed."""
     wh = _warehouse(spark, "purge_expired", warehouse)
     paths = retention.purge(spark, _store(spark, root), wh)
     return wh.read_path(paths["purge_summary"]).drop("retention_days")
 
 
 def purge_log_entry(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Purge expired runs and return the audit row appended to the purge log."""
     wh = _warehouse(spark, "purge_log_entry", warehouse)
     paths = retention.purge(spark, _store(spark, root), wh)
     return wh.read_path(paths["purge_log_entry"]).drop("steps_removed", "retention_days")
 
 
 def purge_unprotected(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Purge expired runs except those under review or of interest, logging the retention days."""
     wh = _warehouse(spark, "purge_unprotected", warehouse)
     paths = retention.purge(spark, _store(spark, root), wh, protect=retention.PROTECTED)
     return wh.read_path(paths["purge_summary"]).select(
@@ -237,11 +280,13 @@ def _exported(spark: SparkSession, root: str, job: str, warehouse: str | None, p
 
 
 def export_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Export every run by the decision table and return each run's outcome and ledger state."""
     _, _, outcomes = _exported(spark, root, "export_runs", warehouse)
     return outcomes.select("run_id", "outcome", "final_step", "final_body_count", "status", "attempts")
 
 
 def export_runs_guide(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Export every run under the alternative rules and return outcomes and ledger state."""
     _, _, outcomes = _exported(spark, root, "export_runs_guide", warehouse, GUIDE)
     return outcomes.select("run_id", "outcome", "final_step", "final_body_count", "status", "attempts",
                            "first_export_at")
@@ -252,6 +297,7 @@ def _exported_ids(outcomes: DataFrame) -> DataFrame:
 
 
 def export_headers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Export every run and return the catalog headers written for exported runs."""
     wh, paths, outcomes = _exported(spark, root, "export_headers", warehouse)
     runs = wh.read_path(paths["catalog_runs"])
     return runs.join(_exported_ids(outcomes), "run_id", "left_semi").select(
@@ -260,17 +306,20 @@ def export_headers(spark: SparkSession, root: str, warehouse: str | None = None)
 
 
 def export_final_steps(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Export every run and return the final steps written for exported runs."""
     wh, paths, outcomes = _exported(spark, root, "export_final_steps", warehouse)
     return wh.read_path(paths["final_steps"]).join(_exported_ids(outcomes), "run_id", "left_semi")
 
 
 def export_final_bodies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Export every run and return the final bodies written, with energy and momentum."""
     wh, paths, outcomes = _exported(spark, root, "export_final_bodies", warehouse)
     return (wh.read_path(paths["final_bodies"]).join(_exported_ids(outcomes), "run_id", "left_semi")
             .select(*schemas.columns(schemas.FINAL_BODIES)))
 
 
 def export_history_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Export every run and return the history rows this export appended."""
     wh, paths, outcomes = _exported(spark, root, "export_history_rows", warehouse)
     history = wh.read_path(paths["export_history"])
     return (history.join(_exported_ids(outcomes), "run_id", "left_semi")
@@ -278,21 +327,25 @@ def export_history_rows(spark: SparkSession, root: str, warehouse: str | None =
 
 
 def ledger_transitions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Export every run and return the whole ledger afterwards."""
     wh, paths, _ = _exported(spark, root, "ledger_transitions", warehouse)
     return wh.read_path(paths["export_ledger"]).select(
         "run_id", "status", "attempts", "last_attempt_at", "final_body_count", "message")
 
 
 def export_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """What an export would do with every run and why, without writing."""
     return export.decisions(_store(spark, root)).select(
         "run_id", "outcome", "final_step", "final_body_count", "message")
 
 
 def last_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Last recorded step of every run in the step table."""
     return export.last_steps(_store(spark, root))
 
 
 def export_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Runs an export would reject, with the catalog rules they break."""
     return export.export_failures(_store(spark, root))
 
 
@@ -304,16 +357,19 @@ def _retry_result(wh: Warehouse, paths: dict[str, str]) -> DataFrame:
 
 
 def retry_failed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Re-export every FAILED run and return its outcome and ledger state."""
     wh = _warehouse(spark, "retry_failed", warehouse)
     return _retry_result(wh, export.retry_failed(spark, _store(spark, root), wh))
 
 
 def retry_with_backoff(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Re-export FAILED runs under the attempt cap and after the wait."""
     wh = _warehouse(spark, "retry_with_backoff", warehouse)
     return _retry_result(wh, export.retry_with_backoff(spark, _store(spark, root), wh))
 
 
 def export_predecessors(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Register new runs and export the run each one closes."""
     wh = _warehouse(spark, "export_predecessors", warehouse)
     paths = export.export_predecessors(spark, _store(spark, root), wh)
     outcomes = wh.read_path(paths["export_outcomes"])
@@ -322,6 +378,7 @@ def export_predecessors(spark: SparkSession, root: str, warehouse: str | None =
 
 
 def register_pending(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Give every run without a ledger row a PENDING row and return the ledger."""
     wh = _warehouse(spark, "register_pending", warehouse)
     store = _store(spark, root).with_warehouse(wh)
     batch_id = batch_name("register_pending")
@@ -336,6 +393,7 @@ def register_pending(spark: SparkSession, root: str, warehouse: str | None = Non
 
 # Reviews that write -----------------------------------------------------------------------
 def add_reviews(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Judge every submission, append accepted reviews, set statuses and confirm each one."""
     wh = _warehouse(spark, "add_reviews", warehouse)
     paths = reviews.add_reviews(_store(spark, root), wh)
     return (wh.read_path(paths["review_confirmations"])
@@ -352,30 +410,37 @@ def _ingested(spark: SparkSession, root: str, table: str, job: str, warehouse: s
 
 
 def ingest_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Validate run headers, store the accepted ones and return the validation report."""
     return _ingested(spark, root, "sim_runs", "ingest_runs", warehouse)
 
 
 def ingest_steps(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Validate recorded steps, store the accepted ones and return the report."""
     return _ingested(spark, root, "sim_steps", "ingest_steps", warehouse)
 
 
 def ingest_bodies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Validate body states, store the accepted ones and return the report."""
     return _ingested(spark, root, "body_states", "ingest_bodies", warehouse)
 
 
 def ingest_bodies_guide(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Validate body states with unique names per run and step, store accepted ones and report."""
     return _ingested(spark, root, "body_states", "ingest_bodies_guide", warehouse, GUIDE)
 
 
 def list_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every run header as stored, by run."""
     return _store(spark, root).runs.orderBy("run_id")
 
 
 def check_run_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Store and catalog check rules each run header breaks."""
     return integrity.check_run_rules(_store(spark, root).sim_runs)
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys delivered more than once, with copies and distinct versions."""
     store = _store(spark, root)
     return integrity.duplicate_keys({
         "sim_runs": (store.sim_runs, ["run_id"]),
@@ -386,6 +451,7 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every foreign-key relation whose parent is missing."""
     return integrity.store_orphans(_store(spark, root))
 
 
@@ -405,6 +471,7 @@ def _publish_rewrite(spark: SparkSession, root: str, job: str, warehouse: str |
 
 
 def cascade_delete(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Delete runs with no initial bodies from the raw tables and report the rows removed and left."""
     def build(store):
         bad = store.runs.filter(F.col("initial_bodies") <= 0).select("run_id")
         return integrity.cascade_delete(store, bad)
@@ -412,6 +479,7 @@ def cascade_delete(spark: SparkSession, root: str, warehouse: str | None = None)
 
 
 def cascade_rekey(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Move run 1000 to id 999 in every raw table and report the rows changed."""
     return _publish_rewrite(spark, root, "cascade_rekey", warehouse,
                             lambda store: integrity.cascade_rekey(store, {1000: 999}))
 
@@ -419,6 +487,7 @@ def cascade_rekey(spark: SparkSession, root: str, warehouse: str | None = None)
 # Layout ---------------------------------------------------------------------------------
 def write_clustered(spark: SparkSession, root: str, warehouse: str | None = None,
                     run_range_width: int = 100) -> DataFrame:
+    """Write the body store clustered by run range, run, step and name; return it read back."""
     wh = _warehouse(spark, "write_clustered", warehouse)
     batch = wh.begin(batch_name("write_clustered", run_range_width=run_range_width), "write_clustered")
     out = layout.write_clustered(batch, "body_states", _store(spark, root).bodies, run_range_width)
@@ -427,6 +496,7 @@ def write_clustered(spark: SparkSession, root: str, warehouse: str | None = None
 
 
 def compact_table(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rewrite the body table into few large files; return it read back."""
     wh = _warehouse(spark, "compact_table", warehouse)
     batch = wh.begin(batch_name("compact_table"), "compact_table")
     out = layout.compact(batch, "body_states", _store(spark, root).body_states)
@@ -435,11 +505,13 @@ def compact_table(spark: SparkSession, root: str, warehouse: str | None = None)
 
 
 def table_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, files and bytes of every stored table, largest first."""
     store = _store(spark, root)
     return layout.table_sizes({name: store.table(name) for name in schemas.DELIVERED})
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
+    """Expose tables and the standing views to SQL and count their rows."""
     store = _store(spark, root)
     maintenance.register_views(store, seed(store))
     return maintenance.view_counts(spark)
@@ -447,22 +519,27 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
 
 # Row changes and publishing ---------------------------------------------------------------
 def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile the ledger with the catalog: every cataloged run becomes a success."""
     return maintenance.reconcile_ledger(_store(spark, root))
 
 
 def update_where(spark: SparkSession, root: str) -> DataFrame:
+    """Note on FAILED ledger rows at the attempt cap that retries have stopped."""
     return maintenance.mark_retry_cap(_store(spark, root))
 
 
 def delete_where(spark: SparkSession, root: str) -> DataFrame:
+    """Drop submissions with an out-of-range score and those of expired catalog runs."""
     return maintenance.prune_inbox(_store(spark, root))
 
 
 def replace_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Replace catalog entries of expired runs by fresh entries imported now."""
     return maintenance.reimport_entries(_store(spark, root))
 
 
 def publish_batch(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Publish a rewritten catalog entry table and ledger together; report their rows."""
     wh = _warehouse(spark, "publish_batch", warehouse)
     store = _store(spark, root)
     paths = maintenance.publish_together(wh, {"catalog_entries": maintenance.reimport_entries(store),
@@ -475,17 +552,20 @@ def publish_batch(spark: SparkSession, root: str, warehouse: str | None = None)
 
 
 def scheduled_upkeep(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Run the hourly retry and, at midnight, the 7-day purge; return the duty log."""
     wh = _warehouse(spark, "scheduled_upkeep", warehouse)
     return maintenance.upkeep(spark, _store(spark, root), wh)
 
 
 # Streaming ------------------------------------------------------------------------------
 def ingest_bodies_stream(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Ingest body-state files as a stream until all are processed; return the report."""
     wh = _warehouse(spark, "ingest_bodies_stream", warehouse)
     return body_stream.ingest_bodies_stream(spark, _store(spark, root), wh, f"{root.rstrip('/')}/body_states.parquet")
 
 
 def export_on_arrival(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Stream run headers, register each and export the run it closes; return the ledger."""
     wh = _warehouse(spark, "export_on_arrival", warehouse)
     store = _store(spark, root)
     arrival.export_on_arrival(spark, store, wh, f"{root.rstrip('/')}/sim_runs.parquet")
@@ -494,14 +574,17 @@ def export_on_arrival(spark: SparkSession, root: str, warehouse: str | None = No
 
 # Analyses along a run --------------------------------------------------------------------
 def energy_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: energy and momentum totals at its first and last step and their relative change."""
     return analysis.energy_drift(_store(spark, root))
 
 
 def merger_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per recorded step: bodies, the previous step's bodies and how many were lost."""
     return analysis.merger_history(_store(spark, root))
 
 
 def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer handle: submissions, accepted, rejected and mean accepted score."""
     return analysis.reviewer_activity(_store(spark, root))
 
 
