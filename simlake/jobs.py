@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.operators import integrity
-from simlake.plans import analysis, export, ingest, maintenance, monitoring, retention, reviews, trajectories
+from simlake.plans import (analysis, export, ingest, maintenance, model, monitoring, retention, reviews,
+                           trajectories)
 from simlake.plans.catalog import Catalog, seed
 from simlake.policy import GUIDE
 from simlake.session import DEFAULT_NOW
@@ -323,7 +324,7 @@ def export_history_rows(spark: SparkSession, root: str, warehouse: str | None =
     wh, paths, outcomes = _exported(spark, root, "export_history_rows", warehouse)
     history = wh.read_path(paths["export_history"])
     return (history.join(_exported_ids(outcomes), "run_id", "left_semi")
-            .filter(F.col("attempted_at") == F.lit(DEFAULT_NOW).cast("timestamp_ntz")))
+            .filter(F.col("attempted_at") == model.now_lit(DEFAULT_NOW)))
 
 
 def ledger_transitions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

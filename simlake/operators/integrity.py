@@ -278,7 +278,7 @@ def conform(df: DataFrame, table: str, now) -> DataFrame:
             else F.lit(None).cast(field.dataType)
         default = spec["defaults"].get(field.name)
         if default is not None:
-            fill = F.lit(now) if default == "now" else F.lit(default)
+            fill = F.lit(now.isoformat(sep=" ")) if default == "now" else F.lit(default)
             value = F.coalesce(value, fill.cast(field.dataType))
         cols.append(value.alias(field.name))
     out = df.select(*cols)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.operators.mutate import delete_where, replace_by_key, update_where, upsert
-from simlake.plans import export, retention, reviews, trajectories
+from simlake.plans import export, model, retention, reviews, trajectories
 from simlake.plans.catalog import Catalog, open_catalog
 from simlake.policy import FAILED, SUCCESS
 from simlake.session import DEFAULT_NOW
@@ -74,15 +74,15 @@ def prune_inbox(store: Store, now: dt.datetime = DEFAULT_NOW, days: int = 7) ->
     """Delete submissions with a score outside 1-5 (an unknown score is kept) and those of
     runs whose catalog entry has expired."""
     cutoff = retention.cutoff_of(now, days)
-    expired = store.entries.filter(F.col("imported_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    expired = store.entries.filter(F.col("imported_at") < model.now_lit(cutoff))
     return delete_where(store.inbox, ~F.col("score").between(1, 5), using=expired, keys=["run_id"])
 
 
 def reimport_entries(store: Store, now: dt.datetime = DEFAULT_NOW, days: int = 7) -> DataFrame:
     """Replace the catalog entries of expired runs by fresh entries imported at ``now``."""
     cutoff = retention.cutoff_of(now, days)
-    fresh = (store.entries.filter(F.col("imported_at") < F.lit(cutoff).cast("timestamp_ntz"))
-             .select("run_id", F.lit(now).cast("timestamp_ntz").alias("imported_at"),
+    fresh = (store.entries.filter(F.col("imported_at") < model.now_lit(cutoff))
+             .select("run_id", model.now_lit(now).alias("imported_at"),
                      F.concat(F.lit("reimport-"), F.lit(now.strftime("%Y%m%d%H%M%S"))).alias("batch_id")))
     return replace_by_key(store.catalog_entries, fresh, ["run_id"])
 
@@ -108,14 +108,14 @@ def upkeep(spark: SparkSession, store: Store, warehouse: Warehouse, now: dt.date
     retried = export.retry_failed(spark, store, warehouse, now)
     outcomes = warehouse.read_path(retried["export_outcomes"])
     logs.append(outcomes.agg(
-        F.lit("retry_failed").alias("duty"), F.lit(now).cast("timestamp_ntz").alias("ran_at"),
+        F.lit("retry_failed").alias("duty"), model.now_lit(now).alias("ran_at"),
         F.count("*").alias("runs"), F.count_if(F.col("outcome") == export.EXPORTED).alias("changed"),
         F.lit(retried["export_outcomes"]).alias("output")))
     if now.time() == dt.time(0, 0):
         purged = retention.purge(spark, store, warehouse, now, days)
         summary = warehouse.read_path(purged["purge_summary"])
         logs.append(summary.select(
-            F.lit("purge_expired").alias("duty"), F.lit(now).cast("timestamp_ntz").alias("ran_at"),
+            F.lit("purge_expired").alias("duty"), model.now_lit(now).alias("ran_at"),
             F.col("runs_removed").alias("runs"), F.col("bodies_removed").alias("changed"),
             F.lit(purged["purge_log"]).alias("output")))
     out = logs[0]

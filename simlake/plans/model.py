@@ -45,12 +45,13 @@ def requested_ids(spark, run_ids: RunIds, default: DataFrame) -> DataFrame:
 
 
 def now_lit(now: dt.datetime) -> Column:
-    return F.lit(now).cast("timestamp_ntz")
+    """``now`` as a ``timestamp_ntz`` literal; built from text, so no time zone applies."""
+    return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def days_between(start: Column, now: dt.datetime) -> Column:
     """Calendar days from the date of ``start`` to the date of ``now``."""
-    return F.datediff(F.lit(now.date()), start.cast("date"))
+    return F.datediff(F.lit(now.date().isoformat()).cast("date"), start.cast("date"))
 
 
 def mean_half_up(total: Column, n: Column, places: int, precision: int = 14) -> Column:

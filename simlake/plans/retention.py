@@ -36,8 +36,8 @@ def cutoff_of(now: dt.datetime, days: int) -> dt.datetime:
 def expired_runs(catalog: Catalog, now: dt.datetime = DEFAULT_NOW, days: int = 7) -> DataFrame:
     """Catalog runs imported strictly before the cutoff, with the cutoff."""
     cutoff = cutoff_of(now, days)
-    return (catalog.runs.filter(F.col("imported_at") < F.lit(cutoff).cast("timestamp_ntz"))
-            .select("run_id", "imported_at", F.lit(cutoff).cast("timestamp_ntz").alias("cutoff")))
+    return (catalog.runs.filter(F.col("imported_at") < model.now_lit(cutoff))
+            .select("run_id", "imported_at", model.now_lit(cutoff).alias("cutoff")))
 
 
 def purge_preview(catalog: Catalog, now: dt.datetime = DEFAULT_NOW, days: int = 7) -> DataFrame:
@@ -78,7 +78,7 @@ def purge_preview_totals(catalog: Catalog, now: dt.datetime = DEFAULT_NOW, days:
     """One row, also when nothing expired: runs, bodies, reviews and the cutoff."""
     counts = removal_counts(catalog, expired_runs(catalog, now, days))
     return counts.select("runs", "bodies", "reviews",
-                         F.lit(cutoff_of(now, days)).cast("timestamp_ntz").alias("cutoff"))
+                         model.now_lit(cutoff_of(now, days)).alias("cutoff"))
 
 
 def purge_history(store: Store, limit: int | None = None) -> DataFrame:
