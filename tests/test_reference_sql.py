@@ -35,3 +35,19 @@ def test_matches_reference_sql(spark, data_root, folder, name, sql):
     query = PARTIAL.get(name, name)
     df = getattr(jobs, query)(spark, root)
     assert compare.compare(df, sql, root, subset=name in PARTIAL) is None
+
+
+@pytest.mark.parametrize("name", ["expired_runs", "purge_preview", "catalog_dashboard", "pending_reviews",
+                                  "catalog_summary", "conform_reviews", "ingest_runs", "retry_with_backoff",
+                                  "oldest_runs", "purge_digest"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    mod_sql = {m: importlib.import_module(m) for m in MODULES}
+    sql = next(getattr(mod, f"{name.upper()}_SQL") for mod in mod_sql.values()
+               if hasattr(mod, f"{name.upper()}_SQL"))
+    root = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert compare.compare(getattr(jobs, name)(spark, root), sql, root) is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
