@@ -39,9 +39,6 @@ class Catalog:
     def run_ids(self) -> DataFrame:
         return self.runs.select("run_id")
 
-    def status(self) -> DataFrame:
-        return self.runs.select("run_id", "status")
-
 
 def seed(store: Store, policy: Policy = DEFAULT, with_reviews: bool = True,
          bodies: DataFrame | None = None) -> Catalog:

@@ -48,10 +48,6 @@ from simlake.sources.warehouse import Warehouse, batch_name
 NOT_FOUND, NO_STEPS, TOO_FEW_BODIES = "NOT_FOUND", "NO_STEPS", "TOO_FEW_BODIES"
 ALREADY_EXPORTED, REJECTED, EXPORTED = "ALREADY_EXPORTED", "REJECTED", "EXPORTED"
 
-# Catalog rules, in the order their names are reported.
-HEADER_RULES = ("started_at", "initial_bodies", "planned_steps", "duration")
-BODY_RULES = ("body_mass", "body_density", "body_values", "body_name")
-
 LEDGER_COLS = schemas.columns(schemas.EXPORT_LEDGER)
 
 

@@ -112,13 +112,6 @@ def deciding_reviews(reviews: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
             .withColumn("status", policy.status_of(F.col("deciding_score"))))
 
 
-def status_of_runs(run_ids: DataFrame, reviews: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
-    """(run_id, status): the deciding review's status, PENDING without accepted review."""
-    decided = deciding_reviews(reviews, policy).select("run_id", "status")
-    return (run_ids.select("run_id").join(decided, "run_id", "left")
-            .withColumn("status", F.coalesce("status", F.lit(PENDING))))
-
-
 def score_summary(reviews: DataFrame) -> DataFrame:
     """Per run: review_count, score_sum (for exact means), best and worst score."""
     return reviews.groupBy("run_id").agg(
