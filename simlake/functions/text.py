@@ -11,7 +11,8 @@ _DATETIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
 _DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 
 # Collation under which two body names are the same name: case, accents and trailing
-# spaces are ignored, leading spaces count.
+# spaces are ignored, leading spaces count.  Case is compared by full case folding, so
+# 'ß' equals 'ss' (the upper case of 'ß' is 'SS').
 NAME_COLLATION = "UNICODE_CI_AI_RTRIM"
 
 

@@ -589,6 +589,16 @@ def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
     return analysis.reviewer_activity(_store(spark, root))
 
 
+def body_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and body name: first and last recorded step it appears at, and how many steps."""
+    return analysis.body_lifetimes(_store(spark, root))
+
+
+def run_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: parsed start, header arrival and its delay, last export attempt and catalog import."""
+    return analysis.run_timeline(_store(spark, root))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m simlake.jobs")
     parser.add_argument("job")

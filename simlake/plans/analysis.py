@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simlake.functions import physics
-from simlake.functions.text import same_name, trim_space
+from simlake.functions.text import parse_started_at, same_name, trim_space
 from simlake.plans import model
 from simlake.operators.ordering import greatest_marked_below
 from simlake.policy import DEFAULT, Policy
@@ -90,6 +90,32 @@ def reviewer_activity(store: Store, policy: Policy = DEFAULT) -> DataFrame:
         model.mean_half_up(F.col("_sum"), F.col("accepted"), 4).alias("mean_score"))
 
 
+def body_lifetimes(store: Store) -> DataFrame:
+    """Per run and body name (equal ignoring case, accents and trailing spaces): the first and
+    last recorded step at which a body of that name appears, and at how many steps.
+
+    A name's rows are one per step it appears in, so groups stay bounded by a run's steps, and
+    the aggregation combines partially before the shuffle.
+    """
+    bodies = store.bodies
+    return (bodies.groupBy("run_id", same_name("name").alias("_same"))
+            .agg(F.min("name").alias("name"), F.min("step").alias("first_step"),
+                 F.max("step").alias("last_step"), F.count_distinct("step").alias("steps_seen"))
+            .drop("_same"))
+
+
+def run_timeline(store: Store) -> DataFrame:
+    """Per run: the parsed start, when its header arrived and how many seconds later, its last
+    export attempt and status, and when the catalog imported it (null when not cataloged)."""
+    runs = store.runs.select("run_id", parse_started_at("started_at").alias("started_at"), "received_at")
+    ledger = store.ledger.select("run_id", F.col("status").alias("export_status"), "last_attempt_at")
+    entries = store.entries.select("run_id", "imported_at")
+    return (runs.join(ledger, "run_id", "left").join(entries, "run_id", "left")
+            .select("run_id", "started_at", "received_at",
+                    F.timestamp_diff("SECOND", F.col("started_at"), F.col("received_at")).alias("arrival_delay_s"),
+                    "export_status", "last_attempt_at", "imported_at"))
+
+
 # Reference SQL (DuckDB) over the delivered tables. -----------------------------------------
 ENERGY_DRIFT_SQL = """
 WITH e AS (SELECT run_id, min(step) AS first_step, max(step) AS last_step FROM sim_steps GROUP BY run_id),
@@ -123,10 +149,31 @@ FROM p LEFT JOIN c USING (run_id, step)
 REVIEWER_ACTIVITY_SQL = """
 WITH i AS (SELECT DISTINCT * FROM review_inbox),
 k AS (SELECT i.*, score BETWEEN 1 AND 5 AND run_id IN (SELECT run_id FROM catalog_entries) AS ok,
-             strip_accents(lower(trim(reviewer, ' \t\n\r'))) AS handle FROM i)
+             replace(strip_accents(lower(trim(reviewer, ' \t\n\r'))), 'ß', 'ss') AS handle FROM i)
 SELECT min(lower(trim(reviewer, ' \t\n\r'))) AS reviewer, count(*) AS submissions,
        count(*) FILTER (WHERE ok) AS accepted, count(*) - count(*) FILTER (WHERE ok) AS rejected,
        CAST(CAST((20000 * sum(score) FILTER (WHERE ok) + count(*) FILTER (WHERE ok)) //
                  (2 * count(*) FILTER (WHERE ok)) AS DECIMAL(18,0)) / 10000 AS DECIMAL(14,4)) AS mean_score
 FROM k GROUP BY handle
 """
+
+BODY_LIFETIMES_SQL = """
+WITH b AS (SELECT DISTINCT * FROM body_states)
+SELECT run_id, min(name) AS name, min(step) AS first_step, max(step) AS last_step,
+       count(DISTINCT step) AS steps_seen
+FROM b GROUP BY run_id, replace(strip_accents(lower(rtrim(name))), 'ß', 'ss')
+"""
+
+RUN_TIMELINE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sim_runs),
+p AS (SELECT run_id, received_at,
+             CASE WHEN regexp_matches(trim(started_at, ' \t\n\r'), '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}$')
+                  THEN try_strptime(replace(trim(started_at, ' \t\n\r'), 'T', ' '), '%Y-%m-%d %H:%M:%S')
+                  WHEN regexp_matches(trim(started_at, ' \t\n\r'), '^\\d{4}-\\d{2}-\\d{2}$')
+                  THEN try_strptime(trim(started_at, ' \t\n\r'), '%Y-%m-%d') END AS started_at
+      FROM r)
+SELECT p.run_id, p.started_at, p.received_at, date_diff('second', p.started_at, p.received_at) AS arrival_delay_s,
+       e.status AS export_status, e.last_attempt_at, c.imported_at
+FROM p LEFT JOIN export_ledger e USING (run_id) LEFT JOIN (SELECT DISTINCT run_id, imported_at FROM catalog_entries) c
+     USING (run_id)
+"""

@@ -185,7 +185,7 @@ SELECT body_id, run_id, step, name, len(rules) = 0 AS accepted, rules FROM k
 
 INGEST_BODIES_GUIDE_SQL = f"""
 WITH b0 AS (SELECT DISTINCT * FROM body_states),
-b AS (SELECT *, min(body_id) OVER (PARTITION BY run_id, step, strip_accents(lower(rtrim(name)))) AS keeper
+b AS (SELECT *, min(body_id) OVER (PARTITION BY run_id, step, replace(strip_accents(lower(rtrim(name))), 'ß', 'ss')) AS keeper
       FROM b0),
 k AS (SELECT b.*, list_filter([{_BODY_RULES},
                                CASE WHEN b.keeper <> b.body_id THEN 'name_unique' END],

@@ -219,7 +219,7 @@ FROM r LEFT JOIN st USING (run_id)
 BODY_TRAJECTORY_SQL = f"""
 WITH {_BODIES}
 SELECT run_id, step, body_id, name, pos_x, pos_y, sqrt(pos_x*pos_x + pos_y*pos_y) AS distance
-FROM b WHERE strip_accents(lower(rtrim(name))) = strip_accents(lower('Star-a'))
+FROM b WHERE replace(strip_accents(lower(rtrim(name))), 'ß', 'ss') = replace(strip_accents(lower('Star-a')), 'ß', 'ss')
 ORDER BY run_id, step, body_id
 """
 
