@@ -28,15 +28,22 @@ def _report(df: DataFrame, rules) -> DataFrame:
     return df.withColumn("rules", rules).withColumn("accepted", F.size("rules") == 0)
 
 
-def validate_runs(runs: DataFrame) -> DataFrame:
-    """One row per distinct run id: parsed start, copied columns, accepted and broken rules."""
+def validate_runs(runs: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """One row per distinct run id: parsed start, copied columns, accepted and broken rules.
+
+    Under a policy that checks run sizes on ingest, the catalog's size rules apply too
+    (initial bodies at least 200, planned steps 100,000 to 500,000)."""
     parsed = runs.dropDuplicates(["run_id"]).withColumn("started_at", parse_started_at("started_at"))
-    rules = broken([
+    checks = [
         ("started_at_missing", F.col("started_at").isNotNull()),
         ("initial_bodies_positive", F.col("initial_bodies") > 0),
         ("planned_steps_positive", F.col("planned_steps") > 0),
         ("duration_positive", F.col("duration_s") > 0),
-    ])
+    ]
+    if policy.size_rules_on_ingest:
+        checks += [("initial_bodies_size", F.col("initial_bodies") >= 200),
+                   ("planned_steps_range", F.col("planned_steps").between(100_000, 500_000))]
+    rules = broken(checks)
     return _report(parsed, rules).select(
         "run_id", "started_at", "initial_bodies", "planned_steps", "duration_s", "received_at",
         "accepted", "rules")
@@ -94,7 +101,7 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     batch = warehouse.begin(batch_id, f"ingest_{table}")
     stored_name = f"{table}_store"
     if table == "sim_runs":
-        labelled = validate_runs(store.sim_runs)
+        labelled = validate_runs(store.sim_runs, policy)
         report_cols = labelled.columns
         keys, store_schema = ["run_id"], schemas.RUN_STORE
     elif table == "sim_steps":

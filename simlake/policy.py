@@ -3,8 +3,8 @@
 ``DEFAULT`` is the production rule set.  ``GUIDE`` is the alternative one: runs without
 steps or with fewer than three final bodies fail, re-export replaces the catalog copy and
 keeps the first export time, retries are capped and wait, reviews have two status bands
-and may carry no score, a body name is unique within a run and step, and retention spares
-runs under review or of interest.
+and may carry no score, a body name is unique within a run and step, run-size rules are
+checked when headers are ingested, and retention spares runs under review or of interest.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ class Policy:
     two_band_status: bool
     null_score_allowed: bool
     unique_body_names: bool
+    size_rules_on_ingest: bool = False
     protect: tuple[str, ...] = field(default=())
     max_attempts: int | None = None
     wait_minutes: int | None = None
@@ -57,5 +58,6 @@ DEFAULT = Policy("default", no_steps_fails=False, few_bodies_fails=False, reexpo
                  unique_body_names=False)
 GUIDE = Policy("guide", no_steps_fails=True, few_bodies_fails=True, reexport_replaces=True,
                keeps_first_export=True, two_band_status=True, null_score_allowed=True,
-               unique_body_names=True, protect=(UNDER_REVIEW, OF_INTEREST), max_attempts=5,
+               unique_body_names=True, size_rules_on_ingest=True, protect=(UNDER_REVIEW, OF_INTEREST),
+               max_attempts=5,
                wait_minutes=60)

@@ -138,3 +138,13 @@ def test_create_runs_continues_ids_in_arrival_order(spark, scratch):
     got = {r.run_id: (r.initial_bodies, r.accepted) for r in ingest.create_runs(spark, store, wh, new, "b1").collect()}
     assert got == {42: (250, True), 43: (250, True), 44: (0, False)}
     assert sorted(r.run_id for r in wh.read("sim_runs_store", schemas.RUN_STORE).collect()) == [42, 43]
+
+
+def test_guide_checks_run_sizes_on_ingest(spark):
+    from simlake.plans import ingest
+    runs = spark.createDataFrame([(1, "2026-12-01", 199, 100000, 10, NOW), (2, "2026-12-01", 200, 500001, 10, NOW),
+                                  (3, "2026-12-01", 200, 500000, 10, NOW)], schemas.SIM_RUNS)
+    default = {r.run_id: list(r.rules) for r in ingest.validate_runs(runs).collect()}
+    guide = {r.run_id: list(r.rules) for r in ingest.validate_runs(runs, GUIDE).collect()}
+    assert default == {1: [], 2: [], 3: []}
+    assert guide == {1: ["initial_bodies_size"], 2: ["planned_steps_range"], 3: []}
