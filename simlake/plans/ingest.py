@@ -87,30 +87,37 @@ def validate_bodies(bodies: DataFrame, steps: DataFrame, policy: Policy = DEFAUL
 
 
 def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
-           policy: Policy = DEFAULT) -> dict[str, str]:
+           policy: Policy = DEFAULT, rows: DataFrame | None = None,
+           batch_id: str | None = None) -> dict[str, str]:
     """Validate one delivered table and append accepted rows to its store in the warehouse.
 
     ``table`` is ``sim_runs``, ``sim_steps`` or ``body_states``.  Publishes the validation
     report (``<table>_report``), the accepted rows appended to ``<table>_store`` and the
     rejected rows with their rules appended to ``<table>_quarantine``, in one commit.
+    ``rows`` validates and appends those rows (for example literal rows made with
+    ``createDataFrame``) instead of the delivered table; name the batch with ``batch_id``.
+    Rows whose key is already stored are not appended again.
     """
-    batch_id = batch_name(f"ingest_{table}", None, root=store.root, policy=policy.name)
+    if rows is not None and batch_id is None:
+        raise ValueError("name the batch of explicit rows with batch_id")
+    batch_id = batch_id or batch_name(f"ingest_{table}", None, root=store.root, policy=policy.name)
     done = warehouse.batch(batch_id)
     if done is not None:
         return done
     batch = warehouse.begin(batch_id, f"ingest_{table}")
     stored_name = f"{table}_store"
+    delivered = store.table(table) if rows is None else rows.select(*schemas.columns(schemas.DELIVERED[table]))
     if table == "sim_runs":
-        labelled = validate_runs(store.sim_runs, policy)
+        labelled = validate_runs(delivered, policy)
         report_cols = labelled.columns
         keys, store_schema = ["run_id"], schemas.RUN_STORE
     elif table == "sim_steps":
-        labelled = validate_steps(store.sim_steps, store.sim_runs)
+        labelled = validate_steps(delivered, store.sim_runs)
         report_cols = labelled.columns
         keys, store_schema = ["run_id", "step"], schemas.SIM_STEPS
     elif table == "body_states":
         # Validated once with every column kept; report, store and quarantine read the copy.
-        labelled = validate_bodies(store.body_states, store.sim_steps, policy, keep_columns=True)
+        labelled = validate_bodies(delivered, store.sim_steps, policy, keep_columns=True)
         report_cols = ["body_id", "run_id", "step", "name", "accepted", "rules"]
         keys, store_schema = ["body_id"], schemas.BODY_STATES
     else:

@@ -148,3 +148,22 @@ def test_guide_checks_run_sizes_on_ingest(spark):
     guide = {r.run_id: list(r.rules) for r in ingest.validate_runs(runs, GUIDE).collect()}
     assert default == {1: [], 2: [], 3: []}
     assert guide == {1: ["initial_bodies_size"], 2: ["planned_steps_range"], 3: []}
+
+
+def test_add_literal_steps_and_bodies(spark, scratch):
+    from simlake.plans import ingest
+    from simlake.sources.warehouse import Warehouse
+    store = write(spark, f"{scratch}/s", sim_runs=[(1, "2026-12-01", 300, 200000, 10, NOW)],
+                  sim_steps=[(1, 0)])
+    wh = Warehouse(spark, f"{scratch}/w")
+    steps = spark.createDataFrame([(1, 10), (1, 10), (2, 0), (1, -1)], schemas.SIM_STEPS)
+    paths = ingest.ingest(spark, store, wh, "sim_steps", rows=steps, batch_id="steps-1")
+    report = {(r.run_id, r.step): list(r.rules) for r in wh.read_path(paths["sim_steps_report"]).collect()}
+    assert report == {(1, 10): [], (2, 0): ["run_known"], (1, -1): ["step_nonnegative"]}
+    # Made-up body rows: one good, one with zero mass.
+    bodies = spark.createDataFrame([(5, 1, 0, "star-A", 2.0e30, 0.0, 0.0, 0.0, 0.0, 1400.0),
+                                    (6, 1, 0, "moon", 0.0, 1.0, 1.0, 1.0, 1.0, 3000.0)], schemas.BODY_STATES)
+    ingest.ingest(spark, store, wh, "body_states", rows=bodies, batch_id="bodies-1")
+    ingest.ingest(spark, store, wh, "body_states", rows=bodies, batch_id="bodies-2")
+    stored = wh.read("body_states_store", schemas.BODY_STATES).collect()
+    assert [r.body_id for r in stored] == [5]
