@@ -58,7 +58,8 @@ def last_steps(store: Store) -> DataFrame:
 
 def candidate_bodies(store: Store, run_ids: RunIds = None) -> DataFrame:
     """Final bodies of the requested runs with kinetic energy and angular momentum."""
-    return model.with_energy(model.final_bodies(store.steps, store.body_states, run_ids))
+    bodies = store.body_states if isinstance(run_ids, DataFrame) else store.bodies_of(run_ids)
+    return model.with_energy(model.final_bodies(store.steps, bodies, run_ids))
 
 
 def run_facts(store: Store, bodies: DataFrame, requested: DataFrame,

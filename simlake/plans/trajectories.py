@@ -34,7 +34,7 @@ def step_body_counts(store: Store, run_ids: RunIds = None) -> DataFrame:
     """Each recorded step of runs with a header: start text and its number of distinct bodies."""
     runs = model.restrict(store.runs, run_ids).select("run_id", "started_at")
     steps = model.restrict(store.steps, run_ids).join(runs, "run_id", "inner")
-    counts = _counts_per_step(model.restrict(store.body_states, run_ids))
+    counts = _counts_per_step(store.bodies_of(run_ids))
     return (steps.join(counts, ["run_id", "step"], "left")
             .select("run_id", "step", "started_at",
                     F.coalesce("body_count", F.lit(0).cast("long")).alias("body_count"))
@@ -43,7 +43,7 @@ def step_body_counts(store: Store, run_ids: RunIds = None) -> DataFrame:
 
 def bodies_at_step(store: Store, run_ids: RunIds = None, step: int = 0) -> DataFrame:
     """Every body of the chosen runs at one step, with distance and speed; by run, then name."""
-    bodies = model.restrict(store.body_states, run_ids).filter(F.col("step") == step)
+    bodies = store.bodies_of(run_ids).filter(F.col("step") == step)
     return (bodies.dropDuplicates(["body_id"])
             .select(*BODY_COLS, physics.distance().alias("distance"), physics.speed().alias("speed"))
             .orderBy("run_id", "name", "body_id"))
@@ -52,7 +52,7 @@ def bodies_at_step(store: Store, run_ids: RunIds = None, step: int = 0) -> DataF
 def run_history(store: Store, run_ids: RunIds = None) -> DataFrame:
     """Every body state recorded at a known step of the chosen runs; by run, step, name."""
     steps = model.restrict(store.steps, run_ids)
-    bodies = model.restrict(store.body_states, run_ids).join(steps, ["run_id", "step"], "left_semi")
+    bodies = store.bodies_of(run_ids).join(steps, ["run_id", "step"], "left_semi")
     return (bodies.dropDuplicates(["body_id"])
             .select("run_id", "step", "body_id", "name", "mass", "pos_x", "pos_y", "vel_x", "vel_y", "density")
             .orderBy("run_id", "step", "name", "body_id"))
@@ -70,14 +70,14 @@ def step_counts(store: Store, run_ids: RunIds = None) -> DataFrame:
 def final_body_counts(store: Store, run_ids: RunIds = None) -> DataFrame:
     """Last step and its body count for every run with a header and a step."""
     runs = model.restrict(store.runs, run_ids).select("run_id", "started_at")
-    counts = model.final_counts(store.steps, store.body_states, run_ids)
+    counts = model.final_counts(store.steps, store.bodies_of(run_ids), run_ids)
     return runs.join(counts, "run_id", "inner").select(
         "run_id", "started_at", "last_step", F.col("final_body_count").alias("body_count"))
 
 
 def final_state(store: Store, run_ids: RunIds = None) -> DataFrame:
     """Bodies of each run at its last recorded step, with distance and speed; by run, name."""
-    bodies = model.final_bodies(store.steps, store.body_states, run_ids)
+    bodies = model.final_bodies(store.steps, store.bodies_of(run_ids), run_ids)
     return (bodies.select(*BODY_COLS, physics.distance().alias("distance"), physics.speed().alias("speed"))
             .orderBy("run_id", "name", "body_id"))
 
@@ -94,7 +94,7 @@ def run_overview(store: Store, run_ids: RunIds = None) -> DataFrame:
 def body_trajectory(store: Store, run_ids: RunIds = None, name: str = "Star-a") -> DataFrame:
     """Position and distance of a named body at every step; names compare ignoring case,
     accents and trailing spaces."""
-    bodies = model.restrict(store.body_states, run_ids).filter(same_name("name") == F.lit(name))
+    bodies = store.bodies_of(run_ids).filter(same_name("name") == F.lit(name))
     return (bodies.dropDuplicates(["body_id"])
             .select("run_id", "step", "body_id", "name", "pos_x", "pos_y", physics.distance().alias("distance"))
             .orderBy("run_id", "step", "body_id"))
@@ -105,7 +105,7 @@ def bodies_enriched(store: Store, run_ids: RunIds = None) -> DataFrame:
     distance and speed."""
     runs = model.restrict(store.runs, run_ids).select("run_id", "started_at")
     steps = model.restrict(store.steps, run_ids)
-    bodies = (model.restrict(store.body_states, run_ids)
+    bodies = (store.bodies_of(run_ids)
               .join(steps, ["run_id", "step"], "left_semi")
               .dropDuplicates(["body_id"]))
     return bodies.join(runs, "run_id", "inner").select(
@@ -132,7 +132,7 @@ def run_census(store: Store) -> DataFrame:
 def _surviving(store: Store, min_bodies: int, run_ids: RunIds = None) -> DataFrame:
     """Final bodies of runs with a header and at least ``min_bodies`` final bodies."""
     runs = model.restrict(store.runs, run_ids).select("run_id")
-    bodies = model.final_bodies(store.steps, store.body_states, run_ids).join(runs, "run_id", "left_semi")
+    bodies = model.final_bodies(store.steps, store.bodies_of(run_ids), run_ids).join(runs, "run_id", "left_semi")
     # One run's final bodies are one step's bodies, so this window's groups stay small.
     n = F.count("*").over(Window.partitionBy("run_id"))
     return bodies.withColumn("_n", n).filter(F.col("_n") >= min_bodies).drop("_n")
@@ -153,7 +153,7 @@ def final_energy_totals(store: Store, run_ids: RunIds = None, min_bodies: int =
     """Per run with at least three survivors: count, total mass, kinetic energy and angular
     momentum of its final bodies."""
     runs = model.restrict(store.runs, run_ids).select("run_id")
-    bodies = model.final_bodies(store.steps, store.body_states, run_ids).join(runs, "run_id", "left_semi")
+    bodies = model.final_bodies(store.steps, store.bodies_of(run_ids), run_ids).join(runs, "run_id", "left_semi")
     return (bodies.groupBy("run_id")
             .agg(F.count("*").alias("body_count"),
                  F.sum("mass").alias("total_mass"),

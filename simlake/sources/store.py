@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from simlake.sources import schemas
 from simlake.sources.warehouse import Warehouse
@@ -23,13 +24,16 @@ class Store:
     distinct accessors (``runs``, ``steps``, ``bodies``, ``inbox``) collapse re-delivered
     copies: rows sharing a key are identical, so one copy per key is kept.  For a store whose
     keys are known to be unique (the output of ingest), ``unique=True`` skips that collapse
-    and with it a shuffle of the whole body table.
+    and with it a shuffle of the whole body table.  ``run_range_width`` names the width of
+    the run-range directories of a body table written by ``write_clustered``; a literal list
+    of runs then also prunes those directories.
     """
 
     spark: SparkSession
     root: str
     warehouse: Warehouse | None = None
     unique: bool = False
+    run_range_width: int | None = None
 
     def table(self, name: str) -> DataFrame:
         schema = schemas.DELIVERED[name]
@@ -89,8 +93,25 @@ class Store:
     def entries(self) -> DataFrame:
         return self.catalog_entries if self.unique else self.catalog_entries.dropDuplicates(["run_id"])
 
+    def bodies_of(self, run_ids=None) -> DataFrame:
+        """Body states of the chosen runs (a list or a DataFrame of ids; None for all).
+
+        A literal list becomes an IN filter on run_id that reaches the Parquet scan and, for a
+        clustered body table, a filter on its run-range directories (partition pruning).
+        """
+        df = self.body_states
+        if run_ids is None or isinstance(run_ids, DataFrame):
+            return df if run_ids is None else df.join(
+                run_ids.select(F.col(run_ids.columns[0]).cast("long").alias("run_id")).distinct(),
+                "run_id", "left_semi")
+        ids = sorted({int(r) for r in run_ids})
+        if self.run_range_width and "run_range" in df.columns:
+            w = self.run_range_width
+            df = df.filter(F.col("run_range").isin(sorted({r // w * w for r in ids})))
+        return df.filter(F.col("run_id").isin(ids))
+
     def with_warehouse(self, warehouse: Warehouse | None) -> Store:
-        return Store(self.spark, self.root, warehouse, self.unique)
+        return Store(self.spark, self.root, warehouse, self.unique, self.run_range_width)
 
 
 def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:

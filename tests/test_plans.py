@@ -42,3 +42,16 @@ def test_no_python_and_no_single_partition(spark, data_root, name):
     lines = plan.splitlines()
     funnels = [lines[i + 1] for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert all("HashAggregate" in child and "partial_" in child for child in funnels), funnels
+
+
+def test_clustered_body_table_prunes_run_ranges(spark, data_root, scratch):
+    from simlake import jobs
+    from simlake.sources.warehouse import Warehouse
+    root = os.path.join(data_root, "sf0.01")
+    jobs.write_clustered(spark, root, f"{scratch}/w", run_range_width=100)
+    clustered = Store(spark, root, Warehouse(spark, f"{scratch}/w"), run_range_width=100)
+    df = trajectories.bodies_at_step(clustered, run_ids=[1001, 1002], step=0)
+    scan = [line for line in plan_of(df).splitlines() if "PartitionFilters" in line][0]
+    assert "run_range" in scan.split("PartitionFilters:")[1].split("]")[0]
+    plain = trajectories.bodies_at_step(Store(spark, root), run_ids=[1001, 1002], step=0)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, plain.collect()))
