@@ -90,3 +90,23 @@ def test_greatest_marked_below_within_groups(spark):
     want = {(g, k): max([k2 for g2, k2, m2 in rows if g2 == g and m2 and k2 < k], default=None)
             for g, k, _ in rows}
     assert got == want
+
+
+def test_row_changes_match_dictionary_semantics(spark):
+    rng = random.Random(13)
+    for trial in range(3):
+        target = {k: (rng.choice(["a", "b", None]), rng.randint(0, 9)) for k in rng.sample(range(60), 25)}
+        source = {k: (rng.choice(["x", None]), rng.randint(0, 9)) for k in rng.sample(range(60), 25)}
+        t = spark.createDataFrame([(k, v, n) for k, (v, n) in target.items()], "k long, v string, n long")
+        s = spark.createDataFrame([(k, v, n) for k, (v, n) in source.items()], "k long, v string, n long")
+        got = {r.k: (r.v, r.n) for r in upsert(t, s, ["k"], on_update={"n": lambda o, w: o * 10 + w}).collect()}
+        want = dict(target)
+        for k, (v, n) in source.items():
+            want[k] = (target[k][0], target[k][1] * 10 + n) if k in target else (v, n)
+        assert got == want
+        got = sorted((r.k, r.v, r.n) for r in replace_by_key(t, s, ["k"]).collect())
+        want = sorted([(k, v, n) for k, (v, n) in target.items() if k not in source]
+                      + [(k, v, n) for k, (v, n) in source.items()])
+        assert got == want
+        kept = {r.k for r in delete_where(t, F.col("v") == "a").collect()}
+        assert kept == {k for k, (v, _) in target.items() if v != "a"}  # v null: unknown, kept
