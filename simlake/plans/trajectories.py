@@ -6,7 +6,7 @@ are counts of distinct body ids, so re-delivered copies never count twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simlake.functions import physics
@@ -133,9 +133,11 @@ def _surviving(store: Store, min_bodies: int, run_ids: RunIds = None) -> DataFra
     """Final bodies of runs with a header and at least ``min_bodies`` final bodies."""
     runs = model.restrict(store.runs, run_ids).select("run_id")
     bodies = model.final_bodies(store.steps, store.bodies_of(run_ids), run_ids).join(runs, "run_id", "left_semi")
-    # One run's final bodies are one step's bodies, so this window's groups stay small.
-    n = F.count("*").over(Window.partitionBy("run_id"))
-    return bodies.withColumn("_n", n).filter(F.col("_n") >= min_bodies).drop("_n")
+    # Counts combine partially per partition and come back as one row per run, so even a
+    # run with a very large last step is never gathered into one task.
+    big = (bodies.groupBy("run_id").agg(F.count("*").alias("_n"))
+           .filter(F.col("_n") >= min_bodies).select("run_id"))
+    return bodies.join(big, "run_id", "left_semi")
 
 
 def final_state_energy(store: Store, run_ids: RunIds = None, min_bodies: int = 3) -> DataFrame:
