@@ -101,7 +101,12 @@ class Warehouse:
         paths = self.layers().get(table)
         if paths is None:
             return None
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Each layer is read on its own so partitioned layers keep their directory columns.
+        parts = [self.spark.read.schema(schema).parquet(p) for p in paths]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part, allowMissingColumns=True)
+        return out
 
     def read_path(self, path: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read

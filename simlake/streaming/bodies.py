@@ -2,6 +2,8 @@
 
 Each micro-batch is validated against the step table (read whole), collapsed to one row per
 body id, and compared with the bodies already reported, so a re-delivered file adds nothing.
+The report is written in run-range directories, so that comparison reads only the ranges a
+micro-batch touches (partition pruning), not the whole history.
 Accepted bodies are appended to the body store, rejected ones to the quarantine, and every
 new body id to the ingest report, all in one commit named after the micro-batch, so a
 replayed micro-batch after a failure finds its commit and writes nothing twice.  Progress
@@ -21,24 +23,42 @@ from simlake.sources.warehouse import Warehouse
 REPORT = "body_states_report"
 STORE = "body_states_store"
 QUARANTINE = "body_states_quarantine"
+# Width of the run-range directories of the stream's report, and the most ranges a
+# micro-batch may touch for the comparison with earlier reports to read only those.
+RUN_RANGE_WIDTH = 100
+MAX_PRUNED_RANGES = 10_000
+
 REPORT_SCHEMA = schemas._struct(("body_id", schemas.L), ("run_id", schemas.L), ("step", schemas.I),
                                 ("name", schemas.S), ("accepted", schemas.T.BooleanType()),
                                 ("rules", schemas.T.ArrayType(schemas.S)))
 
 
-def ingest_micro_batch(store: Store, warehouse: Warehouse, bodies: DataFrame, epoch: int) -> None:
+def _run_range(width: int):
+    return (F.floor(F.col("run_id") / width) * width).cast("long")
+
+
+def ingest_micro_batch(store: Store, warehouse: Warehouse, bodies: DataFrame, epoch: int,
+                       run_range_width: int = RUN_RANGE_WIDTH) -> None:
     batch_id = f"ingest_bodies_stream-{epoch:012d}"
     if warehouse.batch(batch_id) is not None:
         return
     batch = warehouse.begin(batch_id, "ingest_bodies_stream")
-    rows = bodies.dropDuplicates(["body_id"])
+    rows = bodies.dropDuplicates(["body_id"]).withColumn("run_range", _run_range(run_range_width))
     reported = warehouse.read(REPORT, REPORT_SCHEMA)
     if reported is not None:
-        rows = rows.join(reported.select("run_id", "step", "body_id"), ["run_id", "step", "body_id"],
-                         "left_anti")
+        # The report lies in run-range directories: read only the ranges this micro-batch
+        # touches when there are not too many of them (the comparison is exact either way).
+        keys = ["run_range", "run_id", "step", "body_id"]
+        prior = reported.select(*keys)
+        ranges = [r[0] for r in rows.select("run_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
+        if len(ranges) <= MAX_PRUNED_RANGES:
+            prior = prior.filter(F.col("run_range").isin(ranges))
+        rows = rows.join(prior, keys, "left_anti")
     rows = batch.stage("_new_bodies", rows, publish=False)
-    report = batch.stage(REPORT, validate_bodies(rows, store.sim_steps), compact=True, append=True)
-    labelled = rows.join(report.select("body_id", "accepted", "rules"), "body_id")
+    verdict = validate_bodies(rows.drop("run_range"), store.sim_steps).withColumn(
+        "run_range", _run_range(run_range_width))
+    report = batch.stage(REPORT, verdict, compact=True, append=True, partition_by=["run_range"])
+    labelled = rows.drop("run_range").join(report.select("body_id", "accepted", "rules"), "body_id")
     batch.stage(STORE, labelled.filter("accepted").select(*schemas.columns(schemas.BODY_STATES)),
                 compact=True, append=True)
     batch.stage(QUARANTINE, labelled.filter(~F.col("accepted")).drop("accepted"), compact=True, append=True)
@@ -64,7 +84,7 @@ def ingest_bodies_stream(spark: SparkSession, store: Store, warehouse: Warehouse
     report = warehouse.read(REPORT, REPORT_SCHEMA)
     if report is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    return report
+    return report.select(*schemas.columns(REPORT_SCHEMA))
 
 
 # The streamed result equals the batch ingest's report.
