@@ -22,6 +22,10 @@ from simlake.sources.store import Store
 from simlake.sources.warehouse import Warehouse, batch_name
 
 QUARANTINE = "quarantine"
+# Width of the run-range directories of the body store, and the most ranges one ingest may
+# touch for the comparison with stored bodies to read only those.
+RUN_RANGE_WIDTH = 100
+MAX_PRUNED_RANGES = 10_000
 
 
 def _report(df: DataFrame, rules) -> DataFrame:
@@ -126,15 +130,33 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     batch.stage(f"{table}_report", labelled.select(*report_cols), compact=True)
     accepted = labelled.filter("accepted").select(*schemas.columns(store_schema))
     existing = warehouse.read(stored_name, store_schema)
-    if existing is not None:
-        join_keys = ["run_id", "step", "body_id"] if table == "body_states" else keys
-        accepted = accepted.join(existing.select(*join_keys), join_keys, "left_anti")
     rejected = labelled.filter(~F.col("accepted")).select(
         *[c for c in labelled.columns if c not in ("accepted", "rules")], "rules")
-    batch.stage_all({stored_name: accepted, f"{table}_{QUARANTINE}": rejected}, compact=True, append=True)
+    if table != "body_states":
+        if existing is not None:
+            accepted = accepted.join(existing.select(*keys), keys, "left_anti")
+        batch.stage_all({stored_name: accepted, f"{table}_{QUARANTINE}": rejected}, compact=True, append=True)
+        return batch.commit()
+    # The body store lies in run-range directories: new bodies are compared only with the
+    # ranges they touch (when there are not too many of them; exact either way).
+    accepted = accepted.withColumn("run_range", run_range(RUN_RANGE_WIDTH))
+    if existing is not None:
+        join_keys = ["run_range", "run_id", "step", "body_id"]
+        prior = existing.select(*join_keys)
+        ranges = [r[0] for r in accepted.select("run_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
+        if len(ranges) <= MAX_PRUNED_RANGES:
+            prior = prior.filter(F.col("run_range").isin(ranges))
+        accepted = accepted.join(prior, join_keys, "left_anti")
+    batch.stage(stored_name, accepted, compact=True, append=True, partition_by=["run_range"])
+    batch.stage(f"{table}_{QUARANTINE}", rejected, compact=True, append=True)
     return batch.commit()
 
 
+def run_range(width: int):
+    """The start of a run's id range of ``width`` ids, the directory of stored body layers."""
+    return (F.floor(F.col("run_id") / width) * width).cast("long")
+
+
 def create_runs(spark: SparkSession, store: Store, warehouse: Warehouse, new: DataFrame,
                 batch_id: str) -> DataFrame:
     """Give new run headers (without run ids) increasing ids after the greatest stored one,

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlake.plans.ingest import INGEST_BODIES_SQL, validate_bodies
+from simlake.plans.ingest import INGEST_BODIES_SQL, MAX_PRUNED_RANGES, RUN_RANGE_WIDTH, run_range, validate_bodies
 from simlake.sources import schemas
 from simlake.sources.store import Store, stream_source
 from simlake.sources.warehouse import Warehouse
@@ -23,27 +23,19 @@ from simlake.sources.warehouse import Warehouse
 REPORT = "body_states_report"
 STORE = "body_states_store"
 QUARANTINE = "body_states_quarantine"
-# Width of the run-range directories of the stream's report, and the most ranges a
-# micro-batch may touch for the comparison with earlier reports to read only those.
-RUN_RANGE_WIDTH = 100
-MAX_PRUNED_RANGES = 10_000
 
 REPORT_SCHEMA = schemas._struct(("body_id", schemas.L), ("run_id", schemas.L), ("step", schemas.I),
                                 ("name", schemas.S), ("accepted", schemas.T.BooleanType()),
                                 ("rules", schemas.T.ArrayType(schemas.S)))
 
 
-def _run_range(width: int):
-    return (F.floor(F.col("run_id") / width) * width).cast("long")
-
-
 def ingest_micro_batch(store: Store, warehouse: Warehouse, bodies: DataFrame, epoch: int,
                        run_range_width: int = RUN_RANGE_WIDTH) -> None:
     batch_id = f"ingest_bodies_stream-{epoch:012d}"
     if warehouse.batch(batch_id) is not None:
         return
     batch = warehouse.begin(batch_id, "ingest_bodies_stream")
-    rows = bodies.dropDuplicates(["body_id"]).withColumn("run_range", _run_range(run_range_width))
+    rows = bodies.dropDuplicates(["body_id"]).withColumn("run_range", run_range(run_range_width))
     reported = warehouse.read(REPORT, REPORT_SCHEMA)
     if reported is not None:
         # The report lies in run-range directories: read only the ranges this micro-batch
@@ -56,11 +48,12 @@ def ingest_micro_batch(store: Store, warehouse: Warehouse, bodies: DataFrame, ep
         rows = rows.join(prior, keys, "left_anti")
     rows = batch.stage("_new_bodies", rows, publish=False)
     verdict = validate_bodies(rows.drop("run_range"), store.sim_steps).withColumn(
-        "run_range", _run_range(run_range_width))
+        "run_range", run_range(run_range_width))
     report = batch.stage(REPORT, verdict, compact=True, append=True, partition_by=["run_range"])
     labelled = rows.drop("run_range").join(report.select("body_id", "accepted", "rules"), "body_id")
-    batch.stage(STORE, labelled.filter("accepted").select(*schemas.columns(schemas.BODY_STATES)),
-                compact=True, append=True)
+    batch.stage(STORE, labelled.filter("accepted").select(*schemas.columns(schemas.BODY_STATES))
+                .withColumn("run_range", run_range(run_range_width)),
+                compact=True, append=True, partition_by=["run_range"])
     batch.stage(QUARANTINE, labelled.filter(~F.col("accepted")).drop("accepted"), compact=True, append=True)
     batch.commit()
 
