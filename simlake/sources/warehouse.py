@@ -118,6 +118,20 @@ class Warehouse:
     def begin(self, batch_id: str, job: str) -> Batch:
         return Batch(self, batch_id, job)
 
+    def compact_layers(self, table: str, schema: T.StructType, batch_id: str,
+                       partition_by: list[str] | None = None) -> dict[str, str] | None:
+        """Rewrite a table's full version and its appended layers into one new full version,
+        so readers union one path again.  Returns the commit, or None for an unknown table."""
+        done = self.batch(batch_id)
+        if done is not None:
+            return done
+        df = self.read(table, schema)
+        if df is None:
+            return None
+        batch = self.begin(batch_id, f"compact_{table}")
+        batch.stage(table, df, compact=True, partition_by=partition_by)
+        return batch.commit()
+
 
 class Batch:
     """Tables written by one job run, made visible together by :meth:`commit`."""

@@ -167,3 +167,19 @@ def test_add_literal_steps_and_bodies(spark, scratch):
     ingest.ingest(spark, store, wh, "body_states", rows=bodies, batch_id="bodies-2")
     stored = wh.read("body_states_store", schemas.BODY_STATES).collect()
     assert [r.body_id for r in stored] == [5]
+
+
+def test_appended_layers_compact_into_one_version(spark, scratch):
+    from simlake.plans import ingest
+    from simlake.sources.warehouse import Warehouse
+    store = write(spark, f"{scratch}/s", sim_runs=[(1, "2026-12-01", 300, 200000, 10, NOW)], sim_steps=[(1, 0)])
+    wh = Warehouse(spark, f"{scratch}/w")
+    for i in range(3):
+        # Made-up bodies, one new body per delivery.
+        rows = spark.createDataFrame([(10 + i, 1, 0, f"b{i}", 1.0, 0.0, 0.0, 0.0, 0.0, 1.0)], schemas.BODY_STATES)
+        ingest.ingest(spark, store, wh, "body_states", rows=rows, batch_id=f"b{i}")
+    assert len(wh.layers()["body_states_store"]) == 3
+    before = sorted(r.body_id for r in wh.read("body_states_store", schemas.BODY_STATES).collect())
+    wh.compact_layers("body_states_store", schemas.BODY_STATES, "compact-1", partition_by=["run_range"])
+    assert len(wh.layers()["body_states_store"]) == 1
+    assert sorted(r.body_id for r in wh.read("body_states_store", schemas.BODY_STATES).collect()) == before
