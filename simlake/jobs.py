@@ -7,6 +7,7 @@ Read-only jobs return a lazy DataFrame.  Writing jobs publish their tables into
 Run one from the command line::
 
     python -m simlake.jobs final_state_energy /data/store --out /data/reports/final_state
+    python -m simlake.jobs export_runs /data/store --warehouse /shared/simlake
 """
 
 from __future__ import annotations
@@ -605,9 +606,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", help="folder holding the delivered tables")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--warehouse", help="shared folder for the tables writing jobs publish")
     args = parser.parse_args(argv)
-    from simlake.session import build_session
+    from simlake.session import WAREHOUSE_CONF, build_session
     spark = build_session(args.master)
+    if args.warehouse:
+        spark.conf.set(WAREHOUSE_CONF, args.warehouse)
     job = globals().get(args.job)
     if job is None or args.job.startswith("_") or args.job == "main":
         parser.error(f"unknown job {args.job}")
