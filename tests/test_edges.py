@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from simlake.operators import integrity
 from simlake.plans import export, monitoring, retention

@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from simlake.plans import export, monitoring, retention, reviews
 from simlake.plans.catalog import open_catalog
