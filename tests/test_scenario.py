@@ -181,3 +181,25 @@ def test_stopped_job_leaves_nothing_visible(spark, scratch):
     assert all(stopped.token not in p for p in paths.values())
     assert open_catalog(store.with_warehouse(wh)).runs.count() == 4
     assert store.with_warehouse(wh).ledger.count() == 6
+
+
+def test_upkeep_retries_hourly_and_purges_at_midnight(spark, exported):
+    from simlake.plans import maintenance
+    store, wh, _ = exported
+    midday = maintenance.upkeep(spark, store, wh, now=T + dt.timedelta(hours=1))
+    assert [r.duty for r in midday.collect()] == ["retry_failed"]
+    midnight = dt.datetime(2025, 11, 29, 0, 0, 0)
+    duties = {r.duty: r for r in maintenance.upkeep(spark, store, wh, now=midnight).collect()}
+    assert set(duties) == {"retry_failed", "purge_expired"}
+    assert duties["purge_expired"].runs == 4  # every run was imported at T, more than 7 days before
+
+
+def test_views_answer_sql(spark, exported):
+    from simlake.plans import maintenance
+    store, wh, _ = exported
+    frames = maintenance.register_views(store.with_warehouse(wh), open_catalog(store.with_warehouse(wh)), T)
+    assert "catalog_summary" in frames
+    rows = spark.sql("SELECT run_id, body_count FROM catalog_summary ORDER BY run_id").collect()
+    assert [(r.run_id, r.body_count) for r in rows] == [(2, 5), (4, 3), (5, 8), (6, 4)]
+    counts = {r.view_name: r.row_count for r in maintenance.view_counts(spark).collect()}
+    assert counts["final_bodies"] == 20 and counts["sim_runs"] == 6
