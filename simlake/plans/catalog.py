@@ -94,8 +94,7 @@ def open_catalog(store: Store, policy: Policy = DEFAULT, with_reviews: bool = Tr
     (built from ``bodies`` when given, see :func:`seed`)."""
     wh = store.warehouse
     if is_committed(store):
-        latest = wh.latest()
-        return Catalog(*(wh.read_path(latest[name], schemas.CATALOG[name]) for name in CATALOG_TABLES))
+        return Catalog(*(wh.read(name, schemas.CATALOG[name]) for name in CATALOG_TABLES))
     return seed(store, policy, with_reviews, bodies)
 
 

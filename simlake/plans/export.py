@@ -37,7 +37,7 @@ from simlake.operators.mutate import replace_by_key, upsert
 from simlake.operators.ordering import greatest_marked_below
 from simlake.operators.ranking import consecutive_rank
 from simlake.plans import model
-from simlake.plans.catalog import Catalog, open_catalog
+from simlake.plans.catalog import Catalog, is_committed, open_catalog
 from simlake.plans.model import RunIds
 from simlake.policy import DEFAULT, FAILED, PENDING, SUCCESS, Policy
 from simlake.session import DEFAULT_NOW
@@ -207,13 +207,20 @@ def catalog_after(catalog: Catalog, decided: DataFrame, bodies: DataFrame, now:
         *schemas.columns(schemas.FINAL_BODIES))
     final_bodies = (catalog.final_bodies.join(exported.select("run_id"), "run_id", "left_anti")
                     .unionByName(new_bodies))
+    history = catalog.history.unionByName(new_history_rows(catalog, exported, now, history_order))
+    return Catalog(runs, steps, final_bodies, history, catalog.reviews)
+
+
+def new_history_rows(catalog: Catalog, exported: DataFrame, now: dt.datetime,
+                     history_order: list[Column | str]) -> DataFrame:
+    """One SUCCESS history row per exported run, with ids after the greatest existing one in
+    ``history_order``."""
     start = catalog.history.agg(F.max("export_id")).first()[0] or 0
     rows = exported.select("run_id", "final_body_count", "prev_last_attempt_at")
     ranked = consecutive_rank(rows, history_order, "export_id", start)
-    history = catalog.history.unionByName(ranked.select(
-        "export_id", "run_id", now_c.alias("attempted_at"), F.lit(SUCCESS).alias("status"),
-        F.lit(None).cast("string").alias("message"), F.col("final_body_count").alias("bodies_exported")))
-    return Catalog(runs, steps, final_bodies, history, catalog.reviews)
+    return ranked.select(
+        "export_id", "run_id", model.now_lit(now).alias("attempted_at"), F.lit(SUCCESS).alias("status"),
+        F.lit(None).cast("string").alias("message"), F.col("final_body_count").alias("bodies_exported"))
 
 
 OUTCOME_COLS = ["run_id", "outcome", "final_step", "final_body_count", "message", "broken",
@@ -259,6 +266,11 @@ def export(spark: SparkSession, store: Store, warehouse: Warehouse, run_ids: Run
     after = catalog_after(catalog, decided, bodies, now, batch_id, order, policy)
     tables = {name: df.select(*schemas.columns(schemas.CATALOG[name])) for name, df in after.tables().items()}
     tables["export_ledger"] = new_ledger(ledger, decided)
+    if is_committed(store):
+        # Reviews do not change, and the history only grows: append its new rows as a layer.
+        del tables["reviews"], tables["export_history"]
+        exported = decided.filter(F.col("outcome") == EXPORTED)
+        batch.stage("export_history", new_history_rows(catalog, exported, now, order), append=True)
     batch.stage_all(tables, compact=True)
     return batch.commit()
 
