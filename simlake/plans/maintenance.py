@@ -100,10 +100,33 @@ def publish_together(warehouse: Warehouse, tables: dict[str, DataFrame], job: st
     return batch.commit()
 
 
+# Tables that grow by appended layers, with their schema and directory columns.
+LAYERED_TABLES = {
+    "export_history": (schemas.EXPORT_HISTORY, None),
+    "body_states_store": (schemas.BODY_STATES, ["run_range"]),
+    "body_states_report": (None, ["run_range"]),
+}
+
+
+def compact_layered(warehouse: Warehouse, now: dt.datetime) -> list[str]:
+    """Compact every known layered table that has more than one layer; returns their names."""
+    from simlake.streaming.bodies import REPORT_SCHEMA
+    done = []
+    for name, paths in warehouse.layers().items():
+        if name not in LAYERED_TABLES or len(paths) < 2:
+            continue
+        schema, partition_by = LAYERED_TABLES[name]
+        schema = schema or REPORT_SCHEMA
+        warehouse.compact_layers(name, schema, batch_name(f"compact_{name}", now), partition_by)
+        done.append(name)
+    return done
+
+
 def upkeep(spark: SparkSession, store: Store, warehouse: Warehouse, now: dt.datetime = DEFAULT_NOW,
            days: int = 7) -> DataFrame:
     """The timed duties at ``now``: the hourly retry of failed exports and, at midnight, the
-    purge of catalog runs older than ``days``.  Returns one log row per duty that ran."""
+    purge of catalog runs older than ``days`` and the compaction of tables that collected
+    appended layers.  Returns one log row per duty that ran."""
     logs = []
     retried = export.retry_failed(spark, store, warehouse, now)
     outcomes = warehouse.read_path(retried["export_outcomes"])
@@ -118,6 +141,12 @@ def upkeep(spark: SparkSession, store: Store, warehouse: Warehouse, now: dt.date
             F.lit("purge_expired").alias("duty"), model.now_lit(now).alias("ran_at"),
             F.col("runs_removed").alias("runs"), F.col("bodies_removed").alias("changed"),
             F.lit(purged["purge_log"]).alias("output")))
+        compacted = compact_layered(warehouse, now)
+        if compacted:
+            logs.append(warehouse.spark.createDataFrame(
+                [("compact_layers", len(compacted), len(compacted), ",".join(sorted(compacted)))],
+                "duty string, runs long, changed long, output string")
+                .select("duty", model.now_lit(now).alias("ran_at"), "runs", "changed", "output"))
     out = logs[0]
     for part in logs[1:]:
         out = out.unionByName(part)

@@ -182,3 +182,18 @@ def test_appended_layers_compact_into_one_version(spark, scratch):
     wh.compact_layers("body_states_store", schemas.BODY_STATES, "compact-1", partition_by=["run_range"])
     assert len(wh.layers()["body_states_store"]) == 1
     assert sorted(r.body_id for r in wh.read("body_states_store", schemas.BODY_STATES).collect()) == before
+
+
+def test_upkeep_compacts_layered_tables(spark, scratch):
+    from simlake.plans import ingest, maintenance
+    from simlake.sources.warehouse import Warehouse
+    store = write(spark, f"{scratch}/s", sim_runs=[(1, "2026-12-01", 300, 200000, 10, NOW)], sim_steps=[(1, 0)])
+    wh = Warehouse(spark, f"{scratch}/w")
+    for i in range(2):
+        # Made-up bodies, one new body per delivery.
+        rows = spark.createDataFrame([(20 + i, 1, 0, f"b{i}", 1.0, 0.0, 0.0, 0.0, 0.0, 1.0)], schemas.BODY_STATES)
+        ingest.ingest(spark, store, wh, "body_states", rows=rows, batch_id=f"d{i}")
+    assert maintenance.compact_layered(wh, NOW) == ["body_states_store"]
+    assert len(wh.layers()["body_states_store"]) == 1
+    assert sorted(r.body_id for r in wh.read("body_states_store", schemas.BODY_STATES).collect()) == [20, 21]
+    assert maintenance.compact_layered(wh, NOW) == []

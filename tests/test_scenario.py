@@ -190,8 +190,11 @@ def test_upkeep_retries_hourly_and_purges_at_midnight(spark, exported):
     assert [r.duty for r in midday.collect()] == ["retry_failed"]
     midnight = dt.datetime(2025, 11, 29, 0, 0, 0)
     duties = {r.duty: r for r in maintenance.upkeep(spark, store, wh, now=midnight).collect()}
-    assert set(duties) == {"retry_failed", "purge_expired"}
+    assert {"retry_failed", "purge_expired"} <= set(duties)
     assert duties["purge_expired"].runs == 4  # every run was imported at T, more than 7 days before
+    # The midday retry appended a history layer; after midnight the history is one version
+    # again (the purge rewrites it, and compaction handles whatever the purge left layered).
+    assert len(wh.layers()["export_history"]) == 1
 
 
 def test_views_answer_sql(spark, exported):
