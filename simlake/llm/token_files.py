@@ -9,7 +9,9 @@ in a range, and where, without unpacking the file.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +26,8 @@ from simlake.llm.staging import work_folder
 # A shard is closed once it holds this many ids; a longer document stays in one shard.
 SHARD_IDS = 1 << 21
 # Words whose ids a task remembers.
-MEMORY = 600_000
+MEMORY = 1_000_000
+_SIGNS = re.compile(r"(?:[^\w\s]|_)[,.]\s")
 
 
 class WaveletMatrix:
@@ -125,7 +128,7 @@ class WaveletMatrix:
 
 
 class WordTokens:
-    """Ids of whole texts from a tokenizer that never joins words across a space or line end."""
+    """Ids of whole texts, from a tokenizer that lowers the case and never joins words across white space."""
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
@@ -137,14 +140,24 @@ class WordTokens:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
+        """The ids of a text.
+
+        Words are told apart as little as the tokenizer does, which lowers the case and takes
+        a comma or full stop after a letter for a word of its own.
+        """
+        text = text.replace("\n", " ")
+        if "Σ" not in text and "İ" not in text:  # these two depend on their neighbours in lower case
+            text = text.lower()
+            if not _SIGNS.search(text):
+                text = text.replace(", ", " , ").replace(". ", " . ")
+        words = text.split(" ")
         new = list(set(words).difference(self.known))
         if new:
             if len(self.known) + len(new) > MEMORY:
                 self.known.clear()
                 new = list(set(words))
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.type).tobytes()
+                self.known[word] = array(self.type.char, found.ids).tobytes()
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.type)
 
 
