@@ -26,7 +26,7 @@ from simlake.policy import GUIDE
 from simlake.session import DEFAULT_NOW
 from simlake.sources import layout, schemas
 from simlake.sources.store import Store
-from simlake.sources.warehouse import Warehouse, batch_name
+from simlake.sources.warehouse import Warehouse, batch_name, content_mark
 from simlake.streaming import arrival
 from simlake.streaming import bodies as body_stream
 
@@ -383,7 +383,7 @@ def register_pending(spark: SparkSession, root: str, warehouse: str | None = Non
     """Give every run without a ledger row a PENDING row and return the ledger."""
     wh = _warehouse(spark, "register_pending", warehouse)
     store = _store(spark, root).with_warehouse(wh)
-    batch_id = batch_name("register_pending")
+    batch_id = batch_name("register_pending", runs=content_mark(store.runs, ["run_id"]))
     done = wh.batch(batch_id)
     if done is None:
         batch = wh.begin(batch_id, "register_pending")
@@ -457,9 +457,10 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
     return integrity.store_orphans(_store(spark, root))
 
 
-def _publish_rewrite(spark: SparkSession, root: str, job: str, warehouse: str | None, build):
+def _publish_rewrite(spark: SparkSession, root: str, job: str, warehouse: str | None, build, change: object):
+    """Publish what ``build`` makes of the raw tables; ``change`` names the change in the batch."""
     wh = _warehouse(spark, job, warehouse)
-    batch_id = batch_name(job)
+    batch_id = batch_name(job, change=change)
     done = wh.batch(batch_id)
     if done is None:
         tables, report = build(_store(spark, root).with_warehouse(wh))
@@ -474,16 +475,17 @@ def _publish_rewrite(spark: SparkSession, root: str, job: str, warehouse: str |
 
 def cascade_delete(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Delete runs with no initial bodies from the raw tables and report the rows removed and left."""
-    def build(store):
-        bad = store.runs.filter(F.col("initial_bodies") <= 0).select("run_id")
-        return integrity.cascade_delete(store, bad)
-    return _publish_rewrite(spark, root, "cascade_delete", warehouse, build)
+    bad = _store(spark, root).runs.filter(F.col("initial_bodies") <= 0).select("run_id")
+    return _publish_rewrite(spark, root, "cascade_delete", warehouse,
+                            lambda store: integrity.cascade_delete(store, bad), content_mark(bad, ["run_id"]))
 
 
-def cascade_rekey(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Move run 1000 to id 999 in every raw table and report the rows changed."""
+def cascade_rekey(spark: SparkSession, root: str, warehouse: str | None = None,
+                  mapping: dict[int, int] | None = None) -> DataFrame:
+    """Give runs new ids in every raw table (by default run 1000 becomes 999); report the rows changed."""
+    mapping = {1000: 999} if mapping is None else mapping
     return _publish_rewrite(spark, root, "cascade_rekey", warehouse,
-                            lambda store: integrity.cascade_rekey(store, {1000: 999}))
+                            lambda store: integrity.cascade_rekey(store, mapping), sorted(mapping.items()))
 
 
 # Layout ---------------------------------------------------------------------------------

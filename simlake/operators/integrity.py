@@ -129,15 +129,17 @@ def cascade_delete(store: Store, run_ids: DataFrame | Sequence[int]) -> tuple[di
 def cascade_rekey(store: Store, mapping: Mapping[int, int]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Give every row of a mapped run its new run id in the four raw tables.
 
-    Raises ValueError, changing nothing, when a new id is already used by any of them.
-    The mapping is a literal of known size, so it is broadcast.
+    Raises ValueError, changing nothing, when a new id is already used by any of them or
+    given to two runs.
     """
+    if len(set(mapping.values())) < len(mapping):
+        raise ValueError("two runs would get the same new id; no table changed")
     pairs = store.spark.createDataFrame([(int(a), int(b)) for a, b in mapping.items()],
                                         "run_id long, new_run_id long")
     used = None
     for name in RAW_TABLES:
         hit = store.table(name).select("run_id").join(
-            F.broadcast(pairs.select(F.col("new_run_id").alias("run_id"))), "run_id", "left_semi")
+            pairs.select(F.col("new_run_id").alias("run_id")), "run_id", "left_semi")
         used = hit if used is None else used.unionByName(hit)
     clash = used.limit(1).collect()
     if clash:
@@ -145,7 +147,7 @@ def cascade_rekey(store: Store, mapping: Mapping[int, int]) -> tuple[dict[str, D
     tables, parts = {}, []
     for name in RAW_TABLES:
         df = store.table(name)
-        joined = df.join(F.broadcast(pairs), "run_id", "left")
+        joined = df.join(pairs, "run_id", "left")
         tables[name] = joined.withColumn("run_id", F.coalesce("new_run_id", "run_id")).select(*df.columns)
         key = ROW_KEYS[name]
         k = F.struct(*key) if len(key) > 1 else F.col(key[0])

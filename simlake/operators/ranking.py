@@ -2,9 +2,9 @@
 
 Rows are range-partitioned and sorted by the order; each row gets its position inside its
 partition, and a prefix sum of the partition sizes (one row per partition, a number set by
-the plan, not by the data) turns positions into global ranks 1, 2, 3, ...  Because the order
-is total, a recomputed partition gets the same rows in the same order; the sorted rows are
-still checkpointed when the session names a checkpoint folder, so both uses read one copy.
+the plan, not by the data) turns positions into global ranks 1, 2, 3, ...  Because the
+result is used twice, the sorted rows are checkpointed first, so that both uses read one copy; a
+session without a checkpoint folder gets an error.
 """
 
 from __future__ import annotations

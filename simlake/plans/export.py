@@ -43,7 +43,7 @@ from simlake.policy import DEFAULT, FAILED, PENDING, SUCCESS, Policy
 from simlake.session import DEFAULT_NOW
 from simlake.sources import schemas
 from simlake.sources.store import Store
-from simlake.sources.warehouse import Warehouse, batch_name
+from simlake.sources.warehouse import Warehouse, batch_name, content_mark
 
 NOT_FOUND, NO_STEPS, TOO_FEW_BODIES = "NOT_FOUND", "NO_STEPS", "TOO_FEW_BODIES"
 ALREADY_EXPORTED, REJECTED, EXPORTED = "ALREADY_EXPORTED", "REJECTED", "EXPORTED"
@@ -229,6 +229,13 @@ OUTCOME_COLS = ["run_id", "outcome", "final_step", "final_body_count", "message"
                 "prev_attempts", "prev_last_attempt_at", "ledger_message", "ledger_final_body_count"]
 
 
+def ids_name(run_ids: RunIds) -> object:
+    """What names these runs in a batch: the ids themselves, or a mark of a table's content."""
+    if isinstance(run_ids, DataFrame):
+        return content_mark(run_ids.distinct(), run_ids.columns[:1])
+    return None if run_ids is None else tuple(sorted(int(r) for r in run_ids))
+
+
 def export(spark: SparkSession, store: Store, warehouse: Warehouse, run_ids: RunIds = None,
            now: dt.datetime = DEFAULT_NOW, policy: Policy = DEFAULT, job: str = "export_runs",
            history_order: list[Column | str] | None = None, batch_id: str | None = None,
@@ -240,8 +247,7 @@ def export(spark: SparkSession, store: Store, warehouse: Warehouse, run_ids: Run
     replaces the stored ledger as the starting state (e.g. after registering new runs), and
     ``extra`` tables are published in the same commit.
     """
-    ids_param = None if run_ids is None else (
-        "frame" if isinstance(run_ids, DataFrame) else tuple(sorted(int(r) for r in run_ids)))
+    ids_param = ids_name(run_ids)
     batch_id = batch_id or batch_name(job, now, run_ids=ids_param, policy=policy.name)
     done = warehouse.batch(batch_id)
     if done is not None:
@@ -425,8 +431,7 @@ def export_predecessors(spark: SparkSession, store: Store, warehouse: Warehouse,
     ledger = register_pending(store, new_runs)
     closers = predecessors(store, new_runs)
     open_runs = closers.join(ledger.filter(F.col("status") == SUCCESS).select("run_id"), "run_id", "left_anti")
-    ids_param = None if new_runs is None else (
-        "frame" if isinstance(new_runs, DataFrame) else tuple(sorted(int(r) for r in new_runs)))
+    ids_param = ids_name(new_runs)
     return export(spark, store, warehouse, open_runs.select("run_id"), now, DEFAULT,
                   job="export_predecessors", ledger=ledger, extra={"closers": open_runs},
                   batch_id=batch_name("export_predecessors", now, new_runs=ids_param))

@@ -19,13 +19,11 @@ from simlake.operators.ranking import consecutive_rank
 from simlake.policy import DEFAULT, Policy
 from simlake.sources import schemas
 from simlake.sources.store import Store
-from simlake.sources.warehouse import Warehouse, batch_name
+from simlake.sources.warehouse import Warehouse, batch_name, content_mark
 
 QUARANTINE = "quarantine"
-# Width of the run-range directories of the body store, and the most ranges one ingest may
-# touch for the comparison with stored bodies to read only those.
+# Width of the run-range directories of the body store.
 RUN_RANGE_WIDTH = 100
-MAX_PRUNED_RANGES = 10_000
 
 
 def _report(df: DataFrame, rules) -> DataFrame:
@@ -104,13 +102,15 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     """
     if rows is not None and batch_id is None:
         raise ValueError("name the batch of explicit rows with batch_id")
-    batch_id = batch_id or batch_name(f"ingest_{table}", None, root=store.root, policy=policy.name)
+    delivered = store.table(table) if rows is None else rows.select(*schemas.columns(schemas.DELIVERED[table]))
+    # Named by what was delivered, so that the same folder with more rows is a new batch.
+    batch_id = batch_id or batch_name(f"ingest_{table}", None, root=store.root, policy=policy.name,
+                                      rows=content_mark(delivered, delivered.columns))
     done = warehouse.batch(batch_id)
     if done is not None:
         return done
     batch = warehouse.begin(batch_id, f"ingest_{table}")
     stored_name = f"{table}_store"
-    delivered = store.table(table) if rows is None else rows.select(*schemas.columns(schemas.DELIVERED[table]))
     if table == "sim_runs":
         labelled = validate_runs(delivered, policy)
         report_cols = labelled.columns
@@ -132,26 +132,32 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     existing = warehouse.read(stored_name, store_schema)
     rejected = labelled.filter(~F.col("accepted")).select(
         *[c for c in labelled.columns if c not in ("accepted", "rules")], "rules")
+    held = warehouse.read(f"{table}_{QUARANTINE}", rejected.schema)
+    if held is not None:
+        rejected = rejected.join(held.select(*keys), keys, "left_anti")
     if table != "body_states":
         if existing is not None:
             accepted = accepted.join(existing.select(*keys), keys, "left_anti")
         batch.stage_all({stored_name: accepted, f"{table}_{QUARANTINE}": rejected}, compact=True, append=True)
         return batch.commit()
-    # The body store lies in run-range directories: new bodies are compared only with the
-    # ranges they touch (when there are not too many of them; exact either way).
+    # The body store lies in run-range directories: new bodies are compared only with those
+    # between the least and the greatest range they touch.
     accepted = accepted.withColumn("run_range", run_range(RUN_RANGE_WIDTH))
     if existing is not None:
         join_keys = ["run_range", "run_id", "step", "body_id"]
         prior = existing.select(*join_keys)
-        ranges = [r[0] for r in accepted.select("run_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
-        if len(ranges) <= MAX_PRUNED_RANGES:
-            prior = prior.filter(F.col("run_range").isin(ranges))
-        accepted = accepted.join(prior, join_keys, "left_anti")
+        accepted = accepted.join(touched(prior, accepted), join_keys, "left_anti")
     batch.stage(stored_name, accepted, compact=True, append=True, partition_by=["run_range"])
     batch.stage(f"{table}_{QUARANTINE}", rejected, compact=True, append=True)
     return batch.commit()
 
 
+def touched(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows between the least and the greatest ``run_range`` of the new ones."""
+    low, high = new.agg(F.min("run_range"), F.max("run_range")).first()
+    return stored.filter(F.col("run_range").between(F.lit(low).cast("long"), F.lit(high).cast("long")))
+
+
 def run_range(width: int):
     """The start of a run's id range of ``width`` ids, the directory of stored body layers."""
     return (F.floor(F.col("run_id") / width) * width).cast("long")

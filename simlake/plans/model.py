@@ -57,8 +57,10 @@ def days_between(start: Column, now: dt.datetime) -> Column:
 def mean_half_up(total: Column, n: Column, places: int, precision: int = 14) -> Column:
     """total / n rounded half up to ``places`` decimals, exactly, for non-negative totals."""
     scale = 10 ** places
-    num = total.cast("decimal(38,0)") * F.lit(2 * scale) + n.cast("decimal(38,0)")
-    q = F.floor(num / (n.cast("decimal(38,0)") * F.lit(2)))
+    whole, rest = F.call_function("div", total, n), total % n
+    # Whole-number arithmetic: a decimal quotient would be rounded before it is cut.
+    part = F.call_function("div", rest * F.lit(2 * scale) + n, n * F.lit(2))
+    q = whole * F.lit(scale) + part
     return F.when(n > 0, (q.cast("decimal(38,0)") / F.lit(scale)).cast(f"decimal({precision},{places})"))
 
 

@@ -23,8 +23,9 @@ def clustered(bodies: DataFrame, run_range_width: int = 100, partitions: int | N
     """
     keys = [F.col("run_id"), F.col("step"), F.col("name")]
     ranged = bodies.repartitionByRange(partitions, *keys) if partitions else bodies.repartitionByRange(*keys)
-    return (ranged.sortWithinPartitions(*keys)
-            .withColumn("run_range", (F.floor(F.col("run_id") / run_range_width) * run_range_width).cast("long")))
+    # A write into directories sorts by them; only a sort that starts with them survives it.
+    start = (F.floor(F.col("run_id") / run_range_width) * run_range_width).cast("long")
+    return ranged.withColumn("run_range", start).sortWithinPartitions("run_range", *keys)
 
 
 def write_clustered(batch: Batch, table: str, bodies: DataFrame, run_range_width: int = 100,

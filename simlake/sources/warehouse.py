@@ -25,6 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simlake.session import warehouse_base
@@ -48,6 +49,12 @@ def batch_name(job: str, now: dt.datetime | None = None, **params: object) -> st
     return f"{job}-{stamp}-{digest}"
 
 
+def content_mark(df: DataFrame, columns: list[str]) -> str:
+    """A name for the rows of ``df`` by these columns: their count and the sum of their hashes."""
+    count, total = df.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first()
+    return f"{count}-{total}"
+
+
 class Warehouse:
     """Versioned Parquet tables with an append-only commit log."""
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlake.plans.ingest import INGEST_BODIES_SQL, MAX_PRUNED_RANGES, RUN_RANGE_WIDTH, run_range, validate_bodies
+from simlake.plans.ingest import INGEST_BODIES_SQL, RUN_RANGE_WIDTH, run_range, touched, validate_bodies
 from simlake.sources import schemas
 from simlake.sources.store import Store, stream_source
 from simlake.sources.warehouse import Warehouse
@@ -38,14 +38,10 @@ def ingest_micro_batch(store: Store, warehouse: Warehouse, bodies: DataFrame, ep
     rows = bodies.dropDuplicates(["body_id"]).withColumn("run_range", run_range(run_range_width))
     reported = warehouse.read(REPORT, REPORT_SCHEMA)
     if reported is not None:
-        # The report lies in run-range directories: read only the ranges this micro-batch
-        # touches when there are not too many of them (the comparison is exact either way).
+        # The report lies in run-range directories: read only those between the least and the
+        # greatest range of this micro-batch.
         keys = ["run_range", "run_id", "step", "body_id"]
-        prior = reported.select(*keys)
-        ranges = [r[0] for r in rows.select("run_range").distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
-        if len(ranges) <= MAX_PRUNED_RANGES:
-            prior = prior.filter(F.col("run_range").isin(ranges))
-        rows = rows.join(prior, keys, "left_anti")
+        rows = rows.join(touched(reported.select(*keys), rows), keys, "left_anti")
     rows = batch.stage("_new_bodies", rows, publish=False)
     verdict = validate_bodies(rows.drop("run_range"), store.sim_steps).withColumn(
         "run_range", run_range(run_range_width))

@@ -1,6 +1,6 @@
-"""An end-to-end scenario on small delivered tables built here: six runs ending with 3, 5, 2,
-3, 8 and 4 bodies are exported, reviewed and purged.  Body values are made up for the test;
-run 4's final state uses values whose energy and momentum were worked out by hand."""
+"""An end-to-end scenario on small tables built here: six runs ending with 4, 6, 1, 3, 7 and 5
+bodies are exported, reviewed and purged.  All values are made up for the test; run 4's final
+bodies have round numbers, so that their energy and momentum can be worked out by hand."""
 
 import datetime as dt
 import math
@@ -13,20 +13,20 @@ from simlake.sources import schemas
 from simlake.sources.store import Store
 from simlake.sources.warehouse import Warehouse
 
-T = dt.datetime(2025, 11, 21, 12, 0, 0)
+T = dt.datetime(2026, 3, 10, 9, 30, 0)
 
 RUNS = [  # run, started, initial bodies, planned steps, duration, {step: bodies}
-    (1, "2025-11-20 10:00:00", 3, 100, 3600, {0: 3, 50: 3, 100: 3}),
-    (2, "2025-11-13 08:00:00", 250, 150000, 7200, {0: 5, 150000: 5}),
-    (3, "2025-11-13 10:00:00", 200, 200000, 9600, {0: 3, 200000: 2}),
-    (4, "2025-11-13 12:00:00", 300, 250000, 12000, {0: 4, 250000: 3}),
-    (5, "2025-11-13 14:00:00", 350, 300000, 15000, {0: 8, 300000: 8}),
-    (6, "2025-11-06 08:00:00", 220, 180000, 8400, {0: 4, 180000: 4}),
+    (1, "2026-03-09 07:15:00", 12, 400, 95, {0: 6, 400: 4}),
+    (2, "2026-03-02 21:40:00", 410, 120000, 5310, {0: 9, 60000: 7, 120000: 6}),
+    (3, "2026-03-01 03:05:00", 275, 135000, 6045, {0: 4, 135000: 1}),
+    (4, "2026-02-27 16:20:00", 640, 480000, 20770, {0: 5, 480000: 3}),
+    (5, "2026-02-25 11:55:00", 505, 310000, 13990, {0: 10, 310000: 7}),
+    (6, "2026-02-14 05:30:00", 230, 101000, 4125, {0: 5, 101000: 5}),
 ]
 RUN4_FINAL = [  # mass, x, y, vx, vy
-    (2.5e30, 5000.0, -2000.0, 50.0, -20.0),
-    (1.898e27, 8.0e11, 1.5e11, 5000.0, 12000.0),
-    (5.683e26, -2.0e11, -1.5e12, -8000.0, -9000.0),
+    (2.0e20, 3.0e3, 4.0e3, 10.0, -20.0),
+    (4.0e18, 1.0e6, 0.0, 0.0, 300.0),
+    (5.0e17, -2.0e6, 5.0e5, 40.0, 0.0),
 ]
 
 
@@ -85,7 +85,7 @@ def test_export_outcomes_and_ledger(spark, exported):
     ledger = {r.run_id: r for r in store.with_warehouse(wh).ledger.collect()}
     assert sorted(r.status for r in ledger.values()).count("SUCCESS") == 5
     assert ledger[1].status == "FAILED" and ledger[1].attempts == 1
-    assert ledger[3].attempts == 0 and ledger[3].final_body_count == 2
+    assert ledger[3].attempts == 0 and ledger[3].final_body_count == 1
     assert monitoring.export_success_rate(store.with_warehouse(wh)).first()[0] == "83.33%"
 
 
@@ -94,10 +94,10 @@ def test_catalog_contents_and_energy(spark, exported):
     catalog = open_catalog(store.with_warehouse(wh))
     assert catalog.runs.count() == 4
     assert catalog.final_steps.count() == 4
-    assert catalog.final_bodies.count() == 20
+    assert catalog.final_bodies.count() == 21
     assert catalog.history.count() == 4
     run4 = sorted(catalog.final_bodies.filter("run_id = 4").collect(), key=lambda r: -r.mass)
-    expected = [(3.625e33, 0.0), (1.60381e35, 1.67973e43), (4.120175e34, -5.79666e42)]
+    expected = [(5.0e22, -2.0e25), (1.8e23, 1.2e27), (4.0e20, -1.0e25)]
     for row, (ke, am) in zip(run4, expected):
         assert math.isclose(row.kinetic_energy, ke, rel_tol=1e-5)
         assert math.isclose(row.angular_momentum + 0.0, am, rel_tol=1e-5, abs_tol=1e-9)
@@ -113,7 +113,7 @@ def test_export_is_idempotent(spark, exported):
     assert got[3].outcome == "TOO_FEW_BODIES" and got[3].status == "SUCCESS" and got[3].attempts == 0
     assert got[1].outcome == "REJECTED" and got[1].attempts == 2
     catalog = open_catalog(store.with_warehouse(wh))
-    assert catalog.final_bodies.count() == 20 and catalog.history.count() == 4
+    assert catalog.final_bodies.count() == 21 and catalog.history.count() == 4
 
 
 def test_reviews_decide_status(spark, exported):
@@ -125,9 +125,9 @@ def test_reviews_decide_status(spark, exported):
     assert [r.run_id for r in reviews.runs_of_interest(catalog).collect()] == [4, 2, 5]
     assert [r.run_id for r in reviews.pending_reviews(catalog, T).collect()] == [6]
     fan = {r.run_id: r for r in reviews.catalog_run_stats_fan_out(catalog).collect()}
-    assert (fan[5].body_count, fan[5].review_count) == (16, 16)
+    assert (fan[5].body_count, fan[5].review_count) == (14, 14)
     stats = {r.run_id: r for r in reviews.catalog_run_stats(catalog).collect()}
-    assert (stats[5].body_count, stats[5].review_count) == (8, 2)
+    assert (stats[5].body_count, stats[5].review_count) == (7, 2)
     # A rerun adds no review twice.
     reviews.add_reviews(store, wh, now=T + dt.timedelta(hours=1))
     assert open_catalog(store.with_warehouse(wh)).reviews.count() == 4
@@ -144,7 +144,7 @@ def test_purge_boundary_and_protection(spark, exported):
     preview = retention.purge_preview_totals(catalog, after).first()
     spared = retention.purge(spark, store, wh, now=after, protect=retention.PROTECTED)
     row = wh.read_path(spared["purge_summary"]).first()
-    assert (row.runs_removed, row.bodies_removed) == (1, 4)
+    assert (row.runs_removed, row.bodies_removed) == (1, 5)
     rest = retention.purge(spark, store, wh, now=after)
     row2 = wh.read_path(rest["purge_summary"]).first()
     assert row.runs_removed + row2.runs_removed == preview.runs
@@ -163,7 +163,7 @@ def test_guide_rules_replace_and_fail(spark, exported):
     assert got[3].outcome == "TOO_FEW_BODIES" and got[3].status == "FAILED" and got[3].attempts == 1
     assert got[2].outcome == "EXPORTED" and got[2].attempts == 2
     assert got[2].first_export_at == T + dt.timedelta(hours=2)
-    assert open_catalog(store.with_warehouse(wh)).final_bodies.count() == 20
+    assert open_catalog(store.with_warehouse(wh)).final_bodies.count() == 21
 
 
 def test_stopped_job_leaves_nothing_visible(spark, scratch):
@@ -188,7 +188,7 @@ def test_upkeep_retries_hourly_and_purges_at_midnight(spark, exported):
     store, wh, _ = exported
     midday = maintenance.upkeep(spark, store, wh, now=T + dt.timedelta(hours=1))
     assert [r.duty for r in midday.collect()] == ["retry_failed"]
-    midnight = dt.datetime(2025, 11, 29, 0, 0, 0)
+    midnight = dt.datetime(2026, 3, 18, 0, 0, 0)
     duties = {r.duty: r for r in maintenance.upkeep(spark, store, wh, now=midnight).collect()}
     assert {"retry_failed", "purge_expired"} <= set(duties)
     assert duties["purge_expired"].runs == 4  # every run was imported at T, more than 7 days before
@@ -203,6 +203,6 @@ def test_views_answer_sql(spark, exported):
     frames = maintenance.register_views(store.with_warehouse(wh), open_catalog(store.with_warehouse(wh)), T)
     assert "catalog_summary" in frames
     rows = spark.sql("SELECT run_id, body_count FROM catalog_summary ORDER BY run_id").collect()
-    assert [(r.run_id, r.body_count) for r in rows] == [(2, 5), (4, 3), (5, 8), (6, 4)]
+    assert [(r.run_id, r.body_count) for r in rows] == [(2, 6), (4, 3), (5, 7), (6, 5)]
     counts = {r.view_name: r.row_count for r in maintenance.view_counts(spark).collect()}
-    assert counts["final_bodies"] == 20 and counts["sim_runs"] == 6
+    assert counts["final_bodies"] == 21 and counts["sim_runs"] == 6
