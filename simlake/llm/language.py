@@ -46,7 +46,7 @@ def dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).collect()
     out = {}
     for lang, count in sizes:
-        reach = int(min(1.0, 3 * SAMPLE_DOCUMENTS / count) * (2 ** 64 - 1)) - 2 ** 63
+        reach = min(2 ** 64 - 1, 3 * SAMPLE_DOCUMENTS * 2 ** 64 // count) - 2 ** 63
         part = (rows.where((F.col("lang") == lang) & (F.col("hash") <= reach))
                 .orderBy("hash").select(F.substring("text", 1, PIECE).alias("text")).limit(SAMPLE_DOCUMENTS).collect())
         out[lang] = words(" ".join(x.text for x in part))[:DICTIONARY_BYTES]

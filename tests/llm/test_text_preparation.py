@@ -138,6 +138,13 @@ def test_languages(docs):
     assert [r[0].lang for r in rows.select(language.predicted(F.col("t"), samples)).collect()] == ["en", "de", "und", "und"]
 
 
+def test_language_dictionaries(spark, empty):
+    rows = [(i, f"word{'abc'[i % 3]} {i}", ["en", "de", None][i % 3]) for i in range(30)] + [(30, None, "fr"), (31, "", "fr")]
+    samples = language.dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert samples == {"de": b" ".join([b"wordb"] * 10), "en": b" ".join([b"worda"] * 10)}
+    assert language.dictionaries(empty.withColumn("lang", F.lit("en"))) == {}
+
+
 def test_pseudonyms_keep_form_and_links():
     text = "card 4539 1488 0343 6467, call +1 (212) 555-0147, born 1984-02-29, from 10.1.2.3, jo.doe@mail.example"
     new, count = pseudonyms.replace_all(text + " and again 10.1.2.3; order 1234567890123456", b"key")
