@@ -1,17 +1,10 @@
 """Order lookups without global windows: the greatest key below each key.
 
-Keys are cut into buckets of 2^w consecutive values and buckets into super-buckets of 2^w
-buckets.  Three windows answer "the greatest marked key below k":
-
-1. inside a bucket, a running max over the keys before k (at most 2^w rows per group, since
-   keys are distinct within a group);
-2. inside a super-bucket, a running max over the per-bucket maxima of earlier buckets (at
-   most 2^w rows per group);
-3. inside a grouping key (or over everything), a running max over the per-super-bucket maxima
-   of earlier super-buckets, one row per non-empty range of 2^(2w) keys.
-
-No window group holds more than 2^w data-derived rows except the last, which has one row per
-non-empty 2^(2w)-wide key range (for run ids that is a handful of rows).
+Keys are cut into buckets of 2^w consecutive values, buckets into larger buckets of 2^w buckets,
+and so on.  The greatest marked key below k lies in k's own bucket or is the maximum of an
+earlier one, so a running max inside each bucket of every level answers the question.  Keys
+are distinct within a group: with the default width of 16 bits, the four levels cover all
+64-bit keys and no window group holds more than 2^16 rows.
 """
 
 from __future__ import annotations
@@ -22,6 +15,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Levels of buckets above the keys themselves.
+BUCKET_LEVELS = 3
+
+
+def _maxima_before(buckets: DataFrame, groups: list[str], width_bits: int, levels: int) -> DataFrame:
+    """Add ``_before``: the greatest ``_best`` of the buckets before each ``_bucket``."""
+    before = Window.unboundedPreceding, -1
+    if levels == 1:
+        window = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(*before)
+        return buckets.withColumn("_before", F.max("_best").over(window))
+    inside = buckets.withColumn("_parent", F.shiftright("_bucket", width_bits))
+    window = Window.partitionBy(*groups, "_parent").orderBy("_bucket").rowsBetween(*before)
+    parents = inside.groupBy(*groups, F.col("_parent").alias("_bucket")).agg(F.max("_best").alias("_best"))
+    outside = _maxima_before(parents, groups, width_bits, levels - 1).select(
+        *groups, F.col("_bucket").alias("_parent"), F.col("_before").alias("_outside"))
+    return (inside.withColumn("_inside", F.max("_best").over(window))
+            .join(outside, [*groups, "_parent"], "left")
+            .select(*groups, "_bucket", "_best", F.coalesce("_inside", "_outside").alias("_before")))
+
+
 def greatest_marked_below(df: DataFrame, key: str, marked: Column | None = None,
                           groups: Sequence[str] = (), width_bits: int = 16) -> DataFrame:
     """Add ``below``: the greatest key of a marked row strictly below each row's key, within
@@ -30,24 +43,13 @@ def greatest_marked_below(df: DataFrame, key: str, marked: Column | None = None,
     groups = list(groups)
     k = F.col(key).cast("long")
     mark = F.lit(True) if marked is None else marked
-    rows = df.withColumns({
-        "_gk": k, "_gm": mark,
-        "_gb1": F.shiftright(k, width_bits), "_gb2": F.shiftright(k, 2 * width_bits),
-    })
-    carried = F.when(F.col("_gm"), F.col("_gk"))
-    before = Window.unboundedPreceding, -1
+    rows = df.withColumns({"_key": k, "_marked": mark, "_bucket": F.shiftright(k, width_bits)})
+    carried = F.when(F.col("_marked"), F.col("_key"))
     # Unmarked rows sort before marked rows of an equal key, so "below" stays strict.
-    in_bucket = F.max(carried).over(
-        Window.partitionBy(*groups, "_gb1").orderBy("_gk", "_gm").rowsBetween(*before))
-    buckets = rows.groupBy(*groups, "_gb2", "_gb1").agg(F.max(carried).alias("_gx1"))
-    buckets = buckets.withColumn("_gp1", F.max("_gx1").over(
-        Window.partitionBy(*groups, "_gb2").orderBy("_gb1").rowsBetween(*before)))
-    supers = buckets.groupBy(*groups, "_gb2").agg(F.max("_gx1").alias("_gx2"))
-    # One row per non-empty 2^(2w)-wide key range of each group.
-    supers = supers.withColumn("_gp2", F.max("_gx2").over(
-        Window.partitionBy(*groups).orderBy("_gb2").rowsBetween(*before)))
-    out = (rows.withColumn("_gp0", in_bucket)
-           .join(buckets.select(*groups, "_gb2", "_gb1", "_gp1"), [*groups, "_gb2", "_gb1"], "left")
-           .join(supers.select(*groups, "_gb2", "_gp2"), [*groups, "_gb2"], "left"))
-    return (out.withColumn("below", F.coalesce("_gp0", "_gp1", "_gp2"))
-            .drop("_gk", "_gm", "_gb1", "_gb2", "_gp0", "_gp1", "_gp2"))
+    in_bucket = F.max(carried).over(Window.partitionBy(*groups, "_bucket").orderBy("_key", "_marked")
+                                    .rowsBetween(Window.unboundedPreceding, -1))
+    buckets = rows.groupBy(*groups, "_bucket").agg(F.max(carried).alias("_best"))
+    earlier = _maxima_before(buckets, groups, width_bits, BUCKET_LEVELS).drop("_best")
+    return (rows.withColumn("_own", in_bucket).join(earlier, [*groups, "_bucket"], "left")
+            .withColumn("below", F.coalesce("_own", "_before"))
+            .drop("_key", "_marked", "_bucket", "_own", "_before"))

@@ -43,7 +43,7 @@ from simlake.policy import DEFAULT, FAILED, PENDING, SUCCESS, Policy
 from simlake.session import DEFAULT_NOW
 from simlake.sources import schemas
 from simlake.sources.store import Store
-from simlake.sources.warehouse import Warehouse, batch_name, content_mark
+from simlake.sources.warehouse import Batch, Warehouse, batch_name, content_mark
 
 NOT_FOUND, NO_STEPS, TOO_FEW_BODIES = "NOT_FOUND", "NO_STEPS", "TOO_FEW_BODIES"
 ALREADY_EXPORTED, REJECTED, EXPORTED = "ALREADY_EXPORTED", "REJECTED", "EXPORTED"
@@ -184,9 +184,9 @@ def new_ledger(ledger: DataFrame, decided: DataFrame) -> DataFrame:
 
 
 def catalog_after(catalog: Catalog, decided: DataFrame, bodies: DataFrame, now: dt.datetime,
-                  batch_id: str, history_order: list[Column | str], policy: Policy = DEFAULT) -> Catalog:
-    """The catalog after writing every EXPORTED run: header, final step, final bodies and one
-    history row each."""
+                  batch_id: str, policy: Policy = DEFAULT) -> Catalog:
+    """The catalog after writing every EXPORTED run's header, final step and final bodies; the
+    history stays as it is."""
     exported = decided.filter(F.col("outcome") == EXPORTED)
     now_c = model.now_lit(now)
     headers = exported.select(
@@ -207,8 +207,26 @@ def catalog_after(catalog: Catalog, decided: DataFrame, bodies: DataFrame, now:
         *schemas.columns(schemas.FINAL_BODIES))
     final_bodies = (catalog.final_bodies.join(exported.select("run_id"), "run_id", "left_anti")
                     .unionByName(new_bodies))
-    history = catalog.history.unionByName(new_history_rows(catalog, exported, now, history_order))
-    return Catalog(runs, steps, final_bodies, history, catalog.reviews)
+    return Catalog(runs, steps, final_bodies, catalog.history, catalog.reviews)
+
+
+def stage_catalog(batch: Batch, store: Store, catalog: Catalog, decided: DataFrame, bodies: DataFrame,
+                  ledger: DataFrame, now: dt.datetime, history_order: list[Column | str],
+                  policy: Policy = DEFAULT) -> None:
+    """Stage the catalog and the ledger as they are after an export with these decisions.
+
+    On a committed catalog the reviews are left alone, and the history gets its new rows as a layer.
+    """
+    after = catalog_after(catalog, decided, bodies, now, batch.batch_id, policy)
+    tables = {name: df.select(*schemas.columns(schemas.CATALOG[name])) for name, df in after.tables().items()}
+    tables["export_ledger"] = new_ledger(ledger, decided)
+    added = new_history_rows(catalog, decided.filter(F.col("outcome") == EXPORTED), now, history_order)
+    if is_committed(store):
+        del tables["reviews"], tables["export_history"]
+        batch.stage("export_history", added, append=True)
+    else:
+        tables["export_history"] = tables["export_history"].unionByName(added)
+    batch.stage_all(tables, compact=True)
 
 
 def new_history_rows(catalog: Catalog, exported: DataFrame, now: dt.datetime,
@@ -269,15 +287,7 @@ def export(spark: SparkSession, store: Store, warehouse: Warehouse, run_ids: Run
     for name, df in (extra or {}).items():
         batch.stage(name, df)
     order = history_order or ["run_id"]
-    after = catalog_after(catalog, decided, bodies, now, batch_id, order, policy)
-    tables = {name: df.select(*schemas.columns(schemas.CATALOG[name])) for name, df in after.tables().items()}
-    tables["export_ledger"] = new_ledger(ledger, decided)
-    if is_committed(store):
-        # Reviews do not change, and the history only grows: append its new rows as a layer.
-        del tables["reviews"], tables["export_history"]
-        exported = decided.filter(F.col("outcome") == EXPORTED)
-        batch.stage("export_history", new_history_rows(catalog, exported, now, order), append=True)
-    batch.stage_all(tables, compact=True)
+    stage_catalog(batch, store, catalog, decided, bodies, ledger, now, order, policy)
     return batch.commit()
 
 

@@ -8,10 +8,9 @@ bodies) is exported once, by its first closer; a run that stays PENDING (no step
 (a catalog rule fails) is attempted by every closer, and its attempts grow by k on failure.
 
 Finding predecessors is an "all nearest smaller values" problem: in run-id order, the nearest
-earlier id whose arrival came first.  It is solved without gathering arrivals in one task:
-earlier micro-batches contribute the greatest stored id below each arrival (a two-level
-bucketed lookup with bounded window groups), and arrivals of the same micro-batch are resolved by binary lifting over a
-sparse table of running minima of arrival order, about 2·log₂(n) equi-joins on positions.
+earlier id whose arrival came first.  Earlier micro-batches contribute the greatest stored id
+below each arrival, and arrivals of the same micro-batch are compared bit by bit of their
+arrival number.  Both use bucketed lookups whose window groups have a fixed greatest size.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ from simlake.plans.export import EXPORTED, REJECTED, TOO_FEW_BODIES
 from simlake.policy import DEFAULT, PENDING, SUCCESS
 from simlake.session import DEFAULT_NOW
 from simlake.sources import schemas
-from simlake.sources.lineage import cut_lineage
 from simlake.sources.store import Store, stream_source
 from simlake.sources.warehouse import Warehouse
 
@@ -37,87 +35,24 @@ ARRIVALS = "arrivals"
 CLOSINGS = "closings"
 
 
-def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return cut_lineage(df)
-
-
-def _keep(spark: SparkSession, df: DataFrame, level: int, kept: list[DataFrame]) -> DataFrame:
-    """Cache a level and cut its lineage every fourth level, so plans stay short without a
-    checkpoint per join.  Levels are deterministic, so a lost cached block is recomputed."""
-    if level % 4 == 3:
-        out = _cut(spark, df)
-    else:
-        out = df.cache()
-        kept.append(out)
-    return out
-
-
-# Largest micro-batch solved in one bounded pandas group; larger ones use binary lifting.
-SINGLE_GROUP_LIMIT = 1 << 16
-
-
-def _stack_solution(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Nearest smaller values with a monotonic stack, for at most SINGLE_GROUP_LIMIT rows."""
-    import pandas as pd
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(key)
-        keys, vals = pdf[key].tolist(), pdf[order].tolist()
-        stack: list[int] = []
-        prev: list[int | None] = []
-        for i, v in enumerate(vals):
-            while stack and vals[stack[-1]] >= v:
-                stack.pop()
-            prev.append(keys[stack[-1]] if stack else None)
-            stack.append(i)
-        return pd.DataFrame({key: keys, "prev_key": pd.array(prev, dtype="Int64")})
-
-    return (df.select(key, order).groupBy(F.lit(0).alias("_g"))
-            .applyInPandas(solve, f"{key} long, prev_key long"))
-
-
-def previous_smaller(df: DataFrame, key: str = "run_id", order: str = "seq",
-                     single_group_limit: int = SINGLE_GROUP_LIMIT) -> DataFrame:
+def previous_smaller(df: DataFrame, key: str = "run_id", order: str = "seq") -> DataFrame:
     """For rows with unique ``key`` and unique ``order``: ``prev_key``, the greatest key
     below each row's key among rows with a smaller ``order`` (null when none).
 
-    Up to ``single_group_limit`` rows (a set bound, checked by a count) are solved in one
-    pandas group with a monotonic stack.  Beyond it, rows are numbered 1..n in key order;
-    M_k[i] is the least ``order`` among positions
-    (i−2^k, i].  Starting from p = i − 1, every level from the top skips a block of 2^k
-    positions when its least order is not below the row's own; the first position left is
-    the answer.  Each level is one equi-join on position and is checkpointed.
+    Of two different numbers, the smaller one has a 0 at the highest bit where they differ, and
+    the larger one a 1.  So for each bit, rows are grouped by the bits above it, and a row with
+    a 1 looks up the greatest key below its own among the rows with a 0.  The greatest answer
+    over all bits is the result.  Each row takes part once per bit of the range of ``order``.
     """
-    spark = df.sparkSession
-    n = df.count()
-    if n == 0:
+    low, high = df.agg(F.min(order), F.max(order)).first()
+    bits = 0 if low is None else (high - low).bit_length()
+    if bits == 0:
         return df.select(key, F.lit(None).cast("long").alias("prev_key"))
-    if n <= single_group_limit:
-        return _stack_solution(df, key, order)
-    ranked = _cut(spark, consecutive_rank(df.select(key, order), [key], "_pos"))
-    kept: list[DataFrame] = []
-    levels = [ranked.select("_pos", F.col(order).alias("_mn"))]
-    k = 0
-    while (1 << (k + 1)) <= n:
-        prev = levels[-1]
-        shifted = prev.select((F.col("_pos") + F.lit(1 << k)).alias("_pos"), F.col("_mn").alias("_mn2"))
-        nxt = prev.join(shifted, "_pos", "left").select(
-            "_pos", F.least(F.col("_mn"), F.coalesce(F.col("_mn2"), F.col("_mn"))).alias("_mn"))
-        levels.append(_keep(spark, nxt, k, kept))
-        k += 1
-    q = ranked.select(key, F.col(order).alias("_v"), (F.col("_pos") - 1).alias("_p"))
-    for step, level in enumerate(range(len(levels) - 1, -1, -1)):
-        block = levels[level].withColumnRenamed("_pos", "_p")
-        q = (q.join(block, "_p", "left")
-             .withColumn("_p", F.when(F.col("_mn").isNotNull() & (F.col("_mn") >= F.col("_v")),
-                                      F.col("_p") - F.lit(1 << level)).otherwise(F.col("_p")))
-             .drop("_mn"))
-        q = _keep(spark, q, step, kept)
-    keys = ranked.select(F.col("_pos").alias("_p"), F.col(key).alias("prev_key"))
-    out = _cut(spark, q.join(keys, "_p", "left").select(key, "prev_key"))
-    for df in kept:
-        df.unpersist()
-    return out
+    number = F.col(order) - F.lit(low)
+    per_bit = df.select(key, F.posexplode(F.array(*[F.shiftright(number, i) for i in range(bits)])).alias("_bit", "_rest"))
+    per_bit = per_bit.select(key, "_bit", F.shiftright("_rest", 1).alias("_above"), (F.col("_rest") % 2 == 1).alias("_one"))
+    found = greatest_marked_below(per_bit, key, ~F.col("_one"), ["_bit", "_above"])
+    return found.groupBy(key).agg(F.max(F.when(F.col("_one"), F.col("below"))).alias("prev_key"))
 
 
 def greatest_below(queries: DataFrame, known: DataFrame, key: str = "run_id",
@@ -202,10 +137,7 @@ def _export_closed(spark: SparkSession, store: Store, warehouse: Warehouse, batc
     })
     decided = batch.stage("_decided", decided, publish=False)
     catalog = open_catalog(store)
-    after = export.catalog_after(catalog, decided, bodies, now, batch.batch_id, ["run_id"])
-    tables = {name: df.select(*schemas.columns(schemas.CATALOG[name])) for name, df in after.tables().items()}
-    tables["export_ledger"] = export.new_ledger(ledger, decided)
-    batch.stage_all(tables, compact=True)
+    export.stage_catalog(batch, store, catalog, decided, bodies, ledger, now, ["run_id"])
     return decided.select("run_id", "closed_by")
 
 

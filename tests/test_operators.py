@@ -54,15 +54,16 @@ def test_previous_ids_and_greatest_below(spark):
 
 def test_previous_smaller_matches_brute_force(spark):
     rng = random.Random(11)
-    keys = rng.sample(range(1, 10**6), 200)
-    seqs = list(range(1, 201))
+    # Close keys, and keys spread over all 64 bits.
+    keys = rng.sample(range(1, 10**6), 150) + [rng.getrandbits(64) - 2**63 for _ in range(150)]
+    seqs = list(range(1001, 1301))
     rng.shuffle(seqs)
     rows = list(zip(keys, seqs))
     df = spark.createDataFrame(rows, "run_id long, seq long")
     want = {k: max([k2 for k2, s2 in rows if k2 < k and s2 < s], default=None) for k, s in rows}
-    for limit in (0, 10_000):  # binary lifting, then the single bounded group
-        got = {r.run_id: r.prev_key for r in previous_smaller(df, single_group_limit=limit).collect()}
-        assert got == want
+    assert {r.run_id: r.prev_key for r in previous_smaller(df).collect()} == want
+    assert previous_smaller(df.limit(1)).first().prev_key is None
+    assert previous_smaller(df.limit(0)).count() == 0
 
 
 def test_upsert_update_delete_replace(spark):
