@@ -1,18 +1,23 @@
 """Runnable jobs: each takes a Spark session and the folder of the delivered tables.
 
-Read-only jobs return a lazy DataFrame.  Writing jobs publish their tables into a warehouse
-(``warehouse=`` or, by default, a new one under the session's warehouse folder, see
-:func:`simlake.session.warehouse_base`) and return the recorded result table.
+Read-only jobs return a lazy DataFrame.  With ``warehouse=`` they read what earlier jobs published
+there (ingested rows, the ledger, the catalog) before the delivered tables.  Writing jobs publish
+their tables into a warehouse (``warehouse=`` or, by default, a new one under the session's
+warehouse folder, see :func:`simlake.session.warehouse_base`) and return the recorded result table.
+Further keyword arguments are those of the library function that a job calls, such as ``now``,
+``run_ids``, ``step``, ``days`` or ``limit``.
 
 Run one from the command line::
 
     python -m simlake.jobs final_state_energy /data/store --out /data/reports/final_state
-    python -m simlake.jobs export_runs /data/store --warehouse /shared/simlake
+    python -m simlake.jobs export_runs /data/store --warehouse /shared/simlake --now 2027-01-02T06:00
+    python -m simlake.jobs catalog_summary /data/store --warehouse /shared/simlake
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +26,9 @@ from pyspark.sql import functions as F
 from simlake.operators import integrity
 from simlake.plans import (analysis, export, ingest, maintenance, model, monitoring, retention, reviews,
                            trajectories)
-from simlake.plans.catalog import Catalog, seed
+from simlake.plans.catalog import Catalog, open_catalog
 from simlake.policy import GUIDE
-from simlake.session import DEFAULT_NOW
+from simlake.session import DEFAULT_NOW, build_session
 from simlake.sources import layout, schemas
 from simlake.sources.store import Store
 from simlake.sources.warehouse import Warehouse, batch_name, content_mark
@@ -31,12 +36,12 @@ from simlake.streaming import arrival
 from simlake.streaming import bodies as body_stream
 
 
-def _store(spark: SparkSession, root: str) -> Store:
-    return Store(spark, root)
+def _store(spark: SparkSession, root: str, warehouse: str | None = None) -> Store:
+    return Store(spark, root, Warehouse(spark, warehouse) if warehouse else None)
 
 
-def _catalog(spark: SparkSession, root: str) -> Catalog:
-    return seed(_store(spark, root))
+def _catalog(spark: SparkSession, root: str, warehouse: str | None = None) -> Catalog:
+    return open_catalog(_store(spark, root, warehouse))
 
 
 def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> Warehouse:
@@ -44,252 +49,251 @@ def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> Warehous
 
 
 # Trajectory queries ---------------------------------------------------------------------
-def step_body_counts(spark: SparkSession, root: str) -> DataFrame:
+def step_body_counts(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Each recorded step of runs with a header: the run's start text and its number of distinct bodies."""
-    return trajectories.step_body_counts(_store(spark, root))
+    return trajectories.step_body_counts(_store(spark, root, warehouse), **params)
 
 
-def bodies_at_step(spark: SparkSession, root: str) -> DataFrame:
+def bodies_at_step(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Every body of every run at step 0, with distance from the origin and speed."""
-    return trajectories.bodies_at_step(_store(spark, root))
+    return trajectories.bodies_at_step(_store(spark, root, warehouse), **params)
 
 
-def run_history(spark: SparkSession, root: str) -> DataFrame:
+def run_history(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Every body state recorded at a known step, by run, step and name."""
-    return trajectories.run_history(_store(spark, root))
+    return trajectories.run_history(_store(spark, root, warehouse), **params)
 
 
-def step_counts(spark: SparkSession, root: str) -> DataFrame:
+def step_counts(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Number of distinct recorded steps of every run (0 without steps)."""
-    return trajectories.step_counts(_store(spark, root))
+    return trajectories.step_counts(_store(spark, root, warehouse), **params)
 
 
-def final_body_counts(spark: SparkSession, root: str) -> DataFrame:
+def final_body_counts(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Last recorded step of every run that has one, and its number of distinct bodies."""
-    return trajectories.final_body_counts(_store(spark, root))
+    return trajectories.final_body_counts(_store(spark, root, warehouse), **params)
 
 
-def final_state(spark: SparkSession, root: str) -> DataFrame:
+def final_state(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Bodies of every run at its last recorded step, with distance and speed."""
-    return trajectories.final_state(_store(spark, root))
+    return trajectories.final_state(_store(spark, root, warehouse), **params)
 
 
-def run_overview(spark: SparkSession, root: str) -> DataFrame:
+def run_overview(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Run headers with step count and first and last recorded step."""
-    return trajectories.run_overview(_store(spark, root))
+    return trajectories.run_overview(_store(spark, root, warehouse), **params)
 
 
-def body_trajectory(spark: SparkSession, root: str) -> DataFrame:
+def body_trajectory(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Position and distance of the body named 'Star-a' (ignoring case, accents, trailing spaces) at every step."""
-    return trajectories.body_trajectory(_store(spark, root))
+    return trajectories.body_trajectory(_store(spark, root, warehouse), **params)
 
 
-def bodies_enriched(spark: SparkSession, root: str) -> DataFrame:
+def bodies_enriched(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Every body state at a known step of a run with a header, with the run's start text, distance and speed."""
-    return trajectories.bodies_enriched(_store(spark, root))
+    return trajectories.bodies_enriched(_store(spark, root, warehouse), **params)
 
 
-def run_statistics(spark: SparkSession, root: str) -> DataFrame:
+def run_statistics(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Run headers with distinct step count and last step."""
-    return trajectories.run_statistics(_store(spark, root))
+    return trajectories.run_statistics(_store(spark, root, warehouse), **params)
 
 
-def run_census(spark: SparkSession, root: str) -> DataFrame:
+def run_census(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per run: step count and final body count, both 0 without steps."""
-    return trajectories.run_census(_store(spark, root))
+    return trajectories.run_census(_store(spark, root, warehouse), **params)
 
 
-def final_state_energy(spark: SparkSession, root: str) -> DataFrame:
+def final_state_energy(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Final state of every run with at least three survivors, with kinetic energy and angular momentum."""
-    return trajectories.final_state_energy(_store(spark, root))
+    return trajectories.final_state_energy(_store(spark, root, warehouse), **params)
 
 
-def final_energy_totals(spark: SparkSession, root: str) -> DataFrame:
+def final_energy_totals(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per run with at least three survivors: count, mass, kinetic energy and angular momentum totals."""
-    return trajectories.final_energy_totals(_store(spark, root))
+    return trajectories.final_energy_totals(_store(spark, root, warehouse), **params)
 
 
 # Reviews --------------------------------------------------------------------------------
-def review_status(spark: SparkSession, root: str) -> DataFrame:
+def review_status(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Status of every catalog run, set by its latest accepted review."""
-    return reviews.review_status(_store(spark, root))
+    return reviews.review_status(_store(spark, root, warehouse), **params)
 
 
-def review_status_guide(spark: SparkSession, root: str) -> DataFrame:
+def review_status_guide(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Status of every catalog run under the two-band rules that also accept reviews without score."""
-    return reviews.review_status(_store(spark, root), GUIDE)
+    return reviews.review_status(_store(spark, root, warehouse), GUIDE, **params)
 
 
-def catalog_run_stats(spark: SparkSession, root: str) -> DataFrame:
+def catalog_run_stats(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per catalog run: header, last step, final bodies, mean and total mass, mean score, reviews."""
-    return reviews.catalog_run_stats(_catalog(spark, root))
+    return reviews.catalog_run_stats(_catalog(spark, root, warehouse), **params)
 
 
-def catalog_run_stats_fan_out(spark: SparkSession, root: str) -> DataFrame:
+def catalog_run_stats_fan_out(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per catalog run: the counts and mass a join of bodies with reviews before counting gives."""
-    return reviews.catalog_run_stats_fan_out(_catalog(spark, root))
+    return reviews.catalog_run_stats_fan_out(_catalog(spark, root, warehouse), **params)
 
 
-def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
+def catalog_summary(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """All catalog runs: header, status, last step, duration, body count, mean score, reviews."""
-    return reviews.catalog_summary(_catalog(spark, root))
+    return reviews.catalog_summary(_catalog(spark, root, warehouse), **params)
 
 
-def score_stats(spark: SparkSession, root: str) -> DataFrame:
+def score_stats(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per catalog run: number of accepted reviews and mean, best and worst score."""
-    return reviews.score_stats(_catalog(spark, root))
+    return reviews.score_stats(_catalog(spark, root, warehouse), **params)
 
 
-def runs_of_interest(spark: SparkSession, root: str) -> DataFrame:
+def runs_of_interest(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Runs of interest with a mean score of at least 3, best mean first."""
-    return reviews.runs_of_interest(_catalog(spark, root))
+    return reviews.runs_of_interest(_catalog(spark, root, warehouse), **params)
 
 
-def pending_reviews(spark: SparkSession, root: str) -> DataFrame:
+def pending_reviews(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Catalog runs with a final step and no accepted review, with days waiting, oldest first."""
-    return reviews.pending_reviews(_catalog(spark, root))
+    return reviews.pending_reviews(_catalog(spark, root, warehouse), **params)
 
 
-def review_counts(spark: SparkSession, root: str) -> DataFrame:
+def review_counts(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per catalog run: final body count, status and distinct accepted reviews."""
-    return reviews.review_counts(_catalog(spark, root))
+    return reviews.review_counts(_catalog(spark, root, warehouse), **params)
 
 
-def list_catalog(spark: SparkSession, root: str) -> DataFrame:
+def list_catalog(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Catalog runs by id with import time, batch and status."""
-    return reviews.list_catalog(_catalog(spark, root))
+    return reviews.list_catalog(_catalog(spark, root, warehouse), **params)
 
 
-def conform_reviews(spark: SparkSession, root: str) -> DataFrame:
+def conform_reviews(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Submissions in the review schema with defaults filled and not-null and length rules checked."""
-    return reviews.conform_reviews(_store(spark, root))
+    return reviews.conform_reviews(_store(spark, root, warehouse), **params)
 
 
-def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+def assign_ids(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Consecutive catalog ids for accepted reviews, in submission order."""
-    return reviews.assign_ids(_store(spark, root))
+    return reviews.assign_ids(_store(spark, root, warehouse), **params)
 
 
 # Monitoring -----------------------------------------------------------------------------
-def export_status(spark: SparkSession, root: str) -> DataFrame:
+def export_status(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Ledger rows of runs with a header, with the run's start text."""
-    return monitoring.export_status(_store(spark, root))
+    return monitoring.export_status(_store(spark, root, warehouse), **params)
 
 
-def pending_exports(spark: SparkSession, root: str) -> DataFrame:
+def pending_exports(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Runs whose ledger status is PENDING or that have no ledger row."""
-    return monitoring.pending_exports(_store(spark, root))
+    return monitoring.pending_exports(_store(spark, root, warehouse), **params)
 
 
-def failed_exports(spark: SparkSession, root: str) -> DataFrame:
+def failed_exports(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Failed exports, most attempted and then most recent first."""
-    return monitoring.failed_exports(_store(spark, root))
+    return monitoring.failed_exports(_store(spark, root, warehouse), **params)
 
 
-def export_status_shares(spark: SparkSession, root: str) -> DataFrame:
+def export_status_shares(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per ledger status: rows, share in percent and mean attempts."""
-    return monitoring.export_status_shares(_store(spark, root))
+    return monitoring.export_status_shares(_store(spark, root, warehouse), **params)
 
 
-def export_success_rate(spark: SparkSession, root: str) -> DataFrame:
+def export_success_rate(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Share of successful ledger rows as text, such as '83.33%'."""
-    return monitoring.export_success_rate(_store(spark, root))
+    return monitoring.export_success_rate(_store(spark, root, warehouse), **params)
 
 
-def system_dashboard(spark: SparkSession, root: str) -> DataFrame:
+def system_dashboard(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Runs, successful exports, catalog runs and runs of interest as metric rows."""
-    store = _store(spark, root)
-    return monitoring.system_dashboard(store, seed(store))
+    store = _store(spark, root, warehouse)
+    return monitoring.system_dashboard(store, open_catalog(store), **params)
 
 
-def catalog_dashboard(spark: SparkSession, root: str) -> DataFrame:
+def catalog_dashboard(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Catalog runs, pending, of interest, older than 7 days, bodies and reviews as metric rows."""
-    return monitoring.catalog_dashboard(_catalog(spark, root))
+    return monitoring.catalog_dashboard(_catalog(spark, root, warehouse), **params)
 
 
-def catalog_by_status(spark: SparkSession, root: str) -> DataFrame:
+def catalog_by_status(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per review status: runs, mean final bodies, first and last import."""
-    return monitoring.catalog_by_status(_catalog(spark, root))
+    return monitoring.catalog_by_status(_catalog(spark, root, warehouse), **params)
 
 
-def top_runs_by_bodies(spark: SparkSession, root: str) -> DataFrame:
+def top_runs_by_bodies(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """The ten catalog runs with the most final bodies."""
-    return monitoring.top_runs_by_bodies(_catalog(spark, root))
+    return monitoring.top_runs_by_bodies(_catalog(spark, root, warehouse), **params)
 
 
-def oldest_runs(spark: SparkSession, root: str) -> DataFrame:
+def oldest_runs(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """The ten oldest catalog imports with their age in days."""
-    store = _store(spark, root)
-    return monitoring.oldest_runs(store, seed(store))
+    store = _store(spark, root, warehouse)
+    return monitoring.oldest_runs(store, open_catalog(store), **params)
 
 
 # Retention ------------------------------------------------------------------------------
-def expired_runs(spark: SparkSession, root: str) -> DataFrame:
+def expired_runs(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Catalog runs imported before the 7-day retention cutoff."""
-    return retention.expired_runs(_catalog(spark, root))
+    return retention.expired_runs(_catalog(spark, root, warehouse), **params)
 
 
-def purge_preview(spark: SparkSession, root: str) -> DataFrame:
+def purge_preview(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """What a purge would remove, per expired run, oldest first."""
-    return retention.purge_preview(_catalog(spark, root))
+    return retention.purge_preview(_catalog(spark, root, warehouse), **params)
 
 
-def purge_preview_totals(spark: SparkSession, root: str) -> DataFrame:
+def purge_preview_totals(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Totals of a purge preview in one row."""
-    return retention.purge_preview_totals(_catalog(spark, root))
+    return retention.purge_preview_totals(_catalog(spark, root, warehouse), **params)
 
 
-def purge_history(spark: SparkSession, root: str) -> DataFrame:
+def purge_history(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """The 30 most recent purges."""
-    return retention.purge_history(_store(spark, root))
+    return retention.purge_history(_store(spark, root, warehouse), **params)
 
 
-def purge_digest(spark: SparkSession, root: str) -> DataFrame:
+def purge_digest(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """The last ten purges with the age of each cutoff in days."""
-    return retention.purge_digest(_store(spark, root))
+    return retention.purge_digest(_store(spark, root, warehouse), **params)
 
 
-def purge_expired(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def purge_expired(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Purge expired runs from the catalog, log it and report what was removed."""
     wh = _warehouse(spark, "purge_expired", warehouse)
-    paths = retention.purge(spark, _store(spark, root), wh)
+    paths = retention.purge(spark, _store(spark, root), wh, **params)
     return wh.read_path(paths["purge_summary"]).drop("retention_days")
 
 
-def purge_log_entry(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def purge_log_entry(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Purge expired runs and return the audit row appended to the purge log."""
     wh = _warehouse(spark, "purge_log_entry", warehouse)
-    paths = retention.purge(spark, _store(spark, root), wh)
+    paths = retention.purge(spark, _store(spark, root), wh, **params)
     return wh.read_path(paths["purge_log_entry"]).drop("steps_removed", "retention_days")
 
 
-def purge_unprotected(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def purge_unprotected(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Purge expired runs except those under review or of interest, logging the retention days."""
     wh = _warehouse(spark, "purge_unprotected", warehouse)
-    paths = retention.purge(spark, _store(spark, root), wh, protect=retention.PROTECTED)
+    paths = retention.purge(spark, _store(spark, root), wh, **{"protect": retention.PROTECTED} | params)
     return wh.read_path(paths["purge_summary"]).select(
         "runs_removed", F.col("final_steps_removed").alias("steps_removed"), "bodies_removed",
         "reviews_removed", "retention_days", "cutoff")
 
 
 # Export ---------------------------------------------------------------------------------
-def _exported(spark: SparkSession, root: str, job: str, warehouse: str | None, policy=None):
+def _exported(spark: SparkSession, root: str, job: str, warehouse: str | None, **params):
     wh = _warehouse(spark, job, warehouse)
-    kwargs = {} if policy is None else {"policy": policy}
-    paths = export.export(spark, _store(spark, root), wh, **kwargs)
+    paths = export.export(spark, _store(spark, root), wh, **params)
     outcomes = wh.read_path(paths["export_outcomes"])
     return wh, paths, outcomes
 
 
-def export_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def export_runs(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Export every run by the decision table and return each run's outcome and ledger state."""
-    _, _, outcomes = _exported(spark, root, "export_runs", warehouse)
+    _, _, outcomes = _exported(spark, root, "export_runs", warehouse, **params)
     return outcomes.select("run_id", "outcome", "final_step", "final_body_count", "status", "attempts")
 
 
-def export_runs_guide(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def export_runs_guide(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Export every run under the alternative rules and return outcomes and ledger state."""
-    _, _, outcomes = _exported(spark, root, "export_runs_guide", warehouse, GUIDE)
+    _, _, outcomes = _exported(spark, root, "export_runs_guide", warehouse, policy=GUIDE, **params)
     return outcomes.select("run_id", "outcome", "final_step", "final_body_count", "status", "attempts",
                            "first_export_at")
 
@@ -298,57 +302,57 @@ def _exported_ids(outcomes: DataFrame) -> DataFrame:
     return outcomes.filter(F.col("outcome") == export.EXPORTED).select("run_id")
 
 
-def export_headers(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def export_headers(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Export every run and return the catalog headers written for exported runs."""
-    wh, paths, outcomes = _exported(spark, root, "export_headers", warehouse)
+    wh, paths, outcomes = _exported(spark, root, "export_headers", warehouse, **params)
     runs = wh.read_path(paths["catalog_runs"])
     return runs.join(_exported_ids(outcomes), "run_id", "left_semi").select(
         "run_id", "started_at", "imported_at", "initial_bodies", "final_body_count", "planned_steps",
         "duration_s", "status")
 
 
-def export_final_steps(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def export_final_steps(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Export every run and return the final steps written for exported runs."""
-    wh, paths, outcomes = _exported(spark, root, "export_final_steps", warehouse)
+    wh, paths, outcomes = _exported(spark, root, "export_final_steps", warehouse, **params)
     return wh.read_path(paths["final_steps"]).join(_exported_ids(outcomes), "run_id", "left_semi")
 
 
-def export_final_bodies(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def export_final_bodies(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Export every run and return the final bodies written, with energy and momentum."""
-    wh, paths, outcomes = _exported(spark, root, "export_final_bodies", warehouse)
+    wh, paths, outcomes = _exported(spark, root, "export_final_bodies", warehouse, **params)
     return (wh.read_path(paths["final_bodies"]).join(_exported_ids(outcomes), "run_id", "left_semi")
             .select(*schemas.columns(schemas.FINAL_BODIES)))
 
 
-def export_history_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def export_history_rows(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Export every run and return the history rows this export appended."""
-    wh, paths, outcomes = _exported(spark, root, "export_history_rows", warehouse)
+    wh, paths, outcomes = _exported(spark, root, "export_history_rows", warehouse, **params)
     history = wh.read_path(paths["export_history"])
     return (history.join(_exported_ids(outcomes), "run_id", "left_semi")
-            .filter(F.col("attempted_at") == model.now_lit(DEFAULT_NOW)))
+            .filter(F.col("attempted_at") == model.now_lit(params.get("now", DEFAULT_NOW))))
 
 
-def ledger_transitions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def ledger_transitions(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Export every run and return the whole ledger afterwards."""
-    wh, paths, _ = _exported(spark, root, "ledger_transitions", warehouse)
+    wh, paths, _ = _exported(spark, root, "ledger_transitions", warehouse, **params)
     return wh.read_path(paths["export_ledger"]).select(
         "run_id", "status", "attempts", "last_attempt_at", "final_body_count", "message")
 
 
-def export_decisions(spark: SparkSession, root: str) -> DataFrame:
+def export_decisions(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """What an export would do with every run and why, without writing."""
-    return export.decisions(_store(spark, root)).select(
+    return export.decisions(_store(spark, root, warehouse), **params).select(
         "run_id", "outcome", "final_step", "final_body_count", "message")
 
 
-def last_steps(spark: SparkSession, root: str) -> DataFrame:
+def last_steps(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Last recorded step of every run in the step table."""
-    return export.last_steps(_store(spark, root))
+    return export.last_steps(_store(spark, root, warehouse), **params)
 
 
-def export_failures(spark: SparkSession, root: str) -> DataFrame:
+def export_failures(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Runs an export would reject, with the catalog rules they break."""
-    return export.export_failures(_store(spark, root))
+    return export.export_failures(_store(spark, root, warehouse), **params)
 
 
 def _retry_result(wh: Warehouse, paths: dict[str, str]) -> DataFrame:
@@ -358,22 +362,22 @@ def _retry_result(wh: Warehouse, paths: dict[str, str]) -> DataFrame:
         F.coalesce("attempts", "prev_attempts").alias("attempts"))
 
 
-def retry_failed(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def retry_failed(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Re-export every FAILED run and return its outcome and ledger state."""
     wh = _warehouse(spark, "retry_failed", warehouse)
-    return _retry_result(wh, export.retry_failed(spark, _store(spark, root), wh))
+    return _retry_result(wh, export.retry_failed(spark, _store(spark, root), wh, **params))
 
 
-def retry_with_backoff(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def retry_with_backoff(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Re-export FAILED runs under the attempt cap and after the wait."""
     wh = _warehouse(spark, "retry_with_backoff", warehouse)
-    return _retry_result(wh, export.retry_with_backoff(spark, _store(spark, root), wh))
+    return _retry_result(wh, export.retry_with_backoff(spark, _store(spark, root), wh, **params))
 
 
-def export_predecessors(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def export_predecessors(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Register new runs and export the run each one closes."""
     wh = _warehouse(spark, "export_predecessors", warehouse)
-    paths = export.export_predecessors(spark, _store(spark, root), wh)
+    paths = export.export_predecessors(spark, _store(spark, root), wh, **params)
     outcomes = wh.read_path(paths["export_outcomes"])
     closers = wh.read_path(paths["closers"])
     return outcomes.join(closers, "run_id").select("run_id", "closed_by", "outcome", "status", "attempts")
@@ -394,10 +398,10 @@ def register_pending(spark: SparkSession, root: str, warehouse: str | None = Non
 
 
 # Reviews that write -----------------------------------------------------------------------
-def add_reviews(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def add_reviews(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Judge every submission, append accepted reviews, set statuses and confirm each one."""
     wh = _warehouse(spark, "add_reviews", warehouse)
-    paths = reviews.add_reviews(_store(spark, root), wh)
+    paths = reviews.add_reviews(_store(spark, root), wh, **params)
     return (wh.read_path(paths["review_confirmations"])
             .select("review_id", "run_id", "accepted", "reason", "status_after", "message")
             .orderBy("review_id"))
@@ -431,19 +435,19 @@ def ingest_bodies_guide(spark: SparkSession, root: str, warehouse: str | None =
     return _ingested(spark, root, "body_states", "ingest_bodies_guide", warehouse, GUIDE)
 
 
-def list_runs(spark: SparkSession, root: str) -> DataFrame:
+def list_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Every run header as stored, by run."""
-    return _store(spark, root).runs.orderBy("run_id")
+    return _store(spark, root, warehouse).runs.orderBy("run_id")
 
 
-def check_run_rules(spark: SparkSession, root: str) -> DataFrame:
+def check_run_rules(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store and catalog check rules each run header breaks."""
-    return integrity.check_run_rules(_store(spark, root).sim_runs)
+    return integrity.check_run_rules(_store(spark, root, warehouse).sim_runs)
 
 
-def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Keys delivered more than once, with copies and distinct versions."""
-    store = _store(spark, root)
+    store = _store(spark, root, warehouse)
     return integrity.duplicate_keys({
         "sim_runs": (store.sim_runs, ["run_id"]),
         "sim_steps": (store.sim_steps, ["run_id", "step"]),
@@ -452,9 +456,9 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
-def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+def orphan_rows(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rows of every foreign-key relation whose parent is missing."""
-    return integrity.store_orphans(_store(spark, root))
+    return integrity.store_orphans(_store(spark, root, warehouse))
 
 
 def _publish_rewrite(spark: SparkSession, root: str, job: str, warehouse: str | None, build, change: object):
@@ -468,14 +472,17 @@ def _publish_rewrite(spark: SparkSession, root: str, job: str, warehouse: str |
         report_df = batch.stage(f"{job}_report", report)
         report_df.count()
         for name, df in tables.items():
-            batch.stage(name, df, compact=True)
+            stored, df, partition_by = ingest.as_stored(wh, name, df)
+            batch.stage(stored, df, compact=True, partition_by=partition_by)
         done = batch.commit()
     return wh.read_path(done[f"{job}_report"])
 
 
-def cascade_delete(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Delete runs with no initial bodies from the raw tables and report the rows removed and left."""
-    bad = _store(spark, root).runs.filter(F.col("initial_bodies") <= 0).select("run_id")
+def cascade_delete(spark: SparkSession, root: str, warehouse: str | None = None,
+                   run_ids: model.RunIds = None) -> DataFrame:
+    """Delete runs (by default those with no initial bodies) from the raw tables and report the
+    rows removed and left."""
+    bad = model.requested_ids(spark, run_ids, _store(spark, root).runs.filter(F.col("initial_bodies") <= 0))
     return _publish_rewrite(spark, root, "cascade_delete", warehouse,
                             lambda store: integrity.cascade_delete(store, bad), content_mark(bad, ["run_id"]))
 
@@ -508,38 +515,38 @@ def compact_table(spark: SparkSession, root: str, warehouse: str | None = None)
     return out
 
 
-def table_sizes(spark: SparkSession, root: str) -> DataFrame:
+def table_sizes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rows, files and bytes of every stored table, largest first."""
-    store = _store(spark, root)
+    store = _store(spark, root, warehouse)
     return layout.table_sizes({name: store.table(name) for name in schemas.DELIVERED})
 
 
-def register_views(spark: SparkSession, root: str) -> DataFrame:
+def register_views(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Expose tables and the standing views to SQL and count their rows."""
-    store = _store(spark, root)
-    maintenance.register_views(store, seed(store))
+    store = _store(spark, root, warehouse)
+    maintenance.register_views(store, open_catalog(store))
     return maintenance.view_counts(spark)
 
 
 # Row changes and publishing ---------------------------------------------------------------
-def upsert_by_key(spark: SparkSession, root: str) -> DataFrame:
+def upsert_by_key(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Reconcile the ledger with the catalog: every cataloged run becomes a success."""
-    return maintenance.reconcile_ledger(_store(spark, root))
+    return maintenance.reconcile_ledger(_store(spark, root, warehouse), **params)
 
 
-def update_where(spark: SparkSession, root: str) -> DataFrame:
+def update_where(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Note on FAILED ledger rows at the attempt cap that retries have stopped."""
-    return maintenance.mark_retry_cap(_store(spark, root))
+    return maintenance.mark_retry_cap(_store(spark, root, warehouse), **params)
 
 
-def delete_where(spark: SparkSession, root: str) -> DataFrame:
+def delete_where(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Drop submissions with an out-of-range score and those of expired catalog runs."""
-    return maintenance.prune_inbox(_store(spark, root))
+    return maintenance.prune_inbox(_store(spark, root, warehouse), **params)
 
 
-def replace_by_key(spark: SparkSession, root: str) -> DataFrame:
+def replace_by_key(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Replace catalog entries of expired runs by fresh entries imported now."""
-    return maintenance.reimport_entries(_store(spark, root))
+    return maintenance.reimport_entries(_store(spark, root, warehouse), **params)
 
 
 def publish_batch(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -555,10 +562,10 @@ def publish_batch(spark: SparkSession, root: str, warehouse: str | None = None)
             .unionByName(ledger.select(F.lit("export_ledger").alias("table_name"), "row_count")))
 
 
-def scheduled_upkeep(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def scheduled_upkeep(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Run the hourly retry and, at midnight, the 7-day purge; return the duty log."""
     wh = _warehouse(spark, "scheduled_upkeep", warehouse)
-    return maintenance.upkeep(spark, _store(spark, root), wh)
+    return maintenance.upkeep(spark, _store(spark, root), wh, **params)
 
 
 # Streaming ------------------------------------------------------------------------------
@@ -577,29 +584,29 @@ def export_on_arrival(spark: SparkSession, root: str, warehouse: str | None = No
 
 
 # Analyses along a run --------------------------------------------------------------------
-def energy_drift(spark: SparkSession, root: str) -> DataFrame:
+def energy_drift(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per run: energy and momentum totals at its first and last step and their relative change."""
-    return analysis.energy_drift(_store(spark, root))
+    return analysis.energy_drift(_store(spark, root, warehouse), **params)
 
 
-def merger_history(spark: SparkSession, root: str) -> DataFrame:
+def merger_history(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per recorded step: bodies, the previous step's bodies and how many were lost."""
-    return analysis.merger_history(_store(spark, root))
+    return analysis.merger_history(_store(spark, root, warehouse), **params)
 
 
-def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
+def reviewer_activity(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per reviewer handle: submissions, accepted, rejected and mean accepted score."""
-    return analysis.reviewer_activity(_store(spark, root))
+    return analysis.reviewer_activity(_store(spark, root, warehouse), **params)
 
 
-def body_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+def body_lifetimes(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per run and body name: first and last recorded step it appears at, and how many steps."""
-    return analysis.body_lifetimes(_store(spark, root))
+    return analysis.body_lifetimes(_store(spark, root, warehouse), **params)
 
 
-def run_timeline(spark: SparkSession, root: str) -> DataFrame:
+def run_timeline(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Per run: parsed start, header arrival and its delay, last export attempt and catalog import."""
-    return analysis.run_timeline(_store(spark, root))
+    return analysis.run_timeline(_store(spark, root, warehouse), **params)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -608,16 +615,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", help="folder holding the delivered tables")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--master", default="local[*]")
-    parser.add_argument("--warehouse", help="shared folder for the tables writing jobs publish")
+    parser.add_argument("--warehouse", help="shared folder whose tables jobs read and publish; the same for later calls")
+    parser.add_argument("--now", type=dt.datetime.fromisoformat, help="time at which the job acts, such as 2027-01-02T06:00")
+    parser.add_argument("--runs", type=lambda text: [int(part) for part in text.split(",")],
+                        help="run ids the job is limited to, separated by commas")
     args = parser.parse_args(argv)
-    from simlake.session import WAREHOUSE_CONF, build_session
-    spark = build_session(args.master)
-    if args.warehouse:
-        spark.conf.set(WAREHOUSE_CONF, args.warehouse)
     job = globals().get(args.job)
     if job is None or args.job.startswith("_") or args.job == "main":
         parser.error(f"unknown job {args.job}")
-    df = job(spark, args.root)
+    given = {"warehouse": args.warehouse, "now": args.now, "run_ids": args.runs}
+    spark = build_session(args.master)
+    df = job(spark, args.root, **{name: value for name, value in given.items() if value is not None})
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -8,6 +8,8 @@ or re-key a run in every table that refers to it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +46,17 @@ def check_run_rules(runs: DataFrame) -> DataFrame:
 def duplicate_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Keys occurring in more than one row, with copies and distinct versions per key.
 
-    Rows are first counted per distinct whole row (null equals null, NaN equals NaN), then
-    per key; both aggregations combine partially before shuffling.
+    Keys are counted first, from their columns alone; whole rows are compared (null equals null,
+    NaN equals NaN) only where a key repeats.
     """
     parts = []
     for name, (df, keys) in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-        per_key = per_row.groupBy(*keys).agg(F.sum("_copies").alias("copies"),
-                                             F.count("*").alias("versions"))
-        parts.append(per_key.filter(F.col("copies") > 1).select(
+        repeated = (df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count("*").alias("copies"))
+                    .filter(F.col("copies") > 1))
+        same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        rows = df.join(repeated, same_key).select(*df.columns, "copies").distinct()
+        per_key = rows.groupBy(*keys, "copies").agg(F.count("*").alias("versions"))
+        parts.append(per_key.select(
             F.lit(name).alias("table_name"),
             F.concat_ws(",", *[F.col(k).cast("string") for k in keys]).alias("key_text"),
             F.col("copies").cast("long").alias("copies"), F.col("versions").cast("long").alias("versions")))
@@ -116,9 +120,9 @@ def cascade_delete(store: Store, run_ids: DataFrame | Sequence[int]) -> tuple[di
         key = ROW_KEYS[name]
         flagged = df.select(*sorted(set(key) | {"run_id"})).join(ids, "run_id", "left")
         k = F.struct(*key) if len(key) > 1 else F.col(key[0])
-        parts.append(flagged.agg(
-            F.count_distinct(F.when(F.col("_gone"), k)).alias("rows_removed"),
-            F.count_distinct(F.when(F.col("_gone").isNull(), k)).alias("rows_left"))
+        parts.append(flagged.select(k.alias("_key"), "_gone").distinct().agg(
+            F.count(F.when(F.col("_gone"), F.col("_key"))).alias("rows_removed"),
+            F.count(F.when(F.col("_gone").isNull(), F.col("_key"))).alias("rows_left"))
             .select(F.lit(name).alias("table_name"), "rows_removed", "rows_left"))
     report = parts[0]
     for p in parts[1:]:

@@ -152,6 +152,19 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     return batch.commit()
 
 
+def as_stored(warehouse: Warehouse, name: str, df: DataFrame) -> tuple[str, DataFrame, list[str] | None]:
+    """Where a rewritten raw table belongs, its rows in that form and the directory columns: the
+    ingested store if the warehouse has one, else the table itself."""
+    stored = f"{name}_store"
+    if stored not in warehouse.latest():
+        return name, df, None
+    if name == "sim_runs":
+        return stored, df.withColumn("started_at", F.col("started_at").cast("timestamp_ntz")), None
+    if name == "body_states":
+        return stored, df.withColumn("run_range", run_range(RUN_RANGE_WIDTH)), ["run_range"]
+    return stored, df, None
+
+
 def touched(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The stored rows between the least and the greatest ``run_range`` of the new ones."""
     low, high = new.agg(F.min("run_range"), F.max("run_range")).first()

@@ -100,25 +100,16 @@ def publish_together(warehouse: Warehouse, tables: dict[str, DataFrame], job: st
     return batch.commit()
 
 
-# Tables that grow by appended layers, with their schema and directory columns.
-LAYERED_TABLES = {
-    "export_history": (schemas.EXPORT_HISTORY, None),
-    "body_states_store": (schemas.BODY_STATES, ["run_range"]),
-    "body_states_report": (None, ["run_range"]),
-}
-
-
 def compact_layered(warehouse: Warehouse, now: dt.datetime) -> list[str]:
-    """Compact every known layered table that has more than one layer; returns their names."""
-    from simlake.streaming.bodies import REPORT_SCHEMA
+    """Compact every table that has more than one layer, keeping its run-range directories;
+    returns their names."""
     done = []
     for name, paths in warehouse.layers().items():
-        if name not in LAYERED_TABLES or len(paths) < 2:
-            continue
-        schema, partition_by = LAYERED_TABLES[name]
-        schema = schema or REPORT_SCHEMA
-        warehouse.compact_layers(name, schema, batch_name(f"compact_{name}", now), partition_by)
-        done.append(name)
+        if len(paths) > 1:
+            schema = warehouse.read_path(paths[0]).schema
+            partition_by = ["run_range"] if "run_range" in schema.names else None
+            warehouse.compact_layers(name, schema, batch_name(f"compact_{name}", now), partition_by)
+            done.append(name)
     return done
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from simlake.functions import physics
 from simlake.policy import DEFAULT, Policy
+from simlake.sources.store import one_copy
 
 RunIds = Iterable[int] | DataFrame | None
 
@@ -76,7 +77,7 @@ def final_bodies(steps: DataFrame, body_states: DataFrame, run_ids: RunIds = Non
     # A literal list of runs also prunes the body scan; otherwise the join on (run_id, step)
     # against the (small) last-step table does the selecting.
     bodies = body_states if isinstance(run_ids, DataFrame) else restrict(body_states, run_ids)
-    return bodies.join(last, ["run_id", "step"], "inner").dropDuplicates(["body_id"])
+    return one_copy(bodies.join(last, ["run_id", "step"], "inner"))
 
 
 def with_energy(bodies: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def with_energy(bodies: DataFrame) -> DataFrame:
 def final_counts(steps: DataFrame, body_states: DataFrame, run_ids: RunIds = None) -> DataFrame:
     """(run_id, last_step, final_body_count) for every run with a step; 0 for an empty last step."""
     last = last_steps(restrict(steps, run_ids))
-    counts = final_bodies(steps, body_states, run_ids).groupBy("run_id").agg(
+    counts = final_bodies(steps, body_states.select("body_id", "run_id", "step"), run_ids).groupBy("run_id").agg(
         F.count("*").alias("final_body_count"))
     return (last.join(counts, "run_id", "left")
                 .withColumn("final_body_count", F.coalesce("final_body_count", F.lit(0).cast("long"))))

@@ -34,7 +34,8 @@ def _zero():
 def review_status(store: Store, policy: Policy = DEFAULT) -> DataFrame:
     """Status of every catalog run with the review that decided it (null for PENDING)."""
     ids = store.entries.select("run_id")
-    reviews = model.accepted_reviews(store.inbox, ids, policy)
+    submitted = open_catalog(store).reviews if is_committed(store) else store.inbox
+    reviews = model.accepted_reviews(submitted, ids, policy)
     decided = model.deciding_reviews(reviews, policy)
     return (ids.join(decided, "run_id", "left")
             .select("run_id", F.coalesce("status", F.lit(PENDING)).alias("status"),

@@ -13,7 +13,7 @@ from simlake.functions import physics
 from simlake.functions.text import same_name
 from simlake.plans import model
 from simlake.plans.model import RunIds
-from simlake.sources.store import Store
+from simlake.sources.store import Store, one_copy
 
 BODY_COLS = ["body_id", "run_id", "step", "name", "mass", "pos_x", "pos_y", "vel_x", "vel_y", "density"]
 HEADER_COLS = ["run_id", "started_at", "initial_bodies", "planned_steps", "duration_s"]
@@ -44,7 +44,7 @@ def step_body_counts(store: Store, run_ids: RunIds = None) -> DataFrame:
 def bodies_at_step(store: Store, run_ids: RunIds = None, step: int = 0) -> DataFrame:
     """Every body of the chosen runs at one step, with distance and speed; by run, then name."""
     bodies = store.bodies_of(run_ids).filter(F.col("step") == step)
-    return (bodies.dropDuplicates(["body_id"])
+    return (one_copy(bodies)
             .select(*BODY_COLS, physics.distance().alias("distance"), physics.speed().alias("speed"))
             .orderBy("run_id", "name", "body_id"))
 
@@ -53,7 +53,7 @@ def run_history(store: Store, run_ids: RunIds = None) -> DataFrame:
     """Every body state recorded at a known step of the chosen runs; by run, step, name."""
     steps = model.restrict(store.steps, run_ids)
     bodies = store.bodies_of(run_ids).join(steps, ["run_id", "step"], "left_semi")
-    return (bodies.dropDuplicates(["body_id"])
+    return (one_copy(bodies)
             .select("run_id", "step", "body_id", "name", "mass", "pos_x", "pos_y", "vel_x", "vel_y", "density")
             .orderBy("run_id", "step", "name", "body_id"))
 
@@ -95,7 +95,7 @@ def body_trajectory(store: Store, run_ids: RunIds = None, name: str = "Star-a")
     """Position and distance of a named body at every step; names compare ignoring case,
     accents and trailing spaces."""
     bodies = store.bodies_of(run_ids).filter(same_name("name") == F.lit(name))
-    return (bodies.dropDuplicates(["body_id"])
+    return (one_copy(bodies)
             .select("run_id", "step", "body_id", "name", "pos_x", "pos_y", physics.distance().alias("distance"))
             .orderBy("run_id", "step", "body_id"))
 
@@ -105,9 +105,7 @@ def bodies_enriched(store: Store, run_ids: RunIds = None) -> DataFrame:
     distance and speed."""
     runs = model.restrict(store.runs, run_ids).select("run_id", "started_at")
     steps = model.restrict(store.steps, run_ids)
-    bodies = (store.bodies_of(run_ids)
-              .join(steps, ["run_id", "step"], "left_semi")
-              .dropDuplicates(["body_id"]))
+    bodies = one_copy(store.bodies_of(run_ids).join(steps, ["run_id", "step"], "left_semi"))
     return bodies.join(runs, "run_id", "inner").select(
         "body_id", "run_id", "started_at", "step", "name", "mass", "pos_x", "pos_y", "vel_x", "vel_y",
         "density", physics.distance().alias("distance"), physics.speed().alias("speed"))

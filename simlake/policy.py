@@ -9,7 +9,7 @@ checked when headers are ingested, and retention spares runs under review or of
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,18 +24,13 @@ SUCCESS, FAILED = "SUCCESS", "FAILED"
 class Policy:
     name: str
     no_steps_fails: bool
-    few_bodies_fails: bool
     reexport_replaces: bool
     keeps_first_export: bool
     two_band_status: bool
     null_score_allowed: bool
     unique_body_names: bool
     size_rules_on_ingest: bool = False
-    protect: tuple[str, ...] = field(default=())
-    max_attempts: int | None = None
-    wait_minutes: int | None = None
     min_final_bodies: int = 3
-    retention_days: int = 7
 
     def status_of(self, score: Column) -> Column:
         """Review status set by a deciding score."""
@@ -53,11 +48,9 @@ class Policy:
         return F.coalesce(in_range, F.lit(False))
 
 
-DEFAULT = Policy("default", no_steps_fails=False, few_bodies_fails=False, reexport_replaces=False,
+DEFAULT = Policy("default", no_steps_fails=False, reexport_replaces=False,
                  keeps_first_export=False, two_band_status=False, null_score_allowed=False,
                  unique_body_names=False)
-GUIDE = Policy("guide", no_steps_fails=True, few_bodies_fails=True, reexport_replaces=True,
+GUIDE = Policy("guide", no_steps_fails=True, reexport_replaces=True,
                keeps_first_export=True, two_band_status=True, null_score_allowed=True,
-               unique_body_names=True, size_rules_on_ingest=True, protect=(UNDER_REVIEW, OF_INTEREST),
-               max_attempts=5,
-               wait_minutes=60)
+               unique_body_names=True, size_rules_on_ingest=True)

@@ -16,10 +16,23 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.DELIVERED[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Ingested tables whose columns differ in type from the delivered ones.
+INGESTED = {"sim_runs": schemas.RUN_STORE}
+
+
+def one_copy(rows: DataFrame) -> DataFrame:
+    """One row per body id.  Copies are identical, so their name joins the key: without a text
+    among the other columns the rows are hashed instead of sorted."""
+    return rows.dropDuplicates([c for c in ("body_id", "name") if c in rows.columns])
+
+
 @dataclass(frozen=True)
 class Store:
     """The delivered tables under ``root``, overlaid by versions committed to ``warehouse``.
 
+    Once a warehouse holds ingested runs, steps or bodies, these are the table.  Once it holds a
+    catalog, its runs are the catalog entries.
+
     The raw accessors (``sim_runs``, ``body_states``, ...) return every stored row.  The
     distinct accessors (``runs``, ``steps``, ``bodies``, ``inbox``) collapse re-delivered
     copies: rows sharing a key are identical, so one copy per key is kept.  For a store whose
@@ -38,6 +51,13 @@ class Store:
     def table(self, name: str) -> DataFrame:
         schema = schemas.DELIVERED[name]
         if self.warehouse is not None:
+            ingested = self.warehouse.read(f"{name}_store", INGESTED.get(name, schema))
+            if ingested is not None:
+                return ingested.select(*[F.col(f.name).cast(f.dataType) for f in schema])
+            if name == "catalog_entries":
+                runs = self.warehouse.read("catalog_runs", schemas.CATALOG_RUNS)
+                if runs is not None:
+                    return runs.select(*schemas.columns(schema))
             df = self.warehouse.read(name, schema)
             if df is not None:
                 return df
@@ -83,7 +103,7 @@ class Store:
 
     @property
     def bodies(self) -> DataFrame:
-        return self.body_states if self.unique else self.body_states.dropDuplicates(["body_id"])
+        return self.body_states if self.unique else one_copy(self.body_states)
 
     @property
     def inbox(self) -> DataFrame:

@@ -76,7 +76,9 @@ class Warehouse:
             try:
                 df = self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
                 self._log = df.collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 self._log = []
         return self._log
 

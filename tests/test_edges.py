@@ -193,7 +193,7 @@ def test_upkeep_compacts_layered_tables(spark, scratch):
         # Made-up bodies, one new body per delivery.
         rows = spark.createDataFrame([(20 + i, 1, 0, f"b{i}", 1.0, 0.0, 0.0, 0.0, 0.0, 1.0)], schemas.BODY_STATES)
         ingest.ingest(spark, store, wh, "body_states", rows=rows, batch_id=f"d{i}")
-    assert maintenance.compact_layered(wh, NOW) == ["body_states_store"]
+    assert sorted(maintenance.compact_layered(wh, NOW)) == ["body_states_quarantine", "body_states_store"]
     assert len(wh.layers()["body_states_store"]) == 1
     assert sorted(r.body_id for r in wh.read("body_states_store", schemas.BODY_STATES).collect()) == [20, 21]
     assert maintenance.compact_layered(wh, NOW) == []
