@@ -71,10 +71,11 @@ def _count(batches):
             for i, (start, end) in enumerate(zip(starts, ends), a):
                 if good[i]:
                     target[:BUCKETS] += np.bincount(buckets[start:end], minlength=BUCKETS)
-            keep = np.ones(len(buckets) + 1, np.int8)
+            keep, last = np.ones(len(buckets), bool), np.append(starts[1:], len(buckets))
             for back in (1, 2, 3):  # n-grams that reach into the next text
-                keep[np.maximum(starts, ends + 3 - back)] = 0
-            raw[:BUCKETS] += np.bincount(buckets[keep[:-1].astype(bool)], minlength=BUCKETS)
+                over = last - back
+                keep[over[over >= ends]] = False
+            raw[:BUCKETS] += np.bincount(buckets[keep], minlength=BUCKETS)
         same, pairs = np.array([_pairs(x) for x in texts], np.int64).reshape(-1, 2).T
         for total, rows in ((raw, slice(None)), (target, good)):
             total[SAME] += same[rows].sum()

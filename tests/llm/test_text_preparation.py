@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,6 +90,20 @@ def test_quality_keeps_good_text(spark, empty):
     assert quality.resample(empty, labels).count() == 0
 
 
+def test_quality_counts_beside_short_texts():
+    def counted(texts):
+        rows = pd.DataFrame({"text": texts, "quality": [1.0] * len(texts)})
+        return next(quality._count([rows])).set_index("bucket")
+    texts = ["abcdefgh", "", None, "x", "ijklmnop", "yz", "qrstuvw", None, "", "x"]
+    for batch in (texts, texts[:-1], texts[:-2], texts[::-1], ["", None]):
+        want = collections.Counter()
+        for text in filter(None, batch):
+            want.update(int.from_bytes(text[i:i + 4].encode(), "little") * 2654435761 % (1 << 32) >> 16
+                        for i in range(len(text) - 3))
+        got = counted(batch)
+        assert got["raw"].to_dict() == got["target"].to_dict() == want
+
+
 def test_leaks_with_other_numbers(spark, docs):
     asked = "Maria has 12 apples and gives 5 apples to Peter. How many apples does Maria have after 3 days?"
     other = "Note: Julia has 40 apples and gives 7 apples to Anton. How many apples does Julia have after 9 days? End."
