@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import re
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Values of more letters and digits are permuted character by character, in time linear in their length.
+LONG = 64
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # 1900 to 2099
 
 FORMS = re.compile(r"""
@@ -44,9 +48,7 @@ def permuted(value: int, size: int, key: bytes, form: str) -> int:
     """
     if size < 2:
         return value
-    base = int(size ** 0.5)
-    while base * base < size:
-        base += 1
+    base = math.isqrt(size - 1) + 1
     while True:
         left, right = divmod(value, base)
         for turn in range(ROUNDS):
@@ -57,6 +59,22 @@ def permuted(value: int, size: int, key: bytes, form: str) -> int:
             return value
 
 
+def _shifted(places: list[int], sizes: list[int], key: bytes, form: str) -> list[int]:
+    """The image of a long value, given as a place within each character's kind.
+
+    Each half in turn is shifted by a stream of numbers that the other half and the key give.
+    """
+    middle = len(places) // 2
+    halves = [np.array(x, np.int64) for x in (places[:middle], places[middle:])]
+    limits = [np.array(x, np.int64) for x in (sizes[:middle], sizes[middle:])]
+    for turn in range(ROUNDS):
+        one = turn % 2
+        seed = hashlib.blake2b(f"{form}|{turn}|".encode() + halves[1 - one].astype(np.uint8).tobytes(), key=key).digest()
+        stream = np.frombuffer(hashlib.shake_256(seed).digest(4 * len(halves[one])), "<u4")
+        halves[one] = (halves[one] + stream) % limits[one]
+    return np.concatenate(halves).tolist()
+
+
 def luhn_digit(digits: str) -> str:
     """The check digit that follows these digits."""
     total = sum(sum(divmod(int(x) * (2 - i % 2), 10)) for i, x in enumerate(reversed(digits)))
@@ -69,12 +87,16 @@ def _characters(text: str, key: bytes, form: str, hexadecimal: bool = False) ->
     if hexadecimal:
         kinds = ["0123456789abcdef"]
     places = [next((k for k in kinds if c in k), "") for c in text]
-    value, size = 0, 1
-    for char, kind in zip(text, places):
-        if kind:
-            value, size = value * len(kind) + kind.index(char), size * len(kind)
     # The form holds the pattern, so that each pattern has a permutation of its own.
-    value = permuted(value, size, key, form + "".join(k[:1] or c for k, c in zip(places, text)))
+    form += "".join(k[:1] or c for k, c in zip(places, text))
+    found = [(kind.index(char), len(kind)) for char, kind in zip(text, places) if kind]
+    if len(found) > LONG:
+        rest = iter(_shifted(*map(list, zip(*found)), key, form))
+        return "".join(kind[next(rest)] if kind else char for char, kind in zip(text, places))
+    value, size = 0, 1
+    for at, count in found:
+        value, size = value * count + at, size * count
+    value = permuted(value, size, key, form)
     out = []
     for char, kind in zip(reversed(text), reversed(places)):
         if kind:

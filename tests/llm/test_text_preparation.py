@@ -173,6 +173,18 @@ def test_pseudonyms_keep_form_and_links():
     assert sorted(pseudonyms.permuted(i, 97, b"k", "f") for i in range(97)) == list(range(97))
 
 
+def test_pseudonyms_of_long_values():
+    for size in (50, 64, 65, 300, 50_000):
+        value = ("aB3-xY9_kQ" * (size // 10 + 1))[:size]  # made up for the test
+        (new, count), (other, _) = (pseudonyms.replace_all(f"see token={x} here", b"key") for x in (value, "b" + value[1:]))
+        form = [re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", x))) for x in (value, new[10:-5])]
+        assert count == 1 and form[0] == form[1] and new == pseudonyms.replace_all(f"see token={value} here", b"key")[0]
+        for a, b in ((value, new[10:-5]), (new[10:-5], other[10:-5])):  # all parts change, also by one letter
+            assert sum(map(str.__eq__, a, b)) < 0.5 * size
+    pairs = list(itertools.product(range(3), range(2), range(4)))
+    assert len({tuple(pseudonyms._shifted(list(x), [3, 2, 4], b"k", "f")) for x in pairs}) == len(pairs)
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div class="cookie-notice">We use
       cookies.</div><article><h1>A &amp; B</h1><p>First  part<br>goes on.<p>Second.<aside>Buy this now.</aside>
