@@ -37,6 +37,14 @@ FORMS = re.compile(r"""
   | (?P<card>(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]))
 """, re.VERBOSE)
 _MAYBE = re.compile(r"[0-9@]|password=|token|AKIA")
+# Characters in an account number by country, and digits in a card number by its first ones.
+ACCOUNTS = {x[:2]: int(x[2:]) for x in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 "
+    "XK20").split()}
+CARDS = [(re.compile("4|5[1-5]|2[2-7]|6011|65|35"), 16), (re.compile("3[47]"), 15), (re.compile("3[068]"), 14)]
 _SOCIAL = re.compile("(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)[0-9]{4}")
 
 
@@ -162,24 +170,44 @@ def pseudonym(form: str, found: str, key: bytes) -> str | None:
         unit = 10 ** (len(rest) - 1)
         value = permuted(int(rest) - low * unit, size * unit, key, f"{form}{code}") + low * unit
         return _filled(found, f"{code}{value:0{len(rest)}d}")
-    if luhn_digit(digits[:-1]) != digits[-1]:
+    if len(digits) < 13 or luhn_digit(digits[:-1]) != digits[-1]:
         return None
     body = digits[0] + f"{permuted(int(digits[1:-1]), 10 ** (len(digits) - 2), key, form):0{len(digits) - 2}d}"
     return _filled(found, body + luhn_digit(body))
 
 
+def _ends(form: str, found: str, inside: bool) -> list[int]:
+    """Where a value at the start of ``found`` may end, the likeliest end first.
+
+    Card and account numbers may be followed by other groups that look like a part of them.  The
+    usual length comes first, then the longest; ``inside`` a rejected number only the usual one counts.
+    """
+    if form not in ("card", "iban"):
+        return [len(found)]
+    plain = re.sub("[ -]", "", found)
+    usual = ACCOUNTS.get(plain[:2]) if form == "iban" else next((n for start, n in CARDS if start.match(plain)), None)
+    ends = {len(re.sub("[ -]", "", found[:x.end()])): x.end() for x in re.finditer("[0-9A-Z]+", found)}
+    lengths = sorted(ends, key=lambda n: (n != usual, -n))
+    return [ends[n] for n in lengths if n == usual or not inside]
+
+
 def replace_all(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
-    count = 0
-
-    def change(match: re.Match) -> str:
-        nonlocal count
-        new = pseudonym(match.lastgroup, match[0], key)
-        if new is None:
-            return match[0]
-        count += 1
-        return new
-    return FORMS.sub(change, text), count
+    out, count, done, at, rejected = [], 0, 0, 0, 0
+    while match := FORMS.search(text, at):
+        form, found, start = match.lastgroup, match[0], match.start()
+        for end in _ends(form, found, start < rejected):
+            new = pseudonym(form, found[:end], key)
+            if new is not None:
+                out += text[done:start], new
+                count, done = count + 1, start + end
+                at = done
+                break
+        else:
+            at = match.end()
+            if form in ("card", "iban"):  # another value may begin at a later group
+                rejected, at = max(rejected, at), start + re.match("[0-9A-Z]+", found).end()
+    return "".join(out) + text[done:], count
 
 
 def pseudonymised(text: Column, key: bytes) -> Column:

@@ -185,6 +185,19 @@ def test_pseudonyms_of_long_values():
     assert len({tuple(pseudonyms._shifted(list(x), [3, 2, 4], b"k", "f")) for x in pairs}) == len(pairs)
 
 
+def test_pseudonyms_of_numbers_beside_others():
+    card, account = "4539 1488 0343 6467", "AT61 1904 3002 3457 3201"  # made-up numbers with valid check digits
+    for text in (f"{card} 12/27", f"{card} 123", f"{card.replace(' ', '')} 12/27", f"12 {card}", f"AB12 {card}",
+                 f"{card} {card}", "3782 822463 10005 1227", f"{account} BIC", f"{account} BANK 12",
+                 f"{account.replace(' ', '')} EUR 5", f"AB12 CDEF {account}"):
+        new, count = pseudonyms.replace_all(text, b"key")
+        assert count == 1 + (text.count(card) == 2) and not re.search("1488|3457|822463", new), text
+        assert len(new) == len(text)
+    assert pseudonyms.replace_all(f"{card} 12/27", b"key")[0] == pseudonyms.replace_all(card, b"key")[0] + " 12/27"
+    assert pseudonyms.replace_all(f"{account} BIC", b"key")[0] == pseudonyms.replace_all(account, b"key")[0] + " BIC"
+    assert pseudonyms.replace_all("1234 5678 9012 3456 12/27", b"key") == ("1234 5678 9012 3456 12/27", 0)
+
+
 def test_main_text():
     page = """<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav><div class="cookie-notice">We use
       cookies.</div><article><h1>A &amp; B</h1><p>First  part<br>goes on.<p>Second.<aside>Buy this now.</aside>
