@@ -115,6 +115,17 @@ def test_leaks_with_other_numbers(spark, docs):
     assert contamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+ASKED = ("Maria has 12 apples and gives some to Peter before she walks home along the river and sits down in the old "
+         "garden behind the house. How many apples are left when Maria comes back?")
+
+
+def test_leaks_in_other_letter_case(spark):
+    rows = spark.createDataFrame([(1, ASKED.upper()), (2, ASKED.lower()), (4, ASKED), (5, "How many apples are left?")],
+                                 "doc_id long, text string")
+    got = contamination.contaminated(rows, spark.createDataFrame([(9, ASKED)], "item_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(i, 9, 1.0, 0) for i in (1, 2, 4)]
+
+
 def test_piece_ids_match_the_library(spark, docs):
     import sentencepiece
     model = pieces.read_model()
