@@ -126,6 +126,12 @@ def test_leaks_in_other_letter_case(spark):
     assert sorted(map(tuple, got)) == [(i, 9, 1.0, 0) for i in (1, 2, 4)]
 
 
+def test_leaks_with_one_of_two_equal_names_changed(spark):
+    rows = spark.createDataFrame([(3, ASKED.replace("when Maria", "when Sabine"))], "doc_id long, text string")
+    got = contamination.contaminated(rows, spark.createDataFrame([(9, ASKED)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.changed) for r in got] == [(3, 1)]
+
+
 def test_piece_ids_match_the_library(spark, docs):
     import sentencepiece
     model = pieces.read_model()
