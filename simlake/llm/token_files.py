@@ -13,6 +13,7 @@ import re
 import zlib
 from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +135,8 @@ class WordTokens:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = True  # a word may look like a special token in lower case only
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.levels = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.type = np.dtype("<u2" if self.levels <= 16 else "<u4")
         self.known: dict[str, bytes] = {}
@@ -143,11 +145,20 @@ class WordTokens:
         """The ids of a text.
 
         Words are told apart as little as the tokenizer does, which lowers the case and takes
-        a comma or full stop after a letter for a word of its own.
+        a comma or full stop after a letter for a word of its own.  A text that holds a special
+        token is encoded whole.
         """
+        if any(x in text for x in self.special):
+            self.tokenizer.encode_special_tokens = False
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            self.tokenizer.encode_special_tokens = True
+            return np.array(ids, self.type)
         text = text.replace("\n", " ")
-        if "Σ" not in text and "İ" not in text:  # these two depend on their neighbours in lower case
-            text = text.lower()
+        small = text.lower()
+        # Σ and İ depend on their neighbours in lower case.  The tokenizer composes characters before it
+        # lowers the case, so the order only is free where there is nothing to compose.
+        if "Σ" not in text and "İ" not in text and is_normalized("NFC", text) and is_normalized("NFC", small):
+            text = small
             if not _SIGNS.search(text):
                 text = text.replace(", ", " , ").replace(". ", " . ")
         words = text.split(" ")

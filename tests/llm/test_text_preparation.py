@@ -153,6 +153,16 @@ def test_token_files_round_trip(docs, empty):
     assert token_files.token_index(empty, path, 1).count() == 0
 
 
+def test_token_ids_match_the_library():
+    from tokenizers import Tokenizer
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        model = file.read()
+    library, tokens = Tokenizer.from_str(model), token_files.WordTokens(model)
+    for text in ("H\u0331 and T\u0308, J\u030c. Done", "E\u0301t\u00c9, a\u0323\u0302 \u212b \u2126", "One, TWO. <|endoftext|>Three",
+                 "a<|startoftext|> b", "<|ENDOFTEXT|> in capitals, twice. <|EndOfText|>", "ΟΔΟΣ İI, x"):
+        assert tokens.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_wavelet_matrix_lookups():
     ids = np.random.default_rng(3).integers(0, 9, 300).astype("<u2")
     matrix = token_files.WaveletMatrix.from_bytes(token_files.WaveletMatrix.build(ids, 4).to_bytes())
