@@ -28,14 +28,18 @@ _WORD = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
                    "nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr td th".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in class, id or role, that mark their text as boilerplate or as content.
-ASIDE = frozenset("nav header footer aside form menu dialog figcaption".split())
+# Elements, and names in class, id or role, that mark their text as boilerplate or as content.
+ASIDE = frozenset("nav header footer aside form menu dialog".split())
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner banners breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies consent disclaimer disqus footer form gdpr header login masthead menu "
     "modal nav navbar navigation newsletter notice notices notification overlay pagination popup promo promotion "
     "promoted related reply replies respond search share sharing sidebar signup skip social sponsor sponsored "
     "subscribe subscription tags toolbar widget widgets".split())
+# Words that leave a name's meaning: "site-footer" is a footer, but "has-sidebar" is no sidebar.
+PLAIN_WORDS = frozenset("area article block bottom box entry item list main page post section site slot top".split())
+# Boilerplate that consists of articles itself.
+REPLY_WORDS = frozenset("comment comments disqus related replies reply respond".split())
 MAIN = frozenset(["article", "main"])
 MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 
@@ -54,15 +58,23 @@ class Block:
 
 
 def _place(name: str, rest: str, above: int) -> int:
-    """1 in content, -1 in boilerplate, 0 unknown; boilerplate inside content stays boilerplate."""
-    if above < 0 or name in ASIDE or rest and _HIDDEN.search(rest):
-        return -1
+    """1 in content, 0 unknown, below 0 in boilerplate.
+
+    -1 stands for a wrapper that only its names mark: an article or main element inside is content
+    again.  -2 is boilerplate with all that it holds, as is any boilerplate inside content.
+    """
+    if above < -1 or name in ASIDE or rest and _HIDDEN.search(rest):
+        return -2
     if name in ("html", "body"):
         return above
-    words = {w for found in _NAMES.findall(rest) for w in _WORD.findall("".join(found).lower())} if rest else ()
-    if words and name not in MAIN and words & ASIDE_WORDS:
-        return -1
-    return 1 if name in MAIN or words and words & MAIN_WORDS else above
+    names = [set(_WORD.findall(x)) for found in _NAMES.findall(rest) for x in "".join(found).lower().split()] if rest else []
+    marks = [x for x in names if x & ASIDE_WORDS]
+    aside = [x for x in marks if x <= ASIDE_WORDS | PLAIN_WORDS]
+    if name in MAIN:
+        return -2 if above < 0 and any(x & REPLY_WORDS for x in aside) else 1
+    if aside:
+        return -2 if above > 0 or any(x & REPLY_WORDS for x in aside) else -1
+    return 1 if above == 0 and any(x & MAIN_WORDS for x in names if x not in marks) else above
 
 
 def blocks(page: str) -> list[Block]:

@@ -233,6 +233,19 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_main_text_in_marked_wrappers():
+    text = "<p>A sentence of the story.</p>"
+    for name in ("has-sidebar", "with-sidebar", "header-fixed", "sidebar", "page header-fixed"):
+        page = f"<body><div class='{name}'><article>{text}<figure><img src=x><figcaption>A view.</figcaption></figure></article></div>"
+        assert html_text.main_text(page) == "A sentence of the story.\nA view.", name
+    for name in ("has-sidebar", "header-fixed"):
+        assert html_text.main_text(f"<div class='{name}'><div class='post-content'>{text}</div></div>") == "A sentence of the story."
+    for rest in ("<div class='site-footer'>Firm.</div>", "<div id='comments'><article>Nice!</article></div>",
+                 "<aside><article>Other news.</article></aside>"):
+        assert html_text.main_text(f"<article>{text}</article>{rest}") == "A sentence of the story.", rest
+        assert html_text.main_text(f"<article>{text}{rest}</article>") == "A sentence of the story.", rest
+
+
 def test_url_verdicts(spark):
     urls = [f"http://{'casino' if i % 4 == 0 else 'news'}-{i}.example.org/a/{i}" for i in range(200)]
     labelled = spark.createDataFrame([(u, "casino" in u) for u in urls], "url string, unwanted boolean")
