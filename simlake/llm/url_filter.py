@@ -12,11 +12,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A rule rests on this share of the labelled pages, and on this many of them.
-MIN_SUPPORT, MIN_PAGES = 0.001, 20
+# A rule rests on this many labelled pages, however many there are.
+MIN_PAGES = 20
 MIN_CONFIDENCE = 0.8
-# The longest combination of words in a rule.
-MAX_WORDS = 3
 ALLOW, BLOCK = "allow", "block"
 UNWANTED = "label:unwanted"
 
@@ -50,9 +48,9 @@ def mined_rules(labelled: DataFrame, url_col: str = "url", unwanted_col: str = "
     marks = F.when(F.col(unwanted_col), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
     baskets = labelled.where(F.col(unwanted_col).isNotNull()).select(
         F.concat(words_of(F.col(url_col)), marks).alias("items"))
-    support = min(1.0, max(MIN_SUPPORT, MIN_PAGES / max(1, baskets.count())))
+    support = min(1.0, (MIN_PAGES - 0.5) / max(1, baskets.count()))  # rounded up to whole pages
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(baskets)
-    rules = (model.associationRules.where((F.col("consequent")[0] == UNWANTED) & (F.size("antecedent") <= MAX_WORDS))
+    rules = (model.associationRules.where(F.col("consequent")[0] == UNWANTED)
              .select(F.array_sort("antecedent").alias("words"), "confidence", "support"))
     part = rules.select(F.col("words").alias("part"), F.element_at("words", 1).alias("first"))
     wider = rules.select("words", F.explode("words").alias("first")).join(part, "first").where(

@@ -255,3 +255,9 @@ def test_url_verdicts(spark):
     got = {r.page_id: r for r in url_filter.judged(pages, mined, [("allow", "com/")]).collect()}
     assert [got[i].verdict for i in range(1, 6)] == ["block", "allow", "allow", "allow", "allow"]
     assert got[4].rule == "com/" and (got[2].host, got[2].path) == ("news.example.org", "/x") and got[3].host == ""
+
+
+def test_url_rules_need_the_same_pages_at_any_size(spark):
+    rows = spark.range(40_000).select(F.when(F.col("id") < 25, "http://casino.org/a").otherwise("http://news.org/a").alias("url"),
+                                      (F.col("id") < 25).alias("unwanted"))
+    assert [r.words for r in url_filter.mined_rules(rows).collect()] == [["host:casino"]]
