@@ -8,8 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlake.llm import (contamination, exact_dedup, html_text, language, pieces, pseudonyms, quality, simhash,
-                         token_files, url_filter)
+from simlake.llm import (alignment, byte_pairs, centroids, contamination, exact_dedup, html_text, language, pieces,
+                         pseudonyms, quality, simhash, token_files, url_filter)
 
 # Session setting that holds the secret key of the pseudonyms.
 KEY_CONF = "simlake.pseudonym.key"
@@ -22,6 +22,10 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the one of equal text that stays and the size of the group."""
     return exact_dedup.exact_duplicates(_table(spark, sf_dir, "documents"))
@@ -84,8 +88,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place, number and checksum of every document's token ids, read back from the token files."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_files.token_index(_table(spark, sf_dir, "documents"), tokenizer, end_id=1)
+    return token_files.token_index(_table(spark, sf_dir, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
 
 
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,3 +98,31 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     samples = language.dictionaries(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.predicted(F.col("text"), samples).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components, its distance, and the centroid's checksum."""
+    vectors = centroids.lattice_vectors(_table(spark, sf_dir, "embeddings"), dimensions=64, scale=1024)
+    # A fixed shuffle of the ids picks the first centroids.
+    found = centroids.clustered(vectors, k=8, rounds=10, order=lambda vec_id: F.sha2(
+        F.concat(F.lit("3:"), F.coalesce(vec_id.cast("string"), F.lit(""))), 256))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how well the corpus supports the links."""
+    rows = alignment.aligned(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                             _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    rows = alignment.with_support(rows.withColumn("groups_sha256", digest).drop("groups"))
+    return rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def byte_pair_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and checksum of every document's byte-pair ids, and the checksum of the text they decode to."""
+    coded = byte_pairs.coded(spark, F.col("text"), _tokenizer("byte_bpe_50k.json"))
+    rows = _table(spark, sf_dir, "documents").select("doc_id", coded.alias("coded"))
+    return rows.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"),
+                       F.sha2("coded.decoded", 256).alias("decoded_sha256"))
