@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.operators import integrity
-from simlake.plans import (analysis, export, ingest, maintenance, model, monitoring, retention, reviews,
-                           trajectories)
+from simlake.plans import (analysis, build, export, gravity, ingest, maintenance, model, monitoring, reconcile,
+                           retention, reviews, trajectories, whole_runs)
 from simlake.plans.catalog import Catalog, open_catalog
 from simlake.policy import GUIDE
 from simlake.session import DEFAULT_NOW, build_session
@@ -355,8 +355,8 @@ def export_failures(spark: SparkSession, root: str, warehouse: str | None = None
     return export.export_failures(_store(spark, root, warehouse), **params)
 
 
-def _retry_result(wh: Warehouse, paths: dict[str, str]) -> DataFrame:
-    return wh.read_path(paths["export_outcomes"]).select(
+def _retry_result(wh: Warehouse, paths: list[str]) -> DataFrame:
+    return wh.read_path(paths).select(
         "run_id", F.col("prev_last_attempt_at").alias("previous_attempt_at"), "outcome",
         F.coalesce("status", "prev_status").alias("status"),
         F.coalesce("attempts", "prev_attempts").alias("attempts"))
@@ -365,13 +365,17 @@ def _retry_result(wh: Warehouse, paths: dict[str, str]) -> DataFrame:
 def retry_failed(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Re-export every FAILED run and return its outcome and ledger state."""
     wh = _warehouse(spark, "retry_failed", warehouse)
-    return _retry_result(wh, export.retry_failed(spark, _store(spark, root), wh, **params))
+    export.retry_failed(spark, _store(spark, root), wh, **params)
+    return _retry_result(wh, export.retries(wh, "retry_failed", params.get("now", DEFAULT_NOW)))
 
 
-def retry_with_backoff(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
+def retry_with_backoff(spark: SparkSession, root: str, warehouse: str | None = None,
+                       now: dt.datetime = DEFAULT_NOW, max_attempts: int = 5, wait_minutes: int = 60) -> DataFrame:
     """Re-export FAILED runs under the attempt cap and after the wait."""
     wh = _warehouse(spark, "retry_with_backoff", warehouse)
-    return _retry_result(wh, export.retry_with_backoff(spark, _store(spark, root), wh, **params))
+    export.retry_with_backoff(spark, _store(spark, root), wh, now, max_attempts, wait_minutes)
+    return _retry_result(wh, export.retries(wh, "retry_with_backoff", now, max_attempts=max_attempts,
+                                            wait_minutes=wait_minutes))
 
 
 def export_predecessors(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
@@ -609,6 +613,51 @@ def run_timeline(spark: SparkSession, root: str, warehouse: str | None = None, *
     return analysis.run_timeline(_store(spark, root, warehouse), **params)
 
 
+# Pairs of bodies and orbits ----------------------------------------------------------------
+def close_encounters(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
+    """Pairs of bodies of one step at most 5 million km apart, and whether they are bound."""
+    return gravity.close_encounters(_store(spark, root, warehouse), **params)
+
+
+def energy_balance(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
+    """Kinetic, potential and total energy of every run at every recorded step."""
+    return gravity.energy_balance(_store(spark, root, warehouse), **params)
+
+
+def final_orbits(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
+    """Orbit of every final body around the heaviest one of its run."""
+    return gravity.final_orbits(_store(spark, root, warehouse), **params)
+
+
+# Whole runs and the catalog over time -------------------------------------------------------
+def ingest_whole_runs(spark: SparkSession, root: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
+    """Take in each delivered run with all its steps and bodies, or nothing of it; return the verdicts."""
+    wh = _warehouse(spark, "ingest_whole_runs", warehouse)
+    return wh.read_path(whole_runs.ingest_whole_runs(_store(spark, root), wh, strict)["run_verdicts"])
+
+
+def archive_runs(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
+    """Move runs received over 14 days ago and exported since to the archive; return them."""
+    wh = _warehouse(spark, "archive_runs", warehouse)
+    return wh.read_path(whole_runs.archive_runs(_store(spark, root), wh, **params))
+
+
+def build_catalog(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
+    """Ingest the delivered tables, export, apply the reviews and report from the stored catalog."""
+    return build.build_catalog(_store(spark, root), _warehouse(spark, "build_catalog", warehouse), **params)
+
+
+def repair_ledger(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Correct the export ledger by the catalog and return what was found for each run."""
+    wh = _warehouse(spark, "repair_ledger", warehouse)
+    return wh.read_path(reconcile.repair_ledger(_store(spark, root), wh)["ledger_repairs"])
+
+
+def catalog_growth(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Per day: runs imported into and purged from the catalog, its size and the purges that ran."""
+    return reconcile.catalog_growth(_store(spark, root, warehouse))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m simlake.jobs")
     parser.add_argument("job")

@@ -265,12 +265,14 @@ def export(spark: SparkSession, store: Store, warehouse: Warehouse, run_ids: Run
     replaces the stored ledger as the starting state (e.g. after registering new runs), and
     ``extra`` tables are published in the same commit.
     """
-    ids_param = ids_name(run_ids)
-    batch_id = batch_id or batch_name(job, now, run_ids=ids_param, policy=policy.name)
+    store = store.with_warehouse(warehouse)
+    if batch_id is None:
+        # Named by the runs and steps there are, so that the same call exports later deliveries.
+        found = None if run_ids is not None else [content_mark(x, x.columns) for x in (store.runs, store.steps)]
+        batch_id = batch_name(job, now, run_ids=ids_name(run_ids), policy=policy.name, found=found)
     done = warehouse.batch(batch_id)
     if done is not None:
         return done
-    store = store.with_warehouse(warehouse)
     batch = warehouse.begin(batch_id, job)
     if ledger is not None:
         ledger = batch.stage("_start_ledger", ledger, publish=False)
@@ -400,14 +402,34 @@ WHERE run_id NOT IN (SELECT run_id FROM export_ledger)
 
 
 # Retries and predecessor closing ----------------------------------------------------------
+def retries(warehouse: Warehouse, job: str, now: dt.datetime, **params: object) -> list[str]:
+    """Paths of the outcomes of all retries that ``job`` committed at ``now``."""
+    return [tables["export_outcomes"] for tables in warehouse.batches(batch_name(job, now, **params) + "-")]
+
+
+def _retry(spark: SparkSession, store: Store, warehouse: Warehouse, due: DataFrame, job: str, now: dt.datetime,
+           **params: object) -> dict[str, str]:
+    """Export the runs of ``due`` that no committed retry of this job at ``now`` has tried yet; without
+    any, return the last such retry."""
+    name = batch_name(job, now, **params)
+    done = warehouse.batches(name + "-")
+    if done:
+        tried = warehouse.read_path(retries(warehouse, job, now, **params)).select("run_id")
+        due = due.join(tried, "run_id", "left_anti")
+        if due.isEmpty():
+            return done[-1]
+    order = [F.col("prev_last_attempt_at").asc_nulls_first(), F.col("run_id")]
+    return export(spark, store, warehouse, due, now, DEFAULT, job=job, history_order=order,
+                  batch_id=f"{name}-{len(done):04d}")
+
+
 def retry_failed(spark: SparkSession, store: Store, warehouse: Warehouse,
                  now: dt.datetime = DEFAULT_NOW) -> dict[str, str]:
     """Re-export every FAILED run with no cap on attempts; history ids follow the previous
     attempt time, oldest (and never attempted) first."""
     ledger = store.with_warehouse(warehouse).ledger
     failed = ledger.filter(F.col("status") == FAILED).select("run_id")
-    order = [F.col("prev_last_attempt_at").asc_nulls_first(), F.col("run_id")]
-    return export(spark, store, warehouse, failed, now, DEFAULT, job="retry_failed", history_order=order)
+    return _retry(spark, store, warehouse, failed, "retry_failed", now)
 
 
 def backoff_eligible(ledger: DataFrame, now: dt.datetime, max_attempts: int = 5,
@@ -425,11 +447,8 @@ def retry_with_backoff(spark: SparkSession, store: Store, warehouse: Warehouse,
     """Retry failed exports only under the attempt cap and after the wait."""
     ledger = store.with_warehouse(warehouse).ledger
     eligible = backoff_eligible(ledger, now, max_attempts, wait_minutes)
-    order = [F.col("prev_last_attempt_at").asc_nulls_first(), F.col("run_id")]
-    return export(spark, store, warehouse, eligible, now, DEFAULT, job="retry_with_backoff",
-                  history_order=order,
-                  batch_id=batch_name("retry_with_backoff", now, max_attempts=max_attempts,
-                                      wait_minutes=wait_minutes))
+    return _retry(spark, store, warehouse, eligible, "retry_with_backoff", now,
+                  max_attempts=max_attempts, wait_minutes=wait_minutes)
 
 
 def export_predecessors(spark: SparkSession, store: Store, warehouse: Warehouse,

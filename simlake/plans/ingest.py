@@ -19,9 +19,12 @@ from simlake.operators.ranking import consecutive_rank
 from simlake.policy import DEFAULT, Policy
 from simlake.sources import schemas
 from simlake.sources.store import Store
-from simlake.sources.warehouse import Warehouse, batch_name, content_mark
+from simlake.sources.warehouse import Batch, Warehouse, batch_name, content_mark
 
 QUARANTINE = "quarantine"
+# Ingested tables as stored; bodies also carry their run-range directory.
+STORES = {"sim_runs": schemas.RUN_STORE, "sim_steps": schemas.SIM_STEPS,
+          "body_states": schemas._struct(*((f.name, f.dataType) for f in schemas.BODY_STATES), ("run_range", schemas.L))}
 # Width of the run-range directories of the body store.
 RUN_RANGE_WIDTH = 100
 
@@ -90,7 +93,7 @@ def validate_bodies(bodies: DataFrame, steps: DataFrame, policy: Policy = DEFAUL
 
 def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
            policy: Policy = DEFAULT, rows: DataFrame | None = None,
-           batch_id: str | None = None) -> dict[str, str]:
+           batch_id: str | None = None, strict: bool = False, only_stored_parents: bool = False) -> dict[str, str]:
     """Validate one delivered table and append accepted rows to its store in the warehouse.
 
     ``table`` is ``sim_runs``, ``sim_steps`` or ``body_states``.  Publishes the validation
@@ -99,57 +102,91 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     ``rows`` validates and appends those rows (for example literal rows made with
     ``createDataFrame``) instead of the delivered table; name the batch with ``batch_id``.
     Rows whose key is already stored are not appended again.
+
+    A step needs a run and a body needs a step, delivered with it or stored before; with
+    ``only_stored_parents`` stored ones alone count.  With ``strict`` a row that breaks a rule makes
+    the job fail with :class:`BrokenRules` and stores nothing.
     """
     if rows is not None and batch_id is None:
         raise ValueError("name the batch of explicit rows with batch_id")
     delivered = store.table(table) if rows is None else rows.select(*schemas.columns(schemas.DELIVERED[table]))
     # Named by what was delivered, so that the same folder with more rows is a new batch.
+    parent = {"sim_steps": ("sim_runs", ["run_id"]), "body_states": ("sim_steps", ["run_id", "step"])}.get(table)
+    parents = parent and known_parents(store, warehouse, *parent, only_stored_parents)
     batch_id = batch_id or batch_name(f"ingest_{table}", None, root=store.root, policy=policy.name,
-                                      rows=content_mark(delivered, delivered.columns))
+                                      rows=content_mark(delivered, delivered.columns),
+                                      parents=parent and content_mark(parents, parents.columns))
     done = warehouse.batch(batch_id)
     if done is not None:
         return done
     batch = warehouse.begin(batch_id, f"ingest_{table}")
-    stored_name = f"{table}_store"
     if table == "sim_runs":
         labelled = validate_runs(delivered, policy)
         report_cols = labelled.columns
         keys, store_schema = ["run_id"], schemas.RUN_STORE
     elif table == "sim_steps":
-        labelled = validate_steps(delivered, store.sim_runs)
+        labelled = validate_steps(delivered, parents)
         report_cols = labelled.columns
         keys, store_schema = ["run_id", "step"], schemas.SIM_STEPS
     elif table == "body_states":
         # Validated once with every column kept; report, store and quarantine read the copy.
-        labelled = validate_bodies(delivered, store.sim_steps, policy, keep_columns=True)
+        labelled = validate_bodies(delivered, parents, policy, keep_columns=True)
         report_cols = ["body_id", "run_id", "step", "name", "accepted", "rules"]
         keys, store_schema = ["body_id"], schemas.BODY_STATES
     else:
         raise ValueError(f"cannot ingest {table}")
     labelled = batch.stage(f"_{table}_validated", labelled, publish=False)
+    if strict:
+        refuse_broken(labelled, "rules")
     batch.stage(f"{table}_report", labelled.select(*report_cols), compact=True)
     accepted = labelled.filter("accepted").select(*schemas.columns(store_schema))
-    existing = warehouse.read(stored_name, store_schema)
     rejected = labelled.filter(~F.col("accepted")).select(
         *[c for c in labelled.columns if c not in ("accepted", "rules")], "rules")
     held = warehouse.read(f"{table}_{QUARANTINE}", rejected.schema)
     if held is not None:
         rejected = rejected.join(held.select(*keys), keys, "left_anti")
+    append_new(batch, table, accepted)
+    batch.stage(f"{table}_{QUARANTINE}", rejected, compact=True, append=True)
+    return batch.commit()
+
+
+def append_new(batch: Batch, table: str, accepted: DataFrame) -> None:
+    """Stage the accepted rows of a raw table whose key is not stored yet as a layer of its store."""
+    name, warehouse = f"{table}_store", batch.warehouse
+    existing = warehouse.read(name, STORES[table])
     if table != "body_states":
         if existing is not None:
-            accepted = accepted.join(existing.select(*keys), keys, "left_anti")
-        batch.stage_all({stored_name: accepted, f"{table}_{QUARANTINE}": rejected}, compact=True, append=True)
-        return batch.commit()
+            accepted = accepted.join(existing.select(*schemas.KEYS[table]), schemas.KEYS[table], "left_anti")
+        batch.stage(name, accepted, compact=True, append=True)
+        return
     # The body store lies in run-range directories: new bodies are compared only with those
     # between the least and the greatest range they touch.
     accepted = accepted.withColumn("run_range", run_range(RUN_RANGE_WIDTH))
     if existing is not None:
         join_keys = ["run_range", "run_id", "step", "body_id"]
-        prior = existing.select(*join_keys)
-        accepted = accepted.join(touched(prior, accepted), join_keys, "left_anti")
-    batch.stage(stored_name, accepted, compact=True, append=True, partition_by=["run_range"])
-    batch.stage(f"{table}_{QUARANTINE}", rejected, compact=True, append=True)
-    return batch.commit()
+        accepted = accepted.join(touched(existing, accepted).select(*join_keys), join_keys, "left_anti")
+    batch.stage(name, accepted, compact=True, append=True, partition_by=["run_range"])
+
+
+def known_parents(store: Store, warehouse: Warehouse, table: str, keys: list[str],
+                  only_stored: bool = False) -> DataFrame:
+    """Keys of the rows of ``table`` that ``warehouse`` stores and, unless ``only_stored``, of the delivered ones."""
+    stored = warehouse.read(f"{table}_store", STORES[table])
+    known = store.table(table).select(*keys)
+    if only_stored:
+        known = known.limit(0)
+    return (known if stored is None else known.unionByName(stored.select(*keys))).distinct()
+
+
+class BrokenRules(ValueError):
+    """Delivered rows break rules that a strict job demands."""
+
+
+def refuse_broken(labelled: DataFrame, rules: str) -> None:
+    """Raise :class:`BrokenRules` naming the rules that the array column ``rules`` lists anywhere."""
+    names = sorted(r[0] for r in labelled.select(F.explode(rules)).distinct().collect())
+    if names:
+        raise BrokenRules("nothing was stored; broken rules: " + ", ".join(names))
 
 
 def as_stored(warehouse: Warehouse, name: str, df: DataFrame) -> tuple[str, DataFrame, list[str] | None]:

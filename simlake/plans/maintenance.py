@@ -14,7 +14,7 @@ from simlake.policy import FAILED, SUCCESS
 from simlake.session import DEFAULT_NOW
 from simlake.sources import schemas
 from simlake.sources.store import Store
-from simlake.sources.warehouse import Warehouse, batch_name
+from simlake.sources.warehouse import Warehouse, batch_name, content_mark
 
 # Names under which the stored tables and the five standing views are exposed to SQL.
 VIEW_NAMES = ("sim_runs", "sim_steps", "body_states", "export_ledger", "catalog_entries", "review_inbox",
@@ -90,7 +90,8 @@ def reimport_entries(store: Store, now: dt.datetime = DEFAULT_NOW, days: int = 7
 def publish_together(warehouse: Warehouse, tables: dict[str, DataFrame], job: str,
                      now: dt.datetime | None = None) -> dict[str, str]:
     """Stage every table, then make them visible in one commit."""
-    batch_id = batch_name(job, now, tables=tuple(sorted(tables)))
+    marks = {name: content_mark(df, df.columns) for name, df in sorted(tables.items())}
+    batch_id = batch_name(job, now, tables=marks)
     done = warehouse.batch(batch_id)
     if done is not None:
         return done
@@ -119,12 +120,13 @@ def upkeep(spark: SparkSession, store: Store, warehouse: Warehouse, now: dt.date
     purge of catalog runs older than ``days`` and the compaction of tables that collected
     appended layers.  Returns one log row per duty that ran."""
     logs = []
-    retried = export.retry_failed(spark, store, warehouse, now)
-    outcomes = warehouse.read_path(retried["export_outcomes"])
+    export.retry_failed(spark, store, warehouse, now)
+    retried = export.retries(warehouse, "retry_failed", now)
+    outcomes = warehouse.read_path(retried)
     logs.append(outcomes.agg(
         F.lit("retry_failed").alias("duty"), model.now_lit(now).alias("ran_at"),
         F.count("*").alias("runs"), F.count_if(F.col("outcome") == export.EXPORTED).alias("changed"),
-        F.lit(retried["export_outcomes"]).alias("output")))
+        F.lit(",".join(retried)).alias("output")))
     if now.time() == dt.time(0, 0):
         purged = retention.purge(spark, store, warehouse, now, days)
         summary = warehouse.read_path(purged["purge_summary"])

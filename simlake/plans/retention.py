@@ -123,6 +123,8 @@ def purge(spark: SparkSession, store: Store, warehouse: Warehouse, now: dt.datet
         expired = expired.join(catalog.runs.filter(F.col("status").isin(list(protect))).select("run_id"),
                                "run_id", "left_anti")
     removed = batch.stage("purge_removed", expired)
+    batch.stage("purged_runs", catalog.runs.join(removed, "run_id", "left_semi").select(
+        "run_id", "imported_at", model.now_lit(now).alias("purged_at")), append=True)
     counts = removal_counts(catalog, removed).first()
     kept = without_runs(catalog, removed)
     batch.stage_all({name: df.select(*schemas.columns(schemas.CATALOG[name]))

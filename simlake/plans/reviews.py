@@ -19,7 +19,7 @@ from simlake.operators.ranking import consecutive_rank
 from simlake.plans import model
 from simlake.plans.catalog import Catalog, is_committed, open_catalog
 from simlake.sources import schemas
-from simlake.sources.warehouse import Warehouse, batch_name
+from simlake.sources.warehouse import Warehouse, batch_name, content_mark
 from simlake.plans.model import RunIds
 from simlake.policy import DEFAULT, OF_INTEREST, PENDING, Policy
 from simlake.session import DEFAULT_NOW
@@ -181,11 +181,14 @@ def add_reviews(store: Store, warehouse: Warehouse, now: dt.datetime = DEFAULT_N
     ``review_quarantine`` together.  Reviews already in the catalog (same review_id) are
     not added again, so a rerun changes nothing.
     """
-    batch_id = batch_name("add_reviews", now, policy=policy.name)
+    store = store.with_warehouse(warehouse)
+    # Named by the submissions and the runs they may belong to, so that later ones are a new batch.
+    batch_id = batch_name("add_reviews", now, policy=policy.name,
+                          inbox=content_mark(store.inbox, store.inbox.columns),
+                          runs=content_mark(store.entries, ["run_id"]))
     done = warehouse.batch(batch_id)
     if done is not None:
         return done
-    store = store.with_warehouse(warehouse)
     seeded = not is_committed(store)
     batch = warehouse.begin(batch_id, "add_reviews")
     catalog = open_catalog(store, policy, with_reviews=False)

@@ -29,6 +29,7 @@ REVIEW_INBOX = _struct(("review_id", L), ("run_id", L), ("reviewed_at", TS), ("r
 PURGE_LOG = _struct(("log_id", L), ("purged_at", TS), ("runs_removed", L), ("bodies_removed", L),
                     ("reviews_removed", L), ("cutoff", TS), ("elapsed_s", L), ("notes", S),
                     ("steps_removed", L), ("retention_days", I))
+PURGED_RUNS = _struct(("removal_id", L), ("run_id", L), ("imported_at", TS), ("purged_at", TS))
 
 # Tables of the catalog as the export, review and purge jobs write them.
 CATALOG_RUNS = _struct(("run_id", L), ("started_at", TS), ("imported_at", TS), ("initial_bodies", L),

@@ -6,14 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from simlake.sources import schemas
 from simlake.sources.warehouse import Warehouse
 
 
-def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def scan_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema (never inferred)."""
-    return spark.read.schema(schemas.DELIVERED[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schema or schemas.DELIVERED[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 # Ingested tables whose columns differ in type from the delivered ones.
@@ -92,6 +93,13 @@ class Store:
     def purge_log(self) -> DataFrame:
         return self.table("purge_log")
 
+    @property
+    def purged_runs(self) -> DataFrame:
+        """Every removal from the catalog: the delivered ones and those of purges in the warehouse."""
+        delivered = scan_table(self.spark, self.root, "purged_runs", schemas.PURGED_RUNS).drop("removal_id")
+        own = self.warehouse.read("purged_runs", delivered.schema) if self.warehouse is not None else None
+        return delivered if own is None else delivered.unionByName(own)
+
     # one row per key ----------------------------------------------------------------------
     @property
     def runs(self) -> DataFrame:

@@ -105,6 +105,14 @@ class Warehouse:
         rows = [r for r in self._commits() if r.batch_id == batch_id]
         return {r.table_name: r.path for r in rows} or None
 
+    def batches(self, prefix: str) -> list[dict[str, str]]:
+        """Tables of every committed batch whose name starts with ``prefix``, oldest first."""
+        found: dict[str, dict[str, str]] = {}
+        for row in sorted(self._commits(), key=lambda r: r.seq):
+            if row.batch_id.startswith(prefix):
+                found.setdefault(row.batch_id, {})[row.table_name] = row.path
+        return list(found.values())
+
     def read(self, table: str, schema: T.StructType) -> DataFrame | None:
         """The committed table (full version plus later appends), or None if never committed."""
         paths = self.layers().get(table)
@@ -117,11 +125,11 @@ class Warehouse:
             out = out.unionByName(part, allowMissingColumns=True)
         return out
 
-    def read_path(self, path: str, schema: T.StructType | None = None) -> DataFrame:
+    def read_path(self, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*([path] if isinstance(path, str) else path))
 
     # writing -----------------------------------------------------------------------------
     def begin(self, batch_id: str, job: str) -> Batch:

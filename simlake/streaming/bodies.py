@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlake.plans.ingest import INGEST_BODIES_SQL, RUN_RANGE_WIDTH, run_range, touched, validate_bodies
+from simlake.plans.ingest import (INGEST_BODIES_SQL, RUN_RANGE_WIDTH, known_parents, run_range, touched,
+                                  validate_bodies)
 from simlake.sources import schemas
 from simlake.sources.store import Store, stream_source
 from simlake.sources.warehouse import Warehouse
@@ -43,7 +44,8 @@ def ingest_micro_batch(store: Store, warehouse: Warehouse, bodies: DataFrame, ep
         keys = ["run_range", "run_id", "step", "body_id"]
         rows = rows.join(touched(reported.select(*keys), rows), keys, "left_anti")
     rows = batch.stage("_new_bodies", rows, publish=False)
-    verdict = validate_bodies(rows.drop("run_range"), store.sim_steps).withColumn(
+    verdict = validate_bodies(rows.drop("run_range"), known_parents(
+        store, warehouse, "sim_steps", ["run_id", "step"])).withColumn(
         "run_range", run_range(run_range_width))
     report = batch.stage(REPORT, verdict, compact=True, append=True, partition_by=["run_range"])
     labelled = rows.drop("run_range").join(report.select("body_id", "accepted", "rules"), "body_id")

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("sim_runs", "sim_steps", "body_states", "export_ledger", "catalog_entries",
-          "review_inbox", "purge_log")
+          "review_inbox", "purge_log", "purged_runs")
 
 
 def data_dir(sf: str) -> str:

@@ -10,7 +10,8 @@ import compare
 from simlake import jobs
 
 MODULES = ["simlake.plans.analysis", "simlake.plans.trajectories", "simlake.plans.reviews", "simlake.plans.monitoring",
-           "simlake.plans.retention", "simlake.plans.export", "simlake.plans.ingest",
+           "simlake.plans.retention", "simlake.plans.export", "simlake.plans.ingest", "simlake.plans.gravity",
+           "simlake.plans.whole_runs", "simlake.plans.reconcile", "simlake.plans.build",
            "simlake.operators.integrity", "simlake.sources.layout", "simlake.streaming.bodies"]
 # Reference SQL that covers only some columns of a query (the rest is free text).
 PARTIAL = {"export_decision_outcomes": "export_decisions", "ledger_transition_states": "ledger_transitions",
