@@ -12,6 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simlake.llm.staging import stage
+
 # A rule rests on this many labelled pages, however many there are.
 MIN_PAGES = 20
 MIN_CONFIDENCE = 0.8
@@ -40,22 +42,39 @@ def words_of(url: Column) -> Column:
 
 
 def mined_rules(labelled: DataFrame, url_col: str = "url", unwanted_col: str = "unwanted") -> DataFrame:
-    """Rules (``words``, ``confidence``, ``support``) for unwanted pages.
+    """Rules (``items``, ``confidence``, ``support``) for unwanted pages.
 
-    ``labelled`` has a URL and a boolean.  A rule is left out if a part of it is a rule too.
-    Null URLs count as having no words; without labelled rows there are no rules.
+    Words that occur on exactly the same labelled pages are one item, so that copies of a long URL
+    don't give a rule for each combination of its words.  An item is the list of its words, and a
+    rule fits a URL that holds a word of each of its items.  A rule is left out if a part of it is a
+    rule too.  Null URLs count as having no words; without labelled rows there are no rules.
     """
-    marks = F.when(F.col(unwanted_col), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
-    baskets = labelled.where(F.col(unwanted_col).isNotNull()).select(
-        F.concat(words_of(F.col(url_col)), marks).alias("items"))
-    support = min(1.0, (MIN_PAGES - 0.5) / max(1, baskets.count()))  # rounded up to whole pages
+    pages = stage(labelled.where(F.col(unwanted_col).isNotNull()).select(
+        F.monotonically_increasing_id().alias("page"), F.col(unwanted_col).alias("unwanted"),
+        words_of(F.col(url_col)).alias("words")))
+    count = pages.count()
+    # The pages of a word are told by their number and two sums of hashes.
+    place = [F.sum(F.xxhash64("page", F.lit(seed)).cast("decimal(38,0)")).alias(f"sum{seed}") for seed in (0, 1)]
+    words = pages.select("page", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("pages"), *place)
+    groups = stage(words.where(F.col("pages") >= MIN_PAGES).groupBy("pages", "sum0", "sum1").agg(
+        F.array_sort(F.collect_set("word")).alias("item")))
+    heads = groups.select(F.col("item")[0].alias("head"))
+    held = (pages.select("page", F.explode("words").alias("head")).join(heads, "head")
+            .groupBy("page").agg(F.collect_set("head").alias("heads")))
+    none = F.array().cast("array<string>")
+    baskets = pages.join(held, "page", "left").select(F.concat(
+        F.coalesce("heads", none), F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(none)).alias("items"))
+    support = min(1.0, (MIN_PAGES - 0.5) / max(1, count))  # rounded up to whole pages
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(baskets)
     rules = (model.associationRules.where(F.col("consequent")[0] == UNWANTED)
              .select(F.array_sort("antecedent").alias("words"), "confidence", "support"))
     part = rules.select(F.col("words").alias("part"), F.element_at("words", 1).alias("first"))
     wider = rules.select("words", F.explode("words").alias("first")).join(part, "first").where(
         (F.size("part") < F.size("words")) & (F.size(F.array_except("part", "words")) == 0))
-    return rules.join(wider.select("words").distinct(), "words", "left_anti")
+    least = rules.join(wider.select("words").distinct(), "words", "left_anti")
+    return (least.withColumn("head", F.explode("words")).join(groups.withColumn("head", F.col("item")[0]), "head")
+            .groupBy("words", "confidence", "support").agg(F.array_sort(F.collect_list("item")).alias("items"))
+            .select("items", "confidence", "support"))
 
 
 def fixed_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tuple[Column, Column]:
@@ -77,18 +96,24 @@ def judged(pages: DataFrame, mined: DataFrame, fixed: list[tuple[str, str]], id_
     """(id, ``host``, ``path``, ``rule``, ``verdict``, ``matched``) for every row of ``pages``.
 
     ``rule`` is the fixed rule that decides, else null; then mined rules block, and what no
-    rule blocks is allowed.  ``matched`` holds the words of one mined rule that fits.  Null URLs have an
+    rule blocks is allowed.  ``matched`` holds the first word
+    of each item of one mined rule that fits.  Null URLs have an
     empty host and path and are allowed.  Repeated rows are judged alike.
     """
     urls = pages.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"),
                         path_of(F.col(url_col)).alias("path"), words_of(F.col(url_col)).alias("words"))
     held = urls.select(F.array_sort("words").alias("words")).distinct()
-    rules = mined.select(F.col("words").alias("needed"))
-    uses = held.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    rarest = (rules.select("needed", F.explode("needed").alias("word")).join(uses, "word")
-              .groupBy("needed").agg(F.min_by("word", F.struct("uses", "word")).alias("word")))
-    matches = (held.select("words", F.explode("words").alias("word")).join(rarest, "word")
-               .where(F.size(F.array_except("needed", "words")) == 0)
+    # Items are told by their first word from here on.
+    rules = mined.select(F.transform("items", lambda item: item[0]).alias("needed"))
+    heads = mined.select(F.explode("items").alias("item")).distinct().select(
+        F.col("item")[0].alias("head"), F.explode("item").alias("word"))
+    items = held.select("words", F.explode("words").alias("word")).join(heads, "word").groupBy("words").agg(
+        F.collect_set("head").alias("items"))
+    uses = items.select(F.explode("items").alias("head")).groupBy("head").agg(F.count("*").alias("uses"))
+    rarest = (rules.select("needed", F.explode("needed").alias("head")).join(uses, "head")
+              .groupBy("needed").agg(F.min_by("head", F.struct("uses", "head")).alias("head")))
+    matches = (items.select("words", "items", F.explode("items").alias("head")).join(rarest, "head")
+               .where(F.size(F.array_except("needed", "items")) == 0)
                .groupBy("words").agg(F.min("needed").alias("matched")))
     name, verdict = fixed_rule(F.col("host"), F.col("path"), fixed)
     return (urls.withColumn("words", F.array_sort("words")).join(matches, "words", "left")
