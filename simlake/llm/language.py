@@ -6,11 +6,11 @@ dictionary, and the language whose dictionary gives the fewest bytes wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ MARGIN = 0.02
 LEVEL, STRONGEST = 3, 19
 UNKNOWN = "und"
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"\P{L}+")
 
 
 def words(text: str | None) -> bytes:
