@@ -8,19 +8,18 @@ shares.  How many documents hold a pair of tokens linked says which pairs belong
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simlake.llm.byte_pairs import SHORT, WORD_START, BytePairs
+from simlake.llm.byte_pairs import BLOCK, WORD_START, BytePairs, Memory
 from simlake.llm.staging import stage
 
-# Pieces of text whose groups a task remembers, and documents in a batch of results.
-MEMORY, BATCH = 500_000, 1000
 # Pairs whose counts go to every task at most; the counts of all others are joined by a shuffle.
 SHARED_PAIRS = 1 << 20
 
@@ -40,47 +39,46 @@ class Aligner:
         self.apart = rules.add_dummy_prefix and not (
             rules.precompiled_charsmap or rules.remove_extra_whitespaces
             or any("▁" in p.piece.lstrip("▁") for p in proto.pieces))
-        self.known: dict[str, tuple] = {}
+        self.known = Memory(self._learn)
+
+    def _learn(self, pieces: list[str]) -> list[tuple | None]:
+        """Each piece's (tokens of A, of B, groups, linked pairs, groups as text); None if a side
+        doesn't give the piece back."""
+        found = zip(pieces, self.a.encode_pieces(pieces), self.b.encode([x[1:] for x in pieces], num_threads=1))
+        return [self._aligned(x.encode(), a, b) for x, a, b in found]
 
     def _aligned(self, text: bytes, a: list[int], b: list[int]) -> tuple | None:
-        """(tokens of A, of B, groups, linked pairs, groups as text); None if a side doesn't give the text."""
         a_bytes, b_bytes = [self.a.output[x] for x in a], [self.b_output[x] for x in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
+        if not b"".join(a_bytes) == b"".join(b_bytes) == text:
             return None
         a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        a_at, b_at = {end: i for i, end in enumerate(a_ends)}, {end: i for i, end in enumerate(b_ends)}
+        a_at, b_at = dict(zip(a_ends, range(len(a)))), dict(zip(b_ends, range(len(b))))
         i = j = 0
-        groups, links = [], []
+        groups, links = [], array("q")
         for end in sorted(a_at.keys() & b_at.keys()):
             next_i, next_j = a_at[end] + 1, b_at[end] + 1
             groups.append(",".join(map(str, a[i:next_i])) + "|" + ",".join(map(str, b[j:next_j])))
-            while i < next_i and j < next_j:
+            while i < next_i:
                 links.append(a[i] << 32 | b[j])
                 # The token that ends first shares no more bytes; both end at the group's end only.
                 done, other = a_ends[i], b_ends[j]
                 i, j = i + (done <= other), j + (other <= done)
-        return len(a), len(b), len(groups), np.array(links, np.int64).tobytes(), ";".join(groups)
-
-    def align(self, text: str | None) -> tuple | None:
-        """Groups and links of a space and the text; None for null and empty texts and where the
-        tokens of a side don't give the text back."""
-        if not text:
-            return None
-        text = " " + text
-        pieces = WORD_START.split(text) if self.apart else [text]
-        found = {}
-        if new := list(set(pieces).difference(self.known)):
-            if len(self.known) + len(new) > MEMORY:
-                self.known.clear()
-                new = list(set(pieces))
-            found = {x: self._aligned(x.encode(), a, b) for x, a, b in zip(
-                new, self.a.encode_pieces(new), self.b.encode([x[1:] for x in new], num_threads=1))}
-            self.known.update((x, y) for x, y in found.items() if len(x) <= SHORT)
-        parts = [self.known[x] if x in self.known else found[x] for x in pieces]
-        if None in parts:
-            return None
-        n_a, n_b, n_groups, links, groups = zip(*parts)
-        return sum(n_a), sum(n_b), sum(n_groups), b"".join(links), ";".join(groups)
+        return len(a), len(b), len(groups), links.tobytes(), ";".join(groups)
+
+    def align_all(self, texts: list[str | None]) -> list[tuple]:
+        """Groups and links of a space and each text; zeros and nothing for null and empty texts and
+        where the tokens of a side don't give the text back."""
+        pieces = [() if not x else WORD_START.split(" " + x) if self.apart else (" " + x,) for x in texts]
+        known = self.known.of(chain.from_iterable(pieces))
+        out = []
+        for parts in pieces:
+            parts = [known[x] for x in parts]
+            if not parts or None in parts:
+                out.append((0, 0, 0, b"", ""))
+                continue
+            n_a, n_b, n_groups, links, groups = zip(*parts)
+            out.append((sum(n_a), sum(n_b), sum(n_groups), b"".join(links), ";".join(groups)))
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -105,11 +103,10 @@ def aligned(docs: DataFrame, tokenizer_file: str, model_file: str, id_col: str =
     def run(batches):
         aligner = _loaded(*shared.value)
         for batch in batches:
-            for at in range(0, len(batch), BATCH):
-                part = batch.slice(at, BATCH)
+            for at in range(0, len(batch), BLOCK):
+                part = batch.slice(at, BLOCK)
                 rows, pairs, times = [], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
-                for text in part.column(1).to_pylist():
-                    n_a, n_b, n_groups, links, groups = aligner.align(text) or (0, 0, 0, b"", "")
+                for n_a, n_b, n_groups, links, groups in aligner.align_all(part.column(1).to_pylist()):
                     linked, number = np.unique(np.frombuffer(links, np.int64), return_counts=True)
                     rows.append((n_a, n_b, n_groups, len(links) // 8, groups))
                     pairs.append(linked)

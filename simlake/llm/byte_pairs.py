@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 # Bytes of a leaf; longer words are encoded by joining leaves.
 LEAF = 16
-# Pieces of text whose ids a task remembers, and the length up to which it does.
-MEMORY, SHORT = 500_000, 100
+# Characters of text whose ids a task remembers, and texts that are encoded together.
+MEMORY, BLOCK = 5_000_000, 500
 # White space and text before a word never change how the text from its space on is split.
 WORD_START = re.compile(r"(?<=[^ ▁])(?= [^\s▁])")
 
@@ -38,6 +39,23 @@ def _byte_names() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class Memory:
+    """Results for pieces of text met before, forgotten all at once when there are too many."""
+
+    def __init__(self, work: Callable[[list[str]], list]):
+        self.work, self.known, self.size = work, {}, 0
+
+    def of(self, pieces: Iterable[str]) -> dict:
+        """A dictionary that holds the results of these pieces, and perhaps of others."""
+        pieces = set(pieces)
+        if self.size > MEMORY:
+            self.known, self.size = {}, 0
+        new = [x for x in pieces if x not in self.known]
+        self.known.update(zip(new, self.work(new)))
+        self.size += sum(map(len, new))
+        return self.known
+
+
 class BytePairs:
     """A byte-level tokenizer, from the text of its JSON file.
 
@@ -66,7 +84,7 @@ class BytePairs:
         codes = {name: byte for byte, name in _byte_names().items()}
         self.output = {i: x.content.encode() if (x := added.get(i)) else bytes(map(codes.__getitem__, name))
                        for i, name in self.names.items()}
-        self.known: dict[str, bytes] = {}
+        self.known = Memory(self._learn)
 
     def _merged(self, words: list[str]) -> list[list[int]]:
         return [x.ids for x in self.pairs.encode_batch_fast(words, add_special_tokens=False)]
@@ -111,27 +129,16 @@ class BytePairs:
         found.update((x, y.ids) for x, y in zip(short, self.leaves.encode_batch_fast(short, add_special_tokens=False)))
         return [found[x] for x in pieces]
 
-    def _plain(self, text: str) -> bytes:
-        pieces = WORD_START.split(text)
-        if new := list(set(pieces).difference(self.known)):
-            if len(self.known) + len(new) > MEMORY:
-                self.known.clear()
-                new = list(set(pieces))
-            found = {x: array("i", ids).tobytes() for x, ids in zip(new, self.encode_pieces(new))}
-            self.known.update((x, ids) for x, ids in found.items() if len(x) <= SHORT)
-            if any(len(x) > SHORT for x in new):
-                return b"".join(found[x] if x in found else self.known[x] for x in pieces)
-        return b"".join(map(self.known.__getitem__, pieces))
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a text; none for a null or empty one."""
-        if not text:
-            return np.empty(0, np.int32)
-        if self.special is None or not self.special.search(text):
-            return np.frombuffer(self._plain(text), np.int32)
-        return np.frombuffer(b"".join(
-            array("i", [self.added[x]]).tobytes() if x in self.added else self._plain(x)
-            for x in self.special.split(text) if x), np.int32)
+    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; none for a null or empty one."""
+        parts = [self.special.split(x or "") if self.special else [x or ""] for x in texts]
+        pieces = [[[x] if x in self.added else WORD_START.split(x) for x in y if x] for y in parts]
+        known = self.known.of(chain.from_iterable(chain.from_iterable(pieces)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, chain.from_iterable(x))), np.int32) for x in pieces]
+
+    def _learn(self, pieces: list[str]) -> list[bytes]:
+        plain = iter(self.encode_pieces([x for x in pieces if x not in self.added]))
+        return [array("i", [self.added[x]] if x in self.added else next(plain)).tobytes() for x in pieces]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, special tokens included; bytes that are no UTF-8 become replacement characters."""
@@ -155,7 +162,8 @@ def coded(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def run(texts: pa.Array) -> pa.Array:
         tokenizer = loaded(shared.value)
-        ids = [tokenizer.encode(x) for x in texts.to_pylist()]
+        texts = texts.to_pylist()
+        ids = [x for at in range(0, len(texts), BLOCK) for x in tokenizer.encode_all(texts[at:at + BLOCK])]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
         return pa.StructArray.from_arrays([lists, pa.array(map(tokenizer.decode, ids), pa.string())],

@@ -132,7 +132,7 @@ def clustered(vectors: DataFrame, k: int, rounds: int, order: Callable, id_col:
 
     Returns the id, ``cluster``, ``distance`` (squared), ``cluster_inertia`` and ``inertia``
     (distances summed over the cluster and over all) and ``centroid``.  No vectors give no rows.
-    A squared distance beyond 64 bits is an error.
+    A distance or inertia beyond 64 bits is an error.
     """
     vectors = stage(vectors)
     first = vectors.orderBy(order(F.col(id_col)), "vector").limit(k).select("vector").collect()
@@ -149,7 +149,7 @@ def clustered(vectors: DataFrame, k: int, rounds: int, order: Callable, id_col:
     def run(batches):
         tournament = Tournament(centroids)
         places = pa.array(centroids, pa.list_(pa.int64()))
-        per_cluster = np.array([inertia.get(i, 0) for i in range(len(centroids))])
+        per_cluster = np.array([inertia.get(i, 0) for i in range(len(centroids))], np.int64)
         for ids, rows in _blocks(batches):
             best, distance = tournament.winners(rows)
             yield pa.RecordBatch.from_arrays(
