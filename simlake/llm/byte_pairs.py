@@ -42,13 +42,13 @@ def _byte_names() -> dict[int, str]:
 class Memory:
     """Results for pieces of text met before, forgotten all at once when there are too many."""
 
-    def __init__(self, work: Callable[[list[str]], list]):
-        self.work, self.known, self.size = work, {}, 0
+    def __init__(self, work: Callable[[list[str]], list], limit: int = MEMORY):
+        self.work, self.limit, self.known, self.size = work, limit, {}, 0
 
     def of(self, pieces: Iterable[str]) -> dict:
         """A dictionary that holds the results of these pieces, and perhaps of others."""
         pieces = set(pieces)
-        if self.size > MEMORY:
+        if self.size > self.limit:
             self.known, self.size = {}, 0
         new = [x for x in pieces if x not in self.known]
         self.known.update(zip(new, self.work(new)))

@@ -13,6 +13,7 @@ import re
 import zlib
 from array import array
 from functools import lru_cache
+from itertools import chain
 from unicodedata import is_normalized
 
 import numpy as np
@@ -22,13 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from simlake.llm.byte_pairs import BLOCK, Memory
 from simlake.llm.staging import work_folder
 
 # A shard is closed once it holds this many ids; a longer document stays in one shard.
 SHARD_IDS = 1 << 21
-# Words whose ids a task remembers.
-MEMORY = 1_000_000
-_SIGNS = re.compile(r"(?:[^\w\s]|_)[,.]\s")
+# Characters of words whose ids a task remembers.
+MEMORY = 12_000_000
+_SIGNS = re.compile(r"[,.](?<=[^\w\s][,.]|_[,.])\s")
 
 
 class WaveletMatrix:
@@ -139,20 +141,15 @@ class WordTokens:
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.levels = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.type = np.dtype("<u2" if self.levels <= 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text.
-
-        Words are told apart as little as the tokenizer does, which lowers the case and takes
-        a comma or full stop after a letter for a word of its own.  A text that holds a special
-        token is encoded whole.
-        """
-        if any(x in text for x in self.special):
-            self.tokenizer.encode_special_tokens = False
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            self.tokenizer.encode_special_tokens = True
-            return np.array(ids, self.type)
+        self.known = Memory(self._learn, MEMORY)
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array(self.type.char, x.ids).tobytes() for x in found]
+
+    def _words(self, text: str) -> list[str]:
+        """Words told apart as little as the tokenizer does, which lowers the case and takes a comma or
+        full stop after a letter for a word of its own."""
         text = text.replace("\n", " ")
         small = text.lower()
         # Σ and İ depend on their neighbours in lower case.  The tokenizer composes characters before it
@@ -161,15 +158,19 @@ class WordTokens:
             text = small
             if not _SIGNS.search(text):
                 text = text.replace(", ", " , ").replace(". ", " . ")
-        words = text.split(" ")
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > MEMORY:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = array(self.type.char, found.ids).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.type)
+        return text.split(" ")
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text.  A text that holds a special token is encoded whole."""
+        whole = [i for i, text in enumerate(texts) if any(x in text for x in self.special)]
+        words = [[] if i in whole else self._words(text) for i, text in enumerate(texts)]
+        known = self.known.of(chain.from_iterable(words))
+        out = [np.frombuffer(b"".join(map(known.__getitem__, x)), self.type) for x in words]
+        self.tokenizer.encode_special_tokens = False
+        for i in whole:
+            out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, self.type)
+        self.tokenizer.encode_special_tokens = True
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -199,13 +200,15 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str,
                 [pa.array([x], t) for x, t in zip([part, number, ids, list(map(len, pieces)), data], schema.types)],
                 schema=schema)
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids.append(doc)
-                pieces.append(np.append(tokens.encode(text or ""), tokens.type.type(end_id)))
-                size += len(pieces[-1])
-                if size >= SHARD_IDS:
-                    yield closed()
-                    ids, pieces, size, number = [], [], 0, number + 1
+            for at in range(0, len(batch), BLOCK):
+                docs, texts = (x.to_pylist() for x in batch.slice(at, BLOCK).columns)
+                for doc, found in zip(docs, tokens.encode_all([x or "" for x in texts])):
+                    ids.append(doc)
+                    pieces.append(np.append(found, tokens.type.type(end_id)))
+                    size += len(pieces[-1])
+                    if size >= SHARD_IDS:
+                        yield closed()
+                        ids, pieces, size, number = [], [], 0, number + 1
         if ids:
             yield closed()
 

@@ -160,7 +160,7 @@ def test_token_ids_match_the_library():
     library, tokens = Tokenizer.from_str(model), token_files.WordTokens(model)
     for text in ("H\u0331 and T\u0308, J\u030c. Done", "E\u0301t\u00c9, a\u0323\u0302 \u212b \u2126", "One, TWO. <|endoftext|>Three",
                  "a<|startoftext|> b", "<|ENDOFTEXT|> in capitals, twice. <|EndOfText|>", "ΟΔΟΣ İI, x"):
-        assert tokens.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+        assert tokens.encode_all([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_wavelet_matrix_lookups():
@@ -246,6 +246,32 @@ def test_main_text_in_marked_wrappers():
         assert html_text.main_text(f"<article>{text}{rest}</article>") == "A sentence of the story.", rest
 
 
+def test_main_text_of_unusual_pages():
+    text = "The story goes on for a while here, until it comes to an end."
+    for page, want in [
+        (f"<form runat=server><div class=menu>Home</div><h1>Title</h1><p>{text}</p></form><form><p>Join us now.</p></form>", f"Title\n{text}"),
+        (f"<article data-title='The hidden truth'><p>{text}</p></article>", text),
+        (f"<article><p>Start <strong class='notice'>Important:</strong> {text}</p></article>", f"Start Important: {text}"),
+        (f"<article><p>{text} One <span class='ad'><span>x</span> buy now</span> two.</p></article>", f"{text} One two."),
+        (f"<table><tr><td class='sidebar'><p>{text}</p><td class='menu'>Home</td><td><h1>T</h1><p>{text}</p></td></table>", f"T\n{text}"),
+        (f"<div hidden>{text}</div><div style='top:0;display:none'>{text}</div><main>{text}</main>", text),
+    ]:
+        assert html_text.main_text(page) == want
+
+
+def test_cut_matches_brute_force():
+    rng = np.random.default_rng(1)
+    for _ in range(300):
+        size = int(rng.integers(2, 8))
+        capacities = [tuple(map(int, rng.integers(0, 10, 2))) for _ in range(size)]
+        edges = [(*map(int, rng.choice(size, 2, replace=False)), int(rng.integers(0, 6))) for _ in range(10)]
+
+        def cost(side):
+            return sum(b if inside else a for (a, b), inside in zip(capacities, side)) + sum(
+                c for a, b, c in edges if side[a] != side[b])
+        assert cost(html_text.content_side(capacities, edges)) == min(map(cost, itertools.product([0, 1], repeat=size)))
+
+
 def test_url_verdicts(spark):
     urls = [f"http://{'casino' if i % 4 == 0 else 'news'}-{i}.example.org/a/{i}" for i in range(200)]
     labelled = spark.createDataFrame([(u, "casino" in u) for u in urls], "url string, unwanted boolean")
@@ -260,4 +286,33 @@ def test_url_verdicts(spark):
 def test_url_rules_need_the_same_pages_at_any_size(spark):
     rows = spark.range(40_000).select(F.when(F.col("id") < 25, "http://casino.org/a").otherwise("http://news.org/a").alias("url"),
                                       (F.col("id") < 25).alias("unwanted"))
-    assert [r.words for r in url_filter.mined_rules(rows).collect()] == [["host:casino"]]
+    assert [r["items"] for r in url_filter.mined_rules(rows).collect()] == [[["host:casino"]]]
+
+
+def test_url_rules_match_brute_force(spark):
+    rng, names = np.random.default_rng(5), "abcdefg"
+    rows = []
+    for _ in range(150):
+        held = {x for x in names if rng.random() < 0.5}
+        held |= {"b"} if "a" in held else set()
+        held = held | {"d"} if "c" in held else held - {"d"}  # c and d stand on the same pages
+        rows.append((frozenset(held), bool({"a", "e"} <= held or "c" in held and "f" in held or rng.random() < 0.1)))
+    rules = []
+    for size in range(1, 8):
+        for part in map(set, itertools.combinations(names, size)):
+            marks = [bad for held, bad in rows if part <= held]
+            if sum(marks) >= url_filter.MIN_PAGES and sum(marks) >= url_filter.MIN_CONFIDENCE * len(marks):
+                rules.append(part)
+    assert {1, 2} <= set(map(len, rules))
+    urls = [set(x) for size in range(8) for x in itertools.combinations(names, size)]
+    labelled = spark.createDataFrame([("x://1/" + "/".join(held), bad) for held, bad in rows], "url string, unwanted boolean")
+    pages = spark.createDataFrame([(i, "x://1/" + "/".join(x)) for i, x in enumerate(urls)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judged(pages, url_filter.mined_rules(labelled), []).collect()}
+    assert got == {i: "block" if any(rule <= x for rule in rules) else "allow" for i, x in enumerate(urls)}
+
+
+def test_copies_of_a_long_url_are_one_item(spark):
+    long = "http://shop.org/" + "-".join(f"word{chr(97 + i)}" for i in range(26))
+    labelled = spark.createDataFrame([(long, True)] * 25 + [("http://news.org/a", False)] * 100, "url string, unwanted boolean")
+    (rule,) = url_filter.mined_rules(labelled).collect()
+    assert len(rule["items"]) == 1 and len(rule["items"][0]) == 27
