@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.operators import integrity
-from simlake.plans import (analysis, build, export, gravity, ingest, maintenance, model, monitoring, reconcile,
-                           retention, reviews, trajectories, whole_runs)
+from simlake.plans import (analysis, build, clusters, export, forecast, gravity, ingest, judgement, maintenance, model,
+                           monitoring, reconcile, retention, reviews, trajectories, whole_runs)
 from simlake.plans.catalog import Catalog, open_catalog
 from simlake.policy import GUIDE
 from simlake.session import DEFAULT_NOW, build_session
@@ -629,6 +629,37 @@ def final_orbits(spark: SparkSession, root: str, warehouse: str | None = None, *
     return gravity.final_orbits(_store(spark, root, warehouse), **params)
 
 
+def body_groups(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
+    """Groups of bodies of one step that hang together by links of at most 10 million km."""
+    return clusters.body_groups(_store(spark, root, warehouse), **params)
+
+
+def merger_tree(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Every vanished body with the one that probably absorbed it and the one that survives in the end."""
+    return clusters.merger_tree(_store(spark, root, warehouse))
+
+
+def survivor_forecast(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Bodies that each unfinished run will have left at its planned end; finished runs show how good that is."""
+    return forecast.survivor_forecast(_store(spark, root, warehouse))
+
+
+# Reviews in context --------------------------------------------------------------------------
+def calibrated_scores(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Per reviewed catalog run: its mean score, and a score with strict and lenient reviewers evened out."""
+    return judgement.calibrated_scores(_store(spark, root, warehouse))
+
+
+def similar_runs(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
+    """For each catalog run without a review, the five reviewed runs that ended most like it."""
+    return judgement.similar_runs(_store(spark, root, warehouse), **params)
+
+
+def catalog_periods(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The periods that each run spent in the catalog under one review status, removed runs included."""
+    return judgement.catalog_periods(_store(spark, root, warehouse))
+
+
 # Whole runs and the catalog over time -------------------------------------------------------
 def ingest_whole_runs(spark: SparkSession, root: str, warehouse: str | None = None, strict: bool = False) -> DataFrame:
     """Take in each delivered run with all its steps and bodies, or nothing of it; return the verdicts."""
