@@ -32,7 +32,7 @@ from simlake.session import DEFAULT_NOW, build_session
 from simlake.sources import layout, schemas
 from simlake.sources.store import Store
 from simlake.sources.warehouse import Warehouse, batch_name, content_mark
-from simlake.streaming import arrival
+from simlake.streaming import arrival, assembly
 from simlake.streaming import bodies as body_stream
 
 
@@ -667,6 +667,11 @@ def ingest_whole_runs(spark: SparkSession, root: str, warehouse: str | None = No
     return wh.read_path(whole_runs.ingest_whole_runs(_store(spark, root), wh, strict)["run_verdicts"])
 
 
+def assemble_runs(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
+    """Take in headers, steps and bodies as streams, in any order; return what each run has stored and waiting."""
+    return assembly.assemble_runs(spark, root, _warehouse(spark, "assemble_runs", warehouse), **params)
+
+
 def archive_runs(spark: SparkSession, root: str, warehouse: str | None = None, **params) -> DataFrame:
     """Move runs received over 14 days ago and exported since to the archive; return them."""
     wh = _warehouse(spark, "archive_runs", warehouse)

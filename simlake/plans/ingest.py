@@ -54,10 +54,17 @@ def validate_runs(runs: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         "accepted", "rules")
 
 
-def validate_steps(steps: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per distinct (run_id, step): the run must have a header, the step be ≥ 0."""
-    known = runs.select("run_id").distinct().withColumn("_known", F.lit(True))
-    rows = steps.distinct().join(known, "run_id", "left")
+def _with_known(rows: DataFrame, parents: DataFrame | None, keys: list[str]) -> DataFrame:
+    """``rows`` with ``_known``: whether the parent exists.  Without ``parents`` it always does."""
+    if parents is None:
+        return rows.withColumn("_known", F.lit(True))
+    return rows.join(parents.select(*keys).distinct().withColumn("_known", F.lit(True)), keys, "left")
+
+
+def validate_steps(steps: DataFrame, runs: DataFrame | None) -> DataFrame:
+    """One row per distinct (run_id, step): the run must have a header, the step be ≥ 0.
+    With None for ``runs`` only the step itself is checked."""
+    rows = _with_known(steps.distinct(), runs, ["run_id"])
     rules = broken([
         ("run_known", F.col("_known").isNotNull()),
         ("step_nonnegative", F.col("step") >= 0),
@@ -65,13 +72,13 @@ def validate_steps(steps: DataFrame, runs: DataFrame) -> DataFrame:
     return _report(rows, rules).select("run_id", "step", "accepted", "rules")
 
 
-def validate_bodies(bodies: DataFrame, steps: DataFrame, policy: Policy = DEFAULT,
+def validate_bodies(bodies: DataFrame, steps: DataFrame | None, policy: Policy = DEFAULT,
                     keep_columns: bool = False) -> DataFrame:
     """One row per distinct body id with the body rules (and, under unique names, the name
     rule: among equal names of one run and step the lowest body id keeps the name).
-    ``keep_columns`` keeps every body column beside the verdict."""
-    known = steps.select("run_id", "step").distinct().withColumn("_known", F.lit(True))
-    rows = bodies.dropDuplicates(["body_id"]).join(known, ["run_id", "step"], "left")
+    ``keep_columns`` keeps every body column beside the verdict.  With None for ``steps`` only
+    the body itself is checked."""
+    rows = _with_known(bodies.dropDuplicates(["body_id"]), steps, ["run_id", "step"])
     finite = (physics.finite("pos_x") & physics.finite("pos_y")
               & physics.finite("vel_x") & physics.finite("vel_y"))
     rules = [

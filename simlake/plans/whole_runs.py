@@ -151,14 +151,14 @@ def archived(warehouse: Warehouse, table: str, run_ids: list[int] | None = None)
     return rows.where(F.col("run_range").isin(ranges) & F.col("run_id").isin(list(run_ids))).drop("run_range")
 
 
-_STARTED = """CASE WHEN regexp_matches(trim(started_at, ' \t\n\r'), '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}$')
+PARSED_START = """CASE WHEN regexp_matches(trim(started_at, ' \t\n\r'), '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}$')
      THEN try_strptime(replace(trim(started_at, ' \t\n\r'), 'T', ' '), '%Y-%m-%d %H:%M:%S')
      WHEN regexp_matches(trim(started_at, ' \t\n\r'), '^\\d{4}-\\d{2}-\\d{2}$')
      THEN try_strptime(trim(started_at, ' \t\n\r'), '%Y-%m-%d') END"""
 
 INGEST_WHOLE_RUNS_SQL = f"""
 WITH ids AS (SELECT run_id FROM sim_runs UNION SELECT run_id FROM sim_steps UNION SELECT run_id FROM body_states),
-r AS (SELECT run_id, bool_or({_STARTED} IS NULL) AS r1, bool_or(NOT coalesce(initial_bodies > 0, false)) AS r2,
+r AS (SELECT run_id, bool_or({PARSED_START} IS NULL) AS r1, bool_or(NOT coalesce(initial_bodies > 0, false)) AS r2,
              bool_or(NOT coalesce(planned_steps > 0, false)) AS r3, bool_or(NOT coalesce(duration_s > 0, false)) AS r4
       FROM sim_runs GROUP BY run_id),
 s AS (SELECT run_id, count(DISTINCT step) AS n, bool_or(NOT coalesce(step >= 0, false)) AS s1 FROM sim_steps GROUP BY run_id),

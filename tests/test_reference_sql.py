@@ -13,7 +13,8 @@ MODULES = ["simlake.plans.analysis", "simlake.plans.trajectories", "simlake.plan
            "simlake.plans.retention", "simlake.plans.export", "simlake.plans.ingest", "simlake.plans.gravity",
            "simlake.plans.whole_runs", "simlake.plans.reconcile", "simlake.plans.build",
            "simlake.plans.clusters", "simlake.plans.judgement",
-           "simlake.operators.integrity", "simlake.sources.layout", "simlake.streaming.bodies"]
+           "simlake.operators.integrity", "simlake.sources.layout", "simlake.streaming.bodies",
+           "simlake.streaming.assembly"]
 # Reference SQL that covers only some columns of a query (the rest is free text).
 PARTIAL = {"export_decision_outcomes": "export_decisions", "ledger_transition_states": "ledger_transitions",
            "export_history_entries": "export_history_rows", "purge_expired_counts": "purge_expired",
