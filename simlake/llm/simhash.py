@@ -1,9 +1,9 @@
 """Near-duplicate detection with SimHash fingerprints.
 
 Two fingerprints that differ in at most r bits agree on at least two of r + 2 blocks, so each
-fingerprint is filed under every pair of its blocks.  Large files are cut into tiles, and
-tiles are compared exactly: exclusive-or and bit count in numpy, skipping what differs too
-much in its number of set bits.  Linked fingerprints form components.
+fingerprint is filed under every pair of its blocks.  Large files are cut into tiles of equal
+numbers of set bits.  Only tiles whose numbers differ by at most r meet, and they are compared
+exactly: exclusive-or and bit count in numpy.  Linked fingerprints form components.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from simlake.llm.staging import stage
 SEED = 42
 # Fingerprints in one tile; two tiles meet in one comparison.
 TILE = 1024
+# Shingles whose bits are added up at a time.
+SHINGLES = 1 << 16
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -30,16 +32,22 @@ def fingerprint(text: str | None, shingle: int) -> int:
     if not words:
         return 0
     if len(words) <= shingle:
-        hashes = [xxhash.xxh64_intdigest(b" ".join(words), SEED)]
+        parts = iter([[xxhash.xxh64_intdigest(b" ".join(words), SEED)]])
+        count = 1
     else:
-        joined = memoryview(b" ".join(words))
+        joined, digest = memoryview(b" ".join(words)), xxhash.xxh64_intdigest
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
         starts = np.concatenate(([0], ends[:-1] + 1))
-        digest = xxhash.xxh64_intdigest
-        hashes = [digest(joined[a:b], SEED) for a, b in zip(starts[:1 - shingle or None].tolist(),
-                                                             ends[shingle - 1:].tolist())]
-    bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    return int(np.packbits(bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes), bitorder="little").view("<u8")[0])
+        count = len(words) - shingle + 1
+        last = ends[shingle - 1:]
+        parts = ([digest(joined[a:b], SEED) for a, b in zip(starts[i:min(i + SHINGLES, count)].tolist(),
+                                                             last[i:i + SHINGLES].tolist())]
+                 for i in range(0, count, SHINGLES))
+    ones = np.zeros(64, np.int64)
+    for hashes in parts:
+        ones += np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1,
+                              bitorder="little").sum(axis=0, dtype=np.int64)
+    return int(np.packbits(ones * 2 > count, bitorder="little").view("<u8")[0])
 
 
 def fingerprints(text: Column, shingle: int) -> Column:
@@ -81,11 +89,21 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     signed = [int(np.uint64(masks[i] | masks[j]).view(np.int64)) for i, j in combinations(range(size), 2)]
     filed = prints.select("print", F.posexplode(F.array(
         *[F.col("print").bitwiseAND(F.lit(m)) for m in signed])).alias("band", "key"))
-    files = (filed.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-             .select("band", "key", F.ceil(F.col("n") / TILE).cast("int").alias("tiles")))
-    own = F.pmod(F.xxhash64("print", F.lit(1)), F.col("tiles")).cast("int")
-    tiles = (filed.join(files, ["band", "key"]).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    # Per file, its tiles for each number of set bits; a small file is one tile, whatever the numbers.
+    sizes = filed.groupBy("band", "key", F.bit_count("print").alias("ones")).agg(F.count("*").alias("n"))
+    files = sizes.groupBy("band", "key").agg(F.sum("n").alias("total"), F.collect_list(F.struct(
+        "ones", F.ceil(F.col("n") / TILE).cast("int").alias("tiles"))).alias("levels")).where("total > 1").select(
+        "band", "key", F.when(F.col("total") > TILE, F.col("levels")).alias("levels"))
+    ones = F.bit_count("print")
+    whole = F.struct(F.lit(0).alias("ones"), F.lit(0).alias("tile"))
+    near = F.filter("levels", lambda level: F.abs(level.ones - ones) <= radius)
+    partners = F.flatten(F.transform(near, lambda level: F.transform(
+        F.sequence(F.lit(0), level.tiles - 1), lambda i: F.struct(level.ones.alias("ones"), i.alias("tile")))))
+    own = F.struct(ones.alias("ones"), F.pmod(F.xxhash64("print", F.lit(1)), F.filter(
+        "levels", lambda level: level.ones == ones)[0].tiles).cast("int").alias("tile"))
+    tiles = (filed.join(files, ["band", "key"])
+             .withColumn("own", F.when(F.col("levels").isNull(), whole).otherwise(own))
+             .withColumn("other", F.explode(F.coalesce(partners, F.array(whole))))
              .groupBy("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
              .agg(F.collect_list("print").alias("prints")))
 
