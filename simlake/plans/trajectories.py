@@ -102,11 +102,13 @@ def body_trajectory(store: Store, run_ids: RunIds = None, name: str = "Star-a")
 
 def bodies_enriched(store: Store, run_ids: RunIds = None) -> DataFrame:
     """Every body state at a known step of a run with a header, with the run's start text,
-    distance and speed."""
+    distance and speed.
+
+    The start text is attached to the steps, so bodies are joined once, on run and step, and no
+    task gets all bodies of a large run."""
     runs = model.restrict(store.runs, run_ids).select("run_id", "started_at")
-    steps = model.restrict(store.steps, run_ids)
-    bodies = one_copy(store.bodies_of(run_ids).join(steps, ["run_id", "step"], "left_semi"))
-    return bodies.join(runs, "run_id", "inner").select(
+    steps = model.restrict(store.steps, run_ids).join(runs, "run_id")
+    return one_copy(store.bodies_of(run_ids).join(steps, ["run_id", "step"])).select(
         "body_id", "run_id", "started_at", "step", "name", "mass", "pos_x", "pos_y", "vel_x", "vel_y",
         "density", physics.distance().alias("distance"), physics.speed().alias("speed"))
 
