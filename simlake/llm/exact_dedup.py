@@ -84,8 +84,9 @@ def _suspects(hashed: DataFrame) -> DataFrame:
         found = times > 1
         owner = owner_of(values)
         for number, bitmap in zip(answers["owner"], answers["bitmap"]):
-            mine = owner == number
-            found[mine] |= np.unpackbits(np.frombuffer(bitmap, np.uint8), count=int(mine.sum())).astype(bool)
+            # The values are sorted, so those of one owner lie together.
+            start, end = np.searchsorted(owner, [number, number + 1])
+            found[start:end] |= np.unpackbits(np.frombuffer(bitmap, np.uint8), count=int(end - start)).astype(bool)
         return rows.loc[found[place], ["id"]]
 
     sent = hashed.groupBy("sender").applyInPandas(
