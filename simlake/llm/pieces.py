@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding with weighted finite-state transducers.
 
-The model compiles into three transducers: the normaliser (spaces become a visible mark, one
-is put in front), the pieces with their weights, and the byte fallback for characters that no
-piece holds.  A text is composed with them, and the path of least weight in the tropical
+The model compiles into three transducers: the normaliser (characters are rewritten by the
+model's rules, spaces become a visible mark, one is put in front), the pieces with their
+weights, and the byte fallback for characters that no piece holds.  A text is composed with them, and the path of least weight in the tropical
 semiring (minimum, plus) gives the ids.
 
 For a unigram model an arc weighs the negative score of its piece.  For a byte-pair model the
@@ -31,6 +31,57 @@ NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 MEMORY = 600_000
 
 
+class Normaliser:
+    """The model's rewriting rules as a transducer: the longest rule that fits is applied at each place.
+
+    ``rules`` holds the size of a double array, the array and the rules' results.  A cell of the
+    array has its label in the lowest 8 bits, then a mark that a rule ends, and the way to the
+    cells that follow it.
+    """
+
+    def __init__(self, rules: bytes):
+        size = int.from_bytes(rules[:4], "little")
+        self.cells = np.frombuffer(rules, "<u4", size // 4, 4).tolist()
+        self.results = rules[4 + size:]
+        self.known = _Memory(self._start)
+
+    def _start(self, char: str) -> tuple[int, str | None]:
+        """Where the rules go on after ``char`` (0: nowhere), and its own result."""
+        return self._step(self._next(0), char.encode("utf-8", "replace"))
+
+    def _next(self, at: int) -> int:
+        cell = self.cells[at]
+        return at ^ (cell >> 10 << ((cell & 1 << 9) >> 6))
+
+    def _step(self, base: int, char: bytes) -> tuple[int, str | None]:
+        """Follow the bytes of a character from ``base``."""
+        found = None
+        for byte in char:
+            at = base ^ byte
+            if at >= len(self.cells) or self.cells[at] & (1 << 31 | 0xFF) != byte:
+                return 0, None
+            base, found = self._next(at), None
+            if self.cells[at] >> 8 & 1:
+                start = self.cells[base] & 0x7FFFFFFF
+                found = self.results[start:self.results.index(b"\0", start)].decode()
+        return base, found
+
+    def __call__(self, text: str) -> str:
+        out, at, size = [], 0, len(text)
+        while at < size:
+            base, result = self.known[text[at]]
+            end, ahead = at + 1, at + 1
+            best = text[at] if result is None else result
+            while base and ahead < size:
+                base, result = self._step(base, text[ahead].encode("utf-8", "replace"))
+                ahead += 1
+                if result is not None:
+                    best, end = result, ahead
+            out.append(best)
+            at = end
+        return "".join(out)
+
+
 class Transducer:
     """The compiled model: ``encode`` and ``decode`` one text."""
 
@@ -38,10 +89,12 @@ class Transducer:
         from sentencepiece import sentencepiece_model_pb2
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         rule, kind = proto.normalizer_spec, proto.trainer_spec.model_type
-        if rule.precompiled_charsmap or rule.remove_extra_whitespaces or not rule.escape_whitespaces:
-            raise ValueError("only the identity normaliser with escaped white space is supported")
+        if not rule.escape_whitespaces or proto.trainer_spec.treat_whitespace_as_suffix:
+            raise ValueError("only models that mark white space, in front of words, are supported")
         if kind not in (UNIGRAM, BPE):
             raise ValueError("only unigram and byte-pair models are supported")
+        self.rewritten = Normaliser(rule.precompiled_charsmap) if rule.precompiled_charsmap else None
+        self.single_spaces = rule.remove_extra_whitespaces
         self.prefix = MARK if rule.add_dummy_prefix else ""
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type in (NORMAL, USER_DEFINED)}
         self.scores = [p.score for p in proto.pieces]
@@ -141,8 +194,17 @@ class Transducer:
             at = start
         return out[::-1]
 
+    def normalised(self, text: str) -> str:
+        """The text after the model's rules, before spaces are marked."""
+        if self.rewritten:
+            text = self.rewritten(text)
+        if self.single_spaces:
+            text = re.sub("  +", " ", text.lstrip(" ").rstrip(" " + MARK))
+        return text
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as 32-bit integers; none for a null or empty text."""
+        text = self.normalised(text or "")
         if not text:
             return b""
         if self.plain and "  " not in text and text[0] != " " and MARK not in text and "\0" not in text:
@@ -188,7 +250,7 @@ def encoded(spark: SparkSession, text: Column, model: bytes) -> Column:
     """A struct of ``ids`` and ``restored``, which says whether decoding them gives the text.
 
     Null and empty texts have no ids and count as restored.  A text that holds the mark
-    itself decodes to a space there and is not restored.
+    itself decodes to a space there and is not restored, nor is one that the model's rules change.
     """
     shared = spark.sparkContext.broadcast(model)
 

@@ -142,6 +142,25 @@ def test_piece_ids_match_the_library(spark, docs):
     assert all((a or "") == b for a, b in texts.collect())
 
 
+def test_piece_ids_after_rewriting_rules():
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+    rng = np.random.default_rng(4)
+    signs = [*"aeAEﬁ½Ａ①한한 \t\n\u3000\u00a0\u0301\u0308\u0323¨ﾞｶ▁\u200b\0É…", "e\u0301", "  ", " word", "\u1100\u1161\u11a8"]
+    for rules in ("nmt_nfkc", "nfkc_cf", "identity"):
+        for single in (True, False):
+            proto = sentencepiece_model_pb2.ModelProto.FromString(pieces.read_model())
+            made = sentencepiece.SentencePieceNormalizer(rule_name=rules, remove_extra_whitespaces=single)
+            proto.normalizer_spec.precompiled_charsmap = sentencepiece_model_pb2.ModelProto.FromString(
+                made.serialized_model_proto()).normalizer_spec.precompiled_charsmap
+            proto.normalizer_spec.remove_extra_whitespaces = single
+            model = proto.SerializeToString()
+            library, own = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.Transducer(model)
+            for _ in range(1500):
+                text = "".join(rng.choice(signs, rng.integers(0, 9)))
+                assert np.frombuffer(own.encode(text), "<i4").tolist() == library.encode(text), (rules, single, text)
+
+
 def test_token_files_round_trip(docs, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
