@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import regex
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bytes of sample text in a dictionary, and the most documents it is taken from.
@@ -35,22 +35,28 @@ def words(text: str | None) -> bytes:
     return _NO_LETTERS.sub(" ", text or "").strip().lower().encode("utf-8", "replace")
 
 
-def dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", order_col: str = "doc_id") -> dict[str, bytes]:
-    """Sample text of every language, from at most SAMPLE_DOCUMENTS documents each.
+def dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", order_col: str = "doc_id",
+                 documents: int = SAMPLE_DOCUMENTS, characters: int = PIECE) -> dict[str, bytes]:
+    """Sample text of every language: the first ``characters`` of at most ``documents`` documents each.
 
-    The documents are those of least hash of ``order_col``: about three times as many as
-    needed are drawn by their hash, spread over the cluster, before the driver gets them.
+    The documents are those of least hash of ``order_col``.  One scan counts each language's
+    documents, a second one draws about three times as many as needed by their hash.
     """
     rows = labelled.select(F.xxhash64(F.col(order_col).cast("string")).alias("hash"), F.col(lang_col).alias("lang"),
                            F.col(text_col).alias("text")).where("lang is not null and length(text) > 0")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).collect()
-    out = {}
-    for lang, count in sizes:
-        reach = min(2 ** 64 - 1, 3 * SAMPLE_DOCUMENTS * 2 ** 64 // count) - 2 ** 63
-        part = (rows.where((F.col("lang") == lang) & (F.col("hash") <= reach))
-                .orderBy("hash").select(F.substring("text", 1, PIECE).alias("text")).limit(SAMPLE_DOCUMENTS).collect())
-        out[lang] = words(" ".join(x.text for x in part))[:DICTIONARY_BYTES]
-    return dict(sorted(out.items()))
+    if not sizes:
+        return {}
+    reach = F.create_map(*(F.lit(x) for lang, count in sizes
+                           for x in (lang, min(2 ** 64 - 1, 3 * documents * 2 ** 64 // count) - 2 ** 63)))
+    drawn = (rows.where(F.col("hash") <= reach[F.col("lang")])
+             .select("lang", "hash", F.substring("text", 1, characters).alias("text"))
+             .withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text")))
+             .where(F.col("number") <= documents).collect())
+    parts: dict[str, list[str]] = {lang: [] for lang, _ in sizes}
+    for row in sorted(drawn, key=lambda x: x.number):
+        parts[row.lang].append(row.text)
+    return {lang: words(" ".join(parts[lang]))[:DICTIONARY_BYTES] for lang in sorted(parts)}
 
 
 def _coder(sample: bytes, level: int) -> Callable[[bytes], bytes]:

@@ -30,68 +30,102 @@ from simlake.llm.staging import work_folder
 SHARD_IDS = 1 << 21
 # Characters of words whose ids a task remembers.
 MEMORY = 12_000_000
+# Bits of a plane that are compressed together, and how many such blocks a reader keeps unpacked.
+BLOCK_BITS = 1 << 18
+OPEN_BLOCKS = 64
 _SIGNS = re.compile(r"[,.](?<=[^\w\s][,.]|_[,.])\s")
 
 
 class WaveletMatrix:
-    """Succinct sequence of ids with access, count and find."""
+    """Succinct sequence of ids with access, count and find.
 
-    def __init__(self, planes: np.ndarray, zeros: np.ndarray, size: int):
-        self.planes, self.zeros, self.size = planes, zeros, size
-        self._ranks: list[np.ndarray] | None = None
+    ``data`` is the content of a file: the number of ids and of planes, the clear bits of each
+    plane, a directory, and the planes in blocks that are compressed one by one.  For each block
+    the directory has its end in the file and the set bits of its plane before it, so that a
+    lookup unpacks only the blocks it meets.
+    """
+
+    def __init__(self, data: bytes):
+        self.data = data
+        self.size, levels = np.frombuffer(data, "<i8", 2).tolist()
+        self.blocks = -(-self.size // BLOCK_BITS)
+        self.zeros = np.frombuffer(data, "<i8", levels, 16).tolist()
+        cells = levels * (self.blocks + 1)
+        self.ends, self.ones = np.frombuffer(data, "<i8", 2 * cells, 16 + 8 * levels).reshape(2, levels, -1)
+        self.start = 16 + 8 * levels + 16 * cells
+        self._open: dict[tuple[int, int], np.ndarray] = {}
 
     @classmethod
     def build(cls, ids: np.ndarray, levels: int) -> WaveletMatrix:
-        planes, zeros, rest = [], [], ids
+        zeros, ends, ones, packed, end, rest = [], [], [], [], 0, ids
+        compress = zstandard.ZstdCompressor(level=1).compress
         for level in reversed(range(levels)):
             bits = (rest >> ids.dtype.type(level)) & ids.dtype.type(1) != 0
-            planes.append(np.packbits(bits))
+            plane, before = np.packbits(bits), 0
+            for at in range(0, len(plane), BLOCK_BITS // 8):
+                block = plane[at:at + BLOCK_BITS // 8]
+                ends.append(end)
+                ones.append(before)
+                packed.append(compress(block))
+                end += len(packed[-1])
+                before += int(np.bitwise_count(block).sum(dtype=np.int64))
+            ends.append(end)
+            ones.append(before)
             low = rest[~bits]
             zeros.append(len(low))
             rest = np.concatenate([low, rest[bits]])
-        return cls(np.array(planes, np.uint8).reshape(levels, -1), np.array(zeros, np.int64), len(ids))
+        return cls(np.array([len(ids), levels, *zeros, *ends, *ones], "<i8").tobytes() + b"".join(packed))
 
     def to_bytes(self) -> bytes:
-        head = np.array([self.size, len(self.planes), *self.zeros], "<i8").tobytes()
-        return head + zstandard.ZstdCompressor(level=1).compress(self.planes.tobytes())
+        return self.data
 
     @classmethod
     def from_bytes(cls, data: bytes) -> WaveletMatrix:
-        size, levels = np.frombuffer(data, "<i8", 2)
-        zeros = np.frombuffer(data, "<i8", levels, 16)
-        planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data[16 + 8 * levels:]), np.uint8)
-        return cls(planes.reshape(levels, -1), zeros, int(size))
+        return cls(data)
+
+    def _unpacked(self, level: int, block: int) -> np.ndarray:
+        start, end = self.ends[level, block:block + 2] + self.start
+        return np.frombuffer(zstandard.ZstdDecompressor().decompress(self.data[start:end]), np.uint8)
+
+    def _block(self, level: int, block: int) -> np.ndarray:
+        """A block of a plane; the last ones used stay unpacked."""
+        if (level, block) not in self._open:
+            if len(self._open) >= OPEN_BLOCKS:
+                self._open.clear()
+            self._open[level, block] = self._unpacked(level, block)
+        return self._open[level, block]
 
     def to_ids(self) -> np.ndarray:
         """All ids in order, from the lowest plane up."""
         out = np.zeros(self.size, np.uint32)
-        for level, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
+        for level in reversed(range(len(self.zeros))):
+            zeros, value = self.zeros[level], np.uint32(1 << (len(self.zeros) - 1 - level))
+            plane = np.concatenate([np.zeros(0, np.uint8), *(self._unpacked(level, x) for x in range(self.blocks))])
             bits = np.unpackbits(plane, count=self.size).astype(bool)
             before = np.empty_like(out)
             before[~bits] = out[:zeros]
-            before[bits] = out[zeros:] | np.uint32(1 << level)
+            before[bits] = out[zeros:] | value
             out = before
         return out
 
     def _rank(self, level: int, place: int) -> int:
         """Set bits of a plane before ``place``."""
-        if self._ranks is None:
-            self._ranks = [np.concatenate(([0], np.cumsum(np.bitwise_count(p), dtype=np.int64))) for p in self.planes]
-        byte, bit = divmod(place, 8)
-        part = int(self.planes[level][byte]) >> (8 - bit) if bit else 0
-        return int(self._ranks[level][byte]) + part.bit_count()
+        block, inside = divmod(place, BLOCK_BITS)
+        ones = int(self.ones[level, block])
+        if inside:
+            plane, (byte, bit) = self._block(level, block), divmod(inside, 8)
+            ones += int(np.bitwise_count(plane[:byte]).sum(dtype=np.int64))
+            ones += (int(plane[byte]) >> (8 - bit)).bit_count() if bit else 0
+        return ones
 
     def _select(self, level: int, bit: int, number: int) -> int:
         """Place of the ``number``-th (from 0) bit of this value in a plane."""
-        low, high = 0, self.size
-        while low < high:
-            middle = (low + high) // 2
-            ones = self._rank(level, middle + 1)
-            if (ones if bit else middle + 1 - ones) > number:
-                high = middle
-            else:
-                low = middle + 1
-        return low
+        before = self.ones[level]
+        if not bit:
+            before = np.minimum(np.arange(self.blocks + 1) * BLOCK_BITS, self.size) - before
+        block = int(np.searchsorted(before, number, "right")) - 1
+        places = np.flatnonzero(np.unpackbits(self._block(level, block)) == bit)
+        return block * BLOCK_BITS + int(places[number - int(before[block])])
 
     def access(self, place: int) -> int:
         """The id at ``place``."""
@@ -99,7 +133,7 @@ class WaveletMatrix:
         for level, zeros in enumerate(self.zeros):
             ones = self._rank(level, place)
             bit = self._rank(level, place + 1) - ones
-            place = int(zeros) + ones if bit else place - ones
+            place = zeros + ones if bit else place - ones
             out = out << 1 | bit
         return out
 
@@ -107,7 +141,7 @@ class WaveletMatrix:
         for level, zeros in enumerate(self.zeros):
             a, b = self._rank(level, start), self._rank(level, end)
             if token >> (len(self.zeros) - 1 - level) & 1:
-                start, end = int(zeros) + a, int(zeros) + b
+                start, end = zeros + a, zeros + b
             else:
                 start, end = start - a, end - b
         return start, end
@@ -126,7 +160,7 @@ class WaveletMatrix:
         place = self._range(token, 0, self.size)[0] + number
         for level in reversed(range(len(self.zeros))):
             bit = token >> (len(self.zeros) - 1 - level) & 1
-            place = self._select(level, bit, place - int(self.zeros[level]) * bit)
+            place = self._select(level, bit, place - self.zeros[level] * bit)
         return place
 
 
@@ -246,6 +280,25 @@ def read_tokens(shards: DataFrame, id_col: str = "doc_id") -> DataFrame:
         id_col, (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def occurrences(shards: DataFrame, token: int, id_col: str = "doc_id") -> DataFrame:
+    """(id, ``place``) of every occurrence of a token id, its place counted from the document's start.
+
+    Each file is searched through its directory; only blocks on the way to an occurrence are unpacked.
+    """
+    schema = pa.schema([(id_col, pa.int64()), ("place", pa.int64())])
+
+    def found(batches):
+        for batch in batches:
+            for shard in batch.to_pylist():
+                matrix, ends = WaveletMatrix.from_bytes(shard["matrix"]), np.cumsum(shard["lengths"])
+                places = np.array([matrix.find(token, x) for x in range(matrix.count(token))], np.int64)
+                docs = np.searchsorted(ends, places, "right")
+                ids = [shard["ids"][x] for x in docs]
+                starts = (ends - shard["lengths"])[docs]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places - starts)], schema=schema)
+    return shards.select("ids", "lengths", "matrix").mapInArrow(found, f"`{id_col}` long, place long")
+
+
 def token_index(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Write the token files of ``docs`` to a new shared folder and read them back."""

@@ -182,10 +182,23 @@ def test_token_ids_match_the_library():
         assert tokens.encode_all([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
-def test_wavelet_matrix_lookups():
-    ids = np.random.default_rng(3).integers(0, 9, 300).astype("<u2")
+def test_token_occurrences(spark, docs, scratch):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(docs.dropDuplicates(["doc_id"]), path, 1, f"{scratch}/tokens")
+    shards, library = spark.read.parquet(f"{scratch}/tokens"), Tokenizer.from_file(path)
+    ids = [library.encode(x or "", add_special_tokens=False).ids + [1] for x in TEXTS]
+    for token in (1, ids[3][0], 77):
+        want = [(i, at) for i, row in enumerate(ids) for at, x in enumerate(row) if x == token]
+        assert sorted(map(tuple, token_files.occurrences(shards, token).collect())) == want
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 18])
+def test_wavelet_matrix_lookups(monkeypatch, bits):
+    monkeypatch.setattr(token_files, "BLOCK_BITS", bits)
+    ids = np.random.default_rng(3).integers(0, 9, 300 if bits > 64 else 320).astype("<u2")
     matrix = token_files.WaveletMatrix.from_bytes(token_files.WaveletMatrix.build(ids, 4).to_bytes())
-    assert (matrix.to_ids() == ids).all() and [matrix.access(i) for i in range(300)] == ids.tolist()
+    assert (matrix.to_ids() == ids).all() and [matrix.access(i) for i in range(len(ids))] == ids.tolist()
     places = np.flatnonzero(ids == 5).tolist()
     assert matrix.count(5, 20, 200) == (ids[20:200] == 5).sum()
     assert [matrix.find(5, i) for i in range(len(places) + 1)] == [*places, None]
