@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data.
 
-Card, account, phone and social-security numbers, network addresses, dates, e-mail names and
-access keys are recognised by their form, validated, and replaced by another valid value of
+Card, account, phone and social-security numbers, network addresses, dates, e-mail names,
+passwords and access keys are recognised by their form, validated, and replaced by another valid value of
 the same form.  The replacement is a keyed permutation (a Feistel network over the values of
 the form), so equal values stay equal in all documents, and different ones stay different.
 """
@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import math
 import re
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -25,8 +27,10 @@ FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # 1900 to 2099
 
 FORMS = re.compile(r"""
     (?P<email>(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))
-  | (?P<secret>(?<=password=)[^\s"']+ | (?<=token\ =\ ")[^\s"]+ | (?<=token=)[^\s"']+
-               | (?<=AKIA)[0-9A-Z]{16}(?![0-9A-Za-z]))
+  | (?:[Pp]ass(?:word|wd|phrase)|PASSWORD|pwd)["']?(?:[ ]?[:=][ ]?)["']?(?P<password>[^\s"']+)
+  | (?:[Ss]ecret|SECRET|[Aa]pi[ _-]?[Kk]ey|API[ _-]?KEY|[Tt]oken|TOKEN)["']?(?:[ ]?[:=][ ]?)["']?(?P<key>(?=[^\s"']*[0-9])[^\s"']{8,})
+  | (?P<secret>(?<=token\ =\ ")[^\s"]+ | (?<=token=)[^\s"']+ | (?<=AKIA)[0-9A-Z]{16}(?![0-9A-Za-z]))
+  | (?P<long_address>(?<![\w:.])(?=[0-9A-Fa-f]*:)(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:]))
   | (?P<iban>(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\ ?[0-9A-Z]{4}){2,7}(?:\ ?[0-9A-Z]{1,3})?(?![0-9A-Za-z]))
   | (?P<address>(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9]))
   | (?P<date>(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}
@@ -34,9 +38,13 @@ FORMS = re.compile(r"""
   | (?P<social>(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-]))
   | (?P<phone>(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?)?(?:(?<![0-9(])\([0-9]{3}\)[ .-]?|(?<![0-9])[0-9]{3}[.-])
               [0-9]{3}[ .-][0-9]{4}(?![0-9]) | (?<![0-9+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9]))
+  | (?P<national>(?<![0-9.,/:+-])(?:\(0[1-9][0-9]{0,3}\)[ ]?|0[1-9][0-9]{0,3}[ /-])[0-9]{3,8}(?:[ -][0-9]{2,4}){0,2}(?![0-9]|[.,:/-][0-9])
+                 | (?<![0-9.,/:+-])0[1-9](?P<gap>[ .-])[0-9]{2}(?:(?P=gap)[0-9]{2}){3}(?![0-9]|[.,:/-][0-9]))
   | (?P<card>(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]))
 """, re.VERBOSE)
-_MAYBE = re.compile(r"[0-9@]|password=|token|AKIA")
+_MAYBE = re.compile(r"[0-9@]|[Pp]ass|PASS|pwd|token|::")
+# Forms that share the permutation of another one.
+SAME = {"password": "secret", "key": "secret"}
 # Characters in an account number by country, and digits in a card number by its first ones.
 ACCOUNTS = {x[:2]: int(x[2:]) for x in (
     "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
@@ -143,6 +151,22 @@ def pseudonym(form: str, found: str, key: bytes) -> str | None:
         if max(parts) > 255:
             return None
         return ".".join(map(str, permuted(int.from_bytes(bytes(parts)), 1 << 32, key, form).to_bytes(4)))
+    if form == "long_address":
+        try:
+            address = int(ipaddress.IPv6Address(found))
+        except ValueError:  # such as a time of day
+            return None
+        if len(re.findall("[0-9A-Fa-f]+", found)) < 2 or not digits:
+            return None
+        return str(ipaddress.IPv6Address(permuted(address, 1 << 128, key, form)))
+    if form == "national":
+        if not 9 <= len(digits) <= 12:
+            return None
+        # The leading zeros and the kind of the next digit stay, as in dialling plans.
+        low, size = (2, 8) if digits[1] >= "2" else (1, 1)
+        unit = 10 ** (len(digits) - 2)
+        value = permuted(int(digits[1:]) - low * unit, size * unit, key, form) + low * unit
+        return _filled(found, f"0{value}")
     if form == "date":
         for order in (("%Y-%m-%d",) if found[4:5] == "-" else ("%d/%m/%Y", "%m/%d/%Y", "%d.%m.%Y")):
             try:
@@ -186,16 +210,24 @@ def _ends(form: str, found: str, inside: bool) -> list[int]:
         return [len(found)]
     plain = re.sub("[ -]", "", found)
     usual = ACCOUNTS.get(plain[:2]) if form == "iban" else next((n for start, n in CARDS if start.match(plain)), None)
-    ends = {len(re.sub("[ -]", "", found[:x.end()])): x.end() for x in re.finditer("[0-9A-Z]+", found)}
+    if inside and (usual is None or usual > len(plain)):
+        return []
+    groups = list(re.finditer("[0-9A-Z]+", found))
+    ends = dict(zip(accumulate(len(x[0]) for x in groups), (x.end() for x in groups)))
     lengths = sorted(ends, key=lambda n: (n != usual, -n))
     return [ends[n] for n in lengths if n == usual or not inside]
 
 
+_NAMES = [name for name in FORMS.groupindex if name != "gap"]
+
+
 def replace_all(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
     out, count, done, at, rejected = [], 0, 0, 0, 0
     while match := FORMS.search(text, at):
-        form, found, start = match.lastgroup, match[0], match.start()
+        form = next(name for name in _NAMES if match[name] is not None)
+        found, start = match[form], match.start(form)
+        form = SAME.get(form, form)
         for end in _ends(form, found, start < rejected):
             new = pseudonym(form, found[:end], key)
             if new is not None:

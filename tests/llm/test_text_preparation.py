@@ -232,6 +232,26 @@ def test_pseudonyms_keep_form_and_links():
     assert sorted(pseudonyms.permuted(i, 97, b"k", "f") for i in range(97)) == list(range(97))
 
 
+def test_pseudonyms_of_further_forms():
+    # All values are made up for the test.
+    for value, text in [("020 7946 0958", "call {} today"), ("(030) 1234567", "Tel. {}."), ("01 23 45 67 89", "tél : {}"),
+                        ("0171-2345678", "{}"), ("hunter", "password: {}"), ("x", 'Password = "{}"'), ("pw", '{{"passwd": "{}"}}'),
+                        ("q8Zr-77ab_c1", "api_key: {}"), ("2001:db8::8a2e:370:7334", "from {} at 12:30:45"),
+                        ("fe80::1", "({})")]:
+        before, after = text.format("|").split("|")
+        new, count = pseudonyms.replace_all(text.format(value), b"key")
+        found = new.removeprefix(before).removesuffix(after)
+        assert count == 1 and new == f"{before}{found}{after}" and (found != value or value == "x"), new
+        if ":" not in value:
+            shapes = [re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", x))) for x in (found, value)]
+            assert shapes[0] == shapes[1]
+    one, other = (pseudonyms.replace_all(x, b"key")[0] for x in ("2001:db8::1", "2001:0DB8:0:0::1"))
+    assert one == other
+    for text in ("at 12:30:45 or 01:02", "std::vector a::b", "09-12-2020 10:30", "0.123 456 789", "the secret: nobody knows",
+                 "a token of thanks", "rows 01 02 03", "bypass: x"):
+        assert pseudonyms.replace_all(text, b"key") in ((text, 0),), text
+
+
 def test_pseudonyms_of_long_values():
     for size in (50, 64, 65, 300, 50_000):
         value = ("aB3-xY9_kQ" * (size // 10 + 1))[:size]  # made up for the test
