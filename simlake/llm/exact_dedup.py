@@ -121,6 +121,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose text an earlier one has; all columns stay."""
-    gone = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_gone"))
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    """One document of each group of equal texts, the one with the least id; all columns stay.
+
+    Of a repeated row one copy stays.  Rows that share an id but not the text are judged apart.
+    """
+    found = exact_duplicates(docs, id_col, text_col).groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_text"))
+    found = stage(found.agg(F.min("kept").alias("kept"), F.count("*").alias("copies")).where("not kept or copies > 1"))
+    body = F.sha2(normalised(docs[text_col]), 256)
+
+    def matching(kind: str, rows: DataFrame) -> DataFrame:
+        return docs.join(rows, docs[id_col].eqNullSafe(rows["_id"]) & (body == rows["_text"]), kind)
+    mark = "_".join(["", *docs.columns])  # longer than any column's name, so free
+    repeated = matching("left_semi", found.where("kept")).withColumn(mark, body).dropDuplicates([id_col, mark])
+    return matching("left_anti", found).unionByName(repeated.drop(mark))

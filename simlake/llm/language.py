@@ -44,7 +44,7 @@ def dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
     """
     rows = labelled.select(F.xxhash64(F.col(order_col).cast("string")).alias("hash"), F.col(lang_col).alias("lang"),
                            F.col(text_col).alias("text")).where("lang is not null and length(text) > 0")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n")).collect()
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()
     if not sizes:
         return {}
     reach = F.create_map(*(F.lit(x) for lang, count in sizes

@@ -41,7 +41,15 @@ def test_exact_duplicates(docs, empty):
                   for text, ids in groups.items() for i in ids)
     assert sorted(map(tuple, exact_dedup.exact_duplicates(docs).collect())) == want
     assert exact_dedup.exact_duplicates(empty).count() == 0
-    assert exact_dedup.drop_exact_duplicates(docs).columns == docs.columns
+    kept = exact_dedup.drop_exact_duplicates(docs.withColumn("_id", F.lit(1)).withColumn("_text", F.lit("t")))
+    assert kept.columns == [*docs.columns, "_id", "_text"]
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({keep for _, keep, *_ in want})
+
+
+def test_one_of_equal_rows_stays(spark):
+    rows = [(None, "a"), (None, "a"), (None, "b"), (1, "b"), (2, "b"), (2, "c"), (2, "c"), (3, None), (4, "")]
+    kept = exact_dedup.drop_exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=lambda x: str(x[1])) == [(3, None), (None, "a"), (1, "b"), (2, "c")]
 
 
 def test_golomb_round_trip():
