@@ -125,7 +125,9 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Of a repeated row one copy stays.  Rows that share an id but not the text are judged apart.
     """
-    found = exact_duplicates(docs, id_col, text_col).groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_text"))
+    # Written first: the rows lie by text there, and a frequent text would be grouped in one task.
+    found = stage(exact_duplicates(docs, id_col, text_col).select(
+        F.col(id_col).alias("_id"), F.col("text_sha256").alias("_text"), "kept")).groupBy("_id", "_text")
     found = stage(found.agg(F.min("kept").alias("kept"), F.count("*").alias("copies")).where("not kept or copies > 1"))
     body = F.sha2(normalised(docs[text_col]), 256)
 
