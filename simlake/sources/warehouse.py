@@ -161,18 +161,24 @@ class Batch:
         self.paths: dict[str, str] = {}
         self.modes: dict[str, str] = {}
 
-    def stage(self, table: str, df: DataFrame, files: int | None = None,
+    def stage(self, table: str, df: DataFrame, **options) -> DataFrame:
+        """:meth:`write` one table version and read it back."""
+        return self.warehouse.spark.read.schema(df.schema).parquet(self.write(table, df, **options))
+
+    def write(self, table: str, df: DataFrame, files: int | None = None,
               partition_by: list[str] | None = None, sort_by: list[str] | None = None,
-              compact: bool = False, publish: bool = True, append: bool = False) -> DataFrame:
-        """Write one table version (invisible to readers until commit) and read it back.
+              compact: bool = False, publish: bool = True, append: bool = False) -> str:
+        """Write one table version (invisible to readers until commit) and return its path.
 
         ``compact`` rebalances the rows into partitions of the adaptive advisory size, so
-        the version is written as few, large files.  ``publish=False`` keeps a scratch table
+        the version is written as few, large files.  With ``partition_by`` the rows of a directory
+        go to one task (several if they are many): otherwise every task would write a file into
+        every directory, and files would grow with the square of the input.  ``publish=False`` keeps a scratch table
         of the job out of the commit.  ``append=True`` adds the rows to the table instead of
         replacing it, so a growing table is never rewritten.
         """
         path = f"{self.warehouse.root}/tables/{table}/{self.batch_id}-{self.token}"
-        out = df.hint("rebalance") if compact else df
+        out = df.hint("rebalance", *map(F.col, partition_by or [])) if compact else df
         if files is not None:
             out = out.repartition(files) if files > 1 else out.coalesce(1)
         if sort_by:
@@ -184,7 +190,7 @@ class Batch:
         if publish:
             self.paths[table] = path
             self.modes[table] = "append" if append else "replace"
-        return self.warehouse.spark.read.schema(df.schema).parquet(path)
+        return path
 
     def stage_all(self, tables: Mapping[str, DataFrame], **options) -> dict[str, DataFrame]:
         """Stage independent tables concurrently: each write is its own Spark job, and the

@@ -2,8 +2,8 @@
 
 Each micro-batch is validated against the step table (read whole), collapsed to one row per
 body id, and compared with the bodies already reported, so a re-delivered file adds nothing.
-The report is written in run-range directories, so that comparison reads only the ranges a
-micro-batch touches (partition pruning), not the whole history.
+The report is written in files that each hold few run ranges, so that comparison skips the files
+of other ranges by their statistics instead of reading the whole history.
 Accepted bodies are appended to the body store, rejected ones to the quarantine, and every
 new body id to the ingest report, all in one commit named after the micro-batch, so a
 replayed micro-batch after a failure finds its commit and writes nothing twice.  Progress
@@ -28,6 +28,8 @@ QUARANTINE = "body_states_quarantine"
 REPORT_SCHEMA = schemas._struct(("body_id", schemas.L), ("run_id", schemas.L), ("step", schemas.I),
                                 ("name", schemas.S), ("accepted", schemas.T.BooleanType()),
                                 ("rules", schemas.T.ArrayType(schemas.S)))
+# The report as stored, with the run range that its files are ordered by.
+STORED_REPORT = schemas.T.StructType([*REPORT_SCHEMA.fields, schemas.T.StructField("run_range", schemas.L)])
 
 
 def ingest_micro_batch(store: Store, warehouse: Warehouse, bodies: DataFrame, epoch: int,
@@ -36,23 +38,20 @@ def ingest_micro_batch(store: Store, warehouse: Warehouse, bodies: DataFrame, ep
     if warehouse.batch(batch_id) is not None:
         return
     batch = warehouse.begin(batch_id, "ingest_bodies_stream")
-    rows = bodies.dropDuplicates(["body_id"]).withColumn("run_range", run_range(run_range_width))
-    reported = warehouse.read(REPORT, REPORT_SCHEMA)
+    rows = bodies.withColumn("run_range", run_range(run_range_width))
+    reported = warehouse.read(REPORT, STORED_REPORT)
     if reported is not None:
-        # The report lies in run-range directories: read only those between the least and the
-        # greatest range of this micro-batch.
         keys = ["run_range", "run_id", "step", "body_id"]
         rows = rows.join(touched(reported.select(*keys), rows), keys, "left_anti")
-    rows = batch.stage("_new_bodies", rows, publish=False)
-    verdict = validate_bodies(rows.drop("run_range"), known_parents(
-        store, warehouse, "sim_steps", ["run_id", "step"])).withColumn(
-        "run_range", run_range(run_range_width))
-    report = batch.stage(REPORT, verdict, compact=True, append=True, partition_by=["run_range"])
-    labelled = rows.drop("run_range").join(report.select("body_id", "accepted", "rules"), "body_id")
-    batch.stage(STORE, labelled.filter("accepted").select(*schemas.columns(schemas.BODY_STATES))
-                .withColumn("run_range", run_range(run_range_width)),
+    # Validated once with every column kept; report, store and quarantine read the copy.
+    labelled = batch.stage("_new_bodies", validate_bodies(rows, known_parents(
+        store, warehouse, "sim_steps", ["run_id", "step"]), keep_columns=True), publish=False)
+    ranged = labelled.withColumn("run_range", run_range(run_range_width))
+    batch.write(REPORT, ranged.select(*schemas.columns(STORED_REPORT)).repartitionByRange("run_range", "run_id", "body_id"),
+                append=True)
+    batch.write(STORE, ranged.filter("accepted").select(*schemas.columns(schemas.BODY_STATES), "run_range"),
                 compact=True, append=True, partition_by=["run_range"])
-    batch.stage(QUARANTINE, labelled.filter(~F.col("accepted")).drop("accepted"), compact=True, append=True)
+    batch.write(QUARANTINE, labelled.filter(~F.col("accepted")).drop("accepted"), compact=True, append=True)
     batch.commit()
 
 
@@ -72,7 +71,7 @@ def ingest_bodies_stream(spark: SparkSession, store: Store, warehouse: Warehouse
              .trigger(availableNow=True).start())
     query.awaitTermination()
     warehouse.refresh()
-    report = warehouse.read(REPORT, REPORT_SCHEMA)
+    report = warehouse.read(REPORT, STORED_REPORT)
     if report is None:
         return spark.createDataFrame([], REPORT_SCHEMA)
     return report.select(*schemas.columns(REPORT_SCHEMA))

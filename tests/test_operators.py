@@ -111,3 +111,17 @@ def test_row_changes_match_dictionary_semantics(spark):
         assert got == want
         kept = {r.k for r in delete_where(t, F.col("v") == "a").collect()}
         assert kept == {k for k, (v, _) in target.items() if v != "a"}  # v null: unknown, kept
+
+
+def test_a_directory_is_written_by_one_task(spark, scratch):
+    import glob
+    from simlake.sources.warehouse import Warehouse
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "id % 20 as part")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with rows for many tasks
+    try:
+        batch = Warehouse(spark, scratch).begin("b", "test")
+        got = batch.stage("t", rows, compact=True, partition_by=["part"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got.count() == 4000
+    assert len(glob.glob(f"{scratch}/tables/t/*/part=*/*.parquet")) == 20
