@@ -145,7 +145,7 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     labelled = batch.stage(f"_{table}_validated", labelled, publish=False)
     if strict:
         refuse_broken(labelled, "rules")
-    batch.stage(f"{table}_report", labelled.select(*report_cols), compact=True)
+    batch.write(f"{table}_report", labelled.select(*report_cols), compact=True)
     accepted = labelled.filter("accepted").select(*schemas.columns(store_schema))
     rejected = labelled.filter(~F.col("accepted")).select(
         *[c for c in labelled.columns if c not in ("accepted", "rules")], "rules")
@@ -153,7 +153,7 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
     if held is not None:
         rejected = rejected.join(held.select(*keys), keys, "left_anti")
     append_new(batch, table, accepted)
-    batch.stage(f"{table}_{QUARANTINE}", rejected, compact=True, append=True)
+    batch.write(f"{table}_{QUARANTINE}", rejected, compact=True, append=True)
     return batch.commit()
 
 
@@ -164,7 +164,7 @@ def append_new(batch: Batch, table: str, accepted: DataFrame) -> None:
     if table != "body_states":
         if existing is not None:
             accepted = accepted.join(existing.select(*schemas.KEYS[table]), schemas.KEYS[table], "left_anti")
-        batch.stage(name, accepted, compact=True, append=True)
+        batch.write(name, accepted, compact=True, append=True)
         return
     # The body store lies in run-range directories: new bodies are compared only with those
     # between the least and the greatest range they touch.
@@ -172,7 +172,7 @@ def append_new(batch: Batch, table: str, accepted: DataFrame) -> None:
     if existing is not None:
         join_keys = ["run_range", "run_id", "step", "body_id"]
         accepted = accepted.join(touched(existing, accepted).select(*join_keys), join_keys, "left_anti")
-    batch.stage(name, accepted, compact=True, append=True, partition_by=["run_range"])
+    batch.write(name, accepted, compact=True, append=True, partition_by=["run_range"])
 
 
 def known_parents(store: Store, warehouse: Warehouse, table: str, keys: list[str],
