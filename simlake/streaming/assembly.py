@@ -50,8 +50,8 @@ def take_in(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: str) ->
     held = warehouse.read(f"{table}_refused", _refused(table))
     if held is not None:
         refused = refused.join(held.select(*keys), keys, "left_anti")
-    batch.stage(f"{table}_waiting", checked.where("accepted").select(*columns), compact=True, append=True)
-    batch.stage(f"{table}_refused", refused, compact=True, append=True)
+    batch.write(f"{table}_waiting", checked.where("accepted").select(*columns), append=True)
+    batch.write(f"{table}_refused", refused, compact=True, append=True)
     batch.commit()
 
 
@@ -63,23 +63,24 @@ def settle(warehouse: Warehouse) -> None:
         waiting = warehouse.read(f"{table}_waiting", schema)
         if waiting is None:
             continue
-        waiting = waiting.dropDuplicates(schemas.KEYS[table])
-        ready = waiting
+        if len(warehouse.layers()[f"{table}_waiting"]) > 1:  # each delivery holds a key once
+            waiting = waiting.dropDuplicates(schemas.KEYS[table])
         if table in PARENTS:
             parent, keys = PARENTS[table]
             stored = warehouse.read(f"{parent}_store", ingest.STORES[parent])
             known = [df.select(*keys) for df in (stored, arrived.get(parent)) if df is not None]
             if not known:
                 continue
-            parents = reduce(DataFrame.unionByName, known).distinct()
-            ready = waiting.join(parents, keys, "left_semi")
-            rest = waiting.join(parents, keys, "left_anti")
+            parents = reduce(DataFrame.unionByName, known).distinct().withColumn("ready", F.lit(True))
+            waiting = waiting.join(parents, keys, "left")
         else:
-            rest = waiting.limit(0)
-        # Written first, as children look up the parents that arrive with them.
-        arrived[table] = batch.stage(f"_{table}_ready", ready, publish=False)
+            waiting = waiting.withColumn("ready", F.lit(True))
+        # Written first: children look up the parents that arrive with them, and the rows that
+        # move and those that stay are read from one copy.
+        told = batch.stage(f"_{table}_told", waiting, publish=False)
+        arrived[table] = told.where("ready").select(*schemas.columns(schema))
         ingest.append_new(batch, table, arrived[table])
-        batch.stage(f"{table}_waiting", rest, compact=True)
+        batch.write(f"{table}_waiting", told.where("ready is null").select(*schemas.columns(schema)), compact=True)
     if arrived:
         batch.commit()
 
