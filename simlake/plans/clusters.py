@@ -9,7 +9,7 @@ from simlake.functions import physics
 from simlake.functions.text import same_name
 from simlake.operators.components import components, follow
 from simlake.sources.lineage import cut_lineage
-from simlake.sources.store import Store
+from simlake.sources.store import Store, one_copy
 
 # Bodies of one step among which a task seeks the nearest one.
 BLOCK = 4096
@@ -37,10 +37,12 @@ def _square_links(squares: DataFrame, bodies: DataFrame, distance: float) -> Dat
     those bodies are compared that are close enough to the other square.
     """
     # A square's neighbours begin within 1.7 distances, so they lie in at most two regions along each axis.
+    # Of two squares, the one that begins at the lesser x seeks the other: it never looks back along x.
     region = 5 * distance
 
     def regions(axis: str) -> Column:
-        low, high = F.col(f"low_{axis}") - 1.75 * distance, F.col(f"high_{axis}") + 1.05 * distance
+        low = F.col("low_x") if axis == "x" else F.col("low_y") - 1.75 * distance
+        high = F.col(f"high_{axis}") + 1.05 * distance
         return F.array_distinct(F.array(F.floor(low / region), F.floor(high / region)))
 
     seekers = squares.withColumn("region_x", F.explode(regions("x"))).withColumn("region_y", F.explode(regions("y")))
@@ -53,7 +55,8 @@ def _square_links(squares: DataFrame, bodies: DataFrame, distance: float) -> Dat
 
     pairs = seekers.alias("s").join(homes.alias("t"), [
         *[F.col(f"s.{k}") == F.col(f"t.{k}") for k in ("run_id", "step", "region_x", "region_y")],
-        F.col("s.square") < F.col("t.square"), _apart(gap("x"), gap("y"), zero, zero) <= distance])
+        (F.col("s.low_x") < F.col("t.low_x"))
+        | ((F.col("s.low_x") == F.col("t.low_x")) & (F.col("s.square") < F.col("t.square"))), _apart(gap("x"), gap("y"), zero, zero) <= distance])
     seen = F.exists("s.outermost", lambda p: F.exists("t.outermost", lambda q: _apart(p.x, p.y, q.x, q.y) <= distance))
     box = ["low_x", "high_x", "low_y", "high_y"]
     pairs = cut_lineage(pairs.select(F.col("s.square").alias("a"), F.col("t.square").alias("b"), seen.alias("seen"),
@@ -89,15 +92,17 @@ def body_groups(store: Store, link_distance: float = 1e10) -> DataFrame:
     for column in ("mass", "pos_x", "pos_y"):
         usable = usable & F.coalesce(physics.finite(column), F.lit(False))
     keys = ["run_id", "step", "square_x", "square_y"]
-    bodies = (store.bodies.where(usable & (F.col("mass") > 0)).select("run_id", "step", "body_id", "mass", "pos_x", "pos_y")
-              .withColumns({f"square_{axis}": _square(f"pos_{axis}", 0.7 * link_distance) for axis in "xy"}))
+    # Without their names, which play no part; written once, as both squares and members are made of them.
+    rows = store.body_states.select("run_id", "step", "body_id", "mass", "pos_x", "pos_y")
+    bodies = (cut_lineage((rows if store.unique else one_copy(rows)).where(usable & (F.col("mass") > 0))).withColumns(
+        {f"square_{axis}": _square(f"pos_{axis}", 0.7 * link_distance) for axis in "xy"}))
     place = F.struct(F.col("pos_x").alias("x"), F.col("pos_y").alias("y"))
     squares = cut_lineage(bodies.groupBy(*keys).agg(
         F.min("body_id").alias("square"), F.count("*").alias("n"),
         F.min("pos_x").alias("low_x"), F.max("pos_x").alias("high_x"),
         F.min("pos_y").alias("low_y"), F.max("pos_y").alias("high_y"),
-        F.array(F.min_by(place, "pos_x"), F.max_by(place, "pos_x"),
-                F.min_by(place, "pos_y"), F.max_by(place, "pos_y")).alias("outermost")))
+        F.array_distinct(F.array(F.min_by(place, "pos_x"), F.max_by(place, "pos_x"),
+                                 F.min_by(place, "pos_y"), F.max_by(place, "pos_y"))).alias("outermost")))
     placed = cut_lineage(bodies.join(squares.select(*keys, "square", "n"), keys).drop("square_x", "square_y"))
     if link_distance:
         roots = components(_square_links(squares, placed.select("square", "pos_x", "pos_y"), link_distance))

@@ -99,3 +99,10 @@ def test_forecast_learns_from_other_finished_runs(store_of):
 def test_forecast_without_another_finished_run(store_of):
     store = store_of([(1, 5, "a", 1.0, 0.0, 0.0)], [(1, 5), (1, 9)], [(1, "2026-01-01", 1, 9, 1, None)])
     assert [tuple(r) for r in forecast.survivor_forecast(store).collect()] == [(1, True, 5, 1, 1.0, 0)]
+
+
+def test_a_body_delivered_under_two_spellings_counts_once(spark, scratch):
+    rows = [(i, 1, 0, name, 1.0, float(i), 0.0, 0.0, 0.0, 1.0) for i, name in [(1, "a"), (1, "A"), (2, "b")]]
+    spark.createDataFrame(rows, schemas.BODY_STATES).write.parquet(f"{scratch}/body_states.parquet")
+    (group,) = clusters.body_groups(Store(spark, scratch), 5.0).collect()
+    assert (group.group_id, group.member_count, group.total_mass) == (1, 2, 2.0)
