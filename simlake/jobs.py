@@ -416,7 +416,8 @@ def _ingested(spark: SparkSession, root: str, table: str, job: str, warehouse: s
     wh = _warehouse(spark, job, warehouse)
     kwargs = {} if policy is None else {"policy": policy}
     paths = ingest.ingest(spark, _store(spark, root), wh, table, **kwargs)
-    return wh.read_path(paths[f"{table}_report"])
+    report = wh.read_path(paths[f"{table}_report"])
+    return report.select(*ingest.BODY_REPORT) if table == "body_states" else report
 
 
 def ingest_runs(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

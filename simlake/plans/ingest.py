@@ -9,7 +9,7 @@ nothing twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.functions import physics
@@ -18,7 +18,7 @@ from simlake.functions.text import code_points, parse_started_at, same_name
 from simlake.operators.ranking import consecutive_rank
 from simlake.policy import DEFAULT, Policy
 from simlake.sources import schemas
-from simlake.sources.store import Store
+from simlake.sources.store import Store, one_copy
 from simlake.sources.warehouse import Batch, Warehouse, batch_name, content_mark
 
 QUARANTINE = "quarantine"
@@ -27,6 +27,7 @@ STORES = {"sim_runs": schemas.RUN_STORE, "sim_steps": schemas.SIM_STEPS,
           "body_states": schemas._struct(*((f.name, f.dataType) for f in schemas.BODY_STATES), ("run_range", schemas.L))}
 # Width of the run-range directories of the body store.
 RUN_RANGE_WIDTH = 100
+BODY_REPORT = ["body_id", "run_id", "step", "name", "accepted", "rules"]
 
 
 def _report(df: DataFrame, rules) -> DataFrame:
@@ -78,7 +79,7 @@ def validate_bodies(bodies: DataFrame, steps: DataFrame | None, policy: Policy =
     rule: among equal names of one run and step the lowest body id keeps the name).
     ``keep_columns`` keeps every body column beside the verdict.  With None for ``steps`` only
     the body itself is checked."""
-    rows = _with_known(bodies.dropDuplicates(["body_id"]), steps, ["run_id", "step"])
+    rows = _with_known(one_copy(bodies.repartition("body_id")), steps, ["run_id", "step"])
     finite = (physics.finite("pos_x") & physics.finite("pos_y")
               & physics.finite("vel_x") & physics.finite("vel_y"))
     rules = [
@@ -136,25 +137,60 @@ def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
         report_cols = labelled.columns
         keys, store_schema = ["run_id", "step"], schemas.SIM_STEPS
     elif table == "body_states":
-        # Validated once with every column kept; report, store and quarantine read the copy.
-        labelled = validate_bodies(delivered, parents, policy, keep_columns=True)
-        report_cols = ["body_id", "run_id", "step", "name", "accepted", "rules"]
-        keys, store_schema = ["body_id"], schemas.BODY_STATES
+        place_bodies(batch, delivered, validate_bodies(delivered, parents, policy, keep_columns=True), strict)
+        return batch.commit()
     else:
         raise ValueError(f"cannot ingest {table}")
     labelled = batch.stage(f"_{table}_validated", labelled, publish=False)
     if strict:
         refuse_broken(labelled, "rules")
     batch.write(f"{table}_report", labelled.select(*report_cols), compact=True)
-    accepted = labelled.filter("accepted").select(*schemas.columns(store_schema))
+    append_new(batch, table, labelled.filter("accepted").select(*schemas.columns(store_schema)))
+    quarantine(batch, table, labelled, keys)
+    return batch.commit()
+
+
+def quarantine(batch: Batch, table: str, labelled: DataFrame, keys: list[str]) -> None:
+    """Stage the rejected rows that are not in quarantine yet, with the rules they break."""
     rejected = labelled.filter(~F.col("accepted")).select(
         *[c for c in labelled.columns if c not in ("accepted", "rules")], "rules")
-    held = warehouse.read(f"{table}_{QUARANTINE}", rejected.schema)
+    held = batch.warehouse.read(f"{table}_{QUARANTINE}", rejected.schema)
     if held is not None:
         rejected = rejected.join(held.select(*keys), keys, "left_anti")
-    append_new(batch, table, accepted)
     batch.write(f"{table}_{QUARANTINE}", rejected, compact=True, append=True)
-    return batch.commit()
+
+
+def place_bodies(batch: Batch, delivered: DataFrame, labelled: DataFrame, strict: bool = False) -> None:
+    """Stage validated bodies as report, store layer and quarantine, writing every body once.
+
+    The report keeps all columns.  Its folder ``stored=true`` holds the accepted bodies that are new,
+    by run range, and is the layer of the store; only the others are read again for the quarantine.
+    """
+    spark, table = batch.warehouse.spark, "body_states"
+    existing = batch.warehouse.read(f"{table}_store", STORES[table])
+    new = F.col("accepted")
+    if existing is not None:
+        keys = ["run_id", "step", "body_id"]
+        held = touched(existing, delivered.select(run_range(RUN_RANGE_WIDTH).alias("run_range")))
+        labelled = labelled.join(held.select(*keys).distinct().withColumn("_held", F.lit(True)), keys, "left")
+        new = new & F.col("_held").isNull()
+    columns = [*schemas.columns(schemas.BODY_STATES), "accepted", "rules"]
+    placed = labelled.select(*columns, new.alias("stored"), F.when(new, run_range(RUN_RANGE_WIDTH)).alias("run_range"))
+    found = Observation()
+    path = batch.write(f"{table}_report", placed.observe(
+        found, F.count_if("stored").alias("stored"), F.count_if(~F.col("stored")).alias("others")),
+        compact=True, partition_by=["stored", "run_range"])
+    # A folder that no row belongs to does not exist.
+    others = placed.select(*columns).schema
+    others = (spark.read.schema(others).parquet(f"{path}/stored=false").select(*columns) if found.get["others"]
+              else spark.createDataFrame([], others))
+    if strict:
+        refuse_broken(others, "rules")
+    if found.get["stored"]:
+        batch.publish(f"{table}_store", f"{path}/stored=true", append=True)
+    else:
+        batch.write(f"{table}_store", spark.createDataFrame([], STORES[table]), append=True)
+    quarantine(batch, table, others, ["body_id"])
 
 
 def append_new(batch: Batch, table: str, accepted: DataFrame) -> None:

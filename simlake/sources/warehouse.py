@@ -188,10 +188,14 @@ class Batch:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         if publish:
-            self.paths[table] = path
-            self.modes[table] = "append" if append else "replace"
+            self.publish(table, path, append)
         return path
 
+    def publish(self, table: str, path: str, append: bool = False) -> None:
+        """Make what this batch wrote to ``path`` a version of ``table`` with the commit, or a layer of it."""
+        self.paths[table] = path
+        self.modes[table] = "append" if append else "replace"
+
     def stage_all(self, tables: Mapping[str, DataFrame], **options) -> dict[str, DataFrame]:
         """Stage independent tables concurrently: each write is its own Spark job, and the
         scheduler runs them side by side on the cluster's free task slots."""

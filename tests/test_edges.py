@@ -149,6 +149,30 @@ def test_guide_checks_run_sizes_on_ingest(spark):
     assert guide == {1: ["initial_bodies_size"], 2: ["planned_steps_range"], 3: []}
 
 
+def test_bodies_are_written_once(spark, scratch):
+    import glob
+
+    from simlake.plans import ingest
+    from simlake.sources.warehouse import Warehouse
+    store = write(spark, f"{scratch}/s", sim_steps=[(1, 0), (250, 0)])
+    wh = Warehouse(spark, f"{scratch}/w")
+
+    def deliver(batch_id, *bodies):  # made-up bodies
+        rows = spark.createDataFrame([(i, run, 0, f"b{i}", mass, 0.0, 0.0, 0.0, 0.0, 1.0) for i, run, mass in bodies],
+                                     schemas.BODY_STATES)
+        paths = ingest.ingest(spark, store, wh, "body_states", rows=rows, batch_id=batch_id)
+        return {r.body_id: r.accepted for r in wh.read_path(paths["body_states_report"]).collect()}
+
+    def held():
+        return [sorted(r.body_id for r in wh.read(f"body_states_{x}", schemas.BODY_STATES).collect())
+                for x in ("store", "quarantine")]
+    assert deliver("none good", (1, 1, 0.0)) == {1: False} and held() == [[], [1]]
+    assert deliver("all good", (2, 1, 1.0), (3, 250, 1.0)) == {2: True, 3: True} and held() == [[2, 3], [1]]
+    assert deliver("again", (1, 1, 0.0), (2, 1, 1.0), (4, 250, 1.0)) == {1: False, 2: True, 4: True}
+    assert held() == [[2, 3, 4], [1]]
+    assert not glob.glob(f"{scratch}/w/tables/_body_states_validated/*")
+
+
 def test_add_literal_steps_and_bodies(spark, scratch):
     from simlake.plans import ingest
     from simlake.sources.warehouse import Warehouse
