@@ -44,6 +44,13 @@ def same_name(c: str | Column) -> Column:
     return F.collate(c, NAME_COLLATION)
 
 
+def plain_name(c: str | Column) -> Column:
+    """A spelling of the name that is the same name: of printable ASCII text the one spelling that all
+    such equal names share, else the name itself."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(r"\A[ -~]*\z"), F.lower(F.rtrim(c))).otherwise(c)
+
+
 def code_points(c: str | Column) -> Column:
     """Length in Unicode code points."""
     c = F.col(c) if isinstance(c, str) else c

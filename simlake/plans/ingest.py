@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from simlake.functions import physics
 from simlake.functions.rules import broken
-from simlake.functions.text import code_points, parse_started_at, same_name
+from simlake.functions.text import code_points, parse_started_at, plain_name, same_name
 from simlake.operators.ranking import consecutive_rank
 from simlake.policy import DEFAULT, Policy
 from simlake.sources import schemas
@@ -79,7 +79,11 @@ def validate_bodies(bodies: DataFrame, steps: DataFrame | None, policy: Policy =
     rule: among equal names of one run and step the lowest body id keeps the name).
     ``keep_columns`` keeps every body column beside the verdict.  With None for ``steps`` only
     the body itself is checked."""
-    rows = _with_known(one_copy(bodies.repartition("body_id")), steps, ["run_id", "step"])
+    # Dealt by body id once, for the copies and for the join with the ids that keep their name.
+    rows = one_copy(bodies.repartition("body_id"))
+    if policy.unique_body_names:
+        rows = rows.join(name_keepers(bodies), "body_id", "left")
+    rows = _with_known(rows, steps, ["run_id", "step"])
     finite = (physics.finite("pos_x") & physics.finite("pos_y")
               & physics.finite("vel_x") & physics.finite("vel_y"))
     rules = [
@@ -90,15 +94,30 @@ def validate_bodies(bodies: DataFrame, steps: DataFrame | None, policy: Policy =
         ("finite_values", finite),
     ]
     if policy.unique_body_names:
-        # Group size is bounded by one step's bodies sharing one name.
-        keeper = (rows.groupBy("run_id", "step", same_name("name").alias("_same"))
-                  .agg(F.min("body_id").alias("_keeper")))
-        rows = rows.withColumn("_same", same_name("name")).join(keeper, ["run_id", "step", "_same"], "left")
-        rules.append(("name_unique", F.col("_keeper") == F.col("body_id")))
+        rules.append(("name_unique", F.col("_keeps_name").isNotNull()))
     cols = schemas.columns(schemas.BODY_STATES) if keep_columns else ["body_id", "run_id", "step", "name"]
     return _report(rows, broken(rules)).select(*cols, "accepted", "rules")
 
 
+def name_keepers(bodies: DataFrame) -> DataFrame:
+    """The lowest body id of every name in a run and step.
+
+    Comparing names under their collation is slow and one task at a time on a machine, so only distinct
+    names are compared so, to find those that are another spelling of one; the rows are then grouped
+    by plain text.  Bodies keep their name from step to step, so there are far fewer names than rows.
+    """
+    named = bodies.select("body_id", "run_id", "step", plain_name("name").alias("_name")).dropna()
+    # A group holds the spellings of one name.
+    spellings = (named.select("_name").distinct().groupBy(same_name("_name").alias("_same"))
+                 .agg(F.min("_name").alias("_first"), F.collect_list("_name").alias("_all"))
+                 .filter(F.size("_all") > 1)
+                 .select("_first", F.explode("_all").alias("_name")))
+    return (named.join(spellings, "_name", "left")
+            .groupBy("run_id", "step", F.coalesce("_first", "_name").alias("_name"))
+            .agg(F.min("body_id").alias("body_id"))
+            .select("body_id", F.lit(True).alias("_keeps_name")))
+
+
 def ingest(spark: SparkSession, store: Store, warehouse: Warehouse, table: str,
            policy: Policy = DEFAULT, rows: DataFrame | None = None,
            batch_id: str | None = None, strict: bool = False, only_stored_parents: bool = False) -> dict[str, str]:

@@ -149,6 +149,33 @@ def test_guide_checks_run_sizes_on_ingest(spark):
     assert guide == {1: ["initial_bodies_size"], 2: ["planned_steps_range"], 3: []}
 
 
+def test_plain_names_are_equal_when_the_collation_says_so(spark):
+    from simlake.functions.text import plain_name, same_name
+    chars = [chr(i) for i in range(32, 127)]
+    names = spark.createDataFrame([(a + b,) for a in ["", *chars] for b in ["", *chars]], "name string").distinct()
+    plain = names.select(plain_name("name")).distinct().count()
+    both = names.select(plain_name("name").alias("p"), same_name("name").alias("s")).distinct().count()
+    assert plain == both == names.select(same_name("name")).distinct().count()
+
+
+def test_lowest_id_keeps_a_name_and_names_are_compared_once(spark):
+    from simlake.plans import ingest
+    names = ["Étoile", "etoile  ", " etoile", "ETOILE", "straße", "STRASSE", "Strasse", "a\n", "a", "A "]
+    # Made-up bodies; each is delivered twice, and once more under another id in a later step.
+    rows = [(20 * step + i, 1, step, n, 1.0, 0.0, 0.0, 0.0, 0.0, 1.0)
+            for step in (0, 1) for i, n in enumerate(names)] * 2
+    bodies = spark.createDataFrame(rows, schemas.BODY_STATES)
+    steps = spark.createDataFrame([(1, 0), (1, 1)], schemas.SIM_STEPS)
+    checked = ingest.validate_bodies(bodies, steps, GUIDE)
+    got = checked.collect()
+    assert len(got) == 20 and all(r.accepted == (not r.rules) for r in got)
+    assert sorted(r.body_id for r in got if r.accepted) == [0, 2, 4, 7, 8, 20, 22, 24, 27, 28]
+    assert {tuple(r.rules) for r in got if not r.accepted} == {("name_unique",)}
+    # A join on collated names works out two keys for every comparison of its sort.
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert "collationkey" not in plan.lower()
+
+
 def test_bodies_are_written_once(spark, scratch):
     import glob
 
